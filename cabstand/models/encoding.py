@@ -1,0 +1,42 @@
+"""The common shape of the per-trip models: categories encoded by their mean label, and then a regression."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import TargetEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Ids are folded into this many categories, which bounds the size of a model whatever the data holds.
+_CATEGORIES = 1024
+# A category's mean is drawn towards the overall mean as if by this many average trips.
+_PRIOR_TRIPS = 20.0
+
+
+def category(number: Column | str) -> Column:
+    """A whole number as a category. Null is a category of its own."""
+    return F.coalesce(F.pmod(number, F.lit(_CATEGORIES)), F.lit(_CATEGORIES)).cast("double")
+
+
+def fit_and_store(
+    examples: DataFrame, categories: Sequence[str], numbers: Sequence[str], regression: Estimator, path: str
+) -> PipelineModel:
+    """Fit ``regression`` to the examples' ``label``, and store the model at ``path``, which must be new.
+
+    Encoding turns hundreds of zones into one dense feature each, so the regression needs few passes.
+    A category that training never saw gets the overall mean. ``PipelineModel.load`` reads the model back.
+    """
+    encoded = [f"{name}_mean" for name in categories]
+    encoder = TargetEncoder(
+        inputCols=list(categories),
+        outputCols=encoded,
+        targetType="continuous",
+        handleInvalid="keep",
+        smoothing=_PRIOR_TRIPS,
+    )
+    assembler = VectorAssembler(inputCols=[*encoded, *numbers], outputCol="features")
+    model = Pipeline(stages=[encoder, assembler, regression]).fit(examples.select("label", *categories, *numbers))
+    model.save(path)
+    return model

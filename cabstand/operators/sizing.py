@@ -1,0 +1,37 @@
+"""Choices that depend on how large a table is."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 16 << 20
+
+# Spark does not split files into pieces smaller than this by default.
+_MIN_SPLIT_BYTES = 4 << 20
+_WORTH_A_TASK_BYTES = 64 << 10
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate. It costs no job, and it is huge when the size is unknown."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
+    """Ask for a broadcast only if ``rows`` is known to be small; otherwise leave the join to be shuffled.
+
+    The size of an aggregate is not known. If it has one row per row of ``bounded_by``, that is judged instead.
+    """
+    size = estimated_bytes(rows if bounded_by is None else bounded_by)
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Before costly parsing, deal out a scan that has fewer splits than there are cores.
+
+    A large scan is returned as it is, so this never shuffles more than a few megabytes per core.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > max(1, 2 * size // _MIN_SPLIT_BYTES) else rows
