@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.operators.paging import feed_ends, live_pages, page_states
+from cabstand.operators.paging import feed_ends, live_pages, on_live_pages, page_states
 from cabstand.sources.tables import read_table
 from cabstand.workspace import checkpoint
 
@@ -28,15 +28,10 @@ _JSON_TYPES = {
 def feed_progress(pages: DataFrame) -> DataFrame:
     """Each feed's live pages and rides, why it ends, and how many stale pages lie beyond the end."""
     states = checkpoint(page_states(pages))
-    page, end = F.col("page_number"), F.col("end_page")
-    return (
-        states.join(feed_ends(states), "feed_id")
-        .groupBy("feed_id", (end - 1).alias("live_pages"), "end_reason")
-        .agg(
-            F.sum(F.when((page >= 1) & (page < end), F.col("record_count")).otherwise(0)).alias("rides"),
-            F.count_if(page > end).alias("stale_pages"),
-        )
-        .select("feed_id", "live_pages", "rides", "end_reason", "stale_pages")
+    ends = feed_ends(states)
+    rides = on_live_pages(states, ends).groupBy("feed_id").agg(F.sum("record_count").alias("rides"))
+    return ends.join(rides, "feed_id", "left").selectExpr(
+        "feed_id", "end_page - 1 AS live_pages", "coalesce(rides, 0) AS rides", "end_reason", "stale_pages"
     )
 
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
-from cabstand.functions.csv_fields import DOUBLE_FORM, INTEGER_FORM, NULL_TOKENS, parse_field, split_fields
+from cabstand.functions.csv_fields import DOUBLE_FORM, INTEGER_FORM, NULL_TOKENS, TIMESTAMP_FORM, split_fields
 from cabstand.operators.csv_typing import first_of_each_file
 from cabstand.operators.sizing import broadcast_if_small
 from cabstand.sources.landing import Deliveries, archived_deliveries
@@ -27,7 +26,7 @@ def _forms(field: Column) -> Column:
     return (
         F.when(field.isin(*NULL_TOKENS), None)
         .when(field.rlike(DOUBLE_FORM), number)
-        .when(parse_field(field, TimestampNTZType()).isNotNull(), _TIMESTAMP)
+        .when(field.rlike(TIMESTAMP_FORM) & field.try_cast("timestamp_ntz").isNotNull(), _TIMESTAMP)
         .otherwise(0)
     )
 

@@ -41,13 +41,13 @@ def reversal_balances(trips: DataFrame) -> DataFrame:
 
     Both sides are counted in one aggregate, so a much repeated trip never turns into pairs of rows.
     """
-    key = trip_key(trips)
+    pickup, vendor, *rest = trip_key(trips)
     billed, amount = F.col("billed"), F.col("amount")
     surplus = F.col("charges") - F.col("reversals")
     return (
         trips.withColumn("billed", cents("total_amount"))
         .where(billed != 0)
-        .groupBy(*key, F.abs(billed).alias("amount"))
+        .groupBy(vendor, pickup, *rest, F.abs(billed).alias("amount"))
         .agg(F.count_if(billed > 0).alias("charges"), F.count_if(billed < 0).alias("reversals"))
         .where(F.col("reversals") > 0)
         .withColumns(

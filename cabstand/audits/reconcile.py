@@ -5,31 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.functions.text import checksum
+from cabstand.operators.joins import is_among
+from cabstand.workspace import checkpoint
+
 
 def reconcile(source: DataFrame, lake: DataFrame) -> DataFrame:
     """For each ``file_name`` on either side, the rows that the lake has lost or gained, and a status.
 
-    Equal rows pair off one to one, so doubled rows show as well as altered ones. The sides are stacked
-    and counted by value instead of joined, which compares nulls as equal and keeps repeats cheap.
+    Counts and checksums, which need no shuffle of rows, settle the files that are intact, missing or
+    stray. In the others, equal rows pair off one to one, so doubled rows show as well as altered ones.
+    The sides are stacked and counted by value, which compares nulls as equal and keeps repeats cheap.
     """
-    in_source, in_lake = F.col("source_rows"), F.col("lake_rows")
-    status = (
-        F.when(in_lake == 0, "missing")
-        .when(in_source == 0, "stray")
-        .when(F.col("lost_rows") + F.col("surplus_rows") > 0, "different")
-        .otherwise("verified")
-    )
-    return (
-        source.withColumn("is_source", F.lit(True))
-        .unionByName(lake.withColumn("is_source", F.lit(False)))
-        .groupBy(*source.columns)
-        .agg(F.count_if("is_source").alias("source_rows"), F.count_if(~F.col("is_source")).alias("lake_rows"))
+    is_source, excess = F.col("is_source"), F.col("excess")
+    both = source.withColumn("is_source", F.lit(True)).unionByName(lake.withColumn("is_source", F.lit(False)))
+    files = checkpoint(
+        both.groupBy("file_name", is_source)
+        .agg(F.count("*").alias("rows"), checksum(source.columns).alias("checksum"))
         .groupBy("file_name")
         .agg(
-            F.sum(in_source).alias("source_rows"),
-            F.sum(in_lake).alias("lake_rows"),
-            F.sum(F.greatest(in_source - in_lake, F.lit(0))).alias("lost_rows"),
-            F.sum(F.greatest(in_lake - in_source, F.lit(0))).alias("surplus_rows"),
+            F.sum(F.when(is_source, F.col("rows")).otherwise(0)).alias("source_rows"),
+            F.sum(F.when(~is_source, F.col("rows")).otherwise(0)).alias("lake_rows"),
+            (F.min(F.struct("rows", "checksum")) != F.max(F.struct("rows", "checksum"))).alias("differs"),
         )
-        .withColumn("status", status)
+    )
+    differing = [name for (name,) in files.where("differs").select("file_name").collect()]
+    unpaired = (
+        both.where(is_among("file_name", differing))
+        .groupBy(*source.columns)
+        .agg(F.sum(F.when(is_source, 1).otherwise(-1)).alias("excess"))
+        .groupBy("file_name")
+        .agg(F.sum(F.greatest(excess, F.lit(0))).alias("lost"), F.sum(F.greatest(-excess, F.lit(0))).alias("surplus"))
+    )
+    return files.join(unpaired, "file_name", "left").selectExpr(
+        "file_name",
+        "source_rows",
+        "lake_rows",
+        "coalesce(lost, greatest(source_rows - lake_rows, 0)) AS lost_rows",
+        "coalesce(surplus, greatest(lake_rows - source_rows, 0)) AS surplus_rows",
+        """CASE WHEN lake_rows = 0 THEN 'missing' WHEN source_rows = 0 THEN 'stray'
+                WHEN differs THEN 'different' ELSE 'verified' END AS status""",
     )

@@ -2,6 +2,8 @@
 
 Every comma separates two fields; nothing is quoted or trimmed. Each type has one written form, which
 is stricter than Spark's casts: those would take `` 7``, ``1e3`` or a date without a time.
+
+The per-field expressions are SQL text, so that a projection of twenty columns is parsed in one call.
 """
 
 from __future__ import annotations
@@ -24,21 +26,23 @@ def split_fields(line: Column | str) -> Column:
     return F.split(line, ",", -1)
 
 
-def field_text(field: Column) -> Column:
-    """The field, or null if it is one of the ways to write null."""
-    return F.when(~field.isin(*NULL_TOKENS), field)
+def has_value_sql(field: str) -> str:
+    """Whether the field is none of the ways to write null."""
+    return f"{field} NOT IN {NULL_TOKENS!r}"
 
 
-def parse_field(text: Column, data_type: DataType) -> Column:
-    """The value that ``text`` stands for; null if it is not in the type's form."""
+def parse_sql(field: str, data_type: DataType) -> str:
+    """The value that the field stands for; null if it stands for null or is not in the type's form."""
     match data_type:
         case LongType():
             # Files that went through a float column write the integer 2 as 2.0.
-            return F.when(text.rlike(INTEGER_FORM), F.substring_index(text, ".", 1).cast("bigint"))
+            condition, value = f"{field} RLIKE r'{INTEGER_FORM}'", f"bigint(substring_index({field}, '.', 1))"
         case DoubleType():
-            return F.when(text.rlike(DOUBLE_FORM), text.cast("double"))
+            condition, value = f"{field} RLIKE r'{DOUBLE_FORM}'", f"double({field})"
         case TimestampNTZType():
-            return F.when(text.rlike(TIMESTAMP_FORM), text.try_cast("timestamp_ntz"))
+            condition, value = f"{field} RLIKE r'{TIMESTAMP_FORM}'", f"try_cast({field} AS timestamp_ntz)"
         case StringType():
-            return text
-    raise TypeError(f"CSV fields have no form for {data_type.simpleString()}")
+            condition, value = has_value_sql(field), field
+        case _:
+            raise TypeError(f"CSV fields have no form for {data_type.simpleString()}")
+    return f"CASE WHEN {condition} THEN {value} END"

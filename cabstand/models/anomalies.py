@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.clock import elapsed_minutes
 from cabstand.models.tariff import fit_tariff
+from cabstand.operators.quantiles import cumulative_counts, nearest_rank
 from cabstand.services import FLAT_RATE, GREEN, YELLOW, dropoff_time, pickup_time
 from cabstand.sources.tables import across_services, read_services
 
@@ -24,6 +25,8 @@ _CHARGES = (
 _NORMAL_IQR = 1.349
 # Signals are logarithms. Where nearly all trips agree exactly, ten percent off counts as one deviation.
 _MIN_SPREAD = 0.1
+# Quartiles are taken to this precision, from counts of values.
+_STEP = 0.001
 ANOMALY_SCORE = 6.0
 
 
@@ -59,13 +62,17 @@ def score_trips(trips: DataFrame) -> DataFrame:
     pickup, dropoff = pickup_time(trips), dropoff_time(trips)
     signals = _signals(trips)
     measured = trips.withColumn("trip_minutes", elapsed_minutes(pickup, dropoff)).withColumns(signals)
-    [quartiles] = measured.agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75], 1_000) for name in signals)).collect()
+    steps = measured.unpivot([], list(signals), "signal", "value").dropna()
+    counts = cumulative_counts(steps.withColumn("value", F.rint(F.col("value") / _STEP) * _STEP), ["signal"], "value")
+    by_signal = counts.groupBy("signal").agg(*(nearest_rank("value", percent) for percent in (25, 50, 75)))
+    quartiles = {name: found for name, *found in by_signal.collect()}
 
-    def deviation(name: str, low: float = 0, median: float = 0, high: float = 0) -> Column:
+    def deviation(name: str) -> Column:
+        low, median, high = quartiles.get(name, (0, 0, 0))
         spread = max((high - low) / _NORMAL_IQR, _MIN_SPREAD)
         return F.coalesce(F.abs(F.col(name) - median) / spread, F.lit(0.0))
 
-    deviations = {name: deviation(name, *(found or ())) for name, found in zip(signals, quartiles, strict=True)}
+    deviations = {name: deviation(name) for name in signals}
     score = F.sqrt(sum(F.col(name) * F.col(name) for name in signals))
     main_signal = F.coalesce(*(F.when(F.col(name) == F.greatest(*signals), name) for name in signals))
     return measured.withColumns(deviations).select(

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import elapsed_minutes, iso_weekday, wall_clock
-from cabstand.models.encoding import category, fit_and_store
+from cabstand.models.effects import fit_and_store
 from cabstand.services import dropoff_time, pickup_time
 from cabstand.sources.tables import read_table
 from cabstand.workspace import scratch_folder
@@ -16,8 +18,8 @@ from cabstand.workspace import scratch_folder
 _MAX_MILES = 100
 _MINUTES = (1, 180)
 
-_CATEGORIES = ("from_zone", "to_zone", "hour_of_week")
-_NUMBERS = ("log_miles", "inverse_miles")
+_CATEGORIES = ("pulocationid", "dolocationid", "hour", "distance_class")
+_USUAL_PACES = (3, 5)
 
 
 def timed_trips(trips: DataFrame) -> DataFrame:
@@ -31,22 +33,21 @@ def timed_trips(trips: DataFrame) -> DataFrame:
 def _features(trips: DataFrame) -> DataFrame:
     pickup = pickup_time(trips)
     # Pulling away and stopping take time too, about as much as a third of a mile.
-    miles = F.greatest("trip_distance", F.lit(0.0)) + 1 / 3
+    log_miles = F.log(F.greatest("trip_distance", F.lit(0.0)) + 1 / 3)
     return trips.withColumns(
         {
-            "from_zone": category("pulocationid"),
-            "to_zone": category("dolocationid"),
-            "hour_of_week": category(F.hour(pickup) + F.when(iso_weekday(pickup) > 5, 24).otherwise(0)),
-            "log_miles": F.log(miles),
-            "inverse_miles": 1 / miles,
+            "hour": F.hour(pickup) + F.when(iso_weekday(pickup) > 5, 24).otherwise(0),
+            "distance_class": F.floor(log_miles * 2),
+            "log_miles": log_miles,
         }
     )
 
 
 def train_duration_model(timed: DataFrame, path: str) -> PipelineModel:
-    """Fit and store a model of the logarithm of the pace, by which congestion multiplies a trip's minutes."""
-    examples = _features(timed).withColumn("label", F.log("actual_minutes") - F.col("log_miles"))
-    return fit_and_store(examples, _CATEGORIES, _NUMBERS, LinearRegression(solver="normal", regParam=1e-4), path)
+    """Fit and store a model of the minutes per mile, in which zones, hour and distance each act as a factor."""
+    log_pace = F.log("actual_minutes") - F.col("log_miles")
+    cells = _features(timed).groupBy(*_CATEGORIES).agg(F.avg(log_pace).alias("label"), F.count("*").alias("weight"))
+    return fit_and_store(cells, LinearRegression(solver="l-bfgs"), [math.log(pace) for pace in _USUAL_PACES], path)
 
 
 def predict_minutes(model: PipelineModel, trips: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import wall_clock
-from cabstand.models.encoding import category, fit_and_store
+from cabstand.models.effects import fit_and_store
 from cabstand.services import CARD_PAYMENT, pickup_time
 from cabstand.sources.tables import read_table
 from cabstand.workspace import scratch_folder
 
-_CATEGORIES = ("vendor", "rate", "from_zone", "to_zone", "hour", "distance_class")
+_CATEGORIES = ("vendorid", "ratecodeid", "pulocationid", "dolocationid", "hour", "distance_class")
 
 
 def card_trips(trips: DataFrame) -> DataFrame:
@@ -28,22 +28,15 @@ def card_trips(trips: DataFrame) -> DataFrame:
 
 def _features(trips: DataFrame) -> DataFrame:
     miles = F.col("trip_distance")
-    return trips.withColumns(
-        {
-            "vendor": category("vendorid"),
-            "rate": category("ratecodeid"),
-            "from_zone": category("pulocationid"),
-            "to_zone": category("dolocationid"),
-            "hour": category(F.hour(pickup_time(trips))),
-            "distance_class": category(F.floor(4 * F.log1p(F.when(miles > 0, miles)))),
-        }
-    )
+    distance_class = F.floor(2 * F.log1p(F.when(miles > 0, miles)))
+    return trips.withColumns({"hour": F.hour(pickup_time(trips)), "distance_class": distance_class})
 
 
 def train_tip_model(trips: DataFrame, path: str) -> PipelineModel:
     """Fit and store a logistic model of ``tipped``."""
-    examples = _features(trips).withColumn("label", F.col("tipped").cast("double"))
-    return fit_and_store(examples, _CATEGORIES, (), LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4), path)
+    label = F.col("tipped").cast("double").alias("label")
+    cells = _features(trips).groupBy(*_CATEGORIES, label).agg(F.count("*").alias("weight"))
+    return fit_and_store(cells, LogisticRegression(), [0.0, 1.0], path)
 
 
 def predict_tipping(model: PipelineModel, trips: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
-from cabstand.functions.csv_fields import field_text, parse_field
+from cabstand.functions.csv_fields import has_value_sql, parse_sql
 from cabstand.functions.text import quoted
 
 
@@ -33,11 +33,10 @@ def _convert(given: StructField | None, wanted: StructField) -> Column:
         since_epoch = F.unix_micros(value) * F.expr("INTERVAL 1 MICROSECOND")
         return F.lit("1970-01-01").cast(wanted.dataType) + since_epoch
     if given.dataType == StringType():
-        value = field_text(value)
-        converted = parse_field(value, wanted.dataType)
-        is_exact = value.isNull() | converted.isNotNull()
+        converted = F.expr(parse_sql(quoted(given.name), wanted.dataType))
+        is_lossy = F.expr(has_value_sql(quoted(given.name))) & converted.isNull()
     else:
         converted = value.try_cast(wanted.dataType)
-        is_exact = converted.try_cast(given.dataType).eqNullSafe(value)
+        is_lossy = ~converted.try_cast(given.dataType).eqNullSafe(value)
     complaint = F.concat(F.lit(f"{wanted.name} cannot be a {wanted.dataType.simpleString()}: "), value.cast("string"))
-    return F.when(is_exact, converted).otherwise(F.raise_error(complaint))
+    return F.when(is_lossy, F.raise_error(complaint)).otherwise(converted)

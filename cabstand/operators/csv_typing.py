@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
 
-from cabstand.functions.csv_fields import field_text, parse_field, split_fields
+from cabstand.functions.csv_fields import has_value_sql, parse_sql, split_fields
 from cabstand.functions.text import ascii_lower
-from cabstand.operators.sizing import broadcast_if_small
+from cabstand.operators.sizing import broadcast_if_small, computed_once
 from cabstand.services import Service
 from cabstand.sources.landing import Deliveries
 
+_LINE_COLUMNS = ("line_id", "file_name", "reason", "bad_column", "csv_line")
+
 
 def header_names() -> Column:
     """The names in a ``header_line``, in lower case."""
@@ -25,34 +27,33 @@ def type_lines(deliveries: Deliveries, service: Service) -> DataFrame:
     is null, and one that the service lacks is neither checked nor kept. ``reason`` is ``field_count``,
     ``bad_number`` or ``bad_timestamp``, and ``bad_column`` the leftmost field that does not fit its type.
     """
-    header = F.col("header")
-    layouts = broadcast_if_small(deliveries.files).select("file_name", header_names().alias("header"))
-    layouts = layouts.withColumns(
-        {f"{name}_at": F.array_position(header, name).cast("int") - 1 for name in service.columns}
+    layouts = (
+        broadcast_if_small(deliveries.files)
+        .select("file_name", header_names().alias("header"))
+        .selectExpr("*", *(f"int(array_position(header, '{name}')) - 1 AS {name}_at" for name in service.columns))
     )
-    lines = (
+    checked = [column.name for column in service.schema if column.dataType != StringType()]
+    times = [column.name for column in service.schema if column.dataType == TimestampNTZType()]
+    misfits = (f"IF({name} IS NULL AND {has_value_sql(f'{name}_text')}, {name}_at, NULL)" for name in checked)
+    # In three steps, each of which compiles to a method small enough for the JVM to optimise.
+    judged = (
         deliveries.lines.join(layouts, "file_name")
         .withColumn("fields", split_fields("csv_line"))
-        .withColumns({f"{name}_text": field_text(F.get("fields", f"{name}_at")) for name in service.columns})
-        .withColumns({c.name: parse_field(F.col(f"{c.name}_text"), c.dataType) for c in service.schema})
+        .selectExpr(
+            "*",
+            "size(fields) = size(header) AS is_complete",
+            *(f"get(fields, {name}_at) AS {name}_text" for name in service.columns),
+        )
+        .selectExpr("*", *(f"{parse_sql(f'{c.name}_text', c.dataType)} AS {c.name}" for c in service.schema))
+        .selectExpr("*", f"IF(is_complete, get(header, least({', '.join(misfits)})), NULL) AS bad_column")
     )
-
-    checked = [column.name for column in service.schema if column.dataType != StringType()]
-    times = [column.name for column in service.schema if column.dataType == TimestampNTZType()]
-    misfits = ", ".join(f"IF({name}_text IS NOT NULL AND {name} IS NULL, {name}_at, NULL)" for name in checked)
-    is_complete = F.size("fields") == F.size(header)
     bad_column = F.col("bad_column")
     reason = (
-        F.when(~is_complete, "field_count")
+        F.when(~F.col("is_complete"), "field_count")
         .when(bad_column.isin(times), "bad_timestamp")
         .when(bad_column.isNotNull(), "bad_number")
     )
-    judged = lines.withColumn("bad_column", F.when(is_complete, F.get(header, F.expr(f"least({misfits})"))))
-    # A filter cannot be pushed below a generator. Without one, filtering on the reason would be
-    # rewritten in terms of the raw line and split it again for every column.
-    return judged.select(
-        "line_id", "file_name", F.explode(F.array(reason)).alias("reason"), "bad_column", "csv_line", *service.columns
-    )
+    return judged.withColumn("reason", computed_once(reason)).selectExpr(*_LINE_COLUMNS, *service.columns)
 
 
 def well_formed(typed: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def well_formed(typed: DataFrame) -> DataFrame:
 
 def malformed(typed: DataFrame) -> DataFrame:
     """The other lines, unchanged and with what is wrong with them."""
-    return typed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "reason", "bad_column", "csv_line")
+    return typed.where(F.col("reason").isNotNull()).select(*_LINE_COLUMNS)
 
 
 def first_of_each_file(lines: DataFrame, limit: int) -> DataFrame:

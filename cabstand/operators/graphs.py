@@ -1,109 +1,161 @@
 """Graph algorithms on an edge table with the columns ``source``, ``target`` and, where needed, ``weight``.
 
-Each runs until it has converged, however many steps that takes, and checkpoints as it goes.
+Each runs until it has converged, however many passes that takes, and checkpoints as it goes. To need
+few passes, they work in blocks of bounded size: a task solves one block exactly, and only what does not
+fit into a block is iterated with joins.
 """
 
 from __future__ import annotations
 
-from itertools import count
+import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.joins import join_null_safe
+from cabstand.operators.sizing import broadcast_if_few
 from cabstand.workspace import checkpoint
 
-_MAX_BROADCAST_ROWS = 500_000
-_RANK_STEPS_PER_CHECK = 8
+BLOCK_NODES = 500
+BLOCK_LINKS = 50_000
 
+# A path's cost is its length times this plus its hops, so one minimum settles both.
+_HOP_RANGE = 1 << 24
+_NO_PATH = 1 << 61
 
-def _broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
-    return F.broadcast(rows) if row_count <= _MAX_BROADCAST_ROWS else rows
 
+def _degrees(edges: DataFrame) -> DataFrame:
+    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, leaving, entering)")
+    return ends.groupBy("node").agg(F.sum("leaving").alias("weight_out"), F.sum("entering").alias("weight_in"))
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """Weighted PageRank, as ``node``, ``score``, ``weight_out`` and ``weight_in``.
+
+def _blocks(node_count: int, block_nodes: int) -> Callable[[str], Column]:
+    """A function from a column of nodes to their blocks."""
+    blocks = max(math.ceil(node_count / block_nodes), 1)
+    return lambda column: F.expr(f"pmod(xxhash64({column}), {blocks})")
+
+
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_nodes: int = BLOCK_NODES
+) -> DataFrame:
+    """Weighted PageRank of integer nodes, as ``node``, ``score``, ``weight_out`` and ``weight_in``.
 
     The walk follows an edge with probability ``damping`` and otherwise, or when there is none, jumps to
-    any node. Jumps are routed through one extra node, null, which makes each step a single join and sum.
+    any node. Jumps reach all nodes alike, so the scores are proportional to the expected visits of walks
+    that start once from every node and end at their first jump. Block Jacobi iteration solves for those.
     """
+
+    # Nested, so that it travels with the task and executors need not import this package.
+    def solve_block(members: pa.Table, moves: pa.Table) -> pa.Table:
+        target, source = (pc.index_in(moves[end], members["node"]).to_numpy() for end in ("target", "source"))
+        system = np.eye(len(members))
+        np.subtract.at(system, (target, source), moves["chance"].to_numpy())
+        return members.append_column("visits", pa.array(np.linalg.solve(system, members["inflow"].to_numpy())))
+
     edges = checkpoint(edges)
-    nodes = checkpoint(
-        edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, leaving, entering)")
-        .groupBy("node")
-        .agg(F.sum("leaving").alias("weight_out"), F.sum("entering").alias("weight_in"))
-    )
-    node_count = nodes.count()
-    even_share = F.lit(1 / max(node_count, 1))
-    follow = edges.join(nodes, F.col("source") == F.col("node")).select(
-        "node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("chance")
+    nodes = checkpoint(_degrees(edges))
+    block_of = _blocks(nodes.count(), block_nodes)
+    moves = edges.join(nodes.selectExpr("node AS source", "weight_out"), "source").select(
+        "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("chance")
     )
-    jump = nodes.select("node", F.lit(None), F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0))
-    land = nodes.select(F.lit(None), "node", even_share)
-    moves = checkpoint(follow.union(jump).union(land))
-    moves = _broadcast_if_few(moves, moves.count())
-
-    def step(mass: DataFrame) -> DataFrame:
-        moved = join_null_safe(mass, moves, ["node"]).groupBy(F.col("target").alias("node"))
-        return moved.agg(*(F.sum(F.col(name) * F.col("chance")).alias(name) for name in mass.columns[1:]))
-
-    # Two consecutive states travel together, so the change of the last step needs no join.
-    start = nodes.select("node", even_share.alias("before"))
-    mass = start.unionByName(step(start).toDF("node", "now"), allowMissingColumns=True)
-    mass = mass.fillna(0, ["before", "now"])
+    is_inner = block_of("source") == block_of("target")
+    inner = moves.where(is_inner).withColumn("block", block_of("source")).groupBy("block")
+
+    state = nodes.withColumns({"block": block_of("node"), "inflow": F.lit(1.0)})
+    solved_schema = state.withColumn("visits", F.lit(0.0)).schema
     while True:
-        for _ in range(_RANK_STEPS_PER_CHECK):
-            mass = step(mass)
-        mass = checkpoint(mass)
-        change, on_nodes = mass.agg(
-            F.sum(F.abs(F.col("now") - F.col("before"))), F.sum(F.when(F.col("node").isNotNull(), F.col("now")))
-        ).first()
+        solved = checkpoint(state.groupBy("block").cogroup(inner).applyInArrow(solve_block, solved_schema))
+        arriving = (
+            moves.where(~is_inner)
+            .join(solved.selectExpr("node AS source", "visits"), "source")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(F.col("visits") * F.col("chance")).alias("arriving"))
+        )
+        updated = solved.join(arriving, "node", "left")
+        inflow = 1 + F.coalesce("arriving", F.lit(0.0))
+        [(change, all_visits)] = updated.agg(F.max(F.abs(inflow / F.col("inflow") - 1)), F.sum("visits")).collect()
         if change is None or change <= tolerance:
-            score = (F.col("now") / on_nodes).alias("score")
-            return nodes.join(mass, "node").select("node", score, "weight_out", "weight_in")
+            return solved.select("node", (F.col("visits") / all_visits).alias("score"), "weight_out", "weight_in")
+        state = updated.withColumn("inflow", inflow).select(*state.columns)
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
+def shortest_paths(edges: DataFrame, block_nodes: int = BLOCK_NODES) -> DataFrame:
     """The lightest path from each node to every other that it reaches: ``source``, ``target``, ``length``, ``hops``.
 
-    Weights are positive, and among equally light paths the one with the fewest hops counts. Each pass
-    extends only the paths that the pass before improved.
+    Nodes are integers, weights positive integers, and no edge repeats. Among equally light paths the one
+    with the fewest hops counts. Floyd-Warshall finds the paths inside each block; after that, each pass
+    extends the paths that the pass before has improved.
     """
-    onward = edges.select(F.col("source").alias("target"), F.col("target").alias("next"), "weight")
-    improved = edges.count()
-    onward = _broadcast_if_few(onward, improved)
-    hops = F.lit(1).cast("bigint").alias("hops")
-    paths = edges.select("source", "target", F.col("weight").alias("length"), hops)
-    for longest in count(1):
-        if not improved:
-            return paths
-        extended = (
-            paths.where(F.col("hops") == longest)
+
+    def close_block(links: pa.Table) -> pa.Table:
+        ends = np.stack([links["source"].to_numpy(), links["target"].to_numpy()])
+        nodes = np.unique(ends)
+        costs = np.full((len(nodes), len(nodes)), _NO_PATH)
+        costs[tuple(np.searchsorted(nodes, ends))] = links["cost"].to_numpy()
+        for via in range(len(nodes)):
+            np.minimum(costs, costs[:, [via]] + costs[via], out=costs)
+        np.fill_diagonal(costs, _NO_PATH)
+        source, target = np.nonzero(costs < _NO_PATH)
+        return pa.table({"source": nodes[source], "target": nodes[target], "cost": costs[source, target]})
+
+    node_count = _degrees(edges).count()
+    block_of = _blocks(node_count, block_nodes)
+    is_inner = block_of("source") == block_of("target")
+    links = edges.selectExpr("source", "target", f"weight * {_HOP_RANGE} + 1 AS cost")
+    inner = links.where(is_inner).withColumn("block", block_of("source")).groupBy("block")
+    paths = inner.applyInArrow(close_block, "source long, target long, cost long")
+    if node_count > block_nodes:
+        paths = _chain(checkpoint(paths.union(links.where(~is_inner))))
+    return paths.selectExpr("source", "target", f"cost DIV {_HOP_RANGE} AS length", f"cost % {_HOP_RANGE} AS hops")
+
+
+def _chain(steps: DataFrame) -> DataFrame:
+    """The cheapest chain of steps between every two nodes that one connects."""
+    improved = steps.count()
+    onward = broadcast_if_few(steps.toDF("target", "next", "step_cost"), improved)
+    paths = steps.withColumn("is_new", F.lit(True))
+    known, offered = F.min("cost"), F.min("offer")
+    while improved:
+        offers = (
+            paths.where("is_new")
             .join(onward, "target")
             .where(F.col("source") != F.col("next"))
-            .select("source", F.col("next").alias("target"), (F.col("length") + F.col("weight")).alias("offer"))
+            .selectExpr("source", "next AS target", "cost + step_cost AS offer")
         )
-        keeps_known = F.min("length").eqNullSafe(F.least(F.min("length"), F.min("offer")))
         paths = checkpoint(
-            paths.unionByName(extended, allowMissingColumns=True)
+            paths.unionByName(offers, allowMissingColumns=True)
             .groupBy("source", "target")
-            .agg(
-                F.least(F.min("length"), F.min("offer")).alias("length"),
-                F.when(keeps_known, F.min("hops")).otherwise(longest + 1).alias("hops"),
-            )
+            .agg(F.least(known, offered).alias("cost"), (known.isNull() | (offered < known)).alias("is_new"))
         )
-        improved = paths.where(F.col("hops") > longest).count()
+        improved = paths.where("is_new").count()
+    return paths.drop("is_new")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every linked ``node`` with a ``component``: one of the nodes connected to it, the same for all.
+def connected_components(edges: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
+    """Label every linked ``node`` with its ``component``, the smallest node connected to it, and that one's ``size``.
 
-    Each pass merges every node into the first of itself and its neighbours in a fresh random order.
-    That shrinks any graph by a constant factor, so even a long chain takes logarithmically many passes.
+    Each pass merges every node into the first of itself and its neighbours in a fresh random order. That
+    shrinks any graph by a constant factor, so even a long chain takes logarithmically many passes until
+    what is left fits into one block, which union-find finishes.
     """
 
+    def unite_block(links: pa.Table) -> pa.Table:
+        parents = {node: node for node in links["source"].to_pylist()}
+
+        def root_of(node):
+            while parents[node] != node:
+                parents[node] = node = parents[parents[node]]
+            return node
+
+        for source, target in zip(links["source"].to_pylist(), links["target"].to_pylist()):
+            parents[root_of(source)] = root_of(target)
+        return pa.table({"node": list(parents), "root": [root_of(node) for node in parents]})
+
     def both_ways(links: DataFrame) -> DataFrame:
-        proper = links.where(F.col("source") != F.col("target"))
+        proper = links.where("source != target")
         return checkpoint(proper.selectExpr("stack(2, source, target, target, source) AS (source, target)").distinct())
 
     def relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -112,15 +164,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     links = both_ways(edges)
     passes = []
-    while link_count := links.count():
-        seed = F.lit(len(passes))
-        first = F.least(*(F.struct(F.xxhash64(seed, end).alias("order"), F.col(end).alias("node")) for end in links.columns))
-        merges = checkpoint(links.groupBy("source").agg(F.min(first)["node"].alias("leader")))
+    while links.count() > block_links:
+        first = ", ".join(f"struct(xxhash64({len(passes)}, {end}) AS place, {end} AS node)" for end in links.columns)
+        merges = checkpoint(links.groupBy("source").agg(F.expr(f"min(least({first})).node AS leader")))
         passes.append(merges)
-        merges = _broadcast_if_few(merges, link_count)
         links = both_ways(relabel(relabel(links, "source", merges), "target", merges))
 
-    labels = links.toDF("node", "component")
+    roots = links.withColumn("block", F.lit(0)).groupBy("block").applyInArrow(unite_block, links.toDF("node", "root").schema)
     for merges in reversed(passes):
-        labels = relabel(merges.toDF("node", "component"), "component", labels)
-    return labels
+        roots = relabel(merges.toDF("node", "root"), "root", roots)
+    roots = checkpoint(roots)
+    components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    # Checkpointed, because Spark does not split a skewed join that reads straight from an aggregate.
+    return roots.join(checkpoint(components), "root").drop("root")

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from cabstand.operators.sizing import spread_if_small
-from cabstand.workspace import checkpoint
+from cabstand.operators.sizing import computed_once, spread_if_small
 
 PAGE_KEY = ["feed_id", "page_number"]
 FILLED = "filled"
 
 _END_MARK = "end of the page body"
+_PAGES_PER_STRETCH = 1_000
 
 
 def parse_pages(pages: DataFrame, record_type: DataType | None = None) -> DataFrame:
@@ -32,8 +32,7 @@ def parse_pages(pages: DataFrame, record_type: DataType | None = None) -> DataFr
     records = page["records"]
     is_sound = page[_END_MARK] & F.forall(records, lambda record: record.isNotNull())
     state = F.when(is_sound, F.when(F.size(records) > 0, FILLED).otherwise("empty")).otherwise("broken")
-    # The generator keeps later filters from being rewritten in terms of the body and parsing it again.
-    parsed = pages.withColumn("page", F.explode(F.array(wrapped.try_cast(page_type))))
+    parsed = pages.withColumn("page", computed_once(wrapped.try_cast(page_type)))
     return parsed.withColumns({"state": state, "records": F.when(is_sound, records)}).drop("body", "page")
 
 
@@ -44,31 +43,40 @@ def page_states(pages: DataFrame) -> DataFrame:
 
 
 def feed_ends(states: DataFrame) -> DataFrame:
-    """Each feed's ``end_page``, the first that is not filled, and the ``end_reason``: absent, empty or broken.
+    """Each feed's ``end_page``, the first that is not filled, its ``end_reason`` and the ``stale_pages`` beyond.
 
     The end can only be page 1, a saved page or the successor of one. So it is a minimum over these
     candidates, and no task has to walk through a feed, however long.
     """
-    candidates = states.selectExpr(
-        "feed_id", "stack(3, 1L, NULL, page_number, state, try_add(page_number, 1), NULL) AS (end_page, state)"
-    )
+    state = F.col("state")
+    unfilled = F.when(~state.eqNullSafe(FILLED), F.col("page"))
+    end_page, end_state = F.min(unfilled), F.min_by(state, unfilled)
     return (
-        candidates.where(F.col("end_page") >= 1)
-        .groupBy("feed_id", "end_page")
-        .agg(F.coalesce(F.max("state"), F.lit("absent")).alias("end_reason"))
-        .where(F.col("end_reason") != FILLED)
+        states.selectExpr(
+            "feed_id", "stack(3, 1L, NULL, page_number, state, try_add(page_number, 1), NULL) AS (page, state)"
+        )
+        .where(F.col("page") >= 1)
+        .groupBy("feed_id", "page")
+        .agg(F.max(state).alias("state"))
         .groupBy("feed_id")
-        .agg(F.min("end_page").alias("end_page"), F.min_by("end_reason", "end_page").alias("end_reason"))
+        .agg(
+            end_page.alias("end_page"),
+            F.coalesce(end_state, F.lit("absent")).alias("end_reason"),
+            (F.count(state) - end_page + end_state.isNull().cast("int")).alias("stale_pages"),
+        )
     )
 
 
 def on_live_pages(rows: DataFrame, ends: DataFrame) -> DataFrame:
-    """The rows whose page lies before the end of its feed."""
-    is_live = (F.col("page_number") >= 1) & (F.col("page_number") < F.col("end_page"))
-    return rows.join(ends, "feed_id").where(is_live).drop("end_page", "end_reason")
+    """The rows whose page lies before the end of its feed.
+
+    The join is on stretches of a feed's pages rather than on the feed, which spreads a long one over tasks.
+    """
+    live = ends.selectExpr("feed_id", "end_page", f"explode(sequence(0L, end_page DIV {_PAGES_PER_STRETCH})) AS stretch")
+    placed = rows.selectExpr("*", f"page_number DIV {_PAGES_PER_STRETCH} AS stretch").join(live, ["feed_id", "stretch"])
+    return placed.where("page_number >= 1 AND page_number < end_page").select(*rows.columns)
 
 
 def live_pages(pages: DataFrame) -> DataFrame:
     """Every live page, once."""
-    ends = checkpoint(feed_ends(page_states(pages)))
-    return on_live_pages(pages, ends).dropDuplicates(PAGE_KEY)
+    return on_live_pages(pages.dropDuplicates(PAGE_KEY), feed_ends(parse_pages(spread_if_small(pages))))

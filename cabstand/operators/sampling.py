@@ -2,38 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.text import fingerprint
+from cabstand.operators.joins import join_null_safe
 from cabstand.operators.ranking import weight_before
+from cabstand.operators.sizing import broadcast_if_few
+from cabstand.workspace import checkpoint
 
 _BAND_BITS = 12
 
 
-def sample_each_group(rows: DataFrame, group: str, one_in: int, seed: int = 0) -> DataFrame:
+def sample_each_group(rows: DataFrame, group: str, one_in: int, seed: int = 0, margin: float = 6) -> DataFrame:
     """Draw one in ``one_in`` of each group's rows, rounded up, and add the group's size as ``group_rows``.
 
-    The draw is systematic: a group is put in random order by a hash of the rows' values, and evenly
-    spaced positions are taken from a random start. Every row is equally likely, copies of a row count
-    separately, and the sample depends on neither the order nor the partitioning of the input.
-    """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    shuffled = counted.withColumn("_order", fingerprint(rows.columns, seed))
-    band = F.shiftright("_order", 64 - _BAND_BITS)
-    placed = weight_before(shuffled, [group], band, ["_order", *rows.columns], "_copies")
-
-    size = F.col("group_weight")
-    wanted = F.ceil(size / one_in)
-    start = F.pmod(fingerprint([group], seed), size)
+    Every row is equally likely, and copies of a row count separately. Chance comes from hashing the rows'
+    values, so the sample depends on neither the order nor the partitioning of the input.
 
-    def drawn_before(position: Column) -> Column:
-        return F.call_function("div", position.cast("decimal(19,0)") * wanted + start, size)
+    Coin flips first thin each group to a few candidates more than it needs, ``margin`` standard deviations.
+    Should a group still come out short, they are repeated with a wider margin. Only candidates are sorted.
+    """
+    sizes = rows.groupBy(group).agg(F.count("*").alias("group_rows"))
+    sizes = checkpoint(sizes.selectExpr("*", f"(group_rows + {one_in - 1:d}) DIV {one_in:d} AS _wanted"))
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    sized = join_null_safe(distinct, broadcast_if_few(sizes, sizes.count()), [group])
+    chance = F.shiftrightunsigned(fingerprint(rows.columns, seed), 11) / 2**53
+    for attempt in count():
+        share = F.expr(f"least(1, (_wanted + {margin + 2**attempt - 1} * (sqrt(_wanted) + 3)) / group_rows)")
+        kept = F.floor(F.col("_copies") * share + chance)
+        candidates = checkpoint(sized.withColumn("_copies", kept).where("_copies > 0"))
+        served = candidates.groupBy(group, "_wanted").agg(F.sum("_copies").alias("found")).where("found >= _wanted")
+        if join_null_safe(sizes, served.select(group), [group], "left_anti").isEmpty():
+            return _draw(candidates, group, rows.columns, seed + 1)
+
+
+def _draw(candidates: DataFrame, group: str, columns: list[str], seed: int) -> DataFrame:
+    """Line each group's candidates up in random order, and take ``_wanted`` evenly spaced ones from a random start."""
+    shuffled = candidates.withColumns({"_order": fingerprint(columns, seed), "_start": fingerprint([group], seed)})
+    placed = weight_before(shuffled, [group], F.shiftright("_order", 64 - _BAND_BITS), ["_order", *columns], "_copies")
+
+    def drawn_before(position: str) -> str:
+        return f"(CAST({position} AS decimal(19, 0)) * _wanted + pmod(_start, group_weight)) DIV group_weight"
 
-    first = F.col("weight_before")
-    drawn = placed.withColumn("_drawn", drawn_before(first + F.col("_copies")) - drawn_before(first))
     return (
-        drawn.where(F.col("_drawn") > 0)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_drawn")))
-        .select(*rows.columns, size.alias("group_rows"))
+        placed.selectExpr("*", f"{drawn_before('weight_before + _copies')} - {drawn_before('weight_before')} AS _drawn")
+        .where("_drawn > 0")
+        .selectExpr("*", "explode(sequence(1L, _drawn)) AS _copy")
+        .select(*columns, "group_rows")
     )

@@ -1,11 +1,12 @@
-"""Choices that depend on how large a table is."""
+"""Hints to the optimizer, and the size checks that decide whether to give them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 16 << 20
+MAX_BROADCAST_ROWS = 500_000
 
 # Spark does not split files into pieces smaller than this by default.
 _MIN_SPLIT_BYTES = 4 << 20
@@ -26,12 +27,29 @@ def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) ->
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """The same for narrow rows that have been counted, or are bounded by a count of ``at_most``."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+
+
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether ``rows`` is known to be too small for Spark to give every core a task of it."""
+    return estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * _MIN_SPLIT_BYTES / 2
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Before costly parsing, deal out a scan that has fewer splits than there are cores.
 
     A large scan is returned as it is, so this never shuffles more than a few megabytes per core.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
-    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > max(1, 2 * size // _MIN_SPLIT_BYTES) else rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // _WORTH_A_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and leaves_cores_idle(rows) else rows
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value as a column that can be filtered on for free.
+
+    Spark pushes a filter below a projection by substituting the projected expressions into it, and then
+    computes them again for every mention. It does not push one below a generator.
+    """
+    return F.explode(F.array(value))

@@ -15,6 +15,7 @@ from cabstand.plans.screening import LineCounts
 from cabstand.services import Service
 from cabstand.sources import warehouse
 from cabstand.sources.landing import find_months
+from cabstand.sources.table_writes import append
 from cabstand.sources.tables import listing
 
 log = logging.getLogger(__name__)
@@ -87,7 +88,7 @@ def backfill(
 
     def record(entries: list[tuple]) -> None:
         if entries:
-            warehouse.append(listing(spark, entries, _LEDGER).coalesce(1), ledger)
+            append(listing(spark, entries, _LEDGER).coalesce(1), ledger)
 
     warehouse.create_if_absent(spark, ledger, _LEDGER)
     loaded = {}

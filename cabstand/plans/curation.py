@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.clock import ends_within_a_day, minutes_crossed, month_label
 from cabstand.functions.money import revenue
+from cabstand.operators.dealing import in_place
 from cabstand.operators.zones import look_up, name_both_ends
-from cabstand.services import dropoff_time, pickup_time
+from cabstand.services import dropoff_time, pickup_time, time_column
 from cabstand.sources import warehouse
 from cabstand.sources.tables import across_services, read_services, read_table
 from cabstand.workspace import concurrently
@@ -67,8 +68,10 @@ def split_by_quality(trips: DataFrame, zones: DataFrame, clean_table: str, quara
 def without_repeats(trips: DataFrame) -> DataFrame:
     """One row per trip, under the first of its file names and with the number of its ``copies``."""
     values = [name for name in trips.columns if name != "file_name"]
+    # The minimum of a string makes this a sorting aggregate, which wants a selective column first.
+    pickup = time_column(trips, "pickup")
     return (
-        trips.groupBy(*values)
+        trips.groupBy(pickup, *(name for name in values if name != pickup))
         .agg(F.min("file_name").alias("file_name"), F.count("*").alias("copies"))
         .selectExpr("file_name", *values, "copies")
     )
@@ -95,7 +98,7 @@ def trip_facts(trips: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
 
 def store_facts(trips: dict[str, DataFrame], zones: DataFrame, table: str) -> DataFrame:
     """Create or replace the fact table. It is partitioned by service, which takes no shuffle."""
-    stored = warehouse.replace_table(trip_facts(trips, zones), table, partitioned_by="service", deal=warehouse.in_place)
+    stored = warehouse.replace_table(trip_facts(trips, zones), table, partitioned_by="service", deal=in_place)
     return stored.select(*FACT_COLUMNS)
 
 

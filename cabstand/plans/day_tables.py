@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import day_of, wall_clock
 from cabstand.functions.money import cents, dollars, revenue
+from cabstand.operators.dealing import file_rows, into_files, partition_sizes
 from cabstand.operators.joins import is_among, join_null_safe
-from cabstand.operators.sizing import broadcast_if_small
+from cabstand.operators.sizing import broadcast_if_few
 from cabstand.services import dropoff_time
 from cabstand.sources import warehouse
+from cabstand.sources.table_writes import append, finish_swaps, replace_partitions
 from cabstand.sources.tables import listing, read_table, union_all
 
 DAY = "dropoff_date"
@@ -43,16 +47,16 @@ def add_file(trips: DataFrame, file_name: str, table: str) -> None:
     is only appended, and a repeated one rewrites just the days that hold its earlier rows.
     """
     spark = trips.sparkSession
-    warehouse.finish_rewrites(spark, table)
+    finish_swaps(spark, table)
     stored = spark.table(table)
     arriving = with_day(trips.withColumn("file_name", F.lit(file_name)))
     is_its_own = F.col("file_name").eqNullSafe(file_name)
-    if earlier_days := warehouse.partition_values(stored.where(is_its_own), DAY):
+    if earlier_days := partition_sizes(stored.where(is_its_own), DAY):
         on_earlier_day = is_among(DAY, earlier_days)
         refreshed = stored.where(on_earlier_day & ~is_its_own).unionByName(arriving.where(on_earlier_day))
-        warehouse.rewrite_partitions(refreshed, table, earlier_days)
+        replace_partitions(refreshed, table, earlier_days)
         arriving = arriving.where(~on_earlier_day.eqNullSafe(True))
-    warehouse.append(arriving, table)
+    append(arriving, table)
 
 
 def day_files(stored: DataFrame) -> DataFrame:
@@ -65,27 +69,22 @@ def day_files(stored: DataFrame) -> DataFrame:
     )
 
 
-def compact(spark: SparkSession, table: str, rows_per_file: int = 5_000_000) -> DataFrame:
+def compact(spark: SparkSession, table: str, rows_per_file: int | None = None) -> DataFrame:
     """Rewrite the days that have more files than their rows need, and report every day's files before and after.
 
     The plan is made from one row per day, which is no more than the catalog holds.
     """
-    warehouse.finish_rewrites(spark, table)
-    needed = F.ceil(F.col("row_count") / rows_per_file).alias("needed")
-    before = day_files(spark.table(table)).select(DAY, F.col("files").alias("files_before"), needed)
-    days = before.collect()
-    plan = broadcast_if_small(listing(spark, days, before.schema))
-
-    def into_needed_files(rows: DataFrame, column: str) -> DataFrame:
-        # By a row's place, not its values, so that identical rows spread as evenly as any others.
-        slot = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(1 << 30))
-        slotted = join_null_safe(rows.withColumn("slot", slot), plan, [column])
-        return slotted.repartition(column, F.col("slot") % F.col("needed")).select(*rows.columns)
-
-    fragmented = [day[DAY] and str(day[DAY]) for day in days if day.files_before > day.needed]
-    warehouse.rewrite_partitions(spark.table(table).where(is_among(DAY, fragmented)), table, fragmented, into_needed_files)
-    return join_null_safe(day_files(spark.table(table)), plan, [DAY]).select(
-        DAY, "row_count", "revenue", "files_before", F.col("files").alias("files_after")
+    finish_swaps(spark, table)
+    days = day_files(spark.table(table)).selectExpr(f"string({DAY})", "row_count", "files").collect()
+    rows_per_file = rows_per_file or file_rows(spark, sum(rows for _, rows, _ in days))
+    fragmented = {day: rows for day, rows, files in days if files > math.ceil(rows / rows_per_file)}
+    trips = spark.table(table).where(is_among(DAY, fragmented))
+    replace_partitions(trips, table, fragmented, into_files(fragmented, rows_per_file))
+
+    before = listing(spark, days, "day string, rows long, files long").selectExpr(f"date(day) AS {DAY}", "files")
+    after = day_files(spark.table(table)).withColumnRenamed("files", "files_after")
+    return join_null_safe(after, broadcast_if_few(before, len(days)), [DAY]).selectExpr(
+        DAY, "row_count", "revenue", "files AS files_before", "files_after"
     )
 
 

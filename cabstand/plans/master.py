@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.money import revenue
+from cabstand.operators.dealing import in_place
 from cabstand.plans.conversion import convert_files
 from cabstand.plans.screening import LineCounts, screen
 from cabstand.services import CSV_SUFFIX, PARQUET_SUFFIX, Service
@@ -18,6 +19,7 @@ from cabstand.sources import warehouse
 from cabstand.sources.files import Folder
 from cabstand.sources.lake import raw_folder, read_named, rejected_folder
 from cabstand.sources.landing import find_months
+from cabstand.sources.table_writes import append, replace_partitions
 
 
 def create_master(spark: SparkSession, service: Service, dataset: str) -> str:
@@ -56,7 +58,7 @@ def load_months(
     master = create_master(spark, service, dataset)
     if lake is None:
         with screen(spark, service, landing, names, _quarantine(spark, dataset), strict) as screened:
-            warehouse.replace_partitions(screened.trips, master, names, warehouse.in_place)
+            replace_partitions(screened.trips, master, names, in_place)
             return screened.counts
 
     counts = convert_files(spark, service, landing, names, lake, strict)
@@ -66,7 +68,7 @@ def load_months(
     warehouse.replace_external_tables(spark, paths, service.schema)
     csv_name = F.replace("file_name", F.lit(PARQUET_SUFFIX), F.lit(CSV_SUFFIX))
     trips = read_named(spark, raw.path, outputs.values(), service.schema).withColumn("file_name", csv_name)
-    warehouse.replace_partitions(trips, master, names, warehouse.in_place)
+    replace_partitions(trips, master, names, in_place)
     return counts
 
 
@@ -87,7 +89,7 @@ def append_months(
     master = create_master(spark, service, dataset)
     with screen(spark, service, landing, names, _quarantine(spark, dataset), strict) as screened:
         staged = warehouse.replace_table(screened.trips, f"{dataset}.{service.name}_tripdata_staged")
-    warehouse.append(staged, master, warehouse.in_place)
+    append(staged, master, in_place)
     return screened.counts
 
 

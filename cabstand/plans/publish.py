@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.money import revenue
-from cabstand.functions.text import fingerprint
+from cabstand.functions.text import checksum
 from cabstand.services import PARQUET_SUFFIX, Service
 from cabstand.sources.files import Folder, literal_path
 from cabstand.sources.lake import raw_folder
@@ -33,7 +33,7 @@ def _summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     is_metered = "total_amount" in (name.lower() for name in columns)
     return rows.agg(
         F.count("*").alias("rows"),
-        F.sum(fingerprint(columns).cast("decimal(28,0)")).alias("checksum"),
+        checksum(columns).alias("checksum"),
         revenue() if is_metered else F.lit(None).cast("double").alias("revenue"),
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.money import cents, dollars
+from cabstand.operators.dealing import in_place
 from cabstand.operators.joins import join_null_safe
 from cabstand.operators.merge import newest_per_key
 from cabstand.plans.master import read_master
@@ -75,7 +76,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = read_table(spark, data_dir, "yellow_trips")
     dataset = warehouse.scratch_dataset(spark, "merge")
     master = YELLOW.master_table(dataset)
-    warehouse.replace_table(trips, master, partitioned_by="file_name", deal=warehouse.in_place)
+    warehouse.replace_table(trips, master, partitioned_by="file_name", deal=in_place)
     merge_revisions(read_table(spark, data_dir, "yellow_revisions"), master, trip_key(trips))
     return read_master(spark, YELLOW, dataset)
 

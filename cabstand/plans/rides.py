@@ -64,7 +64,7 @@ def load_rides(pages: DataFrame, dataset: str, table: str = "rides", record_type
         table_rows = dict(zip(tables, concurrently(spark, store, tables), strict=True))
 
     log.info("%s stored %s in %s", load_id, table_rows, dataset)
-    return RideLoad(load_id, table_rows, ends.where(F.col("end_reason") == "broken").drop("end_reason"))
+    return RideLoad(load_id, table_rows, ends.where(F.col("end_reason") == "broken").select("feed_id", "end_page"))
 
 
 def _load_saved_pages(spark: SparkSession, data_dir: str) -> str:

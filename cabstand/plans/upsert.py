@@ -10,9 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from cabstand.operators.dealing import into_files, partition_sizes
 from cabstand.operators.joins import absent_from, is_among, join_null_safe
 from cabstand.operators.merge import merge_rows, require_unique
-from cabstand.sources import warehouse
+from cabstand.sources.table_writes import append, finish_swaps, replace_partitions
 from cabstand.workspace import checkpoint
 
 
@@ -22,25 +23,25 @@ def merge_into(staged: DataFrame, table: str, key: Sequence[str], version: str |
     A key that repeats in ``staged`` fails the merge before anything is written. Only partitions that
     gain or lose a row are rewritten.
     """
-    column = warehouse.finish_rewrites(staged.sparkSession, table).partitioned_by
+    spark = staged.sparkSession
+    column = finish_swaps(spark, table).partitioned_by
     if column is None:
         raise ValueError(f"{table} must be partitioned to be merged into")
     staged = checkpoint(staged)
     require_unique(staged, key)
-    target = staged.sparkSession.table(table)
+    target = spark.table(table)
     affected = staged.select(column)
     if column not in key:
         affected = affected.union(join_null_safe(target, staged.select(*key), key, "left_semi").select(column))
-    partitions = warehouse.partition_values(affected, column)
-    merged = merge_rows(target.where(is_among(column, partitions)), staged, key, version)
-    warehouse.rewrite_partitions(merged, table, partitions)
+    partitions = partition_sizes(affected, column)
+    replace_partitions(merge_rows(target.where(is_among(column, partitions)), staged, key, version), table, partitions)
 
 
 def insert_new(rows: DataFrame, table: str, key: Sequence[str]) -> None:
     """Append one row for each key that the table does not hold yet. Stored files are never rewritten."""
-    column = warehouse.finish_rewrites(rows.sparkSession, table).partitioned_by
+    spark = rows.sparkSession
+    column = finish_swaps(spark, table).partitioned_by
     arriving = checkpoint(rows.dropDuplicates(list(key)))
-    stored = rows.sparkSession.table(table)
-    if column in key:
-        stored = stored.where(is_among(column, warehouse.partition_values(arriving, column)))
-    warehouse.append(absent_from(arriving, stored, key), table)
+    sizes = partition_sizes(arriving, column) if column else {}
+    stored = spark.table(table).where(is_among(column, sizes)) if column in key else spark.table(table)
+    append(absent_from(arriving, stored, key), table, into_files(sizes))

@@ -59,10 +59,11 @@ def operator_networks(trips: DataFrame) -> DataFrame:
         .agg(F.sum("trips").alias("dispatched_trips"))
     )
     components = connected_components(pairs.select(sender.alias("source"), owner.alias("target")))
-    grouped = bases.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    groups = grouped.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return grouped.join(groups, "component").select(
-        F.col("node").alias("base_number"), "group_id", "group_size", "dispatched_trips"
+    return bases.join(components, "node", "left").selectExpr(
+        "node AS base_number",
+        "coalesce(component, node) AS group_id",
+        "coalesce(size, 1) AS group_size",
+        "dispatched_trips",
     )
 
 

@@ -196,6 +196,8 @@ def dropoff_time(trips: DataFrame) -> Column:
 
 
 def trip_key(trips: DataFrame) -> list[str]:
-    """The columns that come closest to identifying a metered trip. They may be null and may repeat."""
-    times = [time_column(trips, "pickup"), time_column(trips, "dropoff")]
-    return ["vendorid", *times, "pulocationid", "dolocationid"]
+    """The columns that come closest to identifying a metered trip. They may be null and may repeat.
+
+    The pickup time leads, because Spark's sorts are quickest when the first column tells rows apart.
+    """
+    return [time_column(trips, "pickup"), "vendorid", time_column(trips, "dropoff"), "pulocationid", "dolocationid"]

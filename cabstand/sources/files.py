@@ -10,12 +10,15 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.workspace import unique_name
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -65,6 +68,11 @@ class Folder:
         """What lies directly in the folder, or in its subfolder ``name``, but for what Spark hides."""
         return self._visible(self._system.listStatus(self._at(name))) if self.exists(name) else []
 
+    def partitions(self, name: str = "") -> dict[str | None, str]:
+        """The names of the ``column=value`` folders that a partitioned write has left, by their value."""
+        found = {entry.name.partition("=")[2]: entry.name for entry in self.entries(name) if "=" in entry.name}
+        return {None if value == _NULL_PARTITION else unquote(value): folder for value, folder in found.items()}
+
     def matching(self, wildcard: str) -> list[Entry]:
         return self._visible(self._system.globStatus(self._new_path(f"{literal_path(self.path)}/{wildcard}")))
 

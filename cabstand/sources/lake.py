@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -39,15 +38,16 @@ def write_named(rows: DataFrame, folder: str, outputs: Mapping[str, str], keep_e
     schema = rows.drop("file_name").schema
     with target.staging() as staging:
         rows.write.partitionBy("file_name").parquet(target / f"{staging}/rows")
-        written = {unquote(e.name.partition("=")[2]): e for e in target.entries(f"{staging}/rows")}
+        written = target.partitions(f"{staging}/rows")
         older = {entry.name for entry in target.entries()}
 
         def put_in_place(file_name: str) -> None:
-            name, entry = outputs[file_name], written.get(file_name)
-            if entry and name not in older:
-                target.move(f"{staging}/rows/{entry.name}", name)
-            elif entry:
-                spark.read.schema(schema).parquet(literal_path(entry.path)).write.parquet(target / name, "overwrite")
+            name, staged = outputs[file_name], f"{staging}/rows/{written.get(file_name)}"
+            if file_name in written and name not in older:
+                target.move(staged, name)
+            elif file_name in written:
+                copy = spark.read.schema(schema).parquet(literal_path(target / staged))
+                copy.write.parquet(target / name, "overwrite")
             elif keep_empty or name in older:
                 listing(spark, [], schema).write.parquet(target / name, "overwrite")
 

@@ -7,28 +7,19 @@ transactions, so a table must have one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabstand.functions.text import quoted
-from cabstand.sources.files import Folder, literal_path
+from cabstand.functions.text import quoted, quoted_table, sql_text
+from cabstand.operators.dealing import Dealer, gathered
+from cabstand.sources.files import Folder
 from cabstand.workspace import concurrently, scratch_folder
 
-# Kept with every table. Without it, overwriting one partition would empty all the others.
-_OVERWRITE_OPTION = "partitionOverwriteMode"
 # Kept with a table so that every later write orders its files in the same way.
-_CLUSTER_OPTION = "clusteredBy"
-
-_JOURNALS = "_journal"
-_PENDING = "pending.json"
-_APPLIED = "applied"
-
-# Decides which task writes which rows, given the rows and the partition column.
-Dealer = Callable[[DataFrame, str], DataFrame]
+_CLUSTER_OPTION = "clustered_by"
 
 
 @dataclass(frozen=True)
@@ -39,24 +30,15 @@ class TableLayout:
     is_managed: bool
     partitioned_by: str | None
     clustered_by: Sequence[str]
-    overwrites_by_partition: bool
-
-
-def _sql_name(name: str) -> str:
-    return ".".join(quoted(part) for part in name.split("."))
 
 
-def _sql_text(value: object) -> str:
-    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _sql_columns(schema: StructType) -> str:
-    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+def _column_list(schema: StructType) -> str:
+    return "(" + ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema) + ")"
 
 
 def create_dataset(spark: SparkSession, dataset: str, location: str | None = None) -> None:
-    place = f"LOCATION {_sql_text(Folder(spark, location).path)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_sql_name(dataset)} {place}")
+    place = f"LOCATION {sql_text(Folder(spark, location).path)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_table(dataset)} {place}")
 
 
 def scratch_dataset(spark: SparkSession, label: str) -> str:
@@ -73,14 +55,13 @@ def dataset_location(spark: SparkSession, dataset: str) -> str:
 
 def table_names(spark: SparkSession, dataset: str) -> list[str]:
     """The dataset's own tables, without the session's temporary views."""
-    shown = spark.sql(f"SHOW TABLES IN {_sql_name(dataset)}").collect()
+    shown = spark.sql(f"SHOW TABLES IN {quoted_table(dataset)}").collect()
     return sorted(row.tableName for row in shown if not row.isTemporary)
 
 
 def layout_of(spark: SparkSession, table: str) -> TableLayout:
-    [(text,)] = spark.sql(f"DESCRIBE TABLE EXTENDED {_sql_name(table)} AS JSON").collect()
+    [(text,)] = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted_table(table)} AS JSON").collect()
     described = json.loads(text)
-    options = {name.lower(): value for name, value in described.get("storage_properties", {}).items()}
     partitioned_by, *deeper = described.get("partition_columns") or [None]
     if deeper:
         raise ValueError(f"{table} is partitioned by more than one column")
@@ -88,8 +69,7 @@ def layout_of(spark: SparkSession, table: str) -> TableLayout:
         location=described.get("location", ""),
         is_managed=described["type"] == "MANAGED",
         partitioned_by=partitioned_by,
-        clustered_by=json.loads(options.get(_CLUSTER_OPTION.lower(), "[]")),
-        overwrites_by_partition=options.get(_OVERWRITE_OPTION.lower(), "").lower() == "dynamic",
+        clustered_by=json.loads(described.get("storage_properties", {}).get(_CLUSTER_OPTION, "[]")),
     )
 
 
@@ -101,9 +81,9 @@ def replace_external_table(spark: SparkSession, table: str, path: str, schema: S
     if spark.catalog.tableExists(table):
         if layout_of(spark, table).is_managed:
             raise ValueError(f"{table} owns its rows; replacing it by an external table would delete them")
-        spark.sql(f"DROP TABLE {_sql_name(table)}")
-    columns = f"({_sql_columns(schema)})" if schema else ""
-    spark.sql(f"CREATE TABLE {_sql_name(table)} {columns} USING parquet LOCATION {_sql_text(path)}")
+        spark.sql(f"DROP TABLE {quoted_table(table)}")
+    columns = _column_list(schema) if schema else ""
+    spark.sql(f"CREATE TABLE {quoted_table(table)} {columns} USING parquet LOCATION {sql_text(path)}")
 
 
 def replace_external_tables(spark: SparkSession, paths: Mapping[str, str], schema: StructType | None = None) -> None:
@@ -111,31 +91,14 @@ def replace_external_tables(spark: SparkSession, paths: Mapping[str, str], schem
     concurrently(spark, lambda table: replace_external_table(spark, table, paths[table], schema), paths)
 
 
-def create_if_absent(
-    spark: SparkSession, table: str, schema: StructType, partitioned_by: str | None = None
-) -> None:
+def create_if_absent(spark: SparkSession, table: str, schema: StructType, partitioned_by: str | None = None) -> None:
     """Create an empty table, unless there is one of that name, which keeps its rows."""
     partitioning = f"PARTITIONED BY ({quoted(partitioned_by)})" if partitioned_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_sql_name(table)} ({_sql_columns(schema)}) "
-        f"USING parquet OPTIONS ({_OVERWRITE_OPTION} 'dynamic') {partitioning}"
-    )
-
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted_table(table)} {_column_list(schema)} USING parquet {partitioning}")
 
-def gathered(rows: DataFrame, column: str) -> DataFrame:
-    """Bring each partition's rows together, so that not every task writes a sliver of every partition.
 
-    Rebalancing also splits a partition that is too large for one task.
-    """
-    return rows.hint("rebalance", column)
-
-
-def in_place(rows: DataFrame, column: str) -> DataFrame:
-    """No shuffle, for rows that were read partition by partition, such as from one file per month."""
-    return rows
-
-
-def _arranged(rows: DataFrame, partitioned_by: str | None, clustered_by: Sequence[str], deal: Dealer) -> DataFrame:
+def arranged(rows: DataFrame, partitioned_by: str | None, clustered_by: Sequence[str], deal: Dealer) -> DataFrame:
+    """The rows dealt to tasks and sorted as a table's files should hold them."""
     if partitioned_by is not None:
         return deal(rows, partitioned_by).sortWithinPartitions(partitioned_by, *clustered_by)
     return rows.sortWithinPartitions(*clustered_by) if clustered_by else rows
@@ -155,101 +118,9 @@ def replace_table(
     spark = rows.sparkSession
     exists = spark.catalog.tableExists(table)
     written = f"{table}__incoming" if exists else table
-    options = {_OVERWRITE_OPTION: "dynamic", _CLUSTER_OPTION: json.dumps(list(clustered_by))}
-    writer = _arranged(rows, partitioned_by, clustered_by, deal).write.options(**options)
+    writer = arranged(rows, partitioned_by, clustered_by, deal).write.option(_CLUSTER_OPTION, json.dumps(clustered_by))
     writer.saveAsTable(written, format="parquet", mode="overwrite", partitionBy=partitioned_by)
     if exists:
-        spark.sql(f"DROP TABLE {_sql_name(table)}")
-        spark.sql(f"ALTER TABLE {_sql_name(written)} RENAME TO {_sql_name(table)}")
+        spark.sql(f"DROP TABLE {quoted_table(table)}")
+        spark.sql(f"ALTER TABLE {quoted_table(written)} RENAME TO {quoted_table(table)}")
     return spark.table(table)
-
-
-def _insert(rows: DataFrame, table: str, layout: TableLayout, deal: Dealer, overwrite: bool) -> None:
-    """Insert by column name. Spark inserts by position, and would store 1.9 in an integer column as 1."""
-    stored = rows.sparkSession.table(table)
-    given, wanted = ({name.lower(): kind for name, kind in frame.dtypes} for frame in (rows, stored))
-    if given != wanted:
-        raise ValueError(f"the rows do not fit {table}: {sorted(given.items() ^ wanted.items())}")
-    arranged = _arranged(rows, layout.partitioned_by, layout.clustered_by, deal)
-    arranged.selectExpr(*map(quoted, stored.columns)).write.insertInto(table, overwrite=overwrite)
-
-
-def append(rows: DataFrame, table: str, deal: Dealer = gathered) -> None:
-    """Add rows to a table, matching columns by name. Nothing guards against adding them twice."""
-    _insert(rows, table, finish_rewrites(rows.sparkSession, table), deal, overwrite=False)
-
-
-def partition_values(rows: DataFrame, column: str) -> list[str | None]:
-    """The partitions that ``rows`` fall into, as text. There are no more than the catalog itself lists."""
-    return [value for (value,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
-
-
-def _overwrite_partitions(
-    rows: DataFrame, table: str, layout: TableLayout, values: Collection, deal: Dealer
-) -> None:
-    column = layout.partitioned_by
-    filled = set(partition_values(rows, column))
-    if strays := filled - set(values):
-        raise ValueError(f"the rows would overwrite partitions of {table} that were not named: {strays}")
-    if filled:
-        _insert(rows, table, layout, deal, overwrite=True)
-    if emptied := set(values) - filled:
-        specs = ", ".join(f"PARTITION ({quoted(column)} = {_sql_text(value)})" for value in emptied)
-        rows.sparkSession.sql(f"ALTER TABLE {_sql_name(table)} DROP IF EXISTS {specs}")
-
-
-def _ready_for_overwrite(spark: SparkSession, table: str) -> TableLayout:
-    layout = finish_rewrites(spark, table)
-    if layout.partitioned_by is None or not layout.overwrites_by_partition:
-        raise ValueError(f"{table} must be partitioned and have the option {_OVERWRITE_OPTION} 'dynamic'")
-    return layout
-
-
-def replace_partitions(rows: DataFrame, table: str, values: Collection[str | None], deal: Dealer = gathered) -> None:
-    """Make ``rows`` the whole content of the partitions ``values``; one that gets no rows is cleared.
-
-    For rows that can be read again from elsewhere, so that a failed call can simply be repeated.
-    """
-    _overwrite_partitions(rows, table, _ready_for_overwrite(rows.sparkSession, table), values, deal)
-
-
-def rewrite_partitions(rows: DataFrame, table: str, values: Collection[str | None], deal: Dealer = gathered) -> None:
-    """Like ``replace_partitions``, for rows that are computed from the partitions they replace.
-
-    Spark deletes a partition just before it moves the new one in, and a stop at that moment would lose
-    the only copy. So the new rows go to a journal in the table's folder first, and whoever writes to the
-    table next applies a journal that was left pending.
-    """
-    if not values:
-        return
-    spark = rows.sparkSession
-    layout = _ready_for_overwrite(spark, table)
-    journals = Folder(spark, f"{layout.location}/{_JOURNALS}")
-    journal, remove = journals.new_subfolder("rewrite")
-    try:
-        rows.write.parquet(journals / f"{journal}/rows")
-    except Exception:
-        remove()
-        raise
-    journals.write_line(f"{journal}/{_PENDING}", json.dumps(list(values)))
-    _overwrite_partitions(_journal_rows(spark, table, journals / journal), table, layout, values, deal)
-    # In this order, so that a journal with part of its rows gone is never pending.
-    remove(_PENDING)
-    remove()
-
-
-def _journal_rows(spark: SparkSession, table: str, journal: str) -> DataFrame:
-    return spark.read.schema(spark.table(table).schema).parquet(literal_path(f"{journal}/rows"))
-
-
-def finish_rewrites(spark: SparkSession, table: str) -> TableLayout:
-    """Complete a rewrite of the table that was interrupted, if there is one, and return the table's layout."""
-    layout = layout_of(spark, table)
-    journals = Folder(spark, f"{layout.location}/{_JOURNALS}")
-    for journal in journals.entries():
-        pending, applied = f"{journal.name}/{_PENDING}", f"{journal.name}/{_APPLIED}"
-        if journals.exists(pending) and not journals.exists(applied):
-            values = json.loads(journals.first_line(pending))
-            _overwrite_partitions(_journal_rows(spark, table, journal.path), table, layout, values, gathered)
-            journals.write_line(applied, "")
-    return layout
