@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cabstand.plans.master import create_master, file_totals, load_months, read_master
 from cabstand.plans.screening import LineCounts
@@ -16,18 +15,11 @@ from cabstand.services import Service
 from cabstand.sources import warehouse
 from cabstand.sources.landing import find_months
 from cabstand.sources.table_writes import append
-from cabstand.sources.tables import listing
+from cabstand.sources.tables import listing, schema_of
 
 log = logging.getLogger(__name__)
 
-_LEDGER = (
-    StructType()
-    .add("file_name", "string")
-    .add("run", "long")
-    .add("is_complete", "boolean")
-    .add("loaded_rows", "long")
-    .add("rejected_lines", "long")
-)
+_LEDGER = schema_of(file_name="string", run="long", is_complete="boolean", loaded_rows="long", rejected_lines="long")
 
 
 @dataclass(frozen=True)

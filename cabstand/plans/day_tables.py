@@ -44,12 +44,16 @@ def add_file(trips: DataFrame, file_name: str, table: str) -> None:
     """Add one delivery's trips to their days, in place of any rows that it brought before.
 
     Late rows fall on days that other files have filled, so overwriting days would lose rows. A new file
-    is only appended, and a repeated one rewrites just the days that hold its earlier rows.
+    is only appended, and a repeated one rewrites just the days that hold its earlier rows. The first
+    file creates the table.
     """
     spark = trips.sparkSession
+    arriving = with_day(trips.withColumn("file_name", F.lit(file_name)))
+    if not spark.catalog.tableExists(table):
+        store_by_day(arriving, table)
+        return
     finish_swaps(spark, table)
     stored = spark.table(table)
-    arriving = with_day(trips.withColumn("file_name", F.lit(file_name)))
     is_its_own = F.col("file_name").eqNullSafe(file_name)
     if earlier_days := partition_sizes(stored.where(is_its_own), DAY):
         on_earlier_day = is_among(DAY, earlier_days)

@@ -52,7 +52,7 @@ def copy_verified(spark: SparkSession, source: str, target: str) -> tuple[Row, R
 def publish_months(
     spark: SparkSession,
     service: Service,
-    months: Sequence[str],
+    months: Sequence[str] | None,
     source: str,
     lake: str,
     attempts: int = 3,
@@ -60,11 +60,14 @@ def publish_months(
 ) -> DataFrame:
     """Copy each month's file from the folder ``source`` to the lake's raw folder, and report on every month.
 
-    A missing month is reported and skipped. A copy that still fails after ``attempts`` fails the job.
+    None takes all months that are there. A missing month is reported and skipped.
+    A copy that still fails after ``attempts`` fails the job.
     """
     origin, raw = Folder(spark, source), Folder(spark, raw_folder(lake))
     if origin.path == raw.path:
         raise ValueError(f"{origin.path} is the lake's own raw folder; publishing would overwrite the source")
+    if months is None:
+        months = [month for entry in origin.entries() if (month := service.month_of(entry.name, PARQUET_SUFFIX))]
 
     def publish(month: str) -> tuple:
         name = service.file_name(month, PARQUET_SUFFIX)

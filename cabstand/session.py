@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # Results do not depend on these; cluster size, memory and spark.checkpoint.dir come from spark-submit.
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression costs milliseconds each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join key even where that costs a shuffle further up.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Room for one sketch per zone before an aggregate falls back to sorting its input.

@@ -64,13 +64,16 @@ def read_named(spark: SparkSession, folder: str, names: Collection[str] | None,
     return read_with_file_name(lambda paths: spark.read.schema(schema).parquet(*paths), entries)
 
 
-def read_drifted(spark: SparkSession, folder: str, wildcard: str, schema: StructType) -> DataFrame:
+def read_drifted(spark: SparkSession, folder: str, wildcard: str, schema: StructType, required: bool = False) -> DataFrame:
     """All Parquet files that match a wildcard as one table of ``schema``, led by ``file_name``.
 
     Neither ``mergeSchema`` nor a declared schema copes with a column that is an integer in one file and
     a double in the next. So files are grouped by their own schema, and each group is read and conformed.
+    If nothing matches, the table is empty, unless a match is ``required``.
     """
     entries = Folder(spark, folder).matching(wildcard)
+    if required and not entries:
+        raise FileNotFoundError(f"nothing in {folder} matches {wildcard}")
     stored_schemas = concurrently(spark, lambda entry: spark.read.parquet(literal_path(entry.path)).schema, entries)
     groups = defaultdict(list)
     for entry, stored in zip(entries, stored_schemas, strict=True):

@@ -9,21 +9,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from cabstand.services import FHV, GREEN, SERVICES, YELLOW, Service
 from cabstand.sources.files import literal_path
 
+
+def schema_of(**columns: str) -> StructType:
+    """A schema from the names of simple types. Unlike DDL text, it needs no running session."""
+    return reduce(lambda schema, column: schema.add(*column), columns.items(), StructType())
+
+
 # Declared, so that opening a table does not cost a job to read its footers.
-SCHEMAS: dict[str, StructType | str] = {
+SCHEMAS = {
     "yellow_trips": YELLOW.master_schema,
-    "yellow_revisions": StructType([StructField("revision_id", LongType()), *YELLOW.master_schema]),
+    "yellow_revisions": StructType([*schema_of(revision_id="long"), *YELLOW.master_schema]),
     "green_trips": GREEN.schema,
     "fhv_trips": FHV.schema,
-    "taxi_zones": "locationid bigint, borough string, zone_name string, service_zone string",
-    "csv_files": "file_name string, header_line string",
-    "csv_lines": "line_id bigint, file_name string, csv_line string",
-    "ride_pages": "feed_id bigint, page_number bigint, body string",
+    "taxi_zones": schema_of(locationid="long", borough="string", zone_name="string", service_zone="string"),
+    "csv_files": schema_of(file_name="string", header_line="string"),
+    "csv_lines": schema_of(line_id="long", file_name="string", csv_line="string"),
+    "ride_pages": schema_of(feed_id="long", page_number="long", body="string"),
 }
 
 
