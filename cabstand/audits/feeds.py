@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.operators.paging import feed_ends, live_pages, on_live_pages, page_states
+from cabstand.operators.paging import PAGE_KEY, feed_ends, live_pages, on_live_pages, page_states
 from cabstand.sources.tables import read_table
 from cabstand.workspace import checkpoint
 
@@ -70,6 +70,24 @@ def field_census(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_overlaps(pages: DataFrame) -> DataFrame:
+    """For each feed with live pages, its rides and how many of them were also on the page before.
+
+    An API that pages by offset repeats records when new ones arrive during a download. Records are equal
+    if their keys and values are, in any order; equal ones on two adjacent pages pair off one to one.
+    """
+    return (
+        live_pages(pages)
+        .select(*PAGE_KEY, F.explode(F.parse_json("body").cast("array<variant>")).alias("ride"))
+        .withColumn("ride", F.unhex(F.sha2(F.to_json("ride"), 256)))
+        .selectExpr("feed_id", "ride", "stack(2, page_number, 1, 0, page_number + 1, 0, 1) AS (page, here, before)")
+        .groupBy("feed_id", "page", "ride")
+        .agg(F.sum("here").alias("here"), F.sum("before").alias("before"))
+        .groupBy("feed_id")
+        .agg(F.sum("here").alias("rides"), F.sum(F.least("here", "before")).alias("repeated_rides"))
+    )
+
+
 def scan_paged_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feed's saved pages go, and why they stop."""
     return feed_progress(read_table(spark, data_dir, "ride_pages"))
@@ -78,3 +96,8 @@ def scan_paged_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ride API's schema as its records show it."""
     return field_census(read_table(spark, data_dir, "ride_pages"))
+
+
+def page_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each feed's rides only repeat the page before, and so are counted twice by a load."""
+    return page_overlaps(read_table(spark, data_dir, "ride_pages"))

@@ -6,9 +6,21 @@ the same total under any partitioning, which thresholds and ranks rely on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The columns that a metered trip's total is made of.
+_CHARGES = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "ehail_fee",
+    "improvement_surcharge",
+    "congestion_surcharge",
+)
+
 
 def cents(amount: Column | str) -> Column:
     """An amount in whole cents; half a cent goes away from zero."""
@@ -21,6 +33,11 @@ def dollars(whole_cents: Column | str) -> Column:
     return (F.col(whole_cents) if isinstance(whole_cents, str) else whole_cents) / 100
 
 
+def charged_cents(trips: DataFrame) -> Column:
+    """The sum of a trip's charges; one that is null, or that the service does not have, counts as nothing."""
+    return cents(F.expr(" + ".join(f"coalesce({name}, 0)" for name in _CHARGES if name in trips.columns)))
+
+
 def money_sum(amount: Column | str) -> Column:
     """The sum of the non-null amounts, each taken to the cent; null if there is none."""
     return dollars(F.sum(cents(amount)))

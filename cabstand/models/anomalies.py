@@ -6,21 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import elapsed_minutes
+from cabstand.functions.money import charged_cents, dollars
 from cabstand.models.tariff import fit_tariff
 from cabstand.operators.quantiles import cumulative_counts, nearest_rank
 from cabstand.services import FLAT_RATE, GREEN, YELLOW, dropoff_time, pickup_time
 from cabstand.sources.tables import across_services, read_services
 
-_CHARGES = (
-    "fare_amount",
-    "extra",
-    "mta_tax",
-    "tip_amount",
-    "tolls_amount",
-    "ehail_fee",
-    "improvement_surcharge",
-    "congestion_surcharge",
-)
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 # Signals are logarithms. Where nearly all trips agree exactly, ten percent off counts as one deviation.
@@ -40,14 +31,13 @@ def _signals(trips: DataFrame) -> dict[str, Column]:
     miles, minutes, fare = F.col("trip_distance"), F.col("trip_minutes"), F.col("fare_amount")
     [tariff] = fit_tariff(trips).collect()
     metered_fare = F.lit(tariff.base_fare) + miles * tariff.per_mile + minutes * tariff.per_minute
-    charged = sum(F.coalesce(name, F.lit(0.0)) for name in _CHARGES if name in trips.columns)
     is_metered = ~F.col("ratecodeid").eqNullSafe(FLAT_RATE)
     return {
         "distance": _signed_log(miles),
         "duration": _signed_log(minutes),
         "speed": _signed_log(miles * 4) - _signed_log(minutes),
         "fare": F.when(is_metered, _signed_log(fare) - _signed_log(metered_fare)),
-        "total": _signed_log(F.col("total_amount")) - _signed_log(charged),
+        "total": _signed_log(F.col("total_amount")) - _signed_log(dollars(charged_cents(trips))),
         "tip": _signed_log(F.col("tip_amount") / F.greatest(F.abs(fare), F.lit(1.0))),
     }
 

@@ -35,7 +35,8 @@ def type_lines(deliveries: Deliveries, service: Service) -> DataFrame:
     checked = [column.name for column in service.schema if column.dataType != StringType()]
     times = [column.name for column in service.schema if column.dataType == TimestampNTZType()]
     misfits = (f"IF({name} IS NULL AND {has_value_sql(f'{name}_text')}, {name}_at, NULL)" for name in checked)
-    # In three steps, each of which compiles to a method small enough for the JVM to optimise.
+    leftmost_misfit = F.expr(f"IF(is_complete, get(header, least({', '.join(misfits)})), NULL)")
+    # Picking, parsing and judging stay separate steps, or their code would be too long for the JVM to compile.
     judged = (
         deliveries.lines.join(layouts, "file_name")
         .withColumn("fields", split_fields("csv_line"))
@@ -45,7 +46,7 @@ def type_lines(deliveries: Deliveries, service: Service) -> DataFrame:
             *(f"get(fields, {name}_at) AS {name}_text" for name in service.columns),
         )
         .selectExpr("*", *(f"{parse_sql(f'{c.name}_text', c.dataType)} AS {c.name}" for c in service.schema))
-        .selectExpr("*", f"IF(is_complete, get(header, least({', '.join(misfits)})), NULL) AS bad_column")
+        .withColumn("bad_column", computed_once(leftmost_misfit))
     )
     bad_column = F.col("bad_column")
     reason = (
@@ -53,7 +54,7 @@ def type_lines(deliveries: Deliveries, service: Service) -> DataFrame:
         .when(bad_column.isin(times), "bad_timestamp")
         .when(bad_column.isNotNull(), "bad_number")
     )
-    return judged.withColumn("reason", computed_once(reason)).selectExpr(*_LINE_COLUMNS, *service.columns)
+    return judged.withColumn("reason", reason).selectExpr(*_LINE_COLUMNS, *service.columns)
 
 
 def well_formed(typed: DataFrame) -> DataFrame:

@@ -49,8 +49,8 @@ def into_files(sizes: Mapping[str | None, int], rows_per_file: int | None = None
         plan = listing(spark, zip(large, large.values(), firsts), "value string, _files int, _first int")
         plan = plan.select(F.col("value").cast(rows.schema[column].dataType).alias(column), "_files", "_first")
         # The source task's number parts identical rows. Unlike a random number, it is the same after a retry.
-        scatter = f"hash(spark_partition_id(), {', '.join(map(quoted, rows.columns))})"
-        task = f"pmod(coalesce(_first + pmod({scatter}, _files), hash({quoted(column)})), {tasks})"
+        scatter = f"bigint(hash({', '.join(map(quoted, rows.columns))})) + spark_partition_id()"
+        task = f"int(pmod(coalesce(_first + pmod({scatter}, _files), hash({quoted(column)})), {tasks}))"
         planned = join_null_safe(rows, broadcast_if_few(plan, len(large)), [column], "left")
         return planned.select(*rows.columns, F.expr(task).alias("_task")).repartitionById(tasks, "_task").drop("_task")
 

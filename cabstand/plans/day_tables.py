@@ -29,15 +29,19 @@ def store_by_day(trips: DataFrame, table: str) -> DataFrame:
     return warehouse.replace_table(with_day(trips), table, partitioned_by=DAY, clustered_by=["vendorid"])
 
 
-def dropped_off_between(trips: DataFrame, first: str, last: str) -> DataFrame:
-    """The trips dropped off from ``first`` to ``last``, both included; a date alone means its midnight.
+def days_between(trips: DataFrame, first: str, last: str) -> DataFrame:
+    """The partitions that drop-offs between two times can lie in; all rows of a table that is not stored by day.
 
-    Spark cannot tell that the day follows from the time, so a table stored by day is also filtered on
-    the day. That is what keeps the scan to the partitions in range.
+    Spark cannot tell that the day follows from the time, so a filter on the time alone would read every day.
     """
-    start, end = wall_clock(first), wall_clock(last)
-    in_range = trips.where(dropoff_time(trips).between(start, end))
-    return in_range.where(F.col(DAY).between(day_of(start), day_of(end))) if DAY in trips.columns else in_range
+    if DAY not in trips.columns:
+        return trips
+    return trips.where(F.col(DAY).between(day_of(wall_clock(first)), day_of(wall_clock(last))))
+
+
+def dropped_off_between(trips: DataFrame, first: str, last: str) -> DataFrame:
+    """The trips dropped off from ``first`` to ``last``, both included; a date alone means its midnight."""
+    return days_between(trips, first, last).where(dropoff_time(trips).between(wall_clock(first), wall_clock(last)))
 
 
 def add_file(trips: DataFrame, file_name: str, table: str) -> None:

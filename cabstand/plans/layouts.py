@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.plans.day_tables import dropped_off_between, store_by_day
-from cabstand.services import Service
+from cabstand.functions.clock import wall_clock
+from cabstand.plans.day_tables import days_between, dropped_off_between, store_by_day
+from cabstand.services import Service, dropoff_time
 from cabstand.sources import warehouse
 from cabstand.sources.files import Folder
 from cabstand.sources.lake import raw_folder
-from cabstand.sources.tables import listing, union_all
+from cabstand.sources.tables import listing, read_table, union_all
 from cabstand.workspace import concurrently
 
 log = logging.getLogger(__name__)
@@ -45,13 +46,22 @@ def count_external(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def _store_copies(trips: DataFrame, prefix: str) -> dict[str, str]:
+    writers = {"native": warehouse.replace_table, "partitioned": store_by_day}
+    copies = {layout: f"{prefix}_{layout}" for layout in writers}
+    concurrently(trips.sparkSession, lambda layout: writers[layout](trips, copies[layout]), writers)
+    return copies
+
+
 def build_layouts(spark: SparkSession, service: Service, lake: str, wildcard: str, dataset: str) -> dict[str, str]:
     """Create or replace the external, the native and the partitioned table; return their names by layout."""
     external = register_lake_files(spark, service, lake, wildcard, dataset)
-    writers = {"native": warehouse.replace_table, "partitioned": store_by_day}
-    copies = {layout: f"{dataset}.{service.name}_tripdata_{layout}" for layout in writers}
-    concurrently(spark, lambda layout: writers[layout](spark.table(external), copies[layout]), writers)
-    return {"external": external, **copies}
+    return {"external": external, **_store_copies(spark.table(external), f"{dataset}.{service.name}_tripdata")}
+
+
+def _ask_each(spark: SparkSession, tables: Mapping[str, str], ask: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    answers = {layout: ask(spark.table(name)) for layout, name in tables.items()}
+    return union_all(rows.select(F.lit(layout).alias("layout"), "*") for layout, rows in answers.items())
 
 
 def compare_layouts(spark: SparkSession, tables: Mapping[str, str], first: str, last: str) -> DataFrame:
@@ -59,19 +69,15 @@ def compare_layouts(spark: SparkSession, tables: Mapping[str, str], first: str,
 
     The window is a scan of its own, so that the partitioned table can skip the other days.
     """
-
-    def stacked(read) -> DataFrame:
-        return union_all(read(spark.table(name)).withColumn("layout", F.lit(layout)) for layout, name in tables.items())
-
     whole = (
-        stacked(lambda trips: trips.select("pulocationid", "fare_amount"))
+        _ask_each(spark, tables, lambda trips: trips.select("pulocationid", "fare_amount"))
         .groupBy("layout", "pulocationid")
         .agg(F.count("*").alias("rows"), F.count_if(F.col("fare_amount") == 0).alias("free"))
         .groupBy("layout")
         .agg(F.sum("rows").alias("row_count"), F.count("*").alias("pickup_ids"), F.sum("free").alias("zero_fares"))
     )
     window = (
-        stacked(lambda trips: dropped_off_between(trips, first, last).select("vendorid"))
+        _ask_each(spark, tables, lambda trips: dropped_off_between(trips, first, last).select("vendorid"))
         .groupBy("layout", "vendorid")
         .count()
         .groupBy("layout")
@@ -79,3 +85,29 @@ def compare_layouts(spark: SparkSession, tables: Mapping[str, str], first: str,
     )
     layouts = listing(spark, [(layout,) for layout in tables], "layout string")
     return layouts.join(whole, "layout", "left").join(window, "layout", "left").fillna(0)
+
+
+def scan_costs(spark: SparkSession, tables: Mapping[str, str], first: str, last: str) -> DataFrame:
+    """For each table, the files, bytes and rows that a drop-off window leaves to scan, and the trips found."""
+
+    def cost(trips: DataFrame) -> DataFrame:
+        in_window = dropoff_time(trips).between(wall_clock(first), wall_clock(last))
+        return (
+            days_between(trips, first, last)
+            .groupBy("_metadata.file_path", "_metadata.file_size")
+            .agg(F.count("*").alias("rows"), F.count_if(in_window).alias("found"))
+            .agg(
+                F.count("*").alias("files"),
+                F.sum("file_size").alias("file_bytes"),
+                F.sum("rows").alias("file_rows"),
+                F.sum("found").alias("window_trips"),
+            )
+        )
+
+    return _ask_each(spark, tables, cost).fillna(0)
+
+
+def layout_scan_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What partitioning by day saves a question about the yellow drop-offs of 1 to 15 March 2024."""
+    prefix = f"{warehouse.scratch_dataset(spark, 'layouts')}.yellow"
+    return scan_costs(spark, _store_copies(read_table(spark, data_dir, "yellow_trips"), prefix), "2024-03-01", "2024-03-15")

@@ -67,9 +67,9 @@ def load_rides(pages: DataFrame, dataset: str, table: str = "rides", record_type
     return RideLoad(load_id, table_rows, ends.where(F.col("end_reason") == "broken").select("feed_id", "end_page"))
 
 
-def _load_saved_pages(spark: SparkSession, data_dir: str) -> str:
+def _load_saved_pages(spark: SparkSession, data_dir: str, record_type: StructType | None = RIDE) -> str:
     dataset = warehouse.scratch_dataset(spark, "rides")
-    load_rides(read_table(spark, data_dir, "ride_pages"), dataset)
+    load_rides(read_table(spark, data_dir, "ride_pages"), dataset, record_type=record_type)
     return dataset
 
 
@@ -78,6 +78,11 @@ def api_rides_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(f"{_load_saved_pages(spark, data_dir)}.rides").drop(*_LINEAGE, "rate_code")
 
 
+def normalize_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the saved API pages without a declared schema, and return the rides with the columns inferred for them."""
+    return spark.table(f"{_load_saved_pages(spark, data_dir, record_type=None)}.rides").drop(*_LINEAGE)
+
+
 def normalize_json_child_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved API pages and return the stored surcharges, each with the position of its ride."""
     return spark.table(f"{_load_saved_pages(spark, data_dir)}.rides__surcharges").drop(*_LINEAGE)

@@ -66,7 +66,9 @@ def busy_routes(trips: DataFrame, share: float = 0.0015) -> DataFrame:
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_ROUTES}), {math.ceil(2 / share)})"
     ids = F.split("item", ">")
     return (
-        sketches.agg(F.expr(top).alias("top"), F.sum("trips").alias("all_trips"))
+        # One group rather than none: Spark fails when it has to combine no sketches at all.
+        sketches.groupBy(F.lit("all"))
+        .agg(F.expr(top).alias("top"), F.sum("trips").alias("all_trips"))
         .select(F.inline("top"), "all_trips")
         .where(F.col("count") >= F.col("all_trips") * share)
         .select(

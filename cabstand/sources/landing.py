@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from cabstand.operators.sizing import spread_if_small
 from cabstand.services import Service
-from cabstand.sources.files import Entry, Folder, read_with_file_name, split_path
+from cabstand.sources.files import Entry, Folder, read_with_file_name
 from cabstand.sources.tables import SCHEMAS, listing, read_table, union_all
 
 # The CSV reader drops each file's header for us. No line holds a line break, so with these settings it
@@ -99,12 +99,6 @@ def read_landing(spark: SparkSession, landing: str, names: Collection[str] | Non
     return Deliveries(files, union_all(scans or [listing(spark, [], _LINES)]))
 
 
-def read_file(spark: SparkSession, path: str) -> Deliveries:
-    """One plain or gzip file."""
-    folder, name = split_path(path)
-    return read_landing(spark, folder, [name])
-
-
 def _header(folder: Folder, parts: Sequence[Entry]) -> str:
     headers = (folder.first_line(part.path.removeprefix(f"{folder.path}/")) for part in parts)
     return next(filter(None, headers), "")

@@ -123,4 +123,7 @@ def replace_table(
     if exists:
         spark.sql(f"DROP TABLE {quoted_table(table)}")
         spark.sql(f"ALTER TABLE {quoted_table(written)} RENAME TO {quoted_table(table)}")
+        if partitioned_by is not None:
+            # Not every catalog points the partitions at the renamed folder.
+            spark.sql(f"REPAIR TABLE {quoted_table(table)} SYNC PARTITIONS")
     return spark.table(table)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.sources.tables import SCHEMAS
 
@@ -23,6 +24,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(data_dir: str, sql: str) -> list[tuple]:
+    with duck(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def _order(row: Sequence) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
     return [value is None for value in row], exact, [value for value in row if isinstance(value, float)]
@@ -51,3 +57,20 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert actual.dtypes == list(zip(expected.columns, types)), f"{actual.dtypes} != {expected.columns} {types}"
         assert_rows(actual, expected.fetchall())
+
+
+def stored_files(rows: DataFrame, containing: str = "") -> set[str]:
+    """The data files behind a table. Every write names its files anew, so equal sets mean no rewrite."""
+    return {path for path in rows.inputFiles() if containing in path}
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
