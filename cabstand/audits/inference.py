@@ -12,7 +12,7 @@ from cabstand.sources.landing import Deliveries, archived_deliveries
 
 # One bit for each form that a field is in. What all of a column's fields are in is their bitwise and.
 _PLAIN_INTEGER, _INTEGER, _DOUBLE, _TIMESTAMP = 1, 2, 4, 8
-# Types in order of preference: the form that makes a column one, and the form that fits into it.
+# Types from narrow to wide: the form that makes a column one, and the form that fits into it.
 _TYPES = {"bigint": (_PLAIN_INTEGER, _INTEGER), "double": (_DOUBLE, _DOUBLE), "timestamp": (_TIMESTAMP, _TIMESTAMP)}
 
 

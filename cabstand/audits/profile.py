@@ -31,7 +31,8 @@ def describe_dataset(spark: SparkSession, dataset: str) -> DataFrame:
     """Every table of a dataset with its columns, their types and its number of rows."""
     tables = {name: spark.table(f"{dataset}.{name}") for name in warehouse.table_names(spark, dataset)}
     counts = [listing(spark, [], "table_name string, row_count bigint")]
-    counts += [rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()]
+    for name, rows in tables.items():
+        counts.append(rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")))
     return _column_listing(spark, tables).join(union_all(counts), "table_name")
 
 

@@ -15,7 +15,9 @@ WITH forms AS ${audits/field_forms}, header_fields AS (
 ), unfit AS (
     SELECT file_name, count(DISTINCT row_no) AS records
     FROM forms JOIN types USING (file_name, column_position)
-    WHERE NOT CASE kind WHEN 'BIGINT' THEN is_integer WHEN 'DOUBLE' THEN is_double WHEN 'TIMESTAMP' THEN is_timestamp END
+    WHERE NOT CASE kind
+        WHEN 'BIGINT' THEN is_integer WHEN 'DOUBLE' THEN is_double WHEN 'TIMESTAMP' THEN is_timestamp
+    END
     GROUP BY file_name
 )
 SELECT file_name, string_agg(kind, ',' ORDER BY column_position) AS column_types,

@@ -27,7 +27,7 @@ from cabstand.plans.rides import load_rides
 from cabstand.queries import find_queries
 from cabstand.services import SERVICES, Service, month_range, trip_key
 from cabstand.session import build_session
-from cabstand.sources.api import fetch_pages
+from cabstand.sources.api import PAGE_PLACEHOLDER, fetch_pages
 from cabstand.sources.database import Database
 from cabstand.sources.files import literal_path, split_path
 from cabstand.sources.lake import raw_folder, read_drifted
@@ -90,6 +90,7 @@ _ARGUMENTS = {
     "--key": {"nargs": "+", "help": "key columns; by default the vendor, both times and both zones"},
     "--rows-per-file": {"type": int, "help": "by default chosen from the size of the table"},
 }
+_PLACES = ("--landing", "--lake", "--dataset")
 _DATABASE = ("--url", "--user", "--batch-rows", "--connections")
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
@@ -106,14 +107,14 @@ def _database(given: Namespace) -> Database:
     return Database(given.url, given.user, os.environ.get(PASSWORD_VARIABLE), given.batch_rows, given.connections)
 
 
-@_command("backfill", "service", "--months", "--landing", "--lake", "--dataset", "--strict", "--resume", "--months-per-batch")
+@_command("backfill", "service", "--months", *_PLACES, "--strict", "--resume", "--months-per-batch")
 def _backfill(spark: SparkSession, given: Namespace) -> object:
     """Load or reload monthly CSV files through the lake into a service's master table."""
     options = {"strict": given.strict, "resume": given.resume, "months_per_batch": given.months_per_batch}
     return backfill(spark, given.service, given.months, given.landing, given.lake, given.dataset, **options)
 
 
-@_command("watch", "service", "--landing", "--lake", "--dataset", "--progress", "--strict", "--every")
+@_command("watch", "service", *_PLACES, "--progress", "--strict", "--every")
 def _watch(spark: SparkSession, given: Namespace) -> None:
     """Load each monthly CSV file that has not been loaded before."""
     places = given.landing, given.lake, given.dataset, given.progress
@@ -201,8 +202,9 @@ def _load_db_lookup(spark: SparkSession, given: Namespace) -> str:
 @_command("load-rides", "--pages", "--dataset", "--into", "--infer")
 def _load_rides(spark: SparkSession, given: Namespace) -> DataFrame:
     """Replace the rides tables by all pages of a JSON API, and list the feeds that a broken page cut short."""
-    if "{page}" in given.pages:
-        pages = fetch_pages(listing(spark, [(1, given.pages)], "feed_id long, url string"), scratch_folder(spark, "pages"))
+    if PAGE_PLACEHOLDER in given.pages:
+        feeds = listing(spark, [(1, given.pages)], "feed_id long, url string")
+        pages = fetch_pages(feeds, scratch_folder(spark, "pages"))
     else:
         pages = spark.read.parquet(given.pages, recursiveFileLookup=True)
     load = load_rides(pages, given.dataset, given.into, None if given.infer else RIDE)

@@ -9,7 +9,7 @@ WITH lines AS (
            nullif(nullif(unnest(fields), ''), 'N/A') AS field
     FROM lines
     WHERE len(names) = len(fields)
-), judged AS (
+), checked AS (
     SELECT *, field IS NULL OR CASE data_type
                   WHEN 'bigint' THEN regexp_full_match(field, '-?[0-9]{1,18}(\.0+)?')
                   WHEN 'double' THEN regexp_full_match(field, '-?[0-9]*\.?[0-9]+')
@@ -21,7 +21,7 @@ WITH lines AS (
 ), by_line AS (
     SELECT line_id, map_from_entries(list((column_name, field))) AS field,
            arg_min(column_name, place) FILTER (NOT fits) AS bad_column
-    FROM judged
+    FROM checked
     GROUP BY line_id
 )
 SELECT line_id, file_name, service, csv_line, field, bad_column,

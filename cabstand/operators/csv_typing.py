@@ -36,8 +36,8 @@ def type_lines(deliveries: Deliveries, service: Service) -> DataFrame:
     times = [column.name for column in service.schema if column.dataType == TimestampNTZType()]
     misfits = (f"IF({name} IS NULL AND {has_value_sql(f'{name}_text')}, {name}_at, NULL)" for name in checked)
     leftmost_misfit = F.expr(f"IF(is_complete, get(header, least({', '.join(misfits)})), NULL)")
-    # Picking, parsing and judging stay separate steps, or their code would be too long for the JVM to compile.
-    judged = (
+    # Picking, parsing and checking stay separate steps, or their code would be too long for the JVM to compile.
+    typed = (
         deliveries.lines.join(layouts, "file_name")
         .withColumn("fields", split_fields("csv_line"))
         .selectExpr(
@@ -54,7 +54,7 @@ def type_lines(deliveries: Deliveries, service: Service) -> DataFrame:
         .when(bad_column.isin(times), "bad_timestamp")
         .when(bad_column.isNotNull(), "bad_number")
     )
-    return judged.withColumn("reason", reason).selectExpr(*_LINE_COLUMNS, *service.columns)
+    return typed.withColumn("reason", reason).selectExpr(*_LINE_COLUMNS, *service.columns)
 
 
 def well_formed(typed: DataFrame) -> DataFrame:

@@ -170,7 +170,8 @@ def connected_components(edges: DataFrame, block_links: int = BLOCK_LINKS) -> Da
         passes.append(merges)
         links = both_ways(relabel(relabel(links, "source", merges), "target", merges))
 
-    roots = links.withColumn("block", F.lit(0)).groupBy("block").applyInArrow(unite_block, links.toDF("node", "root").schema)
+    last_block = links.withColumn("block", F.lit(0)).groupBy("block")
+    roots = last_block.applyInArrow(unite_block, links.toDF("node", "root").schema)
     for merges in reversed(passes):
         roots = relabel(merges.toDF("node", "root"), "root", roots)
     roots = checkpoint(roots)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import StructType
 
 from cabstand.operators.sizing import computed_once, spread_if_small
 
@@ -19,21 +19,21 @@ _END_MARK = "end of the page body"
 _PAGES_PER_STRETCH = 1_000
 
 
-def parse_pages(pages: DataFrame, record_type: DataType | None = None) -> DataFrame:
+def parse_pages(pages: DataFrame, record_type: StructType | None = None) -> DataFrame:
     """Replace ``body`` by its ``records`` and a ``state``: filled, empty or broken.
 
     A page is broken unless it is a JSON array of objects. Only the fields of ``record_type`` are kept.
     """
     # The parser ignores whatever follows a complete value. A mark put after the body is only reached
     # if the body is exactly one value.
-    wrapped = F.try_parse_json(F.concat(F.lit('{"records":'), "body", F.lit(f',"{_END_MARK}":true}}')))
-    page_type = StructType().add("records", ArrayType(record_type or StructType())).add(_END_MARK, "boolean")
-    page = F.col("page")
-    records = page["records"]
-    is_sound = page[_END_MARK] & F.forall(records, lambda record: record.isNotNull())
-    state = F.when(is_sound, F.when(F.size(records) > 0, FILLED).otherwise("empty")).otherwise("broken")
-    parsed = pages.withColumn("page", computed_once(wrapped.try_cast(page_type)))
-    return parsed.withColumns({"state": state, "records": F.when(is_sound, records)}).drop("body", "page")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
+    fields = record_type.toDDL() if record_type else ""
+    is_one_value = F.try_variant_get("wrapped", "$[1]", "string") == _END_MARK
+    records = F.when(is_one_value, F.try_variant_get("wrapped", "$[0]", f"array<struct<{fields}>>"))
+    are_objects = F.forall("records", lambda record: record.isNotNull())
+    state = F.when(are_objects, F.when(F.size("records") > 0, FILLED).otherwise("empty")).otherwise("broken")
+    parsed = pages.withColumn("wrapped", wrapped).withColumn("records", computed_once(records))
+    return parsed.withColumn("state", state).drop("body", "wrapped")
 
 
 def page_states(pages: DataFrame) -> DataFrame:
@@ -72,7 +72,8 @@ def on_live_pages(rows: DataFrame, ends: DataFrame) -> DataFrame:
 
     The join is on stretches of a feed's pages rather than on the feed, which spreads a long one over tasks.
     """
-    live = ends.selectExpr("feed_id", "end_page", f"explode(sequence(0L, end_page DIV {_PAGES_PER_STRETCH})) AS stretch")
+    stretches = f"sequence(0L, end_page DIV {_PAGES_PER_STRETCH})"
+    live = ends.selectExpr("feed_id", "end_page", f"explode({stretches}) AS stretch")
     placed = rows.selectExpr("*", f"page_number DIV {_PAGES_PER_STRETCH} AS stretch").join(live, ["feed_id", "stretch"])
     return placed.where("page_number >= 1 AND page_number < end_page").select(*rows.columns)
 

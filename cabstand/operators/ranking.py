@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.operators.joins import join_null_safe
+from cabstand.operators.sizing import broadcast_if_few
+from cabstand.workspace import checkpoint
 
 
 def weight_before(
@@ -49,5 +51,6 @@ def rank_descending(rows: DataFrame, column: str, rank_name: str) -> DataFrame:
     # Bands grow geometrically, so a few thousand of them cover any range of amounts.
     band = -F.floor(F.signum(value) * F.log1p(F.abs(value)) * 16)
     counts = rows.groupBy(column).agg(F.count("*").alias("_rows"))
-    ranks = weight_before(counts, [], band, [value.desc()], "_rows")
-    return join_null_safe(rows, ranks.select(column, (F.col("weight_before") + 1).alias(rank_name)), [column])
+    ahead = weight_before(counts, [], band, [value.desc()], "_rows")
+    ranks = checkpoint(ahead.select(column, (F.col("weight_before") + 1).alias(rank_name)))
+    return join_null_safe(rows, broadcast_if_few(ranks, ranks.count()), [column])

@@ -21,7 +21,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
     """Ask for a broadcast only if ``rows`` is known to be small; otherwise leave the join to be shuffled.
 
-    The size of an aggregate is not known. If it has one row per row of ``bounded_by``, that is judged instead.
+    The size of an aggregate is not known. If it has one row per row of ``bounded_by``, that is checked instead.
     """
     size = estimated_bytes(rows if bounded_by is None else bounded_by)
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows

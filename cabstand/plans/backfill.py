@@ -39,7 +39,8 @@ def _ledger_table(service: Service, dataset: str) -> str:
 def read_ledger(spark: SparkSession, service: Service, dataset: str) -> DataFrame:
     """For each file, the last run that took it on, whether that run completed it, and its line counts."""
     entries = spark.table(_ledger_table(service, dataset))
-    return entries.groupBy("file_name").agg(F.max(F.struct(*_LEDGER.names[1:])).alias("last")).select("file_name", "last.*")
+    latest = entries.groupBy("file_name").agg(F.max(F.struct(*_LEDGER.names[1:])).alias("last"))
+    return latest.select("file_name", "last.*")
 
 
 def backfill_status(spark: SparkSession, service: Service, dataset: str) -> DataFrame:

@@ -54,9 +54,9 @@ def split_by_quality(trips: DataFrame, zones: DataFrame, clean_table: str, quara
 
     Returns the trips and revenue per file and verdict, counted in the two stored tables.
     """
-    judged = with_verdict(trips, zones)
+    checked = with_verdict(trips, zones)
     is_valid = F.col("verdict") == VALID
-    parts = {clean_table: judged.where(is_valid).drop("verdict"), quarantine_table: judged.where(~is_valid)}
+    parts = {clean_table: checked.where(is_valid).drop("verdict"), quarantine_table: checked.where(~is_valid)}
     clean, quarantine = concurrently(trips.sparkSession, lambda name: warehouse.replace_table(parts[name], name), parts)
     return (
         quarantine.unionByName(clean.withColumn("verdict", F.lit(VALID)))

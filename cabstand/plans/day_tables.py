@@ -110,7 +110,9 @@ def day_contents(stored: DataFrame) -> DataFrame:
 def day_gains(stored: DataFrame, file_name: str) -> DataFrame:
     """How many of each day's rows came with one file, and how many with the others."""
     is_new = F.col("file_name").eqNullSafe(file_name)
-    return stored.groupBy(DAY).agg(F.count_if(~is_new).alias("old_rows"), F.count_if(is_new).alias("new_rows"), revenue())
+    return stored.groupBy(DAY).agg(
+        F.count_if(~is_new).alias("old_rows"), F.count_if(is_new).alias("new_rows"), revenue()
+    )
 
 
 def _yellow_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

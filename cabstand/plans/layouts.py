@@ -110,4 +110,5 @@ def scan_costs(spark: SparkSession, tables: Mapping[str, str], first: str, last:
 def layout_scan_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What partitioning by day saves a question about the yellow drop-offs of 1 to 15 March 2024."""
     prefix = f"{warehouse.scratch_dataset(spark, 'layouts')}.yellow"
-    return scan_costs(spark, _store_copies(read_table(spark, data_dir, "yellow_trips"), prefix), "2024-03-01", "2024-03-15")
+    copies = _store_copies(read_table(spark, data_dir, "yellow_trips"), prefix)
+    return scan_costs(spark, copies, "2024-03-01", "2024-03-15")

@@ -10,12 +10,14 @@ WITH master AS (
     QUALIFY revision_id = max(revision_id) OVER (PARTITION BY trip)
 ), compared AS (
     SELECT revision_id, versions, m.file_name IS NOT NULL AS is_stored,
-           coalesce(CAST(r.total_amount AS DECIMAL(18, 2)), 0) - coalesce(CAST(m.total_amount AS DECIMAL(18, 2)), 0) AS gain,
+           coalesce(CAST(r.total_amount AS DECIMAL(18, 2)), 0)
+               - coalesce(CAST(m.total_amount AS DECIMAL(18, 2)), 0) AS gain,
            [
                CASE WHEN r.congestion_surcharge IS DISTINCT FROM m.congestion_surcharge THEN 'congestion_surcharge' END,
                CASE WHEN r.extra IS DISTINCT FROM m.extra THEN 'extra' END,
                CASE WHEN r.fare_amount IS DISTINCT FROM m.fare_amount THEN 'fare_amount' END,
-               CASE WHEN r.improvement_surcharge IS DISTINCT FROM m.improvement_surcharge THEN 'improvement_surcharge' END,
+               CASE WHEN r.improvement_surcharge IS DISTINCT FROM m.improvement_surcharge
+                    THEN 'improvement_surcharge' END,
                CASE WHEN r.mta_tax IS DISTINCT FROM m.mta_tax THEN 'mta_tax' END,
                CASE WHEN r.passenger_count IS DISTINCT FROM m.passenger_count THEN 'passenger_count' END,
                CASE WHEN r.payment_type IS DISTINCT FROM m.payment_type THEN 'payment_type' END,

@@ -7,5 +7,6 @@ WITH lists AS (
 )
 SELECT * EXCLUDE (surcharge),
        CASE WHEN json_type(surcharge, 'Kind') = 'VARCHAR' THEN surcharge ->> 'Kind' END AS kind,
-       CASE WHEN json_type(surcharge, 'Amt') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN (surcharge ->> 'Amt')::DOUBLE END AS amt
+       CASE WHEN json_type(surcharge, 'Amt') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+            THEN (surcharge ->> 'Amt')::DOUBLE END AS amt
 FROM elements

@@ -6,9 +6,11 @@ pickup time. Then only the partitions of the staged rows are read.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cabstand.operators.dealing import into_files, partition_sizes
 from cabstand.operators.joins import absent_from, is_among, join_null_safe
@@ -32,9 +34,12 @@ def merge_into(staged: DataFrame, table: str, key: Sequence[str], version: str |
     target = spark.table(table)
     affected = staged.select(column)
     if column not in key:
-        affected = affected.union(join_null_safe(target, staged.select(*key), key, "left_semi").select(column))
-    partitions = partition_sizes(affected, column)
-    replace_partitions(merge_rows(target.where(is_among(column, partitions)), staged, key, version), table, partitions)
+        moves = join_null_safe(target, staged.select(*key, F.col(column).alias("_moves_to")), key)
+        affected = affected.union(moves.select(F.explode(F.array(column, "_moves_to"))))
+    changes = partition_sizes(affected, column)
+    current = target.where(is_among(column, changes))
+    at_most = Counter(changes) + Counter(partition_sizes(current, column))
+    replace_partitions(merge_rows(current, staged, key, version), table, changes, into_files(at_most))
 
 
 def insert_new(rows: DataFrame, table: str, key: Sequence[str]) -> None:

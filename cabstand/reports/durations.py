@@ -52,15 +52,6 @@ def overall_duration(totals: DataFrame) -> DataFrame:
     )
 
 
-def daily_duration(totals: DataFrame) -> DataFrame:
-    """From ``page_totals``: each UTC day's live rides that have both times, and their mean minutes."""
-    return (
-        on_live_pages(totals.where(F.col("timed_rides") > 0), feed_ends(totals))
-        .groupBy("pickup_date")
-        .agg(F.sum("timed_rides").alias("rides"), (F.sum("minutes") / F.sum("timed_rides")).alias("mean_minutes"))
-    )
-
-
 def mean_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean length of the API's rides, counted in minute boundaries crossed."""
     return overall_duration(checkpoint(page_totals(read_table(spark, data_dir, "ride_pages"))))

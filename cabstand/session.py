@@ -1,12 +1,13 @@
-"""The Spark session that the command line runs its jobs in."""
+"""Session settings."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on these; cluster size, memory and spark.checkpoint.dir come from spark-submit.
+# The master, memory, shuffle partitions and spark.checkpoint.dir belong to the cluster and come from spark-submit.
 _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression costs milliseconds each.
@@ -15,8 +16,27 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Room for one sketch per zone before an aggregate falls back to sorting its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Of a key that a JSON object repeats, take the last value. Otherwise its page counts as broken.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
 def build_session(name: str = "cabstand", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings. The library also runs in any other."""
     return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -71,8 +71,9 @@ def fetch_pages(
     first, length = 1, _PAGES_PER_RUN
     while True:
         wave = f"{archive}/from_page_{first}"
-        runs = feeds.withColumn("first", F.expr(f"explode(sequence({first}L, {first + length - 1}L, {_PAGES_PER_RUN}L))"))
-        runs.repartition(max_requests, "feed_id", "first").mapInArrow(fetch_runs, SCHEMAS["ride_pages"]).write.parquet(wave)
+        starts = F.sequence(F.lit(first), F.lit(first + length - 1), F.lit(_PAGES_PER_RUN))
+        runs = feeds.withColumn("first", F.explode(starts)).repartition(max_requests, "feed_id", "first")
+        runs.mapInArrow(fetch_runs, SCHEMAS["ride_pages"]).write.parquet(wave)
         filled = parse_pages(reader.parquet(literal_path(wave))).where(F.col("state") == FILLED)
         unfinished = filled.groupBy("feed_id").count().where(F.col("count") == length)
         feeds = checkpoint(feeds.join(unfinished, "feed_id", "left_semi"))

@@ -64,7 +64,9 @@ def read_named(spark: SparkSession, folder: str, names: Collection[str] | None,
     return read_with_file_name(lambda paths: spark.read.schema(schema).parquet(*paths), entries)
 
 
-def read_drifted(spark: SparkSession, folder: str, wildcard: str, schema: StructType, required: bool = False) -> DataFrame:
+def read_drifted(
+    spark: SparkSession, folder: str, wildcard: str, schema: StructType, required: bool = False
+) -> DataFrame:
     """All Parquet files that match a wildcard as one table of ``schema``, led by ``file_name``.
 
     Neither ``mergeSchema`` nor a declared schema copes with a column that is an integer in one file and

@@ -6,6 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from cabstand.session import changed_settings
+
+# Every partition of the state writes a file per batch, so a small state should not have thousands.
+_STATE_PARTITIONS = "8"
+
 
 def follow(
     stream: DataFrame,
@@ -13,25 +18,28 @@ def follow(
     table: str,
     progress: str,
     every: str | None = None,
-    output_mode: str = "append",
+    whole_result: bool = False,
 ) -> None:
     """Hand each batch of the stream to ``store``, which writes ``table``.
 
     The folder ``progress`` records what has been read, so a restart goes on where the last run stopped.
     A batch that was under way comes again, so ``store`` must be safe to repeat. The call returns when
     nothing new is left, unless ``every`` gives an interval such as ``"5 minutes"`` at which to look again.
+    With ``whole_result``, the stream is an aggregate of few groups, and every batch holds them all.
     """
-    trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    query = (
+    spark = stream.sparkSession
+    writer = (
         stream.writeStream.foreachBatch(lambda batch, _: store(batch))
-        .outputMode(output_mode)
+        .outputMode("complete" if whole_result else "append")
         .option("checkpointLocation", progress)
-        .trigger(**trigger)
-        .start()
+        .trigger(**({"availableNow": True} if every is None else {"processingTime": every}))
     )
+    # A query keeps the settings that it was started with.
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS} if whole_result else {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
     # Batches write through a session of their own, so this one may remember files that are gone.
-    stream.sparkSession.catalog.refreshTable(table)
+    spark.catalog.refreshTable(table)

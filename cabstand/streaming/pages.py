@@ -1,33 +1,84 @@
-"""A stream of saved API pages, which come out of order and sometimes twice."""
+"""A stream of saved API pages, which come out of order and sometimes twice.
+
+A page counts once all the pages before it have come, so one late page can bring any number of earlier
+arrivals to life. Keyed streaming state would pass each feed through a single task. The state is a table
+instead, with three kinds of rows: how many pages of each ``feed`` are counted, the totals of each ``page``
+that may still be waiting, and the totals of each ``day``. It does not grow with the pages already counted.
+"""
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cabstand.operators.paging import PAGE_KEY
-from cabstand.plans.upsert import insert_new
-from cabstand.reports.durations import daily_duration, page_totals
+from cabstand.operators.dealing import in_place
+from cabstand.operators.paging import feed_ends, on_live_pages
+from cabstand.reports.durations import page_totals
 from cabstand.sources import warehouse
-from cabstand.sources.tables import listing, stream_table
+from cabstand.sources.table_writes import finish_swaps, replace_partitions
+from cabstand.sources.tables import schema_of, stream_table
 from cabstand.streaming.batches import follow
-from cabstand.workspace import scratch_folder
+from cabstand.workspace import checkpoint, scratch_folder
 
+_STATE = schema_of(
+    feed_id="long",
+    counted_pages="long",
+    page_number="long",
+    state="string",
+    pickup_date="date",
+    timed_rides="long",
+    minutes="long",
+    kind="string",
+)
+_KINDS = ("feed", "page", "day")
 
-def keep_ride_durations(pages: DataFrame, table: str, progress: str, every: str | None = None) -> None:
-    """Keep ``table`` at each UTC day's rides and mean minutes, over the pages that are live so far.
 
-    One late page can bring any number of earlier arrivals to life. So each page is parsed once, when it
-    comes, and its totals are kept in ``<table>_pages``; the result is summed from those few numbers.
-    """
-    spark = pages.sparkSession
-    seen = f"{table}_pages"
-    no_totals = page_totals(listing(spark, [], pages.schema))
-    warehouse.create_if_absent(spark, seen, no_totals.schema)
-    warehouse.create_if_absent(spark, table, daily_duration(no_totals).schema)
+def _advance(state: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The state after some pages have arrived. Pages that came before change nothing."""
+    feeds, pages, days = (state.where(F.col("kind") == kind) for kind in _KINDS)
+    feeds = feeds.select("feed_id", "counted_pages")
+    totals = page_totals(arrived).drop("rides")
+    waiting = checkpoint(
+        totals.union(pages.select(*totals.columns))
+        .distinct()
+        .join(feeds, "feed_id", "left")
+        .fillna(0, ["counted_pages"])
+        .where("page_number > counted_pages")
+    )
+    # Numbered from 1 again, the rest of a feed is a feed like any other.
+    rest = waiting.withColumn("page_number", F.col("page_number") - F.col("counted_pages"))
+    ends = checkpoint(feed_ends(rest))
+    gained = on_live_pages(rest.where("timed_rides > 0"), ends).select("pickup_date", "timed_rides", "minutes")
+
+    feeds = feeds.union(ends.selectExpr("feed_id", "end_page - 1")).groupBy("feed_id")
+    days = gained.union(days.select(*gained.columns)).groupBy("pickup_date")
+    parts = (
+        feeds.agg(F.sum("counted_pages").alias("counted_pages")),
+        waiting,
+        days.agg(F.sum("timed_rides").alias("timed_rides"), F.sum("minutes").alias("minutes")),
+    )
+    labelled = (rows.withColumn("kind", F.lit(kind)) for kind, rows in zip(_KINDS, parts, strict=True))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
+def _daily_means(state: DataFrame) -> DataFrame:
+    days = state.where("kind = 'day'")
+    return days.selectExpr("pickup_date", "timed_rides AS rides", "minutes / timed_rides AS mean_minutes")
+
+
+def keep_ride_durations(pages: DataFrame, table: str, progress: str, every: str | None = None) -> None:
+    """Keep ``table`` at each UTC day's timed rides and mean minutes, over the pages that are live so far."""
+    state = f"{table}_state"
+    warehouse.create_if_absent(pages.sparkSession, state, _STATE, partitioned_by="kind")
+    warehouse.create_if_absent(pages.sparkSession, table, _daily_means(pages.sparkSession.table(state)).schema)
 
     def store(batch: DataFrame) -> None:
-        insert_new(page_totals(batch), seen, [*PAGE_KEY, "pickup_date"])
-        warehouse.replace_table(daily_duration(batch.sparkSession.table(seen)), table)
+        spark = batch.sparkSession
+        finish_swaps(spark, state)
+        replace_partitions(_advance(spark.table(state), batch), state, _KINDS, in_place)
+        warehouse.replace_table(_daily_means(spark.table(state)), table)
 
     follow(pages, store, table, progress, every)
 

@@ -42,7 +42,7 @@ def keep_zone_revenue(trips: DataFrame, zones: DataFrame, table: str, progress:
         .agg(F.count("*").alias("trips"), revenue())
     )
     warehouse.create_if_absent(trips.sparkSession, table, totals.schema)
-    follow(totals, lambda batch: warehouse.replace_table(batch, table), table, progress, every, "complete")
+    follow(totals, lambda batch: warehouse.replace_table(batch, table), table, progress, every, whole_result=True)
 
 
 def keep_distinct_trips(trips: DataFrame, table: str, progress: str, every: str | None = None) -> None:

@@ -130,7 +130,8 @@ def _pages(random: Random) -> list[tuple]:
         keys = (random.sample(sorted(_RIDE_CHOICES), 8) for _ in range(random.randint(1, 12)))
         return [{key: random.choice(_RIDE_CHOICES[key]) for key in chosen} for chosen in keys]
 
-    endings = ["[]", " [\n] ", None, "", "[{}", "[{}] x", "[{}][{}]", "{}", "null", "[1]", "[{}, null]", "[{'a': 1}]"]
+    endings = ["[]", " [\n] ", None, "", "{}", "null", "[1]", "[{}, null]", "[{'a': 1}]"]
+    endings += ["[{}", "[{}] x", "[{}][{}]", "[{}],[{}]", "[{}]]"]
     pages = [(100, 2, rides()), (101, 0, rides()), (101, 1, [{}]), (101, 3, rides()), (102, -1, "[]")]
     for feed, ending in enumerate(endings):
         pages += [(feed, 1, rides()), (feed, 2, rides()), (feed, 3, ending), (feed, 4, rides())]

@@ -65,7 +65,8 @@ def test_from_parquet_deliveries_to_warehouse_tables(spark, command, lake, datas
 
 
 def test_database_loads(spark, command, landing, database):
-    trips, zones = write_csv(landing, JANUARY, [trip()] * 3), write_csv(landing, "zones.csv", ['1,"A, B"'], ["ID", "Zone"])
+    trips = write_csv(landing, JANUARY, [trip()] * 3)
+    zones = write_csv(landing, "zones.csv", ['1,"A, B"'], ["ID", "Zone"])
 
     command(f"load-db {trips} --table trips --url {database.url} --batch-rows 2")
     command(f"load-db-lookup {zones} --table zones --url {database.url}")
@@ -92,7 +93,9 @@ def test_queries_are_listed_and_run_by_name(spark, command, data_dirs, tmp_path,
     assert column(spark.read.parquet(f"{tmp_path}/out"), "trips") == [0]
 
 
-@pytest.mark.parametrize("line", ["query unknown .", "publish blue --source a --lake b", "publish fhv --months 2019-13"])
+@pytest.mark.parametrize(
+    "line", ["query unknown .", "publish blue --source a --lake b", "publish fhv --source a --lake b --months 2019-13"]
+)
 def test_bad_arguments_end_with_a_usage_error(line):
     with pytest.raises(SystemExit, match="2"):
         cli.parse(line.split())

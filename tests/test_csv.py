@@ -9,9 +9,10 @@ from cabstand.audits.deliveries import first_trips
 from cabstand.audits.inference import infer_types, table_definitions
 from cabstand.operators.csv_typing import malformed, type_lines, well_formed
 from cabstand.services import YELLOW
+from cabstand.session import changed_settings
 from cabstand.sources.landing import find_months, read_landing
 from cabstand.sources.plain_csv import read_inferred
-from tests.comparing import assert_rows, settings
+from tests.comparing import assert_rows
 from tests.samples import at, column, csv_line, trip, tuples, write_csv
 
 
@@ -83,7 +84,7 @@ def test_one_large_gzip_file_is_typed_by_several_tasks(spark, landing):
 def test_first_trips_keep_the_order_of_a_file_that_is_read_in_splits(spark, landing):
     write_csv(landing, "a.csv", ["broken", *(trip(vendorid=number) for number in range(1, 301))])
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         first = first_trips(read_landing(spark, landing), YELLOW).select("row_no", "vendorid")
         assert_rows(first, [(number, number) for number in range(1, 101)])
 

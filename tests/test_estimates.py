@@ -86,7 +86,8 @@ def test_the_sample_has_a_hundredth_of_every_zone_and_favours_no_file(spark, dat
 
 
 def test_copies_are_separate_candidates_whatever_the_partitioning(spark):
-    rows = spark.range(30_000).selectExpr("1 AS zone", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 600 ELSE id END AS n")
+    thirds = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 600 ELSE id END"
+    rows = spark.range(30_000).selectExpr("1 AS zone", f"{thirds} AS n")
 
     drawn = Counter(column(sample_each_group(rows, "zone", 100), "n"))
 

@@ -51,9 +51,9 @@ def test_publishing_twice_equals_publishing_once(spark, tmp_path, lake):
     write_parquet(tmp_path / JANUARY, [trip(), trip(), trip(total_amount=None)])
     write_parquet(tmp_path / MARCH, [trip()])
 
+    expected = [("2024-01", JANUARY, "verified", 3, 3, 20.0), ("2024-02", FEBRUARY, "missing", 0, 0, None)]
     for _ in range(2):
-        report = publish_months(spark, YELLOW, ["2024-01", "2024-02"], str(tmp_path), lake)
-        assert_rows(report, [("2024-01", JANUARY, "verified", 3, 3, 20.0), ("2024-02", FEBRUARY, "missing", 0, 0, None)])
+        assert_rows(publish_months(spark, YELLOW, ["2024-01", "2024-02"], str(tmp_path), lake), expected)
 
     assert [path.name for path in Path(lake, "raw").iterdir()] == [JANUARY]
     assert_rows(spark.read.parquet(f"{lake}/raw/{JANUARY}"), spark.read.parquet(str(tmp_path / JANUARY)))

@@ -51,7 +51,7 @@ def test_a_repeated_staged_key_fails_before_any_write(spark, master):
     assert stored_files(spark.table(master)) == files
 
 
-def test_a_merge_stopped_while_rows_move_between_partitions_is_completed(spark, dataset, master, revisions, monkeypatch):
+def test_a_merge_stopped_while_rows_change_partitions_is_completed(spark, dataset, master, revisions, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(table_writes, "concurrently", stop)
         merge_revisions(revisions, master, KEY)

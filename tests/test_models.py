@@ -42,14 +42,15 @@ def test_tariffs_equal_least_squares(spark, data_dir):
         assert fits[service] == pytest.approx([len(rows), *fit], abs=1e-6)
 
 
-@pytest.mark.parametrize("miles_and_minutes", [[(0.1, 1), (0.2, 2), (0.3, 3), (0.7, 7)], [(0.1, 1), (0.1, 2), (0.1, 5)]])
-def test_a_tariff_that_is_not_unique_is_null(spark, miles_and_minutes):
-    trips = [trip(minutes=minutes, trip_distance=miles, fare_amount=3.0 + minutes) for miles, minutes in miles_and_minutes]
+@pytest.mark.parametrize("legs", [[(0.1, 1), (0.2, 2), (0.3, 3), (0.7, 7)], [(0.1, 1), (0.1, 2), (0.1, 5)]])
+def test_a_tariff_that_is_not_unique_is_null(spark, legs):
+    trips = [trip(minutes=minutes, trip_distance=miles, fare_amount=3.0 + minutes) for miles, minutes in legs]
     assert_rows(fit_tariff(frame(spark, trips * 7)), [(len(trips) * 7, None, None, None, None)])
 
 
 def test_predicted_durations_beat_the_median_on_later_trips(spark, medium):
-    history = duration.timed_trips(read_table(spark, medium, "yellow_trips")).where("tpep_pickup_datetime < '2024-06-01'")
+    timed = duration.timed_trips(read_table(spark, medium, "yellow_trips"))
+    history = timed.where("tpep_pickup_datetime < '2024-06-01'")
     scored = arrays(duration.duration_model(spark, medium))
 
     error = np.abs(scored["predicted_minutes"] - scored["actual_minutes"]).mean()
@@ -64,7 +65,7 @@ def test_tip_probabilities_rank_later_trips_and_are_calibrated(spark, medium):
     assert chance.mean() == pytest.approx(tipped.mean(), abs=0.03)
 
 
-@pytest.mark.parametrize("history", [[], [trip(), trip(tip_amount=0.0, minutes=20, pulocationid=None)]], ids=["none", "two"])
+@pytest.mark.parametrize("history", [[], [trip(), trip(tip_amount=0.0, minutes=20, pulocationid=None)]])
 @pytest.mark.parametrize(
     ("prepare", "train", "predict", "limits"),
     [
@@ -75,8 +76,8 @@ def test_tip_probabilities_rank_later_trips_and_are_calibrated(spark, medium):
 )
 def test_a_stored_model_scores_trips_unlike_any_it_saw(spark, tmp_path, history, prepare, train, predict, limits):
     model = train(prepare(frame(spark, history)), str(tmp_path / "model"))
-    unseen = [trip(pulocationid=None, vendorid=None, trip_distance=None), trip(dolocationid=-(2**62), trip_distance=1e9)]
-    trips = frame(spark, [*unseen, trip(trip_distance=-3.0)])
+    blank = trip(pulocationid=None, vendorid=None, trip_distance=None)
+    trips = frame(spark, [blank, trip(dolocationid=-(2**62), trip_distance=1e9), trip(trip_distance=-3.0)])
 
     scored = predict(PipelineModel.load(str(tmp_path / "model")), trips)
 
@@ -163,5 +164,6 @@ def test_planted_faults_are_the_only_anomalies(spark):
 def test_every_trip_gets_a_finite_score(spark, data_dir):
     scores = arrays(trip_anomaly_scores(spark, data_dir))["anomaly_score"]
 
-    assert [(len(scores),)] == exact(data_dir, "SELECT count(*) FROM (FROM yellow_trips UNION ALL BY NAME FROM green_trips)")
+    [(trips,)] = exact(data_dir, "SELECT count(*) FROM (FROM yellow_trips UNION ALL BY NAME FROM green_trips)")
+    assert len(scores) == trips
     assert np.isfinite(scores).all()

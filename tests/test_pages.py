@@ -66,7 +66,9 @@ def test_an_unknown_api_is_flattened_by_its_inferred_schema(spark, dataset):
         {"startTime": "2019-06-01 11:00:00", "Fare": {"net amt": 7.5}, "code": "x", "stops": [{"tags": ["a", "b"]}]},
         {"startTime": "unknown", "nothing": []},
     ]
-    load = load_rides(page_frame(spark, [(1, 1, records), (1, 2, "[{"), (1, 3, [{"stale": 1}])]), dataset, "trips", None)
+    pages = page_frame(spark, [(1, 1, records), (1, 2, "[{"), (1, 3, [{"stale": 1}])])
+
+    load = load_rides(pages, dataset, "trips", record_type=None)
 
     assert load.table_rows == {"trips": 3, "trips__stops": 1, "trips__stops__tags": 2}
     trips = spark.table(f"{dataset}.trips").drop("feed_id", "page_number", "_load_id", "_row_id")

@@ -14,9 +14,9 @@ from cabstand.operators.zones import look_up
 from cabstand.plans.curation import trip_facts
 from cabstand.queries import find_queries
 from cabstand.services import GREEN
+from cabstand.session import changed_settings
 from cabstand.sources.landing import read_landing
 from cabstand.sources.tables import read_services, read_table
-from tests.comparing import settings
 from tests.samples import trip, write_csv
 
 QUERIES = find_queries()
@@ -30,7 +30,8 @@ def tables(data_dirs):
 
 
 def plan_of(rows, mode="formatted"):
-    with settings(rows.sparkSession, {"spark.sql.debug.maxToStringFields": "1000"}), redirect_stdout(io.StringIO()) as text:
+    in_full = {"spark.sql.debug.maxToStringFields": "1000"}
+    with changed_settings(rows.sparkSession, in_full), redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
     return text.getvalue()
 
@@ -45,7 +46,8 @@ def plan_of(rows, mode="formatted"):
     ],
 )
 def test_filters_and_column_choices_reach_the_scan(spark, tables, name, pushed, columns):
-    filters, schema = re.search(r"PushedFilters: (.*)\nReadSchema: (.*)", plan_of(QUERIES[name](spark, tables))).groups()
+    plan = plan_of(QUERIES[name](spark, tables))
+    filters, schema = re.search(r"PushedFilters: (.*)\nReadSchema: (.*)", plan).groups()
     assert pushed in filters
     assert schema.count(":") == columns
 
@@ -56,21 +58,21 @@ def test_top_rows_are_cut_down_before_the_shuffle(spark, tables, name):
 
 
 def test_the_fact_table_takes_no_shuffle(spark, tables):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(trip_facts(read_services(spark, tables), read_table(spark, tables, "taxi_zones")))
     assert not re.search(r"\bExchange|Python", plan)
 
 
 def test_large_inputs_are_neither_broadcast_nor_reshuffled(spark, tables):
     large = spark.range(10**10).toDF("locationid")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" not in plan_of(look_up(read_table(spark, tables, "green_trips"), large, "pulocationid"))
     assert spread_if_small(large) is large
 
 
 def test_a_csv_line_is_split_once_in_code_that_the_jvm_compiles(spark, landing):
     write_csv(landing, "a.csv.gz", [trip()], GREEN.columns)
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         trips = well_formed(type_lines(read_landing(spark, landing), GREEN))
         assert plan_of(trips, "simple").count("split(csv_line") == 1
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(trips, "codegen")))) < HUGE_METHOD_BYTES

@@ -26,12 +26,12 @@ def awkward(data_dirs):
 def stopped_after_writing(monkeypatch):
     """Runs a job so that it stops after storing its batch but before recording it, which makes it come again."""
 
-    def follow(stream, store, *rest):
+    def follow(stream, store, *rest, **options):
         def store_and_stop(batch):
             store(batch)
             raise Stop
 
-        batches.follow(stream, store_and_stop, *rest)
+        batches.follow(stream, store_and_stop, *rest, **options)
 
     def run(job):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
@@ -79,9 +79,10 @@ def test_an_older_revision_never_overwrites_a_newer_one(spark, awkward, dataset,
     table, master = f"{dataset}.master", read_table(spark, awkward, "yellow_trips")
     trips.start_revisable_master(master, table)
 
-    in_two_deliveries(
-        "yellow_revisions", lambda stream, progress: trips.keep_master_revised(stream, table, trip_key(master), progress)
-    )
+    def revise(stream, progress):
+        trips.keep_master_revised(stream, table, trip_key(master), progress)
+
+    in_two_deliveries("yellow_revisions", revise)
 
     revised = spark.table(table).drop(trips.MONTH)
     assert_matches_sql(revised, sql_definition("streaming/stream_merge_revisions"), awkward)
