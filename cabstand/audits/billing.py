@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.frames import stack_labelled
 from cabstand.functions.clock import month_label, month_start
 from cabstand.functions.money import cents, charged_cents, dollars
 from cabstand.services import GREEN, YELLOW, pickup_time
-from cabstand.sources.tables import across_services, read_services
+from cabstand.sources.tables import read_services
 
 
 def billing_gaps(trips: DataFrame) -> DataFrame:
@@ -30,4 +31,4 @@ def billing_gaps(trips: DataFrame) -> DataFrame:
 
 def charge_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where yellow and green totals differ from their charges, which bounds the error of the revenue reports."""
-    return across_services(read_services(spark, data_dir, [YELLOW, GREEN]), billing_gaps)
+    return stack_labelled("service", read_services(spark, data_dir, [YELLOW, GREEN]), billing_gaps)

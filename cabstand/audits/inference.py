@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.csv_fields import DOUBLE_FORM, INTEGER_FORM, NULL_TOKENS, TIMESTAMP_FORM, split_fields
 from cabstand.operators.csv_typing import first_of_each_file
-from cabstand.operators.sizing import broadcast_if_small
+from cabstand.operators.hints import broadcast_if_small
 from cabstand.sources.landing import Deliveries, archived_deliveries
 
 # One bit for each form that a field is in. What all of a column's fields are in is their bitwise and.

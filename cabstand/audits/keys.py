@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.frames import union_all
 from cabstand.functions.money import cents, dollars
-from cabstand.functions.text import quoted
+from cabstand.functions.quoting import quoted
 from cabstand.services import trip_key
-from cabstand.sources.tables import read_table, union_all
+from cabstand.sources.tables import read_table
 
 
 def audit_keys(rows: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:

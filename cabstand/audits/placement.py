@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabstand.frames import stack_labelled
 from cabstand.functions.clock import day_of, month_label, month_start
 from cabstand.operators.zones import look_up
 from cabstand.services import PARQUET_SUFFIX, YELLOW, Service, pickup_time
-from cabstand.sources.tables import across_services, read_services, read_table
+from cabstand.sources.tables import read_services, read_table
 
 
 def periods_by_file(trips: DataFrame, service: Service, suffix: str = PARQUET_SUFFIX) -> DataFrame:
@@ -42,7 +43,8 @@ def unmatched_ids(trips: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
         return ends.groupBy("zone_role", "locationid").agg(F.count("*").alias("trips"))
 
     all_ids = Window.partitionBy("service", "zone_role")
-    shares = across_services(trips, count_ids).withColumn("trip_share", F.col("trips") / F.sum("trips").over(all_ids))
+    counts = stack_labelled("service", trips, count_ids)
+    shares = counts.withColumn("trip_share", F.col("trips") / F.sum("trips").over(all_ids))
     return look_up(shares, zones, "locationid", "left_anti")
 
 

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, TimestampNTZType
 
-from cabstand.functions.text import quoted
+from cabstand.frames import listing, schema_of, union_all
+from cabstand.functions.quoting import quoted
 from cabstand.sources import warehouse
 from cabstand.sources.files import Folder
-from cabstand.sources.tables import listing, read_table, union_all
+from cabstand.sources.tables import read_table
 
 _TRIP_TABLES = ("yellow_trips", "green_trips", "fhv_trips")
 _COLUMNS = "table_name string, column_position bigint, column_name string, data_type string"
-_SLOTS = {"whole": "bigint", "fractional": "double", "time": "timestamp_ntz", "text": "string"}
+_SLOTS = {"whole": "long", "fractional": "double", "time": "timestamp_ntz", "text": "string"}
 
 
 def _column_listing(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -44,17 +46,15 @@ def _slot_for(data_type: DataType) -> str:
     return "time" if isinstance(data_type, TimestampNTZType) else "text"
 
 
-def _value_counts(rows: DataFrame, slot: str) -> DataFrame | None:
-    """How often each value occurs in each of the columns that go in ``slot``; None if there are none."""
-    cells = [
-        f"{position}L, CAST({quoted(field.name)} AS {_SLOTS[slot]})"
-        for position, field in enumerate(rows.schema, start=1)
-        if _slot_for(field.dataType) == slot
-    ]
-    if not cells:
-        return None
-    stacked = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_position, {slot})")
-    return stacked.groupBy("column_position", slot).count()
+def _value_counts(table: str, rows: DataFrame) -> Iterator[DataFrame]:
+    """For each kind of value that the table has, how often every value occurs in each column of that kind."""
+    cells = defaultdict(list)
+    for position, field in enumerate(rows.schema, start=1):
+        slot = _slot_for(field.dataType)
+        cells[slot].append(f"{position}L, CAST({quoted(field.name)} AS {_SLOTS[slot]})")
+    for slot, pairs in cells.items():
+        stacked = rows.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_position, {slot})")
+        yield stacked.groupBy("column_position", slot).count().withColumn("table_name", F.lit(table))
 
 
 def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -63,12 +63,8 @@ def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
     The columns of one type are stacked and counted by value. So every column is read once, and what
     is shuffled is its distinct values rather than one copy of each row per distinct count.
     """
-    values = listing(spark, [], "table_name string, " + ", ".join(f"{slot} {kind}" for slot, kind in _SLOTS.items()))
-    for table, rows in tables.items():
-        for counts in (_value_counts(rows, slot) for slot in _SLOTS):
-            if counts is not None:
-                values = values.unionByName(counts.withColumn("table_name", F.lit(table)), allowMissingColumns=True)
-
+    counts = [kind for table, rows in tables.items() for kind in _value_counts(table, rows)]
+    values = union_all([listing(spark, [], schema_of(**_SLOTS)), *counts], fill_missing=True)
     is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in _SLOTS))
     number = F.coalesce(F.col("whole").cast("double"), "fractional")
     profiles = values.groupBy("table_name", "column_position").agg(

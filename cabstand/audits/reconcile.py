@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.text import checksum
+from cabstand.functions.hashing import checksum
 from cabstand.operators.joins import is_among
 from cabstand.workspace import checkpoint
 

@@ -15,7 +15,8 @@ from cabstand.audits.deliveries import header_drift
 from cabstand.audits.inference import infer_types, table_definitions
 from cabstand.audits.profile import describe_dataset, profile_columns
 from cabstand.audits.reconcile import reconcile
-from cabstand.plans.backfill import backfill
+from cabstand.frames import listing
+from cabstand.plans.backfill import BATCH_BYTES, backfill
 from cabstand.plans.conversion import convert_folder, ingest_file
 from cabstand.plans.database_loads import load_file, load_monthly_tables, measure_tables
 from cabstand.plans.day_tables import add_file, compact
@@ -34,7 +35,6 @@ from cabstand.sources.lake import raw_folder, read_drifted
 from cabstand.sources.landing import read_landing
 from cabstand.sources.plain_csv import read_inferred
 from cabstand.sources.rides import RIDE
-from cabstand.sources.tables import listing
 from cabstand.streaming.ingest import watch_landing
 from cabstand.workspace import scratch_folder
 
@@ -76,7 +76,7 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on malformed lines instead of setting them aside"},
     "--quarantine": {"help": "folder for malformed lines; by default in the scratch space"},
     "--resume": {"action": "store_true", "help": "leave out the months that earlier runs completed"},
-    "--months-per-batch": {"type": int, "default": 12, "help": "months that are loaded and completed together"},
+    "--batch-gib": {"type": int, "default": BATCH_BYTES >> 30, "help": "how much input is completed at a time"},
     "--progress": {"required": True, "help": "folder that records which files have been read"},
     "--every": {"help": "keep watching at this interval, such as '10 minutes'; by default stop when done"},
     "--url": {"required": True, "help": "JDBC URL, such as jdbc:postgresql://host:5432/trips"},
@@ -107,10 +107,10 @@ def _database(given: Namespace) -> Database:
     return Database(given.url, given.user, os.environ.get(PASSWORD_VARIABLE), given.batch_rows, given.connections)
 
 
-@_command("backfill", "service", "--months", *_PLACES, "--strict", "--resume", "--months-per-batch")
+@_command("backfill", "service", "--months", *_PLACES, "--strict", "--resume", "--batch-gib")
 def _backfill(spark: SparkSession, given: Namespace) -> object:
     """Load or reload monthly CSV files through the lake into a service's master table."""
-    options = {"strict": given.strict, "resume": given.resume, "months_per_batch": given.months_per_batch}
+    options = {"strict": given.strict, "resume": given.resume, "batch_bytes": given.batch_gib << 30}
     return backfill(spark, given.service, given.months, given.landing, given.lake, given.dataset, **options)
 
 

@@ -1,30 +1,14 @@
-"""Quoting and cleaning of names and codes, and hashing of whole rows."""
+"""Cleaning of names and codes."""
 
 from __future__ import annotations
 
 import re
 import string
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def quoted(name: str) -> str:
-    """One identifier, safe to put into Spark SQL whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def quoted_table(name: str) -> str:
-    """A dotted name such as ``dataset.table``, quoted part by part."""
-    return ".".join(quoted(part) for part in name.split("."))
-
-
-def sql_text(value: str | None) -> str:
-    """A string literal for statements that take no parameters, such as DDL."""
-    return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def snake_case(name: str) -> str:
     """``Trip_Pickup_DateTime`` becomes ``trip_pickup_date_time``, and ``driverNote`` ``driver_note``."""
     words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", "_", name)
@@ -48,15 +32,3 @@ def clean_base(text: Column) -> Column:
 def valid_base(text: Column) -> Column:
     """The cleaned base number if it is one letter and then digits; null for free text."""
     return F.when(text.rlike(r"\A *[A-Za-z][0-9]+ *\z"), clean_base(text))
-
-
-def fingerprint(columns: Sequence[str], seed: int = 0) -> Column:
-    """A 64-bit hash of the columns' values in which it matters where the nulls are."""
-    # xxhash64 skips nulls, so (1, null) and (null, 1) would collide without the flags.
-    parts = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in columns)
-    return F.expr(f"xxhash64({seed:d}, {parts})")
-
-
-def checksum(columns: Sequence[str]) -> Column:
-    """An aggregate that two sets of rows share only if they hold the same rows equally often, in any order."""
-    return F.sum(F.shiftright(fingerprint(columns), 4).cast("decimal(18,0)"))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.frames import stack_labelled
 from cabstand.functions.clock import elapsed_minutes
 from cabstand.functions.money import charged_cents, dollars
 from cabstand.models.tariff import fit_tariff
 from cabstand.operators.quantiles import cumulative_counts, nearest_rank
 from cabstand.services import FLAT_RATE, GREEN, YELLOW, dropoff_time, pickup_time
-from cabstand.sources.tables import across_services, read_services
+from cabstand.sources.tables import read_services
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
@@ -84,4 +85,4 @@ def score_trips(trips: DataFrame) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every yellow and green trip, scored against what is usual for its service."""
-    return across_services(read_services(spark, data_dir, [YELLOW, GREEN]), score_trips)
+    return stack_labelled("service", read_services(spark, data_dir, [YELLOW, GREEN]), score_trips)

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabstand.frames import listing
 from cabstand.functions.clock import day_of
-from cabstand.operators.sizing import broadcast_if_small
+from cabstand.operators.hints import broadcast_if_small
 from cabstand.services import pickup_time
-from cabstand.sources.tables import listing, read_table
+from cabstand.sources.tables import read_table
 from cabstand.workspace import checkpoint
 
 _WEEK = 7
 _RECENT_WEEKS = 4
 # A zone's own weekly rhythm counts as much as the city's once it has this many recent trips.
 _RHYTHM_PRIOR_TRIPS = 1_000
+# How far chance alone takes a quiet zone's day above twice its usual count.
+_CHANCE_TRIPS = 10
 
 _HOURS = 24
 _CLUSTERING_ATTEMPTS = 20
@@ -26,46 +29,47 @@ def forecast_week(trips: DataFrame, first_day: str) -> DataFrame:
     """For every zone with a pickup before ``first_day``, the actual and forecast pickups of the week from then.
 
     The forecast is the zone's recent weekly volume, spread over the weekdays by a blend of the zone's own
-    rhythm and the city's. Quiet zones have too few trips to show a rhythm, and follow the city.
+    rhythm and the city's. Quiet zones have too few trips to show a rhythm, and follow the city. A day far
+    above the same weekday in all other weeks, such as a festival, is cut down to size first.
     """
     start = F.lit(first_day).cast("date")
-    offset, count, recent = F.col("offset"), F.col("count"), F.col("recent")
-    oldest = -_WEEK * _RECENT_WEEKS
-    daily = (
-        trips.withColumn("offset", F.datediff(day_of(pickup_time(trips)), start))
-        .where(F.col("pulocationid").isNotNull() & (offset < _WEEK))
-        .groupBy("pulocationid", F.greatest(offset, F.lit(oldest - 1)).alias("offset"))
-        .count()
-    )
-    week = [
-        F.struct(
-            F.lit(day).alias("offset"),
-            F.sum(F.when(offset == day, count).otherwise(0)).alias("actual_trips"),
-            F.sum(F.when(offset.isin(*range(oldest + day, 0, _WEEK)), count).otherwise(0)).alias("recent"),
-        )
-        for day in range(_WEEK)
-    ]
+    highest, runner_up = (F.element_at(F.sort_array("earlier"), place) for place in (-1, -2))
+    spike = F.greatest(highest - 2 * runner_up - _CHANCE_TRIPS, F.lit(0))
+    recent, volume = F.col("recent"), F.col("volume")
     days = (
-        daily.groupBy("pulocationid")
-        .agg(
-            F.min(offset).alias("first_seen"),
-            F.sum(F.when(offset.between(oldest, -1), count).otherwise(0)).alias("volume"),
-            F.array(*week).alias("week"),
-        )
-        .where(F.col("first_seen") < 0)
-        .select("pulocationid", "volume", F.inline("week"))
+        _days_with_history(trips, start)
+        .withColumn("recent", sum(F.col("earlier")[week] for week in range(_RECENT_WEEKS)) - spike)
+        .withColumn("volume", F.sum(recent).over(Window.partitionBy("pulocationid")))
     )
-    volume, all_zones = F.col("volume"), Window.partitionBy(offset)
+    all_zones = Window.partitionBy("day")
     city_share = (F.sum(recent).over(all_zones) + 1) / (F.sum(volume).over(all_zones) + _WEEK)
     share = (recent + _RHYTHM_PRIOR_TRIPS * city_share) / (volume + _RHYTHM_PRIOR_TRIPS)
     return days.select(
         "pulocationid",
-        F.date_add(start, offset).alias("pickup_date"),
+        F.date_add(start, F.col("day")).alias("pickup_date"),
         "actual_trips",
         (volume / _RECENT_WEEKS * share).alias("forecast_trips"),
     )
 
 
+def _days_with_history(trips: DataFrame, start: Column) -> DataFrame:
+    """Per known zone and ``day`` of the week from ``start``: its pickups, and that weekday's ``earlier`` ones."""
+    offset = F.col("offset")
+    long_ago = F.lit(-_WEEK * _RECENT_WEEKS - 1)
+    earlier = ", ".join(f"coalesce(pickups[day - {_WEEK * weeks}], 0)" for weeks in range(1, _RECENT_WEEKS + 1))
+    return (
+        trips.withColumn("offset", F.datediff(day_of(pickup_time(trips)), start))
+        .where(F.col("pulocationid").isNotNull() & (offset < _WEEK))
+        .groupBy("pulocationid", F.greatest(offset, long_ago).alias("offset"))
+        .count()
+        .groupBy("pulocationid")
+        .agg(F.min(offset).alias("first"), F.map_from_entries(F.array_agg(F.struct(offset, "count"))).alias("pickups"))
+        .where(F.col("first") < 0)
+        .withColumn("day", F.explode(F.lit(list(range(_WEEK)))))
+        .selectExpr("pulocationid", "day", "coalesce(pickups[day], 0) AS actual_trips", f"array({earlier}) AS earlier")
+    )
+
+
 def hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
     """For each zone with enough pickups, their number and the ``profile`` of their 24 hourly shares."""
     pickup = pickup_time(trips)

@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.sources.tables import listing
+from cabstand.frames import listing
 from cabstand.workspace import checkpoint
 
 # Hashing bounds the size of a model whatever ids the data holds, and gives null and unseen ones no effect.

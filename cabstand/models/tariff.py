@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.frames import stack_labelled
 from cabstand.functions.clock import elapsed_minutes
 from cabstand.services import GREEN, STANDARD_RATE, YELLOW, dropoff_time, pickup_time
-from cabstand.sources.tables import across_services, read_services
+from cabstand.sources.tables import read_services
 
 # A trip beyond one of these says more about a faulty meter than about the tariff.
 _UPPER_LIMITS = {"miles": 100, "minutes": 180, "fare": 500}
@@ -31,7 +32,9 @@ def fit_tariff(trips: DataFrame) -> DataFrame:
     miles_var, minutes_var, shared = F.var_pop("miles"), F.var_pop("minutes"), F.covar_pop("miles", "minutes")
     fare_by_miles, fare_by_minutes = F.covar_pop("fare", "miles"), F.covar_pop("fare", "minutes")
     determinant = miles_var * minutes_var - shared * shared
-    determinant = F.when(determinant > miles_var * minutes_var * _COLLINEAR, determinant)
+    # The variance of a constant can come out a hair above zero, so that case is told by the extremes.
+    both_vary = (F.min("miles") < F.max("miles")) & (F.min("minutes") < F.max("minutes"))
+    determinant = F.when(both_vary & (determinant > miles_var * minutes_var * _COLLINEAR), determinant)
     per_mile = (fare_by_miles * minutes_var - fare_by_minutes * shared) / determinant
     per_minute = (fare_by_minutes * miles_var - fare_by_miles * shared) / determinant
     unexplained = F.var_pop("fare") - per_mile * fare_by_miles - per_minute * fare_by_minutes
@@ -46,4 +49,4 @@ def fit_tariff(trips: DataFrame) -> DataFrame:
 
 def fare_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow and the green tariff, as fitted to their trips."""
-    return across_services(read_services(spark, data_dir, [YELLOW, GREEN]), fit_tariff)
+    return stack_labelled("service", read_services(spark, data_dir, [YELLOW, GREEN]), fit_tariff)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from cabstand.functions.csv_fields import has_value_sql, parse_sql
-from cabstand.functions.text import quoted
+from cabstand.functions.quoting import quoted
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, TimestampNTZType
 
 from cabstand.functions.csv_fields import has_value_sql, parse_sql, split_fields
 from cabstand.functions.text import ascii_lower
-from cabstand.operators.sizing import broadcast_if_small, computed_once
+from cabstand.operators.hints import broadcast_if_small, computed_once
 from cabstand.services import Service
 from cabstand.sources.landing import Deliveries
 

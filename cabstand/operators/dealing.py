@@ -13,10 +13,10 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.functions.text import quoted
+from cabstand.frames import listing
+from cabstand.functions.quoting import quoted
+from cabstand.operators.hints import broadcast_if_few, leaves_cores_idle
 from cabstand.operators.joins import join_null_safe
-from cabstand.operators.sizing import broadcast_if_few, leaves_cores_idle
-from cabstand.sources.tables import listing
 
 # Takes the rows and the name of the partition column.
 Dealer = Callable[[DataFrame, str], DataFrame]

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.sizing import broadcast_if_few
+from cabstand.operators.hints import broadcast_if_few
 from cabstand.workspace import checkpoint
 
 BLOCK_NODES = 500

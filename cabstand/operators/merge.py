@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.text import quoted
+from cabstand.functions.quoting import quoted
 from cabstand.operators.joins import absent_from, join_null_safe
 
 

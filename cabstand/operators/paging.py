@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabstand.operators.sizing import computed_once, spread_if_small
+from cabstand.operators.hints import computed_once, spread_if_small
 
 PAGE_KEY = ["feed_id", "page_number"]
 FILLED = "filled"

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstand.operators.hints import broadcast_if_few
 from cabstand.operators.joins import join_null_safe
-from cabstand.operators.sizing import broadcast_if_few
 from cabstand.workspace import checkpoint
 
 

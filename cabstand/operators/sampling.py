@@ -7,10 +7,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.text import fingerprint
+from cabstand.functions.hashing import fingerprint
+from cabstand.operators.hints import broadcast_if_few
 from cabstand.operators.joins import join_null_safe
 from cabstand.operators.ranking import weight_before
-from cabstand.operators.sizing import broadcast_if_few
 from cabstand.workspace import checkpoint
 
 _BAND_BITS = 12

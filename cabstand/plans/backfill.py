@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.frames import listing, schema_of
 from cabstand.plans.master import create_master, file_totals, load_months, read_master
 from cabstand.plans.screening import LineCounts
 from cabstand.services import Service
 from cabstand.sources import warehouse
+from cabstand.sources.files import Folder
 from cabstand.sources.landing import find_months
 from cabstand.sources.table_writes import append
-from cabstand.sources.tables import listing, schema_of
 
 log = logging.getLogger(__name__)
 
+BATCH_BYTES = 256 << 30
+
 _LEDGER = schema_of(file_name="string", run="long", is_complete="boolean", loaded_rows="long", rejected_lines="long")
 
 
@@ -50,6 +53,18 @@ def backfill_status(spark: SparkSession, service: Service, dataset: str) -> Data
     return files.join(file_totals(read_master(spark, service, dataset)), "file_name", "left").fillna(0, ["row_count"])
 
 
+def _batches(month_bytes: Mapping[str, int], batch_bytes: int) -> Iterator[list[str]]:
+    batch, size = [], 0
+    for month, its_bytes in month_bytes.items():
+        if batch and size + its_bytes > batch_bytes:
+            yield batch
+            batch, size = [], 0
+        batch.append(month)
+        size += its_bytes
+    if batch:
+        yield batch
+
+
 def backfill(
     spark: SparkSession,
     service: Service,
@@ -60,13 +75,14 @@ def backfill(
     *,
     strict: bool = False,
     resume: bool = False,
-    months_per_batch: int = 36,
+    batch_bytes: int = BATCH_BYTES,
 ) -> Backfill:
     """Load the monthly files of ``months``, or all that have landed, through the lake into the master.
 
     Missing months are reported and do not stop the others. A run replaces its own months and no others,
     so it also serves to reload redelivered files. With ``resume`` it leaves out the months that the
-    ledger has as complete. The months of a batch share their Spark jobs and are completed together.
+    ledger has as complete. Months are loaded and completed in batches of about ``batch_bytes``, so that
+    small ones share their Spark jobs and a stop costs no more than one batch.
     """
     landed, missing = find_months(spark, service, months, landing)
     if missing:
@@ -85,8 +101,8 @@ def backfill(
 
     warehouse.create_if_absent(spark, ledger, _LEDGER)
     loaded = {}
-    for start in range(0, len(remaining), months_per_batch):
-        batch = remaining[start : start + months_per_batch]
+    folder = Folder(spark, landing)
+    for batch in _batches({month: folder.size(service.file_name(month)) for month in remaining}, batch_bytes):
         # Reopened first, or a reload that stops halfway would still pass for complete.
         record([(service.file_name(month), run, False, None, None) for month in batch if month in complete])
         counts = load_months(spark, service, batch, landing, lake, dataset, strict)

@@ -7,13 +7,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.frames import listing, union_all
 from cabstand.plans.screening import LineCounts, screen
 from cabstand.services import SERVICES, Service, parquet_name, pickup_time, service_of
 from cabstand.sources import warehouse
 from cabstand.sources.files import Folder, split_path
 from cabstand.sources.lake import raw_folder, read_named, rejected_folder, write_named
 from cabstand.sources.landing import landed_names
-from cabstand.sources.tables import listing, union_all
 from cabstand.workspace import concurrently
 
 

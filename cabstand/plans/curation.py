@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.frames import stack_labelled
 from cabstand.functions.clock import ends_within_a_day, minutes_crossed, month_label
 from cabstand.functions.money import revenue
 from cabstand.operators.dealing import in_place
 from cabstand.operators.zones import look_up, name_both_ends
 from cabstand.services import dropoff_time, pickup_time, time_column
 from cabstand.sources import warehouse
-from cabstand.sources.tables import across_services, read_services, read_table
+from cabstand.sources.tables import read_services, read_table
 from cabstand.workspace import concurrently
 
 MAX_MILES = 200
@@ -93,7 +94,7 @@ def trip_facts(trips: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
             *(name if name in rows.columns else F.lit(None).cast("double").alias(name) for name in metered),
         )
 
-    return name_both_ends(across_services(trips, common_columns), zones, "left").select(*FACT_COLUMNS)
+    return name_both_ends(stack_labelled("service", trips, common_columns), zones, "left").select(*FACT_COLUMNS)
 
 
 def store_facts(trips: dict[str, DataFrame], zones: DataFrame, table: str) -> DataFrame:

@@ -7,15 +7,16 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.frames import listing, union_all
 from cabstand.functions.clock import day_of, wall_clock
 from cabstand.functions.money import cents, dollars, revenue
 from cabstand.operators.dealing import file_rows, into_files, partition_sizes
+from cabstand.operators.hints import broadcast_if_few
 from cabstand.operators.joins import is_among, join_null_safe
-from cabstand.operators.sizing import broadcast_if_few
 from cabstand.services import dropoff_time
 from cabstand.sources import warehouse
 from cabstand.sources.table_writes import append, finish_swaps, replace_partitions
-from cabstand.sources.tables import listing, read_table, union_all
+from cabstand.sources.tables import read_table
 
 DAY = "dropoff_date"
 

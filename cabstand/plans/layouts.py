@@ -8,13 +8,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.frames import listing, stack_labelled
 from cabstand.functions.clock import wall_clock
 from cabstand.plans.day_tables import days_between, dropped_off_between, store_by_day
 from cabstand.services import Service, dropoff_time
 from cabstand.sources import warehouse
 from cabstand.sources.files import Folder
 from cabstand.sources.lake import raw_folder
-from cabstand.sources.tables import listing, read_table, union_all
+from cabstand.sources.tables import read_table
 from cabstand.workspace import concurrently
 
 log = logging.getLogger(__name__)
@@ -60,8 +61,7 @@ def build_layouts(spark: SparkSession, service: Service, lake: str, wildcard: st
 
 
 def _ask_each(spark: SparkSession, tables: Mapping[str, str], ask: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    answers = {layout: ask(spark.table(name)) for layout, name in tables.items()}
-    return union_all(rows.select(F.lit(layout).alias("layout"), "*") for layout, rows in answers.items())
+    return stack_labelled("layout", {layout: spark.table(name) for layout, name in tables.items()}, ask)
 
 
 def compare_layouts(spark: SparkSession, tables: Mapping[str, str], first: str, last: str) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.frames import listing
+from cabstand.functions.hashing import checksum
 from cabstand.functions.money import revenue
-from cabstand.functions.text import checksum
 from cabstand.services import PARQUET_SUFFIX, Service
 from cabstand.sources.files import Folder, literal_path
 from cabstand.sources.lake import raw_folder
-from cabstand.sources.tables import listing
 from cabstand.workspace import concurrently
 
 log = logging.getLogger(__name__)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand.functions.json_values import untyped
+from cabstand.operators.hints import spread_if_small
+from cabstand.operators.holding import held
 from cabstand.operators.normalize import detect_times, infer_record_type, normalize
 from cabstand.operators.paging import PAGE_KEY, feed_ends, live_pages, on_live_pages, parse_pages
-from cabstand.operators.sizing import spread_if_small
 from cabstand.sources import warehouse
 from cabstand.sources.rides import RIDE
 from cabstand.sources.tables import read_table
-from cabstand.workspace import cached, checkpoint, concurrently, unique_name
+from cabstand.workspace import checkpoint, concurrently, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,7 @@ def load_rides(pages: DataFrame, dataset: str, table: str = "rides", record_type
     load_id = unique_name("load")
     warehouse.create_dataset(spark, dataset)
 
-    with cached(parse_pages(spread_if_small(pages), untyped(fields)).dropDuplicates(PAGE_KEY)) as parsed:
+    with held(parse_pages(spread_if_small(pages), untyped(fields)).dropDuplicates(PAGE_KEY), pages) as parsed:
         ends = checkpoint(feed_ends(parsed))
         records = (
             on_live_pages(parsed, ends)

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from cabstand.functions.clock import day_of, minutes_crossed
 from cabstand.functions.json_values import utc_time
+from cabstand.operators.hints import spread_if_small
 from cabstand.operators.paging import PAGE_KEY, feed_ends, on_live_pages, parse_pages
-from cabstand.operators.sizing import spread_if_small
 from cabstand.sources.rides import DROPOFF_KEY, PICKUP_KEY
 from cabstand.sources.tables import read_table
 from cabstand.workspace import checkpoint

@@ -7,11 +7,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.frames import union_all
 from cabstand.functions.clock import elapsed_seconds
-from cabstand.functions.text import fingerprint
+from cabstand.functions.hashing import fingerprint
 from cabstand.services import dropoff_time, pickup_time, trip_key
 from cabstand.sources import warehouse
-from cabstand.sources.tables import read_services, read_table, union_all
+from cabstand.sources.tables import read_services, read_table
 
 _ROUTE = ["pulocationid", "dolocationid"]
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabstand.frames import stack_labelled
 from cabstand.functions.clock import day_of, ends_within_a_day, iso_weekday, month_label, month_start
 from cabstand.operators.csv_typing import type_lines, well_formed
 from cabstand.operators.zones import look_up
 from cabstand.services import SERVICES, dropoff_time, pickup_time
 from cabstand.sources.landing import archived_deliveries
-from cabstand.sources.tables import across_services, read_table
+from cabstand.sources.tables import read_table
 
 
 def flow_by_hour(trips: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def share_by_service(trips: dict[str, DataFrame], zones: DataFrame) -> DataFrame
 
     all_services = Window.partitionBy("pickup_month", "borough")
     return (
-        look_up(across_services(trips, count_by_zone), zones, "pulocationid", "left", borough="borough")
+        look_up(stack_labelled("service", trips, count_by_zone), zones, "pulocationid", "left", borough="borough")
         .groupBy(month_label(F.col("month")).alias("pickup_month"), "borough", "service")
         .agg(F.sum("count").alias("trips"))
         .withColumn("trip_share", F.col("trips") / F.sum("trips").over(all_services))

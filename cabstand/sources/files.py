@@ -64,6 +64,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._at(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of everything in a subfolder."""
+        return self._system.getContentSummary(self._at(name)).getLength()
+
     def entries(self, name: str = "") -> list[Entry]:
         """What lies directly in the folder, or in its subfolder ``name``, but for what Spark hides."""
         return self._visible(self._system.listStatus(self._at(name))) if self.exists(name) else []

@@ -8,9 +8,9 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cabstand.frames import listing, union_all
 from cabstand.operators.conform import conform
 from cabstand.sources.files import Folder, literal_path, read_with_file_name
-from cabstand.sources.tables import listing, union_all
 from cabstand.workspace import concurrently
 
 

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabstand.operators.sizing import spread_if_small
+from cabstand.frames import listing, union_all
+from cabstand.operators.hints import spread_if_small
 from cabstand.services import Service
 from cabstand.sources.files import Entry, Folder, read_with_file_name
-from cabstand.sources.tables import SCHEMAS, listing, read_table, union_all
+from cabstand.sources.tables import SCHEMAS, read_table
 
 # The CSV reader drops each file's header for us. No line holds a line break, so with these settings it
 # never finds a separator or a quote, and hands over every other line that is not blank unchanged.

@@ -13,7 +13,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.functions.text import quoted, quoted_table, sql_text
+from cabstand.functions.quoting import quoted, quoted_table, sql_text
 from cabstand.operators.dealing import Dealer, gathered
 from cabstand.sources.files import Folder
 from cabstand.sources.warehouse import TableLayout, arranged, layout_of

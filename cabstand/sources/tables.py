@@ -2,24 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cabstand.frames import schema_of
 from cabstand.services import FHV, GREEN, SERVICES, YELLOW, Service
 from cabstand.sources.files import literal_path
 
-
-def schema_of(**columns: str) -> StructType:
-    """A schema from the names of simple types. Unlike DDL text, it needs no running session."""
-    return reduce(lambda schema, column: schema.add(*column), columns.items(), StructType())
-
-
 # Declared, so that opening a table does not cost a job to read its footers.
 SCHEMAS = {
     "yellow_trips": YELLOW.master_schema,
@@ -53,19 +44,3 @@ def read_services(
 ) -> dict[str, DataFrame]:
     """Each service's trips, by the service's name."""
     return {service.name: read_table(spark, data_dir, f"{service.name}_trips") for service in services}
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
-def across_services(trips: dict[str, DataFrame], shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Bring each service's trips into a common ``shape`` and stack them behind a ``service`` column."""
-    return union_all(shape(rows).select(F.lit(name).alias("service"), "*") for name, rows in trips.items())
-
-
-def listing(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A short list of names or settings as a table whose size the optimizer knows."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

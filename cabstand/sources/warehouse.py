@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cabstand.functions.text import quoted, quoted_table, sql_text
+from cabstand.functions.quoting import quoted, quoted_table, sql_text
 from cabstand.operators.dealing import Dealer, gathered
 from cabstand.sources.files import Folder
 from cabstand.workspace import concurrently, scratch_folder

@@ -8,17 +8,16 @@ that may still be waiting, and the totals of each ``day``. It does not grow with
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.frames import schema_of, union_all
 from cabstand.operators.dealing import in_place
 from cabstand.operators.paging import feed_ends, on_live_pages
 from cabstand.reports.durations import page_totals
 from cabstand.sources import warehouse
 from cabstand.sources.table_writes import finish_swaps, replace_partitions
-from cabstand.sources.tables import schema_of, stream_table
+from cabstand.sources.tables import stream_table
 from cabstand.streaming.batches import follow
 from cabstand.workspace import checkpoint, scratch_folder
 
@@ -60,7 +59,7 @@ def _advance(state: DataFrame, arrived: DataFrame) -> DataFrame:
         days.agg(F.sum("timed_rides").alias("timed_rides"), F.sum("minutes").alias("minutes")),
     )
     labelled = (rows.withColumn("kind", F.lit(kind)) for kind, rows in zip(_KINDS, parts, strict=True))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    return union_all(labelled, fill_missing=True)
 
 
 def _daily_means(state: DataFrame) -> DataFrame:

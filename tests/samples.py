@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cabstand.frames import listing
 from cabstand.services import YELLOW
-from cabstand.sources.tables import SCHEMAS, listing
+from cabstand.sources.tables import SCHEMAS
 
 _USUAL_TRIP = {
     "file_name": "yellow_tripdata_2024-01.parquet",

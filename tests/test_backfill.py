@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from cabstand.operators import holding
 from cabstand.plans import backfill as backfill_module
 from cabstand.plans.backfill import backfill, backfill_status
 from cabstand.plans.conversion import convert_folder, ingest_file
@@ -12,6 +13,7 @@ from cabstand.plans.screening import LineCounts, MalformedLinesError
 from cabstand.services import FHV, GREEN, SERVICES, YELLOW, month_range
 from cabstand.sources import warehouse
 from cabstand.sources.table_writes import append
+from cabstand.workspace import scratch_root
 from tests.comparing import assert_rows, stored_files
 from tests.samples import Stop, at, column, frame, stop, trip, tuples, write_csv
 
@@ -71,7 +73,7 @@ def test_a_resumed_run_replaces_half_a_month_and_skips_the_complete_ones(spark,
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(backfill_module, "load_months", stop_in_february)
-        backfill(spark, YELLOW, None, landing, None, dataset, months_per_batch=1)
+        backfill(spark, YELLOW, None, landing, None, dataset, batch_bytes=1)
     completed = stored_files(read_master(spark, YELLOW, dataset), "2019-01")
     report = backfill(spark, YELLOW, None, landing, None, dataset, resume=True)
 
@@ -94,6 +96,16 @@ def test_a_stopped_reload_does_not_pass_for_complete(spark, landing, dataset, mo
     assert_rows(backfill_status(spark, YELLOW, dataset), [(JANUARY, 3, 2, 20.0)])
 
 
+def test_a_load_too_large_to_cache_goes_through_the_scratch_space(spark, landing, dataset, monkeypatch):
+    monkeypatch.setattr(holding, "estimated_bytes", lambda _: 100 << 40)
+    write_csv(landing, JANUARY, [trip(), "broken"])
+
+    assert load_months(spark, YELLOW, ["2019-01"], landing, None, dataset) == {JANUARY: LineCounts(1, 1)}
+
+    assert_rows(read_master(spark, YELLOW, dataset), tuples([trip(file_name=JANUARY)]))
+    assert not list(Path(scratch_root(spark)).glob("_staging*"))
+
+
 def test_a_strict_load_fails_before_it_writes(spark, landing, lake, dataset):
     write_csv(landing, JANUARY, [trip(), trip(vendorid="1.9")])
 

@@ -3,10 +3,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from cabstand.frames import listing
 from cabstand.functions import clock, money, text
 from cabstand.functions.json_values import utc_time
 from cabstand.services import FHV, YELLOW, month_range, parquet_name, service_of
-from cabstand.sources.tables import listing
 from tests.samples import at
 
 

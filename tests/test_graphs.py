@@ -8,9 +8,9 @@ from statistics import median_low
 import numpy as np
 import pytest
 
+from cabstand.frames import listing
 from cabstand.operators.graphs import connected_components, page_rank, shortest_paths
 from cabstand.reports.network import zone_flow_rank, zone_travel_times
-from cabstand.sources.tables import listing
 from tests.comparing import assert_rows, exact
 
 EDGES = "source long, target long, weight long"

@@ -4,13 +4,13 @@ from pathlib import Path
 import pytest
 
 from cabstand.audits.reconcile import reconcile
+from cabstand.frames import listing, schema_of
 from cabstand.operators.conform import conform
 from cabstand.plans import publish
 from cabstand.plans.layouts import build_layouts, compare_layouts, count_external, layout_scan_costs
 from cabstand.plans.publish import PublishError, copy_verified, publish_months
 from cabstand.services import FHV, YELLOW, month_range
 from cabstand.sources.lake import read_drifted
-from cabstand.sources.tables import listing, schema_of
 from tests.comparing import assert_rows, exact
 from tests.samples import at, column, frame, trip, tuples, write_parquet
 

@@ -117,6 +117,12 @@ def test_the_forecast_does_not_see_the_week_it_predicts(spark):
     assert sum(column(informed, "actual_trips")) == 1
 
 
+def test_one_festival_day_does_not_swell_the_forecast(spark):
+    usual = [trip(f"{date(2024, 7, 25) - timedelta(days)} 12:00") for days in range(1, 29)] * 20
+    forecast = forecast_week(frame(spark, usual + [trip("2024-07-10")] * 3_000), "2024-07-25")
+    assert column(forecast, "forecast_trips") == pytest.approx([20] * 7, rel=0.4)
+
+
 def test_every_zone_is_nearest_to_its_own_clusters_centre(spark, medium):
     sql = """SELECT pulocationid, list(hour(tpep_pickup_datetime)) FROM yellow_trips
              WHERE pulocationid IS NOT NULL AND tpep_pickup_datetime IS NOT NULL

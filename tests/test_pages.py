@@ -5,9 +5,10 @@ import json
 import pytest
 
 from cabstand.audits.feeds import feed_progress, page_overlaps
+from cabstand.frames import listing
+from cabstand.operators import holding
 from cabstand.plans.rides import api_rides_replace_load, load_rides, normalize_json
 from cabstand.sources.api import fetch_pages
-from cabstand.sources.tables import listing
 from tests.comparing import assert_rows
 from tests.samples import at, column, page_frame
 
@@ -44,7 +45,9 @@ def test_a_long_feed_ends_at_its_first_gap(spark):
     assert_rows(feed_progress(pages.union(pages).union(last)), [(1, 2_999, 2_999, "absent", 501)])
 
 
-def test_a_load_replaces_both_tables_and_links_them(spark, dataset):
+@pytest.mark.parametrize("source_bytes", [0, 100 << 40], ids=["cached", "too large to cache"])
+def test_a_load_replaces_both_tables_and_links_them(spark, dataset, monkeypatch, source_bytes):
+    monkeypatch.setattr(holding, "estimated_bytes", lambda _: source_bytes)
     tolled = {"vendor_name": "Tally", "Surcharges": [{"Kind": "toll", "Amt": 6}] * 2}
     page = (1, 1, [{"vendor_name": "Plain"}, tolled])
     earlier = load_rides(page_frame(spark, [(7, 1, [tolled] * 5)]), dataset)

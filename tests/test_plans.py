@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.operators.csv_typing import type_lines, well_formed
+from cabstand.operators.hints import spread_if_small
 from cabstand.operators.paging import FILLED, parse_pages
-from cabstand.operators.sizing import spread_if_small
 from cabstand.operators.zones import look_up
 from cabstand.plans.curation import trip_facts
 from cabstand.queries import find_queries

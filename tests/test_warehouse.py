@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.audits.profile import describe_dataset
+from cabstand.frames import listing, schema_of
 from cabstand.operators.dealing import into_files, partition_sizes
 from cabstand.sources import warehouse
 from cabstand.sources.files import Folder
 from cabstand.sources.table_writes import append, finish_swaps, replace_partitions
-from cabstand.sources.tables import listing, schema_of
 from tests.comparing import assert_rows, stored_files
 from tests.samples import Stop, column, trip, write_parquet
 
