@@ -19,7 +19,7 @@ def periods_by_file(trips: DataFrame, service: Service, suffix: str = PARQUET_SU
         return F.year(day).cast("bigint") * 12 + F.month(day)
 
     day, month = day_of(pickup_time(trips)), F.col("month")
-    file_month = F.nullif(F.regexp_extract("file_name", service.file_pattern(suffix) + r"\z", 1), F.lit(""))
+    file_month = service.file_month(suffix)
     return (
         trips.groupBy("file_name", month_start(day).alias("month"))
         .agg(F.count("*").alias("trips"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cabstand.operators.hints import broadcast_if_few
 from cabstand.workspace import checkpoint
 
-BLOCK_NODES = 500
+BLOCK_NODES = 1_000
 BLOCK_LINKS = 50_000
 
 # A path's cost is its length times this plus its hops, so one minimum settles both.
@@ -57,7 +57,8 @@ def page_rank(
 
     edges = checkpoint(edges)
     nodes = checkpoint(_degrees(edges))
-    block_of = _blocks(nodes.count(), block_nodes)
+    node_count = nodes.count()
+    block_of = _blocks(node_count, block_nodes)
     moves = edges.join(nodes.selectExpr("node AS source", "weight_out"), "source").select(
         "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("chance")
     )
@@ -66,20 +67,26 @@ def page_rank(
 
     state = nodes.withColumns({"block": block_of("node"), "inflow": F.lit(1.0)})
     solved_schema = state.withColumn("visits", F.lit(0.0)).schema
+    visits = F.col("visits")
+    jumping = F.when(F.col("weight_out") > 0, visits * (1 - damping)).otherwise(visits)
     while True:
         solved = checkpoint(state.groupBy("block").cogroup(inner).applyInArrow(solve_block, solved_schema))
+        [(all_visits, jumps)] = solved.agg(F.sum(visits), F.sum(jumping)).collect()
+        if node_count <= block_nodes:
+            break
         arriving = (
             moves.where(~is_inner)
             .join(solved.selectExpr("node AS source", "visits"), "source")
             .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("visits") * F.col("chance")).alias("arriving"))
+            .agg(F.sum(visits * F.col("chance")).alias("arriving"))
         )
-        updated = solved.join(arriving, "node", "left")
-        inflow = 1 + F.coalesce("arriving", F.lit(0.0))
-        [(change, all_visits)] = updated.agg(F.max(F.abs(inflow / F.col("inflow") - 1)), F.sum("visits")).collect()
-        if change is None or change <= tolerance:
-            return solved.select("node", (F.col("visits") / all_visits).alias("score"), "weight_out", "weight_in")
+        # Starting just as many walks as have ended spares the many passes in which the total would creep up.
+        inflow = jumps / node_count + F.coalesce("arriving", F.lit(0.0))
+        updated = checkpoint(solved.join(arriving, "node", "left"))
+        if updated.where(F.abs(inflow / F.col("inflow") - 1) > tolerance).isEmpty():
+            break
         state = updated.withColumn("inflow", inflow).select(*state.columns)
+    return solved.select("node", (visits / all_visits).alias("score"), "weight_out", "weight_in")
 
 
 def shortest_paths(edges: DataFrame, block_nodes: int = BLOCK_NODES) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.quoting import quoted
-from cabstand.operators.joins import absent_from, join_null_safe
+from cabstand.operators.skew import SkewedJoin
 
 
 class RepeatedKeyError(ValueError):
@@ -28,18 +28,16 @@ def require_unique(staged: DataFrame, key: Sequence[str]) -> None:
         raise RepeatedKeyError(f"keys repeat in the staged rows, such as {[row.asDict() for row in examples]}")
 
 
-def merge_rows(target: DataFrame, staged: DataFrame, key: Sequence[str], version: str | None = None) -> DataFrame:
-    """``target`` after an upsert of ``staged``, which has the same columns and one row per key.
+def update_rows(target: DataFrame, staged: DataFrame, join: SkewedJoin, version: str | None = None) -> DataFrame:
+    """``target`` with the values of ``staged``, which has the same columns and one row per key of the join.
 
     Every target row with a staged key takes all the staged values, so a repeated key stays repeated.
     With ``version``, it only does so if that column is higher in the staged row, or null in its own.
     """
-    others = [name for name in target.columns if name not in key]
-    offers = staged.select(*key, F.struct(*others).alias("_staged"))
+    others = [name for name in target.columns if name not in join.key]
     wins = "_staged IS NOT NULL"
     if version is not None:
         wins += f" AND ({quoted(version)} IS NULL OR _staged.{quoted(version)} > {quoted(version)})"
-    updated = join_null_safe(target, offers, key, "left").selectExpr(
-        *map(quoted, key), *(f"IF({wins}, _staged.{name}, {name}) AS {name}" for name in map(quoted, others))
+    return join(target, staged.select(*join.key, F.struct(*others).alias("_staged")), "left").selectExpr(
+        *map(quoted, join.key), *(f"IF({wins}, _staged.{name}, {name}) AS {name}" for name in map(quoted, others))
     )
-    return updated.unionByName(absent_from(staged, target, key)).selectExpr(*map(quoted, target.columns))

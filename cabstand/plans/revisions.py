@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.money import cents, dollars
 from cabstand.operators.dealing import in_place
-from cabstand.operators.joins import join_null_safe
 from cabstand.operators.merge import newest_per_key
+from cabstand.operators.skew import SkewedJoin
 from cabstand.plans.master import read_master
 from cabstand.plans.upsert import merge_into
 from cabstand.services import YELLOW, trip_key
 from cabstand.sources import warehouse
 from cabstand.sources.tables import read_table
+from cabstand.workspace import checkpoint
 
 VERSION = "revision_id"
 
@@ -28,7 +29,7 @@ def merge_revisions(revisions: DataFrame, master: str, key: Sequence[str]) -> No
 def preview_merge(master: DataFrame, revisions: DataFrame, key: Sequence[str]) -> DataFrame:
     """For each revised key, whether a merge would insert, update or leave it, and what would change."""
     values = sorted(name for name in master.columns if name not in (*key, "file_name"))
-    newest = (
+    newest = checkpoint(
         revisions.select(*key, VERSION, *values)
         .distinct()
         .groupBy(*key)
@@ -38,28 +39,22 @@ def preview_merge(master: DataFrame, revisions: DataFrame, key: Sequence[str]) -
             F.max_by(F.struct(*values), VERSION).alias("new"),
         )
     )
-    # A key's rows all equal the revision in a column if their least and greatest value do and either all
-    # or none are null. So the master shrinks to one row per revised key before it meets the revisions.
-    extremes = [
-        F.expr(f"struct(min({name}) AS low, max({name}) AS high, count({name}) < count(*) AS has_null) AS {name}")
-        for name in values
-    ]
-    current = (
-        join_null_safe(master, revisions.select(*key).distinct(), key, "left_semi")
-        .groupBy(*key)
-        .agg(F.count("*").alias("master_rows"), F.sum(cents("total_amount")).alias("billed"), *extremes)
-    )
-    differing = (
-        f"IF({name} IS NULL OR {name}.low <=> new.{name} AND {name}.high <=> new.{name}"
-        f" AND {name}.has_null = isnull(new.{name}), NULL, '{name}')"
-        for name in values
+    join = SkewedJoin.plan(master, key)
+    differing = (F.expr(f"IF(bool_and({name} <=> new.{name}), NULL, '{name}')") for name in values)
+    compared = (
+        join(master, newest)
+        .groupBy(VERSION)
+        .agg(
+            F.count("*").alias("master_rows"),
+            F.sum(cents("total_amount")).alias("billed"),
+            F.concat_ws(",", *differing).alias("changed_columns"),
+        )
     )
     rows, changed = F.col("master_rows"), F.col("changed_columns")
     rebilled = F.coalesce(cents("new.total_amount"), F.lit(0)) * F.greatest(rows, F.lit(1))
     return (
-        join_null_safe(newest, current, key, "left")
-        .fillna(0, ["master_rows", "billed"])
-        .withColumn("changed_columns", F.concat_ws(",", *map(F.expr, differing)))
+        newest.join(compared, VERSION, "left")
+        .fillna({"master_rows": 0, "billed": 0, "changed_columns": ""})
         .select(
             VERSION,
             "versions",

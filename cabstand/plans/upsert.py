@@ -7,20 +7,26 @@ pickup time. Then only the partitions of the staged rows are read.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.dealing import into_files, partition_sizes
 from cabstand.operators.joins import absent_from, is_among, join_null_safe
-from cabstand.operators.merge import merge_rows, require_unique
+from cabstand.operators.merge import require_unique, update_rows
+from cabstand.operators.skew import SkewedJoin
 from cabstand.sources.table_writes import append, finish_swaps, replace_partitions
 from cabstand.workspace import checkpoint
 
 
+def _candidates(stored: DataFrame, key: Sequence[str], column: str | None, partitions: Collection) -> DataFrame:
+    """The stored rows that can share a key with rows of the given partitions."""
+    return stored.where(is_among(column, partitions)) if column in key else stored
+
+
 def merge_into(staged: DataFrame, table: str, key: Sequence[str], version: str | None = None) -> None:
-    """Update the table's rows whose key is staged and insert the other staged rows; see ``merge_rows``.
+    """Update the table's rows whose key is staged and insert the other staged rows; see ``update_rows``.
 
     A key that repeats in ``staged`` fails the merge before anything is written. Only partitions that
     gain or lose a row are rewritten.
@@ -31,15 +37,23 @@ def merge_into(staged: DataFrame, table: str, key: Sequence[str], version: str |
         raise ValueError(f"{table} must be partitioned to be merged into")
     staged = checkpoint(staged)
     require_unique(staged, key)
-    target = spark.table(table)
-    affected = staged.select(column)
-    if column not in key:
-        moves = join_null_safe(target, staged.select(*key, F.col(column).alias("_moves_to")), key)
-        affected = affected.union(moves.select(F.explode(F.array(column, "_moves_to"))))
-    changes = partition_sizes(affected, column)
-    current = target.where(is_among(column, changes))
-    at_most = Counter(changes) + Counter(partition_sizes(current, column))
-    replace_partitions(merge_rows(current, staged, key, version), table, changes, into_files(at_most))
+    arrivals = Counter(partition_sizes(staged, column))
+    target = _candidates(spark.table(table), key, column, arrivals)
+    join = SkewedJoin.plan(target, key)
+
+    # A first pass over the key columns alone finds where the staged keys are stored, and where they will be.
+    origins = target.select(*key, F.col(column).alias("_from"))
+    destinations = staged.select(*key, F.col(column).alias("_to"))
+    matches = checkpoint(join(origins, destinations).groupBy(*key, "_from", "_to").count())
+    moves = matches.groupBy(F.col("_from").cast("string"), F.col("_to").cast("string")).sum("count").collect()
+    for _, destination, rows in moves:
+        arrivals[destination] += rows
+    partitions = {*arrivals, *(origin for origin, _, _ in moves)}
+
+    current = target.where(is_among(column, partitions))
+    inserts = join_null_safe(staged, matches.select(*key), key, "left_anti")
+    merged = update_rows(current, staged, join, version).unionByName(inserts)
+    replace_partitions(merged, table, partitions, into_files(arrivals + Counter(partition_sizes(current, column))))
 
 
 def insert_new(rows: DataFrame, table: str, key: Sequence[str]) -> None:
@@ -48,5 +62,5 @@ def insert_new(rows: DataFrame, table: str, key: Sequence[str]) -> None:
     column = finish_swaps(spark, table).partitioned_by
     arriving = checkpoint(rows.dropDuplicates(list(key)))
     sizes = partition_sizes(arriving, column) if column else {}
-    stored = spark.table(table).where(is_among(column, sizes)) if column in key else spark.table(table)
+    stored = _candidates(spark.table(table), key, column, sizes)
     append(absent_from(arriving, stored, key), table, into_files(sizes))

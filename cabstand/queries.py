@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,9 +18,9 @@ def _is_query(name: str, function: Callable) -> bool:
     return not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 
 
-def find_queries(packages: Iterable[str] = _PACKAGES) -> dict[str, Query]:
+def find_queries() -> dict[str, Query]:
     found = {}
-    for package in map(importlib.import_module, packages):
+    for package in map(importlib.import_module, _PACKAGES):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             functions = inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction)
             found |= {name: f for name, f in functions if f.__module__ == listed.name and _is_query(name, f)}

@@ -72,13 +72,17 @@ class Service:
 
     def file_pattern(self, suffix: str = CSV_SUFFIX) -> str:
         """A regular expression for the service's monthly file names; its one group is the month."""
-        return f"^{self.name}_tripdata_({MONTH_PATTERN}){re.escape(suffix)}$"
+        return f"{self.name}_tripdata_({MONTH_PATTERN}){re.escape(suffix)}"
 
     def month_of(self, file_name: str, suffix: str = CSV_SUFFIX) -> str | None:
         """The month of one of the service's monthly files; None for any other name."""
         match = re.fullmatch(self.file_pattern(suffix), file_name)
         return match[1] if match else None
 
+    def file_month(self, suffix: str = CSV_SUFFIX) -> Column:
+        """The same for the column ``file_name``."""
+        return F.nullif(F.regexp_extract("file_name", rf"\A{self.file_pattern(suffix)}\z", 1), F.lit(""))
+
     def master_table(self, dataset: str) -> str:
         return f"{dataset}.{self.name}_tripdata_master"
 

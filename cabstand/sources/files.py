@@ -106,6 +106,14 @@ class Folder:
         if self.exists(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot move {self / name} to {self / new_name}")
 
+    def resume_move(self, name: str, new_name: str) -> None:
+        """Move a subfolder, or the rest of it: object stores move file by file, and can be stopped in between."""
+        if not self.exists(new_name):
+            self.move(name, new_name)
+            return
+        for file in {entry.name for entry in self.entries(name)} - {entry.name for entry in self.entries(new_name)}:
+            self.move(f"{name}/{file}", f"{new_name}/{file}")
+
     def new_subfolder(self, label: str) -> tuple[str, Callable[..., None]]:
         """Make a subfolder under a fresh name; return the name and a function that removes it or a part of it.
 

@@ -49,7 +49,7 @@ class Deliveries:
         """The files named exactly like the service's monthly gzip files."""
         name = F.col("file_name")
         # The prefix adds nothing to the pattern, but it can be pushed down to the scan.
-        return self.named(name.startswith(service.name) & name.rlike(service.file_pattern() + r"\z"))
+        return self.named(name.startswith(service.name) & name.rlike(rf"\A{service.file_pattern()}\z"))
 
 
 def archived_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:

@@ -21,6 +21,7 @@ from cabstand.workspace import concurrently
 
 _JOURNALS = "_journal"
 _PENDING = "pending.json"
+_DROPPED = "dropped"
 _APPLIED = "applied"
 
 
@@ -81,7 +82,7 @@ def finish_swaps(spark: SparkSession, table: str) -> TableLayout:
 
 
 def _swap_in(spark: SparkSession, table: str, layout: TableLayout, journal: str) -> None:
-    """Apply a pending journal. It can be repeated from any point: what has left the journal is in place."""
+    """Apply a pending journal. After a stop at any point, this can simply be called again."""
 
     def alter(action: str, values: Collection[str | None], separator: str = " ") -> None:
         if values:
@@ -90,10 +91,12 @@ def _swap_in(spark: SparkSession, table: str, layout: TableLayout, journal: str)
 
     home = Folder(spark, layout.location)
     plan = json.loads(home.first_line(f"{journal}/{_PENDING}"))
-    waiting = home.partitions(f"{journal}/rows")
-    outgoing = home.partitions().keys() & {*waiting, *plan["cleared"]}
-    # The catalog removes the old files. Registering them first covers any that a failed write left unlisted.
-    alter("ADD IF NOT EXISTS", outgoing)
-    alter("DROP IF EXISTS", outgoing, ", ")
-    concurrently(spark, lambda name: home.move(f"{journal}/rows/{name}", name), waiting.values())
+    if not home.exists(f"{journal}/{_DROPPED}"):
+        outgoing = home.partitions().keys() & {*plan["filled"], *plan["cleared"]}
+        # The catalog removes the old files. Registering them first covers any that a failed write left unlisted.
+        alter("ADD IF NOT EXISTS", outgoing)
+        alter("DROP IF EXISTS", outgoing, ", ")
+        home.write_line(f"{journal}/{_DROPPED}", "")
+    waiting = home.partitions(f"{journal}/rows").values()
+    concurrently(spark, lambda name: home.resume_move(f"{journal}/rows/{name}", name), waiting)
     alter("ADD IF NOT EXISTS", plan["filled"])

@@ -41,7 +41,7 @@ def watch_landing(
         .options(recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE)
         .load(literal_path(landing))
     )
-    in_path = f"/{service.file_pattern().strip('^$')}(?:/[^/]+)?$"
+    in_path = f"/{service.file_pattern()}(?:/[^/]+)?$"
 
     def load(batch: DataFrame) -> None:
         mentioned = [month for (month,) in batch.distinct().collect()]

@@ -1,14 +1,19 @@
 import pytest
+from pyspark.sql import functions as F
 
+from cabstand.frames import listing
+from cabstand.operators.joins import join_null_safe
 from cabstand.operators.merge import RepeatedKeyError
+from cabstand.operators.skew import SkewedJoin
 from cabstand.plans.master import read_master
 from cabstand.plans.revisions import merge_revisions, preview_merge
 from cabstand.plans.upsert import merge_into
 from cabstand.services import YELLOW
+from cabstand.session import changed_settings
 from cabstand.sources import table_writes, warehouse
 from cabstand.sources.tables import SCHEMAS
 from tests.comparing import assert_rows, stored_files
-from tests.samples import Stop, frame, stop, trip, tuples
+from tests.samples import Stop, column, frame, stop, trip, tuples
 
 KEY = ["vendorid", "pulocationid"]
 
@@ -70,3 +75,29 @@ def test_the_preview_names_columns_in_which_any_row_differs(spark):
         (7, 1, 1, "", "unchanged", 0.0),
     ]
     assert_rows(preview_merge(frame(spark, MASTER), revisions, KEY), expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_spread_over_tasks_and_joins_as_usual(spark, how):
+    left = spark.range(0, 9_000, 1, 30).selectExpr("IF(id % 3 = 0, NULL, id) AS trip", "1 AS fare")
+    right = listing(spark, [(1, 7), (4, 8), (-1, 9)] + [(None, 6)] * (how != "left_anti"), "trip long, tip long")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
+    with changed_settings(spark, shuffled):
+        joined = SkewedJoin.plan(left, ["trip"], rows_per_salt=100)(left, right, how)
+        assert_rows(joined, join_null_safe(left, right, ["trip"], how))
+        by_task = joined.withColumn("task", F.spark_partition_id()).where("trip IS NULL").groupBy("task").count()
+        assert max(column(by_task, "count")) <= 1_000
+
+
+def test_a_trip_that_fills_a_third_of_the_master_is_revised_in_every_copy(spark, dataset):
+    trips = spark.range(0, 900_000, 1, 8).selectExpr("IF(id % 3 = 0, NULL, id) AS trip", "1L AS fare", "'old' AS file")
+    warehouse.replace_table(trips, f"{dataset}.trips", partitioned_by="file")
+    staged = listing(spark, [(None, 2, "new"), (1, 3, "new"), (-1, 4, "new")], "trip long, fare long, file string")
+
+    merge_into(staged, f"{dataset}.trips", ["trip"])
+
+    merged = spark.table(f"{dataset}.trips")
+    expected = [("old", 1, 599_999), ("new", 2, 300_000), ("new", 3, 1), ("new", 4, 1)]
+    assert_rows(merged.groupBy("file", "fare").count(), expected)
+    assert len(stored_files(merged, "=new")) > 1

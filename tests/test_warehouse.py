@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabstand.audits.profile import describe_dataset
 from cabstand.frames import listing, schema_of
-from cabstand.operators.dealing import into_files, partition_sizes
+from cabstand.operators.dealing import in_place, into_files, partition_sizes
 from cabstand.sources import warehouse
 from cabstand.sources.files import Folder
 from cabstand.sources.table_writes import append, finish_swaps, replace_partitions
@@ -70,7 +70,7 @@ def test_rows_for_an_unnamed_partition_are_refused(spark, table):
     assert_rows(spark.table(table), START)
 
 
-@pytest.mark.parametrize("steps_done", range(6))
+@pytest.mark.parametrize("steps_done", range(7))
 def test_a_swap_stopped_at_any_step_is_undone_or_completed(spark, table, monkeypatch, steps_done):
     steps = count()
 
@@ -96,6 +96,22 @@ def test_a_swap_stopped_at_any_step_is_undone_or_completed(spark, table, monkeyp
     assert_rows(spark.table(table), [*expected, (5, "a")])
 
 
+def test_a_swap_stopped_between_the_files_of_a_partition_is_completed(spark, table, monkeypatch):
+    def move_one_file(folder, name, new_name):
+        first = folder.entries(name)[0].name
+        Folder(spark, folder / new_name).create()
+        folder.move(f"{name}/{first}", f"{new_name}/{first}")
+        raise Stop
+
+    in_three_files = spark.range(10, 13, 1, 3).selectExpr("id AS n", "'a' AS part")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Folder, "resume_move", move_one_file)
+        replace_partitions(in_three_files, table, ["a"], in_place)
+    finish_swaps(spark, table)
+
+    assert_rows(spark.table(table), [(10, "a"), (11, "a"), (12, "a"), *START[1:]])
+
+
 def test_an_external_table_never_owns_its_files_or_displaces_a_table_that_does(spark, tmp_path, dataset, table):
     first, second = (write_parquet(tmp_path / f"{n}.parquet", [trip(vendorid=n)]) for n in (1, 2))
     for path in (first, second):
