@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.operators.paging import PAGE_KEY, feed_ends, live_pages, on_live_pages, page_states
+from cabstand.operators.paging import PAGE_KEY, feed_ends, live_pages, live_stretches, on_live_pages, page_states
 from cabstand.sources.tables import read_table
 from cabstand.workspace import checkpoint
 
@@ -29,7 +29,8 @@ def feed_progress(pages: DataFrame) -> DataFrame:
     """Each feed's live pages and rides, why it ends, and how many stale pages lie beyond the end."""
     states = checkpoint(page_states(pages))
     ends = feed_ends(states)
-    rides = on_live_pages(states, ends).groupBy("feed_id").agg(F.sum("record_count").alias("rides"))
+    live = on_live_pages(states, live_stretches(ends))
+    rides = live.groupBy("feed_id").agg(F.sum("record_count").alias("rides"))
     return ends.join(rides, "feed_id", "left").selectExpr(
         "feed_id", "end_page - 1 AS live_pages", "coalesce(rides, 0) AS rides", "end_reason", "stale_pages"
     )

@@ -120,4 +120,4 @@ def table_definitions(deliveries: Deliveries, sample_rows: int = 100) -> DataFra
 
 def infer_schema_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV file's table definition as its first hundred rows suggest it, and the rows that disagree."""
-    return table_definitions(archived_deliveries(spark, data_dir))
+    return table_definitions(archived_deliveries(spark, data_dir).on_all_cores())

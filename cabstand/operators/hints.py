@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.workspace import checkpoint
+
 MAX_BROADCAST_BYTES = 16 << 20
 MAX_BROADCAST_ROWS = 500_000
 
@@ -32,6 +34,15 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute some narrow rows now and count them, so that joins can broadcast them if they are few.
+
+    Spark would notice that as well, but only after it has shuffled the other side.
+    """
+    stored = checkpoint(rows)
+    return broadcast_if_few(stored, stored.count())
+
+
 def leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether ``rows`` is known to be too small for Spark to give every core a task of it."""
     return estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * _MIN_SPLIT_BYTES / 2

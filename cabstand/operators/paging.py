@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabstand.operators.hints import computed_once, spread_if_small
+from cabstand.operators.hints import as_lookup, computed_once, spread_if_small
 
 PAGE_KEY = ["feed_id", "page_number"]
 FILLED = "filled"
 
 _END_MARK = "end of the page body"
-_PAGES_PER_STRETCH = 1_000
+_STRETCH_PAGES = 1_000
 
 
 def parse_pages(pages: DataFrame, record_type: StructType | None = None) -> DataFrame:
@@ -67,17 +67,22 @@ def feed_ends(states: DataFrame) -> DataFrame:
     )
 
 
-def on_live_pages(rows: DataFrame, ends: DataFrame) -> DataFrame:
-    """The rows whose page lies before the end of its feed.
+def live_stretches(ends: DataFrame) -> DataFrame:
+    """Each feed's ``end_page``, once for every stretch of pages up to it.
 
-    The join is on stretches of a feed's pages rather than on the feed, which spreads a long one over tasks.
+    Joining on stretches rather than on feeds spreads a long feed over many tasks.
     """
-    stretches = f"sequence(0L, end_page DIV {_PAGES_PER_STRETCH})"
-    live = ends.selectExpr("feed_id", "end_page", f"explode({stretches}) AS stretch")
-    placed = rows.selectExpr("*", f"page_number DIV {_PAGES_PER_STRETCH} AS stretch").join(live, ["feed_id", "stretch"])
-    return placed.where("page_number >= 1 AND page_number < end_page").select(*rows.columns)
+    return ends.selectExpr("feed_id", "end_page", f"explode(sequence(0L, end_page DIV {_STRETCH_PAGES})) AS stretch")
+
+
+def on_live_pages(rows: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The rows whose page lies before the end of its feed."""
+    placed = rows.selectExpr("*", f"page_number DIV {_STRETCH_PAGES} AS stretch")
+    live = placed.join(stretches, ["feed_id", "stretch"]).where("page_number >= 1 AND page_number < end_page")
+    return live.select(*rows.columns)
 
 
 def live_pages(pages: DataFrame) -> DataFrame:
     """Every live page, once."""
-    return on_live_pages(pages.dropDuplicates(PAGE_KEY), feed_ends(parse_pages(spread_if_small(pages))))
+    ends = feed_ends(parse_pages(spread_if_small(pages)))
+    return on_live_pages(pages.dropDuplicates(PAGE_KEY), as_lookup(live_stretches(ends)))

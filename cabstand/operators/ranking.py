@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.operators.hints import broadcast_if_few
+from cabstand.operators.hints import as_lookup
 from cabstand.operators.joins import join_null_safe
-from cabstand.workspace import checkpoint
 
 
 def weight_before(
@@ -52,5 +51,5 @@ def rank_descending(rows: DataFrame, column: str, rank_name: str) -> DataFrame:
     band = -F.floor(F.signum(value) * F.log1p(F.abs(value)) * 16)
     counts = rows.groupBy(column).agg(F.count("*").alias("_rows"))
     ahead = weight_before(counts, [], band, [value.desc()], "_rows")
-    ranks = checkpoint(ahead.select(column, (F.col("weight_before") + 1).alias(rank_name)))
-    return join_null_safe(rows, broadcast_if_few(ranks, ranks.count()), [column])
+    ranks = ahead.select(column, (F.col("weight_before") + 1).alias(rank_name))
+    return join_null_safe(rows, as_lookup(ranks), [column])

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cabstand.frames import stack_labelled
 from cabstand.functions.clock import ends_within_a_day, minutes_crossed, month_label
 from cabstand.functions.money import revenue
-from cabstand.operators.dealing import in_place
 from cabstand.operators.zones import look_up, name_both_ends
 from cabstand.services import dropoff_time, pickup_time, time_column
 from cabstand.sources import warehouse
@@ -18,7 +17,7 @@ from cabstand.workspace import concurrently
 MAX_MILES = 200
 VALID = "valid"
 
-FACT_COLUMNS = (
+_FACT_COLUMNS = (
     "service",
     "pickup_month",
     "pickup_datetime",
@@ -94,13 +93,7 @@ def trip_facts(trips: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
             *(name if name in rows.columns else F.lit(None).cast("double").alias(name) for name in metered),
         )
 
-    return name_both_ends(stack_labelled("service", trips, common_columns), zones, "left").select(*FACT_COLUMNS)
-
-
-def store_facts(trips: dict[str, DataFrame], zones: DataFrame, table: str) -> DataFrame:
-    """Create or replace the fact table. It is partitioned by service, which takes no shuffle."""
-    stored = warehouse.replace_table(trip_facts(trips, zones), table, partitioned_by="service", deal=in_place)
-    return stored.select(*FACT_COLUMNS)
+    return name_both_ends(stack_labelled("service", trips, common_columns), zones, "left").select(*_FACT_COLUMNS)
 
 
 def trip_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,4 +112,5 @@ def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_services_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store yellow, green and for-hire trips as one fact table with zone names and durations."""
     table = f"{warehouse.scratch_dataset(spark, 'facts')}.trip_facts"
-    return store_facts(read_services(spark, data_dir), read_table(spark, data_dir, "taxi_zones"), table)
+    facts = trip_facts(read_services(spark, data_dir), read_table(spark, data_dir, "taxi_zones"))
+    return warehouse.replace_table(facts, table)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand.functions.json_values import untyped
-from cabstand.operators.hints import spread_if_small
+from cabstand.operators.hints import as_lookup, spread_if_small
 from cabstand.operators.holding import held
 from cabstand.operators.normalize import detect_times, infer_record_type, normalize
-from cabstand.operators.paging import PAGE_KEY, feed_ends, live_pages, on_live_pages, parse_pages
+from cabstand.operators.paging import PAGE_KEY, feed_ends, live_pages, live_stretches, on_live_pages, parse_pages
 from cabstand.sources import warehouse
 from cabstand.sources.rides import RIDE
 from cabstand.sources.tables import read_table
@@ -46,7 +46,7 @@ def load_rides(pages: DataFrame, dataset: str, table: str = "rides", record_type
     with held(parse_pages(spread_if_small(pages), untyped(fields)).dropDuplicates(PAGE_KEY), pages) as parsed:
         ends = checkpoint(feed_ends(parsed))
         records = (
-            on_live_pages(parsed, ends)
+            on_live_pages(parsed, as_lookup(live_stretches(ends)))
             .select(*PAGE_KEY, F.posexplode("records").alias("ride_index", "record"))
             .withColumns(
                 {

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from cabstand.functions.clock import day_of, minutes_crossed
 from cabstand.functions.json_values import utc_time
 from cabstand.operators.hints import spread_if_small
-from cabstand.operators.paging import PAGE_KEY, feed_ends, on_live_pages, parse_pages
+from cabstand.operators.paging import PAGE_KEY, feed_ends, live_stretches, on_live_pages, parse_pages
 from cabstand.sources.rides import DROPOFF_KEY, PICKUP_KEY
 from cabstand.sources.tables import read_table
 from cabstand.workspace import checkpoint
@@ -45,7 +45,7 @@ def page_totals(pages: DataFrame) -> DataFrame:
 
 def overall_duration(totals: DataFrame) -> DataFrame:
     """From ``page_totals``: the live rides, how many have both times, and their mean minutes."""
-    return on_live_pages(totals, feed_ends(totals)).agg(
+    return on_live_pages(totals, live_stretches(feed_ends(totals))).agg(
         F.coalesce(F.sum("rides"), F.lit(0)).alias("rides"),
         F.coalesce(F.sum("timed_rides"), F.lit(0)).alias("timed_rides"),
         F.try_divide(F.sum("minutes"), F.sum("timed_rides")).alias("mean_minutes"),

@@ -114,6 +114,6 @@ def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_month_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's monthly share of trips by borough, straight from the raw CSV lines."""
-    deliveries = archived_deliveries(spark, data_dir)
+    deliveries = archived_deliveries(spark, data_dir).on_all_cores()
     trips = {name: well_formed(type_lines(deliveries.monthly(service), service)) for name, service in SERVICES.items()}
     return share_by_service(trips, read_table(spark, data_dir, "taxi_zones"))

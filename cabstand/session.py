@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join key even where that costs a shuffle further up.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that holds a few months writes them side by side instead of sorting its rows by month first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Room for one sketch per zone before an aggregate falls back to sorting its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Of a key that a JSON object repeats, take the last value. Otherwise its page counts as broken.

@@ -51,11 +51,15 @@ class Deliveries:
         # The prefix adds nothing to the pattern, but it can be pushed down to the scan.
         return self.named(name.startswith(service.name) & name.rlike(rf"\A{service.file_pattern()}\z"))
 
+    def on_all_cores(self) -> Deliveries:
+        """The same files, with their lines dealt out for parsing if they are too few to fill the cores."""
+        return Deliveries(self.files, spread_if_small(self.lines))
+
 
 def archived_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
     """The files that a data folder keeps line by line in its ``csv_files`` and ``csv_lines`` tables."""
-    lines = spread_if_small(read_table(spark, data_dir, "csv_lines"))
-    return Deliveries(read_table(spark, data_dir, "csv_files"), lines.where(F.col("csv_line") != ""))
+    lines = read_table(spark, data_dir, "csv_lines").where(F.col("csv_line") != "")
+    return Deliveries(read_table(spark, data_dir, "csv_files"), lines)
 
 
 def landed_names(spark: SparkSession, landing: str) -> list[str]:

@@ -99,9 +99,10 @@ def create_if_absent(spark: SparkSession, table: str, schema: StructType, partit
 
 def arranged(rows: DataFrame, partitioned_by: str | None, clustered_by: Sequence[str], deal: Dealer) -> DataFrame:
     """The rows dealt to tasks and sorted as a table's files should hold them."""
-    if partitioned_by is not None:
-        return deal(rows, partitioned_by).sortWithinPartitions(partitioned_by, *clustered_by)
-    return rows.sortWithinPartitions(*clustered_by) if clustered_by else rows
+    if partitioned_by is None:
+        return rows.sortWithinPartitions(*clustered_by) if clustered_by else rows
+    dealt = deal(rows, partitioned_by)
+    return dealt.sortWithinPartitions(partitioned_by, *clustered_by) if clustered_by else dealt
 
 
 def replace_table(

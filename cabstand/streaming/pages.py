@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cabstand.frames import schema_of, union_all
 from cabstand.operators.dealing import in_place
-from cabstand.operators.paging import feed_ends, on_live_pages
+from cabstand.operators.paging import feed_ends, live_stretches, on_live_pages
 from cabstand.reports.durations import page_totals
 from cabstand.sources import warehouse
 from cabstand.sources.table_writes import finish_swaps, replace_partitions
@@ -49,7 +49,8 @@ def _advance(state: DataFrame, arrived: DataFrame) -> DataFrame:
     # Numbered from 1 again, the rest of a feed is a feed like any other.
     rest = waiting.withColumn("page_number", F.col("page_number") - F.col("counted_pages"))
     ends = checkpoint(feed_ends(rest))
-    gained = on_live_pages(rest.where("timed_rides > 0"), ends).select("pickup_date", "timed_rides", "minutes")
+    live = on_live_pages(rest, live_stretches(ends))
+    gained = live.where("timed_rides > 0").select("pickup_date", "timed_rides", "minutes")
 
     feeds = feeds.union(ends.selectExpr("feed_id", "end_page - 1")).groupBy("feed_id")
     days = gained.union(days.select(*gained.columns)).groupBy("pickup_date")

@@ -81,8 +81,9 @@ def test_one_large_gzip_file_is_typed_by_several_tasks(spark, landing):
     assert max(column(by_task, "count")) < 2_000
 
 
-def test_first_trips_keep_the_order_of_a_file_that_is_read_in_splits(spark, landing):
-    write_csv(landing, "a.csv", ["broken", *(trip(vendorid=number) for number in range(1, 301))])
+@pytest.mark.parametrize("broken", [1, 100, 101, 250])
+def test_first_trips_keep_the_order_of_a_file_that_is_read_in_splits(spark, landing, broken):
+    write_csv(landing, "a.csv", ["broken"] * broken + [trip(vendorid=number) for number in range(1, 301)])
 
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         first = first_trips(read_landing(spark, landing), YELLOW).select("row_no", "vendorid")
