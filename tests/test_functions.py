@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.frames import listing
-from cabstand.functions import clock, money, text
+from cabstand.functions import clock, hashing, money, text
 from cabstand.functions.json_values import utc_time
 from cabstand.services import FHV, YELLOW, month_range, parquet_name, service_of
 from tests.samples import at
@@ -75,7 +75,7 @@ def test_base_numbers_lose_only_spaces_and_ascii_case(spark):
 
 def test_fingerprints_tell_where_the_nulls_are(spark):
     rows = [(1, None), (None, 1), (1, 1), (None, None)]
-    assert len(set(evaluate(spark, "a long, b long", rows, text.fingerprint(["a", "b"])))) == 4
+    assert len(set(evaluate(spark, "a long, b long", rows, hashing.fingerprint(["a", "b"])))) == 4
 
 
 @pytest.mark.parametrize(
