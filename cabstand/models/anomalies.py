@@ -38,6 +38,7 @@ def _signals(trips: DataFrame) -> dict[str, Column]:
         "duration": _signed_log(minutes),
         "speed": _signed_log(miles * 4) - _signed_log(minutes),
         "fare": F.when(is_metered, _signed_log(fare) - _signed_log(metered_fare)),
+        "flat_fare": F.when(~is_metered, _signed_log(fare)),
         "total": _signed_log(F.col("total_amount")) - _signed_log(dollars(charged_cents(trips))),
         "tip": _signed_log(F.col("tip_amount") / F.greatest(F.abs(fare), F.lit(1.0))),
     }
@@ -46,9 +47,9 @@ def _signals(trips: DataFrame) -> dict[str, Column]:
 def score_trips(trips: DataFrame) -> DataFrame:
     """Every trip of one metered service with an ``anomaly_score``, its ``main_signal`` and ``is_anomaly``.
 
-    Distance, duration, speed, the fare against the fitted tariff, the total against the charges, and the
-    tip are each measured in deviations from their median. Quartiles set the scale, so the outliers cannot
-    mask themselves. The score is the length of that vector; a signal that lacks its inputs counts as 0.
+    Distance, duration, speed, the fare against the fitted tariff or the flat rate, the total against the
+    charges, and the tip are each measured in deviations from their median. Quartiles set the scale, so
+    outliers cannot mask themselves. The score is the length of that vector; a signal without inputs is 0.
     """
     pickup, dropoff = pickup_time(trips), dropoff_time(trips)
     signals = _signals(trips)

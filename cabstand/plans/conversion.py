@@ -73,5 +73,6 @@ def ingest_file(
     output = parquet_name(name)
     service = service or service_of(name)
     counts = convert_files(spark, service, landing, [name], lake, strict)
+    warehouse.create_dataset_for(spark, table)
     warehouse.replace_external_table(spark, table, Folder(spark, raw_folder(lake)) / output, service.schema)
     return counts[name]

@@ -55,6 +55,7 @@ def add_file(trips: DataFrame, file_name: str, table: str) -> None:
     spark = trips.sparkSession
     arriving = with_day(trips.withColumn("file_name", F.lit(file_name)))
     if not spark.catalog.tableExists(table):
+        warehouse.create_dataset_for(spark, table)
         store_by_day(arriving, table)
         return
     finish_swaps(spark, table)

@@ -1,4 +1,4 @@
-"""Keyed writes to a table. Both can be repeated after a failure without changing the outcome.
+"""Keyed writes to a partitioned table. Both can be repeated after a failure without changing the outcome.
 
 Put the partition column in the key whenever it follows from the key, as a pickup month does from a
 pickup time. Then only the partitions of the staged rows are read.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.operators.dealing import into_files, partition_sizes
@@ -20,7 +20,14 @@ from cabstand.sources.table_writes import append, finish_swaps, replace_partitio
 from cabstand.workspace import checkpoint
 
 
-def _candidates(stored: DataFrame, key: Sequence[str], column: str | None, partitions: Collection) -> DataFrame:
+def _partition_column(spark: SparkSession, table: str) -> str:
+    column = finish_swaps(spark, table).partitioned_by
+    if column is None:
+        raise ValueError(f"{table} must be partitioned for keyed writes")
+    return column
+
+
+def _candidates(stored: DataFrame, key: Sequence[str], column: str, partitions: Collection) -> DataFrame:
     """The stored rows that can share a key with rows of the given partitions."""
     return stored.where(is_among(column, partitions)) if column in key else stored
 
@@ -32,9 +39,7 @@ def merge_into(staged: DataFrame, table: str, key: Sequence[str], version: str |
     gain or lose a row are rewritten.
     """
     spark = staged.sparkSession
-    column = finish_swaps(spark, table).partitioned_by
-    if column is None:
-        raise ValueError(f"{table} must be partitioned to be merged into")
+    column = _partition_column(spark, table)
     staged = checkpoint(staged)
     require_unique(staged, key)
     arrivals = Counter(partition_sizes(staged, column))
@@ -59,8 +64,8 @@ def merge_into(staged: DataFrame, table: str, key: Sequence[str], version: str |
 def insert_new(rows: DataFrame, table: str, key: Sequence[str]) -> None:
     """Append one row for each key that the table does not hold yet. Stored files are never rewritten."""
     spark = rows.sparkSession
-    column = finish_swaps(spark, table).partitioned_by
+    column = _partition_column(spark, table)
     arriving = checkpoint(rows.dropDuplicates(list(key)))
-    sizes = partition_sizes(arriving, column) if column else {}
+    sizes = partition_sizes(arriving, column)
     stored = _candidates(spark.table(table), key, column, sizes)
     append(absent_from(arriving, stored, key), table, into_files(sizes))

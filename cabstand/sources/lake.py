@@ -39,6 +39,8 @@ def write_named(rows: DataFrame, folder: str, outputs: Mapping[str, str], keep_e
     with target.staging() as staging:
         rows.write.partitionBy("file_name").parquet(target / f"{staging}/rows")
         written = target.partitions(f"{staging}/rows")
+        if unnamed := written.keys() - outputs.keys():
+            raise ValueError(f"no output is named for the rows of {unnamed}")
         older = {entry.name for entry in target.entries()}
 
         def put_in_place(file_name: str) -> None:

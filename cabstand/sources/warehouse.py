@@ -41,6 +41,12 @@ def create_dataset(spark: SparkSession, dataset: str, location: str | None = Non
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_table(dataset)} {place}")
 
 
+def create_dataset_for(spark: SparkSession, table: str) -> None:
+    """Create the dataset that a table's name starts with, if it has one."""
+    if dataset := table.rpartition(".")[0]:
+        create_dataset(spark, dataset)
+
+
 def scratch_dataset(spark: SparkSession, label: str) -> str:
     """A new, empty dataset in the shared scratch space."""
     location = scratch_folder(spark, label)

@@ -45,8 +45,8 @@ def test_converting_and_inspecting_files(spark, command, landing, lake, dataset)
 
     assert "congestion_surcharge" in command(f"inspect headers --landing {landing}")
     assert "converted" in command(f"convert --landing {landing} --lake {lake}")
-    command(f"ingest-file {path} --lake {lake} --table {dataset}.january")
-    assert spark.table(f"{dataset}.january").count() == 1
+    command(f"ingest-file {path} --lake {lake} --table {dataset}_new.january")
+    assert spark.table(f"{dataset}_new.january").count() == 1
 
 
 def test_from_parquet_deliveries_to_warehouse_tables(spark, command, lake, dataset, tmp_path):
@@ -58,10 +58,10 @@ def test_from_parquet_deliveries_to_warehouse_tables(spark, command, lake, datas
     assert "verified" in command(f"verify yellow {source} --lake {lake} --wildcard *.parquet")
     command(f"layouts yellow --lake {lake} --wildcard *.parquet --dataset {dataset}")
     assert spark.table(f"{dataset}.yellow_tripdata_partitioned").count() == 1
-    command(f"add-days yellow {path} --table {dataset}.days")
+    command(f"add-days yellow {path} --table {dataset}_new.days")
     with pytest.raises(FileNotFoundError):
-        command(f"add-days yellow {tmp_path}/yellow_tripdata_2024-01.parquet --table {dataset}.days")
-    assert "2024-01-15" in command(f"compact {dataset}.days")
+        command(f"add-days yellow {tmp_path}/yellow_tripdata_2024-01.parquet --table {dataset}_new.days")
+    assert "2024-01-15" in command(f"compact {dataset}_new.days")
 
 
 def test_database_loads(spark, command, landing, database):

@@ -158,13 +158,15 @@ def test_planted_faults_are_the_only_anomalies(spark):
         metered(2.0, 8, vendorid=12, fare=600.0),
         metered(2.0, 8, vendorid=13, total_amount=300.0),
         metered(2.0, 8, vendorid=14, tip_amount=200.0, total_amount=209.6),
+        metered(9.0, 30, vendorid=15, ratecodeid=2, fare=6300.0),
     ]
+    sound += [metered(miles, 30, ratecodeid=2, fare=63.0) for miles in (6.0, 7.0, 8.0, 9.0, 10.0)]
     unknown = trip(None, trip_distance=None, fare_amount=None, tip_amount=None, total_amount=None)
 
     scored = score_trips(frame(spark, [*sound, *faults, unknown]))
 
     found = scored.where("is_anomaly").select("vendorid", "main_signal")
-    assert_rows(found, [(11, "speed"), (12, "fare"), (13, "total"), (14, "tip")])
+    assert_rows(found, [(11, "speed"), (12, "fare"), (13, "total"), (14, "tip"), (15, "flat_fare")])
 
 
 def test_every_trip_gets_a_finite_score(spark, data_dir):
