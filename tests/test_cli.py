@@ -1,11 +1,13 @@
 """The commands, end to end. The broken line is made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from cabstand import cli
 from cabstand.plans.screening import MalformedLinesError
+from cabstand.queries import find_queries
 from cabstand.services import YELLOW
 from cabstand.sources.tables import SCHEMAS
 from tests.samples import column, trip, write_csv, write_parquet
@@ -93,6 +95,11 @@ def test_queries_are_listed_and_run_by_name(spark, command, data_dirs, tmp_path,
     assert column(spark.read.parquet(f"{tmp_path}/out"), "trips") == [0]
 
 
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in find_queries() if f"| `{name}` |" not in readme] == []
+
+
 @pytest.mark.parametrize(
     "line", ["query unknown .", "publish blue --source a --lake b", "publish fhv --source a --lake b --months 2019-13"]
 )
