@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.quoting import quoted
 
+ROW_PLACE = "_row_place"
+
 
 def fingerprint(columns: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of the columns' values in which it matters where the nulls are."""
@@ -21,3 +23,16 @@ def checksum(columns: Sequence[str]) -> Column:
     """An aggregate that, short of a 60-bit collision, tells whether two tables hold the same rows equally often."""
     # A sum, because repeated rows would cancel out of an exclusive or. 60 bits fit a compact decimal.
     return F.sum(F.shiftright(fingerprint(columns), 4).cast("decimal(18,0)"))
+
+
+def with_row_place(stored: DataFrame) -> DataFrame:
+    """Add each stored row's position in its Parquet file, which lets ``scatter_sql`` tell all copies of a row apart."""
+    return stored.withColumn(ROW_PLACE, F.col("_metadata.row_index"))
+
+
+def scatter_sql(rows: DataFrame, slots: str) -> str:
+    """A number below ``slots`` that spreads rows evenly and, unlike a random one, is the same after a retry.
+
+    Identical rows are parted by the number of the task that holds them.
+    """
+    return f"int(pmod(bigint(hash({', '.join(map(quoted, rows.columns))})) + spark_partition_id(), {slots}))"

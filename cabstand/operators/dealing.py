@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.frames import listing
+from cabstand.functions.hashing import ROW_PLACE, scatter_sql
 from cabstand.functions.quoting import quoted
 from cabstand.operators.hints import broadcast_if_few, leaves_cores_idle
 from cabstand.operators.joins import join_null_safe
@@ -36,7 +37,10 @@ def file_rows(spark: SparkSession, total_rows: int) -> int:
 
 
 def into_files(sizes: Mapping[str | None, int], rows_per_file: int | None = None) -> Dealer:
-    """A dealer for partitions of known sizes: a large one gets a task per file, and small ones share tasks."""
+    """A dealer for partitions of known sizes: a large one gets a task per file, and small ones share tasks.
+
+    It uses up the column that ``with_row_place`` adds, if the rows have it.
+    """
 
     def deal(rows: DataFrame, column: str) -> DataFrame:
         spark, total = rows.sparkSession, sum(sizes.values())
@@ -44,15 +48,14 @@ def into_files(sizes: Mapping[str | None, int], rows_per_file: int | None = None
         tasks = max(2 * math.ceil(total / limit), spark.sparkContext.defaultParallelism)
         large = {value: math.ceil(size / limit) for value, size in sizes.items() if size > limit}
         if not large:
-            return rows.repartition(tasks, column)
+            return rows.drop(ROW_PLACE).repartition(tasks, column)
         firsts = accumulate(large.values(), initial=0)
         plan = listing(spark, zip(large, large.values(), firsts), "value string, _files int, _first int")
         plan = plan.select(F.col("value").cast(rows.schema[column].dataType).alias(column), "_files", "_first")
-        # The source task's number parts identical rows. Unlike a random number, it is the same after a retry.
-        scatter = f"bigint(hash({', '.join(map(quoted, rows.columns))})) + spark_partition_id()"
-        task = f"int(pmod(coalesce(_first + pmod({scatter}, _files), hash({quoted(column)})), {tasks}))"
+        task = f"pmod(coalesce(_first + {scatter_sql(rows, '_files')}, hash({quoted(column)})), {tasks})"
         planned = join_null_safe(rows, broadcast_if_few(plan, len(large)), [column], "left")
-        return planned.select(*rows.columns, F.expr(task).alias("_task")).repartitionById(tasks, "_task").drop("_task")
+        assigned = planned.withColumn("_task", F.expr(task)).drop("_files", "_first", ROW_PLACE)
+        return assigned.repartitionById(tasks, "_task").drop("_task")
 
     return deal
 

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.frames import listing
+from cabstand.functions.hashing import scatter_sql
 from cabstand.operators.hints import broadcast_if_few
 from cabstand.operators.joins import join_null_safe
 
 ROWS_PER_SALT = 100_000
 
+# Whole trips take about 250 bytes each in a broadcast table.
+_MAX_BROADCAST_TRIPS = 200_000
 _SAMPLED_ROWS_PER_SALT = 20
 _MAX_SALTS = 1 << 16
 # Any key beyond this many hottest ones has too small a share to matter, and is joined as usual.
@@ -26,14 +29,22 @@ _MAX_HOT_KEYS = 10_000
 
 @dataclass(frozen=True)
 class SkewedJoin:
-    """A null-safe join on ``key`` that knows the ``hot`` keys of its left side and how many salts each needs."""
+    """A null-safe join on ``key`` that either broadcasts its right side or salts the ``hot`` keys of its left."""
 
     key: Sequence[str]
-    hot: DataFrame | None
+    hot: DataFrame | None = None
+    broadcasts: bool = False
 
     @classmethod
-    def plan(cls, left: DataFrame, key: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> SkewedJoin:
-        """Find the hot keys in a sample. It only decides how rows are spread, never which rows are joined."""
+    def plan(
+        cls, left: DataFrame, key: Sequence[str], right_rows: int | None = None, rows_per_salt: int = ROWS_PER_SALT
+    ) -> SkewedJoin:
+        """Broadcast if the right side has been counted and is small; otherwise find the hot keys in a sample.
+
+        The sample only decides how rows are spread, never which rows are joined.
+        """
+        if right_rows is not None and right_rows <= _MAX_BROADCAST_TRIPS:
+            return cls(key, broadcasts=True)
         sampled = left.select(*key).sample(_SAMPLED_ROWS_PER_SALT / rows_per_salt, seed=0)
         salts = F.expr(f"int(least(ceil(count(*) / {_SAMPLED_ROWS_PER_SALT}), {_MAX_SALTS})) AS _salts")
         needs = sampled.groupBy(*key).agg(salts).where("_salts > 1")
@@ -43,11 +54,11 @@ class SkewedJoin:
     def __call__(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         """Join like ``join_null_safe``. Only the right rows of hot keys are repeated, once for each salt."""
         if self.hot is None:
-            return join_null_safe(left, right, self.key, how)
+            return join_null_safe(left, F.broadcast(right) if self.broadcasts else right, self.key, how)
 
         def salted(rows: DataFrame, salt: str) -> DataFrame:
             return join_null_safe(rows, self.hot, self.key, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
 
-        spread = salted(left, "spark_partition_id() % coalesce(_salts, 1)")
+        spread = salted(left, f"coalesce({scatter_sql(left, '_salts')}, 0)")
         repeated = salted(right, "explode(sequence(0, coalesce(_salts, 1) - 1))")
         return join_null_safe(spread, repeated, [*self.key, "_salt"], how).drop("_salt")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabstand.frames import listing, union_all
 from cabstand.functions.clock import day_of, wall_clock
+from cabstand.functions.hashing import with_row_place
 from cabstand.functions.money import cents, dollars, revenue
 from cabstand.operators.dealing import file_rows, into_files, partition_sizes
 from cabstand.operators.hints import broadcast_if_few
@@ -88,7 +89,7 @@ def compact(spark: SparkSession, table: str, rows_per_file: int | None = None) -
     days = day_files(spark.table(table)).selectExpr(f"string({DAY})", "row_count", "files").collect()
     rows_per_file = rows_per_file or file_rows(spark, sum(rows for _, rows, _ in days))
     fragmented = {day: rows for day, rows, files in days if files > math.ceil(rows / rows_per_file)}
-    trips = spark.table(table).where(is_among(DAY, fragmented))
+    trips = with_row_place(spark.table(table)).where(is_among(DAY, fragmented))
     replace_partitions(trips, table, fragmented, into_files(fragmented, rows_per_file))
 
     before = listing(spark, days, "day string, rows long, files long").selectExpr(f"date(day) AS {DAY}", "files")

@@ -39,7 +39,7 @@ def preview_merge(master: DataFrame, revisions: DataFrame, key: Sequence[str]) -
             F.max_by(F.struct(*values), VERSION).alias("new"),
         )
     )
-    join = SkewedJoin.plan(master, key)
+    join = SkewedJoin.plan(master, key, newest.count())
     differing = (F.expr(f"IF(bool_and({name} <=> new.{name}), NULL, '{name}')") for name in values)
     compared = (
         join(master, newest)

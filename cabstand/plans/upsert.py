@@ -12,6 +12,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.functions.hashing import ROW_PLACE, with_row_place
 from cabstand.operators.dealing import into_files, partition_sizes
 from cabstand.operators.joins import absent_from, is_among, join_null_safe
 from cabstand.operators.merge import require_unique, update_rows
@@ -43,11 +44,11 @@ def merge_into(staged: DataFrame, table: str, key: Sequence[str], version: str |
     staged = checkpoint(staged)
     require_unique(staged, key)
     arrivals = Counter(partition_sizes(staged, column))
-    target = _candidates(spark.table(table), key, column, arrivals)
-    join = SkewedJoin.plan(target, key)
+    target = _candidates(with_row_place(spark.table(table)), key, column, arrivals)
+    join = SkewedJoin.plan(target, key, arrivals.total())
 
     # A first pass over the key columns alone finds where the staged keys are stored, and where they will be.
-    origins = target.select(*key, F.col(column).alias("_from"))
+    origins = target.select(*key, ROW_PLACE, F.col(column).alias("_from"))
     destinations = staged.select(*key, F.col(column).alias("_to"))
     matches = checkpoint(join(origins, destinations).groupBy(*key, "_from", "_to").count())
     moves = matches.groupBy(F.col("_from").cast("string"), F.col("_to").cast("string")).sum("count").collect()
@@ -57,7 +58,7 @@ def merge_into(staged: DataFrame, table: str, key: Sequence[str], version: str |
 
     current = target.where(is_among(column, partitions))
     inserts = join_null_safe(staged, matches.select(*key), key, "left_anti")
-    merged = update_rows(current, staged, join, version).unionByName(inserts)
+    merged = update_rows(current, staged, join, version).unionByName(inserts.withColumn(ROW_PLACE, F.lit(0)))
     replace_partitions(merged, table, partitions, into_files(arrivals + Counter(partition_sizes(current, column))))
 
 

@@ -34,10 +34,14 @@ def _by_name(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr(*map(quoted, stored.columns))
 
 
+def _prepared(rows: DataFrame, table: str, layout: TableLayout, deal: Dealer) -> DataFrame:
+    return _by_name(arranged(rows, layout.partitioned_by, layout.clustered_by, deal), table)
+
+
 def append(rows: DataFrame, table: str, deal: Dealer = gathered) -> None:
     """Add rows to a table, matching columns by name. Nothing guards against adding them twice."""
     layout = finish_swaps(rows.sparkSession, table)
-    arranged(_by_name(rows, table), layout.partitioned_by, layout.clustered_by, deal).write.insertInto(table)
+    _prepared(rows, table, layout, deal).write.insertInto(table)
 
 
 def replace_partitions(rows: DataFrame, table: str, values: Collection[str | None], deal: Dealer = gathered) -> None:
@@ -54,8 +58,7 @@ def replace_partitions(rows: DataFrame, table: str, values: Collection[str | Non
     home = Folder(spark, layout.location)
     journal, remove = home.new_subfolder(f"{_JOURNALS}/swap")
     try:
-        writer = arranged(_by_name(rows, table), layout.partitioned_by, layout.clustered_by, deal).write
-        writer.parquet(home / f"{journal}/rows", partitionBy=layout.partitioned_by)
+        _prepared(rows, table, layout, deal).write.parquet(home / f"{journal}/rows", partitionBy=layout.partitioned_by)
         filled = set(home.partitions(f"{journal}/rows"))
         if strays := filled - set(values):
             raise ValueError(f"the rows fall into partitions of {table} that were not named: {strays}")

@@ -91,6 +91,17 @@ def test_compaction_rewrites_only_the_fragmented_days(spark, table):
     assert stored_files(spark.table(table)) == compacted_files
 
 
+def test_a_large_day_of_identical_trips_is_compacted_into_even_files(spark, table):
+    store_by_day(frame(spark, []), table)
+    for copies in (3_000, 1, 1, 1, 1):
+        table_writes.append(with_day(frame(spark, [trip()] * copies)), table)
+
+    assert_rows(compact(spark, table, rows_per_file=1_000).select("files_before", "files_after"), [(5, 4)])
+
+    sizes = column(spark.table(table).groupBy("_metadata.file_name").count(), "count")
+    assert sum(sizes) == 3_004 and max(sizes) <= 1_000
+
+
 def test_a_compaction_stopped_after_dropping_the_old_days_loses_no_rows(spark, table, monkeypatch):
     trips = fragment(spark, table)
     with monkeypatch.context() as patch, pytest.raises(Stop):

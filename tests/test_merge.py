@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.frames import listing
+from cabstand.operators import skew
 from cabstand.operators.joins import join_null_safe
 from cabstand.operators.merge import RepeatedKeyError
 from cabstand.operators.skew import SkewedJoin
@@ -90,7 +91,9 @@ def test_a_hot_key_is_spread_over_tasks_and_joins_as_usual(spark, how):
         assert max(column(by_task, "count")) <= 1_000
 
 
-def test_a_trip_that_fills_a_third_of_the_master_is_revised_in_every_copy(spark, dataset):
+@pytest.mark.parametrize("broadcast_limit", [0, 10], ids=["salted", "broadcast"])
+def test_a_trip_that_fills_a_third_of_the_master_is_revised_in_every_copy(spark, dataset, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_TRIPS", broadcast_limit)
     trips = spark.range(0, 900_000, 1, 8).selectExpr("IF(id % 3 = 0, NULL, id) AS trip", "1L AS fare", "'old' AS file")
     warehouse.replace_table(trips, f"{dataset}.trips", partitioned_by="file")
     staged = listing(spark, [(None, 2, "new"), (1, 3, "new"), (-1, 4, "new")], "trip long, fare long, file string")
