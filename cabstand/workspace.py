@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cabstand.session import changed_settings
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -20,14 +22,14 @@ CONCURRENT_JOBS = 8
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only a session that runs on one machine may fall back to a temporary folder.
+    Only a session that runs on one machine may fall back to a folder in its warehouse.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="cabstand-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -48,6 +50,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table: Spark knows its size and reads only the columns that it needs.
+
+    The shuffle files that led up to it are released at once.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, label)
+    with changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
 ) -> list[Result]:
