@@ -1,30 +1,23 @@
 """Graph algorithms on an edge table with the columns ``source``, ``target`` and, where needed, ``weight``.
 
-Each runs until it has converged, however many passes that takes, and checkpoints as it goes. To need
-few passes, they work in blocks of bounded size: a task solves one block exactly, and only what does not
-fit into a block is iterated with joins.
+Each is a loop of joins and aggregations, the same for graphs of any size. It runs until it has converged, however
+many passes that takes, and checkpoints as it goes.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.hints import broadcast_if_few
-from cabstand.workspace import checkpoint
+from cabstand.session import changed_settings
+from cabstand.workspace import checkpoint, shuffle_partitions
 
-BLOCK_NODES = 1_000
-BLOCK_LINKS = 50_000
+_PASSES_PER_CHECKPOINT = 8
+_EDGES_PER_TASK = 50_000
 
 # A path's cost is its length times this plus its hops, so one minimum settles both.
 _HOP_RANGE = 1 << 24
-_NO_PATH = 1 << 61
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
@@ -32,95 +25,56 @@ def _degrees(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.sum("leaving").alias("weight_out"), F.sum("entering").alias("weight_in"))
 
 
-def _blocks(node_count: int, block_nodes: int) -> Callable[[str], Column]:
-    """A function from a column of nodes to their blocks."""
-    blocks = max(math.ceil(node_count / block_nodes), 1)
-    return lambda column: F.expr(f"pmod(xxhash64({column}), {blocks})")
-
-
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_nodes: int = BLOCK_NODES
-) -> DataFrame:
-    """Weighted PageRank of integer nodes, as ``node``, ``score``, ``weight_out`` and ``weight_in``.
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """Weighted PageRank, as ``node``, ``score``, ``weight_out`` and ``weight_in``.
 
-    The walk follows an edge with probability ``damping`` and otherwise, or when there is none, jumps to
-    any node. Jumps reach all nodes alike, so the scores are proportional to the expected visits of walks
-    that start once from every node and end at their first jump. Block Jacobi iteration solves for those.
+    The walk follows an edge with probability ``damping`` and otherwise, or when there is none, jumps to any node.
+    Power iteration goes on until a pass changes no score by more than the fraction ``tolerance``. The edges are
+    partitioned once, so a pass shuffles only partial sums of scores.
     """
-
-    # Nested, so that it travels with the task and executors need not import this package.
-    def solve_block(members: pa.Table, moves: pa.Table) -> pa.Table:
-        target, source = (pc.index_in(moves[end], members["node"]).to_numpy() for end in ("target", "source"))
-        system = np.eye(len(members))
-        np.subtract.at(system, (target, source), moves["chance"].to_numpy())
-        return members.append_column("visits", pa.array(np.linalg.solve(system, members["inflow"].to_numpy())))
-
+    spark = edges.sparkSession
     edges = checkpoint(edges)
     nodes = checkpoint(_degrees(edges))
-    node_count = nodes.count()
-    block_of = _blocks(node_count, block_nodes)
-    moves = edges.join(nodes.selectExpr("node AS source", "weight_out"), "source").select(
+    node_count = max(nodes.count(), 1)
+    tasks = min(edges.count() // _EDGES_PER_TASK + 2, shuffle_partitions(spark))
+    follows = edges.join(nodes.selectExpr("node AS source", "weight_out"), "source").select(
         "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("chance")
     )
-    is_inner = block_of("source") == block_of("target")
-    inner = moves.where(is_inner).withColumn("block", block_of("source")).groupBy("block")
-
-    state = nodes.withColumns({"block": block_of("node"), "inflow": F.lit(1.0)})
-    solved_schema = state.withColumn("visits", F.lit(0.0)).schema
-    visits = F.col("visits")
-    jumping = F.when(F.col("weight_out") > 0, visits * (1 - damping)).otherwise(visits)
-    while True:
-        solved = checkpoint(state.groupBy("block").cogroup(inner).applyInArrow(solve_block, solved_schema))
-        [(all_visits, jumps)] = solved.agg(F.sum(visits), F.sum(jumping)).collect()
-        if node_count <= block_nodes:
-            break
-        arriving = (
-            moves.where(~is_inner)
-            .join(solved.selectExpr("node AS source", "visits"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(visits * F.col("chance")).alias("arriving"))
-        )
-        # Starting just as many walks as have ended spares the many passes in which the total would creep up.
-        inflow = jumps / node_count + F.coalesce("arriving", F.lit(0.0))
-        updated = checkpoint(solved.join(arriving, "node", "left"))
-        if updated.where(F.abs(inflow / F.col("inflow") - 1) > tolerance).isEmpty():
-            break
-        state = updated.withColumn("inflow", inflow).select(*state.columns)
-    return solved.select("node", (visits / all_visits).alias("score"), "weight_out", "weight_in")
-
+    # A loop at each node keeps it among the scores, and tells what part of its score jumps away.
+    loops = nodes.selectExpr(
+        "node AS source", "node AS target", "0D AS chance", f"if(weight_out > 0, {1 - damping}D, 1) AS jump_chance"
+    )
 
-def shortest_paths(edges: DataFrame, block_nodes: int = BLOCK_NODES) -> DataFrame:
+    # With a fixed partitioning, a checkpoint remembers it and all passes up to the next one are a single job.
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with changed_settings(spark, fixed):
+        moves = checkpoint(follows.unionByName(loops, allowMissingColumns=True).repartition("source"))
+        scores, jumps = nodes.select("node", F.lit(1 / node_count).alias("score")), 1 - damping
+        while True:
+            for _ in range(_PASSES_PER_CHECKPOINT):
+                held = scores.selectExpr("node AS source", "score").hint("shuffle_hash")
+                arrivals = moves.join(held, "source").groupBy(F.col("target").alias("node"))
+                scores = arrivals.agg(
+                    (F.expr("sum(score * chance)") + jumps / node_count).alias("score"),
+                    F.expr("max(if(source = target, score, NULL)) AS before"),
+                    F.expr("max(jump_chance) AS jump_chance"),
+                )
+            scores, assumed = checkpoint(scores), jumps
+            summary = scores.selectExpr("sum(score)", "sum(score * jump_chance)", "max(abs(score / before - 1))")
+            total, jumps, change = summary.first()
+            if total is None or max(change, abs(jumps / assumed - 1)) <= tolerance:
+                break
+    return scores.select("node", (F.col("score") / total).alias("score")).join(nodes, "node")
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """The lightest path from each node to every other that it reaches: ``source``, ``target``, ``length``, ``hops``.
 
-    Nodes are integers, weights positive integers, and no edge repeats. Among equally light paths the one
-    with the fewest hops counts. Floyd-Warshall finds the paths inside each block; after that, each pass
-    extends the paths that the pass before has improved.
+    Weights are positive integers, and no edge repeats. Among equally light paths the one with the fewest hops
+    counts. Each pass extends by one edge the paths that the pass before has improved.
     """
-
-    def close_block(links: pa.Table) -> pa.Table:
-        ends = np.stack([links["source"].to_numpy(), links["target"].to_numpy()])
-        nodes = np.unique(ends)
-        costs = np.full((len(nodes), len(nodes)), _NO_PATH)
-        costs[tuple(np.searchsorted(nodes, ends))] = links["cost"].to_numpy()
-        for via in range(len(nodes)):
-            np.minimum(costs, costs[:, [via]] + costs[via], out=costs)
-        np.fill_diagonal(costs, _NO_PATH)
-        source, target = np.nonzero(costs < _NO_PATH)
-        return pa.table({"source": nodes[source], "target": nodes[target], "cost": costs[source, target]})
-
-    node_count = _degrees(edges).count()
-    block_of = _blocks(node_count, block_nodes)
-    is_inner = block_of("source") == block_of("target")
-    links = edges.selectExpr("source", "target", f"weight * {_HOP_RANGE} + 1 AS cost")
-    inner = links.where(is_inner).withColumn("block", block_of("source")).groupBy("block")
-    paths = inner.applyInArrow(close_block, "source long, target long, cost long")
-    if node_count > block_nodes:
-        paths = _chain(checkpoint(paths.union(links.where(~is_inner))))
-    return paths.selectExpr("source", "target", f"cost DIV {_HOP_RANGE} AS length", f"cost % {_HOP_RANGE} AS hops")
-
-
-def _chain(steps: DataFrame) -> DataFrame:
-    """The cheapest chain of steps between every two nodes that one connects."""
+    links = edges.where("source != target").selectExpr("source", "target", f"weight * {_HOP_RANGE} + 1 AS cost")
+    steps = checkpoint(links)
     improved = steps.count()
     onward = broadcast_if_few(steps.toDF("target", "next", "step_cost"), improved)
     paths = steps.withColumn("is_new", F.lit(True))
@@ -137,51 +91,35 @@ def _chain(steps: DataFrame) -> DataFrame:
             .groupBy("source", "target")
             .agg(F.least(known, offered).alias("cost"), (known.isNull() | (offered < known)).alias("is_new"))
         )
-        improved = paths.where("is_new").count()
-    return paths.drop("is_new")
+        improved = not paths.where("is_new").isEmpty()
+    return paths.selectExpr("source", "target", f"cost DIV {_HOP_RANGE} AS length", f"cost % {_HOP_RANGE} AS hops")
 
 
-def connected_components(edges: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every linked ``node`` with its ``component``, the smallest node connected to it, and that one's ``size``.
 
-    Each pass merges every node into the first of itself and its neighbours in a fresh random order. That
-    shrinks any graph by a constant factor, so even a long chain takes logarithmically many passes until
-    what is left fits into one block, which union-find finishes.
+    A node's parent is the smallest of itself and its neighbours. Each pass moves the link to the parent up to the
+    grandparent, and every other link to the parents of its ends, until each component is a star. Links never
+    multiply, and a chain halves with every pass (Liu and Tarjan, "Simple concurrent labeling algorithms", 2019).
     """
 
-    def unite_block(links: pa.Table) -> pa.Table:
-        parents = {node: node for node in links["source"].to_pylist()}
-
-        def root_of(node):
-            while parents[node] != node:
-                parents[node] = node = parents[parents[node]]
-            return node
-
-        for source, target in zip(links["source"].to_pylist(), links["target"].to_pylist()):
-            parents[root_of(source)] = root_of(target)
-        return pa.table({"node": list(parents), "root": [root_of(node) for node in parents]})
-
-    def both_ways(links: DataFrame) -> DataFrame:
-        proper = links.where("source != target")
-        return checkpoint(proper.selectExpr("stack(2, source, target, target, source) AS (source, target)").distinct())
-
-    def relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-        merged = rows.join(merges.toDF(column, "leader"), column, "left")
-        return merged.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
-
-    links = both_ways(edges)
-    passes = []
-    while links.count() > block_links:
-        first = ", ".join(f"struct(xxhash64({len(passes)}, {end}) AS place, {end} AS node)" for end in links.columns)
-        merges = checkpoint(links.groupBy("source").agg(F.expr(f"min(least({first})).node AS leader")))
-        passes.append(merges)
-        links = both_ways(relabel(relabel(links, "source", merges), "target", merges))
-
-    last_block = links.withColumn("block", F.lit(0)).groupBy("block")
-    roots = last_block.applyInArrow(unite_block, links.toDF("node", "root").schema)
-    for merges in reversed(passes):
-        roots = relabel(merges.toDF("node", "root"), "root", roots)
-    roots = checkpoint(roots)
-    components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    # Checkpointed, because Spark does not split a skewed join that reads straight from an aggregate.
-    return roots.join(checkpoint(components), "root").drop("root")
+    def ordered(links: DataFrame) -> DataFrame:
+        pairs = links.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+        return checkpoint(pairs.where("high != low").distinct())
+
+    links = ordered(edges)
+    while True:
+        ends = links.selectExpr("explode(array(high, low)) AS node", "low")
+        # Checkpointed, because Spark does not split a skewed join that reads straight from an aggregate.
+        nodes = checkpoint(ends.groupBy("node").agg(F.min("low").alias("parent"), F.count("*").alias("degree")))
+        node_count, unsettled = nodes.selectExpr("count(*)", "count_if(parent != node AND degree > 1)").first()
+        nodes = broadcast_if_few(nodes, node_count)
+        if not unsettled:
+            break
+        links = ordered(
+            links.join(nodes.selectExpr("node AS high", "parent"), "high")
+            .join(nodes.selectExpr("node AS low", "parent AS target"), "low")
+            .selectExpr("if(low = parent, high, parent) AS source", "target")
+        )
+    centres = nodes.where("node = parent").selectExpr("node", "node AS component", "degree + 1 AS size")
+    return centres.unionByName(links.toDF("node", "component").join(centres.drop("node"), "component"))

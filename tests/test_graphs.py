@@ -1,4 +1,4 @@
-"""Graph results against brute force, in one block and across several."""
+"""Graph results against brute force."""
 
 from collections import Counter, defaultdict
 from heapq import heappop, heappush
@@ -66,9 +66,9 @@ def test_zone_ranks_are_the_stationary_distribution(spark, data_dir):
     assert all(row[2:] == (leaving[row.locationid], entering[row.locationid]) for row in ranks)
 
 
-def test_ranks_converge_across_blocks(spark):
+def test_ranks_converge_on_a_slowly_mixing_graph_with_dead_ends(spark):
     edges = [(1, 1, 50), (1, 2, 1), (2, 1, 1), (2, 2, 30), (2, 3, 2), (3, 4, 1), (3, 5, 3), (6, 3, 1), (6, 7, 1)]
-    ranks = page_rank(listing(spark, edges, EDGES), tolerance=1e-6, block_nodes=2)
+    ranks = page_rank(listing(spark, edges, EDGES), tolerance=1e-6)
     assert dict(ranks.select("node", "score").collect()) == pytest.approx(stationary_scores(edges), rel=1e-5)
 
 
@@ -83,17 +83,15 @@ def test_travel_times_chain_the_median_legs(spark, data_dir):
     assert_rows(zone_travel_times(spark, data_dir), [(*path, legs.get(path[:2])) for path in paths])
 
 
-@pytest.mark.parametrize("block_nodes", [4, 100])
-def test_equally_short_paths_go_to_the_fewest_hops(spark, block_nodes):
+def test_equally_short_paths_go_to_the_fewest_hops(spark):
     edges = random_edges(nodes=20, count=50)
-    assert_rows(shortest_paths(listing(spark, edges, EDGES), block_nodes), dijkstra(edges))
+    assert_rows(shortest_paths(listing(spark, edges, EDGES)), dijkstra(edges))
 
 
-@pytest.mark.parametrize("block_links", [0, 100, 10_000])
-def test_components_of_a_long_chain_and_a_star(spark, block_links):
+def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(node + 1, node) for node in range(300)]
     star = [(2_000, node) for node in range(1_000, 1_100)]
     links = listing(spark, [*chain, *star, *star, (5_000, 5_000), (6_000, None)], "source long, target long")
 
     expected = [(node, 0, 301) for node in range(301)] + [(node, 1_000, 101) for node in (*range(1_000, 1_100), 2_000)]
-    assert_rows(connected_components(links, block_links), expected)
+    assert_rows(connected_components(links), expected)
