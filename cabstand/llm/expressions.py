@@ -43,3 +43,12 @@ def running_totals(numbers: Column) -> Column:
         return F.aggregate(F.transform(steps, lambda step: F.pow(2, step).cast("int")), values, add_from)
 
     return let(numbers, scan)
+
+
+def between_ranges(ranges: Column, size: Column, piece: Callable[[Column, Column], Column]) -> Column:
+    """What ordered, disjoint ``ranges`` from ``start`` to ``end`` leave of ``size`` things.
+
+    Each gap becomes ``piece(position, length)``, with positions counted from 1 as in ``slice`` and ``substr``.
+    """
+    starts, ends = F.array_prepend(ranges["end"], 0), F.array_append(ranges["start"], size)
+    return F.zip_with(starts, ends, lambda start, end: piece(start + 1, end - start))

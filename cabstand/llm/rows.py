@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.expressions import or_empty
-from cabstand.workspace import shuffle_partitions
+from cabstand.workspace import shuffle_partitions, stored
 
 _MIN_ROWS_PER_SALT = 100
 
@@ -33,6 +33,23 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text_digest().alias("digest"))
 
 
+def summarise_texts(docs: DataFrame, summary: Column) -> DataFrame:
+    """One stored row per distinct text, without the text: ``text_id``, ``digest`` and the text's ``summary``.
+
+    ``members`` counts the rows that hold the text, and ``key`` is the smallest of their keys.
+    """
+    entries = docs.select(document_key().alias("key"), summary.alias("summary"))
+    texts = entries.groupBy(F.col("key.digest").alias("digest")).agg(
+        F.min("key").alias("key"), F.count("*").alias("members"), F.first("summary").alias("summary")
+    )
+    return stored(texts.withColumn("text_id", F.monotonically_increasing_id()), "texts")
+
+
+def picked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted``, which has one row per document ``key``, with that document as ``row``."""
+    return packed(docs, key=document_key()).join(wanted, "key").dropDuplicates(["key"])
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:
     """Join rows to their group, spreading the rows of a large group over many tasks by ``spread_by``.
 
