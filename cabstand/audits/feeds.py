@@ -2,28 +2,15 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.operators.paging import PAGE_KEY, feed_ends, live_pages, live_stretches, on_live_pages, page_states
+from cabstand.functions.json_values import json_type, nested_values
+from cabstand.operators.hints import computed_once
+from cabstand.operators.paging import PAGE_KEY, feed_ends, live_records, live_stretches, on_live_pages, page_states
 from cabstand.sources.tables import read_table
 from cabstand.workspace import checkpoint
 
-_JSON_TYPES = {
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-    dict: "object",
-    list: "array",
-}
-
 
 def feed_progress(pages: DataFrame) -> DataFrame:
     """Each feed's live pages and rides, why it ends, and how many stale pages lie beyond the end."""
@@ -39,34 +26,24 @@ def feed_progress(pages: DataFrame) -> DataFrame:
 def field_census(pages: DataFrame) -> DataFrame:
     """Every path in the live records, at any depth, with each JSON type it takes and how often.
 
-    Keys are joined by dots, and ``[]`` stands for a list's elements. Built-in functions cannot descend
-    to an unknown depth, so each task tallies its pages in Python and only the tallies are shuffled.
+    Keys are joined by dots, and ``[]`` stands for a list's elements. Only each page's tallies are shuffled.
     """
 
-    # Nested, so that it travels with the task and executors need not import this package.
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            occurrences, records = Counter(), Counter()
-            for body in batch.column("body"):
-                for record in json.loads(body.as_py()):
-                    values = list(record.items())
-                    for path, value in values:
-                        if isinstance(value, dict):
-                            values += [(f"{path}.{key}", inner) for key, inner in value.items()]
-                        elif isinstance(value, list):
-                            values += [(f"{path}[]", inner) for inner in value]
-                    found = [(path, _JSON_TYPES[type(value)]) for path, value in values]
-                    occurrences.update(found)
-                    records.update(set(found))
-            if occurrences:
-                rows = [(*field, count, records[field]) for field, count in occurrences.items()]
-                yield pa.record_batch(list(zip(*rows)), names=["field_path", "json_type", "occurrences", "rides"])
+    def described(found: Column) -> Column:
+        steps = F.transform(found["path"], lambda key: F.coalesce(F.concat(F.lit("."), key), F.lit("[]")))
+        return F.concat(json_type(found["value"]), F.array_join(steps, ""))
 
+    fields = F.sort_array(F.transform(nested_values(F.col("record")), described))
+    marked = F.transform("fields", lambda field, at: F.struct(field, ~field.eqNullSafe(F.get("fields", at - 1))))
+    parts = F.split("field", r"\.", 2)
     return (
-        live_pages(pages)
-        .select("body")
-        .mapInArrow(tally, "field_path string, json_type string, occurrences bigint, rides bigint")
-        .groupBy("field_path", "json_type")
+        live_records(pages)
+        .withColumn("fields", computed_once(fields))
+        .select(*PAGE_KEY, "copy", F.inline(marked).alias("field", "is_first"))
+        .groupBy(*PAGE_KEY, "copy", "field")
+        .agg(F.count("*").alias("occurrences"), F.count_if("is_first").alias("rides"))
+        .dropDuplicates([*PAGE_KEY, "field"])
+        .groupBy(parts[1].alias("field_path"), parts[0].alias("json_type"))
         .agg(F.sum("occurrences").alias("occurrences"), F.sum("rides").alias("rides"))
     )
 
@@ -78,10 +55,11 @@ def page_overlaps(pages: DataFrame) -> DataFrame:
     if their keys and values are, in any order; equal ones on two adjacent pages pair off one to one.
     """
     return (
-        live_pages(pages)
-        .select(*PAGE_KEY, F.explode(F.parse_json("body").cast("array<variant>")).alias("ride"))
-        .withColumn("ride", F.unhex(F.sha2(F.to_json("ride"), 256)))
-        .selectExpr("feed_id", "ride", "stack(2, page_number, 1, 0, page_number + 1, 0, 1) AS (page, here, before)")
+        live_records(pages)
+        .groupBy(*PAGE_KEY, "copy", F.unhex(F.sha2(F.to_json("record"), 256)).alias("ride"))
+        .agg(F.count("*").alias("n"))
+        .dropDuplicates([*PAGE_KEY, "ride"])
+        .selectExpr("feed_id", "ride", "stack(2, page_number, n, 0L, page_number + 1, 0L, n) AS (page, here, before)")
         .groupBy("feed_id", "page", "ride")
         .agg(F.sum("here").alias("here"), F.sum("before").alias("before"))
         .groupBy("feed_id")

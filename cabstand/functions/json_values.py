@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DecimalType,
     DoubleType,
     LongType,
     StringType,
@@ -24,12 +25,20 @@ from pyspark.sql.types import (
 from cabstand.functions.csv_fields import DATE_PATTERN, TIME_OF_DAY_PATTERN
 
 _TIME_FORM = rf"\A{DATE_PATTERN}[ T]{TIME_OF_DAY_PATTERN}(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?\z"
+_INTEGER_TYPES = r"^(BIGINT|DECIMAL\([0-9]+,0\))$"
 _LOCAL_PART = len("2019-06-01 00:00:00")
 
 
+class Either(StructType):
+    """The types that one path takes in different records.
+
+    A field's name is the suffix of its column, and its metadata lists the ``kinds`` of scalars that it holds.
+    """
+
+
 def untyped(data_type: DataType) -> DataType:
     """The same nesting of objects and lists, with a variant in place of every scalar."""
-    if isinstance(data_type, StructType):
+    if isinstance(data_type, StructType) and not isinstance(data_type, Either):
         return StructType([StructField(field.name, untyped(field.dataType)) for field in data_type])
     if isinstance(data_type, ArrayType):
         return ArrayType(untyped(data_type.elementType))
@@ -44,7 +53,7 @@ def utc_time(text: Column) -> Column:
 
 
 def typed_value(value: Column, data_type: DataType) -> Column:
-    """A variant as ``data_type``; null if it holds anything else. A value of no fixed type becomes JSON text."""
+    """A variant as ``data_type``; null if it holds anything else."""
     kind = F.schema_of_variant(value)
     match data_type:
         case StringType() | LongType() | BooleanType():
@@ -54,6 +63,53 @@ def typed_value(value: Column, data_type: DataType) -> Column:
         case TimestampNTZType():
             # No other JSON value reads like a time once it is text.
             return utc_time(value.cast("string"))
-        case VariantType():
-            return F.when(~F.is_variant_null(value), F.to_json(value))
+        case DecimalType():
+            return F.when(kind.rlike(_INTEGER_TYPES), value.cast(data_type))
     raise TypeError(f"JSON values cannot be read as {data_type.simpleString()}")
+
+
+def json_type(value: Column) -> Column:
+    """Which of JSON's six types a variant holds."""
+    initials = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+    types = F.create_map(*(F.lit(part) for pair in initials.items() for part in pair))
+    return F.coalesce(F.try_element_at(types, F.to_json(value).substr(1, 1)), F.lit("number"))
+
+
+def value_kind(value: Column) -> Column:
+    """Like ``json_type``, but a string may be a time, and a number is a fraction or a small, long or wide integer.
+
+    Small integers are those that a double holds exactly, and long ones fit into 64 bits.
+    """
+    whole = value.try_cast("bigint")
+    integer = F.when(whole.isNull(), "wide").when(whole.between(-(2**53), 2**53), "small").otherwise("long")
+    stored_as = F.schema_of_variant(value)
+    return (
+        F.when(stored_as == "STRING", F.when(utc_time(value.cast("string")).isNull(), "string").otherwise("time"))
+        .when(stored_as.rlike(_INTEGER_TYPES), integer)
+        .otherwise(F.replace(json_type(value), F.lit("number"), F.lit("fraction")))
+    )
+
+
+def nested_values(record: Column) -> Column:
+    """Every ``value`` inside a variant, at any depth, with its ``path``: keys, and null for an element of a list."""
+
+    def entry(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), value.alias("value"))
+
+    def children(parent: Column) -> Column:
+        path, value = parent["path"], parent["value"]
+        fields, elements = F.map_entries(value.try_cast("map<string, variant>")), value.try_cast("array<variant>")
+        return F.coalesce(
+            F.transform(fields, lambda field: entry(F.concat(path, F.array(field["key"])), field["value"])),
+            F.transform(elements, lambda element: entry(F.concat(path, F.array(F.lit(None))), element)),
+            F.array(),
+        )
+
+    def descend(levels: Column, _: Column) -> Column:
+        below = F.array(F.flatten(F.transform(levels[0], children)))
+        return F.when(F.size(levels[0]) > 0, F.concat(below, levels)).otherwise(levels)
+
+    # No record is deeper than it has opening brackets, and steps past its last level cost next to nothing.
+    steps = F.regexp_extract_all(F.to_json(record), F.lit(r"[\[{]"), 0)
+    root = F.array(F.array(entry(F.array(), record))).cast("array<array<struct<path: array<string>, value: variant>>>")
+    return F.filter(F.flatten(F.aggregate(steps, root, descend)), lambda found: F.size(found["path"]) > 0)

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, NullType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from cabstand.functions.json_values import typed_value, utc_time
+from cabstand.functions.json_values import Either, typed_value, untyped, value_kind
 from cabstand.functions.text import snake_case
 
 
 def _leaves(value: Column, data_type: DataType, path: tuple[str, ...] = ()) -> Iterator[tuple[str, Column, DataType]]:
     """The scalars and lists inside a value, each with its column name and type."""
-    if isinstance(data_type, StructType):
+    name = "__".join(path) or "value"
+    if isinstance(data_type, Either):
+        for choice in data_type:
+            if kinds := choice.metadata.get("kinds"):
+                yield name + choice.name, F.when(value_kind(value).isin(kinds), value), choice.dataType
+            else:
+                yield from _leaves(value.try_cast(untyped(choice.dataType)), choice.dataType, path)
+    elif isinstance(data_type, StructType):
         for field in data_type:
             yield from _leaves(value[field.name], field.dataType, (*path, snake_case(field.name)))
     else:
-        yield "__".join(path) or "value", value, data_type
+        yield name, value, data_type
 
 
 def normalize(records: DataFrame, record_type: DataType, table: str, carried: Sequence[str]) -> dict[str, DataFrame]:
@@ -31,7 +37,7 @@ def normalize(records: DataFrame, record_type: DataType, table: str, carried: Se
     """
     leaves = list(_leaves(F.col("record"), record_type))
     kept = [name for name in records.columns if name != "record"]
-    names = [*kept, *(name for name, _, _ in leaves)]
+    names = [*kept, *(f"{name}[]" if isinstance(kind, ArrayType) else name for name, _, kind in leaves)]
     if clashes := {name for name in names if names.count(name) > 1}:
         raise ValueError(f"several JSON keys of {table} would become the columns {sorted(clashes)}")
 
@@ -49,35 +55,3 @@ def normalize(records: DataFrame, record_type: DataType, table: str, carried: Se
             )
             tables |= normalize(elements, kind.elementType, f"{table}__{name}", carried)
     return tables
-
-
-def infer_record_type(pages: DataFrame) -> StructType:
-    """The fields of the records on sound pages, from all of them. Fields that are always null are left out."""
-    records = pages.select(F.explode(F.parse_json("body").cast("array<variant>")).alias("record"))
-    [(described,)] = records.agg(F.schema_of_variant_agg("record")).collect()
-    ddl = re.sub(r"(`(?:[^`]|``)*`)|OBJECT<", lambda match: match[1] or "STRUCT<", described)
-    return _storable(DataType.fromDDL(ddl)) or StructType()
-
-
-def _storable(data_type: DataType) -> DataType | None:
-    match data_type:
-        case NullType():
-            return None
-        case DecimalType():
-            return DoubleType()
-        case ArrayType():
-            element = _storable(data_type.elementType)
-            return element and ArrayType(element)
-        case StructType():
-            fields = ((field.name, _storable(field.dataType)) for field in data_type)
-            return StructType([StructField(name, kind) for name, kind in fields if kind]) or None
-    return data_type
-
-
-def detect_times(rows: DataFrame) -> DataFrame:
-    """Turn the text columns in which most values are times into UTC timestamps; their other values become null."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    if not texts:
-        return rows
-    [are_times] = rows.agg(*(F.count(utc_time(F.col(name))) * 2 > F.count(name) for name in texts)).collect()
-    return rows.withColumns({name: utc_time(F.col(name)) for name, yes in zip(texts, are_times, strict=True) if yes})

@@ -6,34 +6,58 @@ absent, empty or broken, and any others are stale leftovers. A page may have bee
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from cabstand.operators.hints import as_lookup, computed_once, spread_if_small
+from cabstand.session import changed_settings
 
 PAGE_KEY = ["feed_id", "page_number"]
 FILLED = "filled"
 
-_END_MARK = "end of the page body"
 _STRETCH_PAGES = 1_000
+_PLAIN_JSON_OF_ANY_SIZE = {
+    **dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false"),
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
 
 
-def parse_pages(pages: DataFrame, record_type: StructType | None = None) -> DataFrame:
+def _with_page(pages: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``page``, its value as a variant. That is null only for a body that is no sound page.
+
+    The quick parser also refuses sound pages with repeated keys or very long strings. So what it refuses has its
+    syntax checked apart, and goes on to parsers that allow for those. A sound page that none of them can hold fails
+    the job; calling it broken would drop the rest of its feed.
+    """
+    # Parsers ignore whatever follows a complete value. A mark put after the body comes second only if the body
+    # is exactly one value, and a body cannot bring along a mark that is its own hash.
+    mark = F.xxhash64("body")
+    wrapped = F.concat(F.lit("["), "body", F.lit(',[{"end of page":'), mark.cast("string"), F.lit("}]]"))
+    is_one_value = F.try_variant_get("page", "$[1][0]['end of page']", "bigint") == mark
+    skimmed = F.from_json(wrapped, "array<array<struct<`end of page`: bigint>>>", _PLAIN_JSON_OF_ANY_SIZE)
+    is_sound = F.get(F.get(skimmed, 1), 0)["end of page"] == mark
+    long_strings = F.get(F.from_json(wrapped, "array<variant>", _PLAIN_JSON_OF_ANY_SIZE), 0)
+    page = F.when(is_one_value, F.try_variant_get("page", "$[0]", "variant"))
+    too_large = F.raise_error(F.format_string("feed %d: page %d is sound, but too large to parse", *PAGE_KEY))
+    page = page.when(is_sound, F.coalesce(long_strings, F.from_json("body", "variant"), too_large))
+    # This last parser keeps the setting that it was planned under. Of a repeated key, the last value counts.
+    with changed_settings(pages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return pages.withColumn("page", F.try_parse_json(wrapped)).withColumn("page", page).drop("body")
+
+
+def parse_pages(pages: DataFrame, record_type: DataType = StructType()) -> DataFrame:
     """Replace ``body`` by its ``records`` and a ``state``: filled, empty or broken.
 
-    A page is broken unless it is a JSON array of objects. Only the fields of ``record_type`` are kept.
+    A page is broken unless it is a JSON array of objects. ``record_type`` is a struct of the fields to keep, or
+    the variant type for whole records.
     """
-    # The parser ignores whatever follows a complete value. A mark put after the body is only reached
-    # if the body is exactly one value.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    fields = record_type.toDDL() if record_type else ""
-    is_one_value = F.try_variant_get("wrapped", "$[1]", "string") == _END_MARK
-    records = F.when(is_one_value, F.try_variant_get("wrapped", "$[0]", f"array<struct<{fields}>>"))
-    are_objects = F.forall("records", lambda record: record.isNotNull())
-    state = F.when(are_objects, F.when(F.size("records") > 0, FILLED).otherwise("empty")).otherwise("broken")
-    parsed = pages.withColumn("wrapped", wrapped).withColumn("records", computed_once(records))
-    return parsed.withColumn("state", state).drop("body", "wrapped")
+    records = F.col("records")
+    objects = records if isinstance(record_type, StructType) else records.try_cast(ArrayType(StructType()))
+    are_objects = F.forall(objects, lambda record: record.isNotNull())
+    state = F.when(are_objects, F.when(F.size(records) > 0, FILLED).otherwise("empty")).otherwise("broken")
+    parsed = _with_page(pages).withColumn("records", computed_once(F.col("page").try_cast(ArrayType(record_type))))
+    return parsed.withColumn("state", state).drop("page")
 
 
 def page_states(pages: DataFrame) -> DataFrame:
@@ -82,7 +106,12 @@ def on_live_pages(rows: DataFrame, stretches: DataFrame) -> DataFrame:
     return live.select(*rows.columns)
 
 
-def live_pages(pages: DataFrame) -> DataFrame:
-    """Every live page, once."""
-    ends = feed_ends(parse_pages(spread_if_small(pages)))
-    return on_live_pages(pages.dropDuplicates(PAGE_KEY), as_lookup(live_stretches(ends)))
+def live_records(pages: DataFrame) -> DataFrame:
+    """Every ``record`` of the live pages as a variant, with its page's key and a number for the saved ``copy``.
+
+    A page that was saved twice comes twice, so that callers can reduce the copies before they drop all but one.
+    """
+    pages = spread_if_small(pages)
+    live = on_live_pages(pages, as_lookup(live_stretches(feed_ends(parse_pages(pages)))))
+    copies = parse_pages(live, VariantType()).withColumn("copy", F.monotonically_increasing_id())
+    return copies.select(*PAGE_KEY, "copy", F.explode("records").alias("record"))

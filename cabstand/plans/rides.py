@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand.functions.json_values import untyped
+from cabstand.functions.quoting import quoted_table
 from cabstand.operators.hints import as_lookup, spread_if_small
 from cabstand.operators.holding import held
-from cabstand.operators.normalize import detect_times, infer_record_type, normalize
-from cabstand.operators.paging import PAGE_KEY, feed_ends, live_pages, live_stretches, on_live_pages, parse_pages
+from cabstand.operators.json_inference import infer_record_type
+from cabstand.operators.normalize import normalize
+from cabstand.operators.paging import PAGE_KEY, feed_ends, live_records, live_stretches, on_live_pages, parse_pages
 from cabstand.sources import warehouse
 from cabstand.sources.rides import RIDE
 from cabstand.sources.tables import read_table
@@ -33,13 +35,22 @@ class RideLoad:
     broken_feeds: DataFrame
 
 
+def _child_tables(spark: SparkSession, dataset: str, table: str) -> set[str]:
+    """The child tables that earlier loads of ``table`` have made, but not those of a load under a longer name."""
+    related = {name for name in warehouse.table_names(spark, dataset) if name.startswith(f"{table.lower()}__")}
+    children = {name for name in related if "_parent_id" in spark.table(f"{dataset}.{name}").columns}
+    other_loads = tuple(f"{name}__" for name in related - children)
+    return {name for name in children if not name.startswith(other_loads)}
+
+
 def load_rides(pages: DataFrame, dataset: str, table: str = "rides", record_type: StructType | None = RIDE) -> RideLoad:
     """Replace ``table`` by the records on the live pages, and a child table for each list in them.
 
-    With ``record_type`` None, the fields and their types are inferred from all the records.
+    With ``record_type`` None, the fields and their types are inferred from all the records. Child tables of
+    earlier loads for which this one has no list are emptied.
     """
     spark = pages.sparkSession
-    fields = infer_record_type(live_pages(pages)) if record_type is None else record_type
+    fields = infer_record_type(live_records(pages)) if record_type is None else record_type
     load_id = unique_name("load")
     warehouse.create_dataset(spark, dataset)
 
@@ -57,10 +68,11 @@ def load_rides(pages: DataFrame, dataset: str, table: str = "rides", record_type
             )
         )
         tables = normalize(records, fields, table, carried=[*PAGE_KEY, "ride_index", "_load_id"])
+        for stale in _child_tables(spark, dataset, table) - tables.keys():
+            spark.sql(f"TRUNCATE TABLE {quoted_table(f'{dataset}.{stale}')}")
 
         def store(name: str) -> int:
-            rows = detect_times(tables[name]) if record_type is None else tables[name]
-            return warehouse.replace_table(rows, f"{dataset}.{name}").count()
+            return warehouse.replace_table(tables[name], f"{dataset}.{name}").count()
 
         table_rows = dict(zip(tables, concurrently(spark, store, tables), strict=True))
 

@@ -18,8 +18,6 @@ _SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Room for one sketch per zone before an aggregate falls back to sorting its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Of a key that a JSON object repeats, take the last value. Otherwise its page counts as broken.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

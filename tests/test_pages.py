@@ -1,13 +1,15 @@
 """Fetching, ending and flattening paged JSON. All pages, the broken ones too, are made up for the tests."""
 
 import json
+from decimal import Decimal
 
 import pytest
 
-from cabstand.audits.feeds import feed_progress, page_overlaps
+from cabstand.audits.feeds import feed_progress, field_census, page_overlaps
 from cabstand.frames import listing
 from cabstand.operators import holding
 from cabstand.plans.rides import api_rides_replace_load, load_rides, normalize_json
+from cabstand.session import changed_settings
 from cabstand.sources.api import fetch_pages
 from tests.comparing import assert_rows
 from tests.samples import at, column, page_frame
@@ -75,9 +77,13 @@ def test_an_unknown_api_is_flattened_by_its_inferred_schema(spark, dataset):
 
     assert load.table_rows == {"trips": 3, "trips__stops": 1, "trips__stops__tags": 2}
     trips = spark.table(f"{dataset}.trips").drop("feed_id", "page_number", "_load_id", "_row_id")
-    assert trips.columns == ["ride_index", "fare__object", "fare__net_amt", "code", "start_time"]
-    expected = [(0, True, 7.0, "1", at("2019-06-01 10:00")), (1, None, 7.5, '"x"', at("2019-06-01 11:00"))]
-    assert_rows(trips, [*expected, (2, None, None, None, None)])
+    assert trips.columns[1:] == "fare__object fare__net_amt code code__v_text start_time start_time__v_text".split()
+    expected = [
+        (0, True, 7.0, 1, None, at("2019-06-01 10:00"), None),
+        (1, None, 7.5, None, "x", at("2019-06-01 11:00"), None),
+        (2, None, None, None, None, None, "unknown"),
+    ]
+    assert_rows(trips, expected)
     tags = spark.table(f"{dataset}.trips__stops__tags").select("_parent_id", "list_index", "value")
     assert_rows(tags, [("1/1/1/stops/0", 0, "a"), ("1/1/1/stops/0", 1, "b")])
 
@@ -91,7 +97,8 @@ def test_inference_arrives_at_the_declared_ride_schema(spark, data_dirs):
     declared = api_rides_replace_load(spark, data_dirs["ordinary"])
     inferred = normalize_json(spark, data_dirs["ordinary"])
 
-    assert dict(inferred.dtypes) == dict(declared.dtypes)
+    unreadable_times = {f"trip_{end}_date_time__v_text": "string" for end in ("pickup", "dropoff")}
+    assert dict(inferred.dtypes) == dict(declared.dtypes) | unreadable_times
     assert_rows(inferred.select(*declared.columns), declared)
 
 
@@ -99,3 +106,67 @@ def test_only_repeats_from_the_page_just_before_are_overlaps(spark):
     ride, reordered, other = {"a": 1, "b": [2]}, {"b": [2], "a": 1}, {"a": 1, "b": None}
     pages = [(1, 1, [ride, other]), (1, 2, [reordered, ride]), (1, 3, [other]), (1, 5, [other]), (2, 1, [ride, ride])]
     assert_rows(page_overlaps(page_frame(spark, pages * 2)), [(1, 5, 1), (2, 2, 0)])
+
+
+@pytest.mark.parametrize("allow_repeated_keys", ["true", "false"])
+def test_sound_pages_are_live_in_any_session(spark, dataset, allow_repeated_keys):
+    repeating = '[{"vendor_name": "a", "vendor_name": "b", "x": {"y": 1, "y": 2}}]'
+    pages = page_frame(spark, [(1, 1, repeating), (1, 2, [{"driverNote": "n" * 20_000_001}]), (1, 3, [{}])])
+
+    with changed_settings(spark, {"spark.sql.variant.allowDuplicateKeys": allow_repeated_keys}):
+        assert_rows(feed_progress(pages), [(1, 3, 3, "absent", 0)])
+        load_rides(pages, dataset)
+
+    rides = spark.table(f"{dataset}.rides").selectExpr("vendor_name", "length(driver_note)")
+    assert_rows(rides, [("b", None), (None, 20_000_001), (None, None)])
+
+
+def test_a_sound_page_beyond_every_parser_fails_the_job(spark):
+    with pytest.raises(Exception, match="page 1 is sound, but too large"):
+        feed_progress(page_frame(spark, [(1, 1, '[{"a": 1, "a": ' + "1" * 2_000 + "}]")])).collect()
+
+
+def test_a_body_cannot_pass_by_imitating_its_end(spark):
+    bodies = ['[{}],"end of the page body"', '[{}],[{"end of page":0}]]', '[{"a":1,"a":NaN}]', '[{"a":1,"a":2},3]']
+    pages = page_frame(spark, [(feed, 1, body) for feed, body in enumerate(bodies)])
+    assert column(feed_progress(pages), "end_reason") == ["broken"] * len(bodies)
+
+
+def test_one_odd_record_changes_no_other_and_no_value_is_lost(spark, dataset):
+    usual = {"name": "a", "Pay": {"amt": 1.5}, "fees": [{"n": 1}], "note": "2019-06-01 10:00:00", "id": 10**19}
+    odd = {"name": True, "Pay": "cash", "fees": 2**60 + 1, "note": "left a bag", "id": 10**19 + 1}
+    records = [usual, usual, odd, {"fees": 0.5}, {"fees": 2}]
+
+    load = load_rides(page_frame(spark, [(1, 1, records)]), dataset, record_type=None)
+
+    rides = spark.table(f"{dataset}.rides").orderBy("ride_index")
+    values = [{name: row[name] for name in rides.columns[5:] if row[name] is not None} for row in rides.collect()]
+    assert load.table_rows == {"rides": 5, "rides__fees": 2}
+    assert values == [
+        *[{"name": "a", "pay__amt": 1.5, "note": at("2019-06-01 10:00"), "id": Decimal(10**19)}] * 2,
+        {
+            "name__v_boolean": True,
+            "pay": "cash",
+            "fees__v_integer": 2**60 + 1,
+            "note__v_text": "left a bag",
+            "id": Decimal(10**19 + 1),
+        },
+        {"fees": 0.5},
+        {"fees": 2.0},
+    ]
+
+
+def test_a_load_empties_the_child_tables_that_it_has_no_list_for(spark, dataset):
+    for table, record in (("rides", {"stops": [1]}), ("rides__old", {"stops": [1]}), ("rides", {"fare": 1})):
+        load_rides(page_frame(spark, [(1, 1, [record])]), dataset, table, record_type=None)
+
+    assert [spark.table(f"{dataset}.{name}").count() for name in ("rides__stops", "rides__old__stops")] == [0, 1]
+
+
+def test_the_census_counts_paths_at_any_depth_without_python(spark):
+    pages = [(1, 1, [{"a": {"b": 1}, "a.b": 2.5, "c": [[None, None], []]}, {"a": "x", "": False}]), (1, 3, [{"z": 1}])]
+    census = field_census(page_frame(spark, pages * 2))
+
+    expected = [("a", "object", 1, 1), ("a", "string", 1, 1), ("a.b", "number", 2, 1), ("", "boolean", 1, 1)]
+    assert_rows(census, [*expected, ("c", "array", 1, 1), ("c[]", "array", 2, 1), ("c[][]", "null", 2, 1)])
+    assert "Arrow" not in census._jdf.queryExecution().executedPlan().toString()
