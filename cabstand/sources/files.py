@@ -6,18 +6,28 @@ Only names, sizes and single lines pass through here. Rows are always read and w
 from __future__ import annotations
 
 import re
+import shutil
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.workspace import unique_name
+from cabstand.workspace import scratch_folder, unique_name
+
+# Where a folder keeps the files that newer ones have replaced.
+REPLACED = "_replaced"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# This library's own folders, and the markers and side files of Spark and Hadoop.
+_BOOKKEEPING = re.compile(
+    rf"_staging_[0-9a-f]+|_journal|{REPLACED}|_SUCCESS|_temporary|(_spark|_common)?_metadata|\.spark-staging.*|\..*\.crc"
+)
 
 
 @dataclass(frozen=True)
@@ -32,6 +42,11 @@ class Entry:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def is_skipped_by_spark(self) -> bool:
+        """Whether this is a file that Spark's readers pass over, even when they are given its path."""
+        return not self.is_folder and (self.name.startswith(("_", ".")) or self.name.endswith("._COPYING_"))
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store, which need not exist yet."""
@@ -59,7 +74,7 @@ class Folder:
         for status in statuses or ():
             is_folder = status.isDirectory()
             entries.append(Entry(status.getPath().toString(), is_folder, 0 if is_folder else status.getLen()))
-        return sorted((e for e in entries if not e.name.startswith(("_", "."))), key=lambda e: e.path)
+        return sorted((e for e in entries if not _BOOKKEEPING.fullmatch(e.name)), key=lambda e: e.path)
 
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._at(name))
@@ -69,7 +84,7 @@ class Folder:
         return self._system.getContentSummary(self._at(name)).getLength()
 
     def entries(self, name: str = "") -> list[Entry]:
-        """What lies directly in the folder, or in its subfolder ``name``, but for what Spark hides."""
+        """What lies directly in the folder, or in its subfolder ``name``, but for bookkeeping."""
         return self._visible(self._system.listStatus(self._at(name))) if self.exists(name) else []
 
     def partitions(self, name: str = "") -> dict[str | None, str]:
@@ -81,14 +96,14 @@ class Folder:
         return self._visible(self._system.globStatus(self._new_path(f"{literal_path(self.path)}/{wildcard}")))
 
     def first_line(self, name: str) -> str:
-        """The first line of a file that is not blank, decompressed as its suffix asks; empty if it has none."""
+        """The first line of a file, decompressed as its suffix asks; empty if it has none."""
         path = self._at(name)
         codec = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings).getCodec(path)
         with closing(self._system.open(path)) as stored:
             plain = stored if codec is None else codec.createInputStream(stored)
             text = self._java("java.io.InputStreamReader")(plain, "UTF-8")
             with closing(self._java("java.io.BufferedReader")(text)) as lines:
-                line = next((line for line in iter(lines.readLine, None) if line.strip()), "")
+                line = lines.readLine() or ""
         return line.removeprefix("\N{BYTE ORDER MARK}")
 
     def write_line(self, name: str, line: str) -> None:
@@ -98,8 +113,8 @@ class Folder:
             stream.write(line.encode())
         self.move(unfinished, name)
 
-    def create(self) -> None:
-        self._system.mkdirs(self._at(""))
+    def create(self, name: str = "") -> None:
+        self._system.mkdirs(self._at(name))
 
     def move(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free."""
@@ -107,7 +122,9 @@ class Folder:
             raise OSError(f"cannot move {self / name} to {self / new_name}")
 
     def resume_move(self, name: str, new_name: str) -> None:
-        """Move a subfolder, or the rest of it: object stores move file by file, and can be stopped in between."""
+        """Move an entry, or the rest of it: object stores move file by file, and can be stopped in between."""
+        if not self.exists(name):
+            return
         if not self.exists(new_name):
             self.move(name, new_name)
             return
@@ -149,6 +166,34 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def as_uri(path: str) -> str:
+    """A fully qualified Hadoop path in the form that Arrow's file systems take."""
+    return quote(path, safe="/:@")
+
+
+def made_readable(spark: SparkSession, entries: Sequence[Entry]) -> list[Entry]:
+    """The entries, with each file that Spark would skip replaced by a scratch folder of its name that holds a copy."""
+    skipped = [entry for entry in entries if entry.is_skipped_by_spark]
+    if not skipped:
+        return list(entries)
+    scratch = Folder(spark, scratch_folder(spark, "renamed"))
+    copies = [(as_uri(e.path), as_uri(scratch / f"{e.name}/part{e.name.rstrip('_')}")) for e in skipped]
+    for entry in skipped:
+        scratch.create(entry.name)
+
+    # Nested, so that it travels with the task and executors need not import this package.
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                (origin, source), (home, target) = map(fs.FileSystem.from_uri, copies[number])
+                with origin.open_input_stream(source, None) as reader, home.open_output_stream(target, None) as writer:
+                    shutil.copyfileobj(reader, writer)
+            yield batch
+
+    spark.range(len(copies), numPartitions=len(copies)).mapInArrow(copy, "id long").count()
+    return [Entry(scratch / entry.name, True, 0) if entry in skipped else entry for entry in entries]
+
+
 def _decoded(name: Column) -> Column:
     plus_kept = F.replace(name, F.lit("+"), F.lit("%2B"))
     return F.when(name.contains("%"), F.url_decode(plus_kept)).otherwise(name)

@@ -11,24 +11,23 @@ from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cabstand.frames import listing, union_all
 from cabstand.operators.hints import spread_if_small
 from cabstand.services import Service
-from cabstand.sources.files import Entry, Folder, read_with_file_name
+from cabstand.sources.files import Entry, Folder, made_readable, read_with_file_name
 from cabstand.sources.tables import SCHEMAS, read_table
 
-# The CSV reader drops each file's header for us. No line holds a line break, so with these settings it
-# never finds a separator or a quote, and hands over every other line that is not blank unchanged.
-_WHOLE_LINES = {"header": True, "sep": "\n", "quote": "\r"}
+_LINES = {"header": True, "sep": "\n", "quote": "\r"}
 _LINES = "file_name string, csv_line string, line_id struct<part: string, split: bigint, position: bigint>"
 
 # How much compressed input one task should type and write, at least and at most.
 _MIN_TASK_BYTES = 1 << 20
 _MAX_TASK_BYTES = 64 << 20
+# Spark's increasing ids count a task's rows in their low 33 bits.
+_ROWS_PER_TASK = 1 << 33
 
 
 @dataclass(frozen=True)
@@ -88,25 +87,45 @@ def read_landing(spark: SparkSession, landing: str, names: Collection[str] | Non
     entries = [entry for entry in folder.entries() if names is None or entry.name in names]
     if absent := set(names or ()) - {entry.name for entry in entries}:
         raise FileNotFoundError(f"not in {folder.path}: {sorted(absent)}")
-    parts = {entry: folder.entries(entry.name) if entry.is_folder else [entry] for entry in entries}
-    headers = {entry: _header(folder, parts[entry]) for entry in entries}
+    entries = made_readable(spark, entries)
+    homes = {entry: Folder(spark, entry.path) if entry.is_folder else folder for entry in entries}
+    parts = {entry: _parts(homes[entry]) if entry.is_folder else [entry] for entry in entries}
+    headers = {entry: _header(homes[entry], parts[entry]) for entry in entries}
     fair_share = sum(part.size for entry in entries for part in parts[entry]) / spark.sparkContext.defaultParallelism
 
-    scans, together = [], defaultdict(list)
+    reader, scans, together = _one_split_per_task(spark), [], defaultdict(list)
     for entry in entries:
         required_header = headers[entry] if len(parts[entry]) > 1 else ""
         if tasks := _tasks_to_spread_over(parts[entry], fair_share):
-            scans.append(_scan(spark, [entry], required_header).repartition(tasks))
+            scans.append(_scan(reader, [entry], required_header).repartition(tasks))
         else:
             together[required_header].append(entry)
-    scans += [_scan(spark, group, required_header) for required_header, group in together.items()]
+    scans += [_scan(reader, group, required_header) for required_header, group in together.items()]
     files = listing(spark, [(entry.name, headers[entry]) for entry in entries], SCHEMAS["csv_files"])
-    return Deliveries(files, union_all(scans or [listing(spark, [], _LINES)]))
+    return Deliveries(files, union_all([listing(spark, [], _LINES), *scans]))
+
+
+def _parts(delivery: Folder) -> list[Entry]:
+    """The files of a delivery that is a folder. Here, a name that Spark skips marks a part still being written."""
+    return [part for part in delivery.entries() if not part.is_skipped_by_spark]
 
 
 def _header(folder: Folder, parts: Sequence[Entry]) -> str:
-    headers = (folder.first_line(part.path.removeprefix(f"{folder.path}/")) for part in parts)
-    return next(filter(None, headers), "")
+    return next(filter(None, (folder.first_line(part.name) for part in parts)), "")
+
+
+def _one_split_per_task(spark: SparkSession) -> DataFrameReader:
+    """A reader that never packs several splits into a task, so that a file's first line is its task's first row.
+
+    Spark's CSV reader would drop the headers by itself, but with them every line of only white space. Scans are
+    split by the settings of the session that opened them, so a twin of the session opens these.
+    """
+    twin = spark._jsparkSession.cloneSession()
+    twin.conf().set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    twin.conf().unset("spark.sql.files.maxPartitionNum")
+    reader = spark.read
+    reader._jreader = twin.read()
+    return reader
 
 
 def _tasks_to_spread_over(parts: Sequence[Entry], fair_share: float) -> int:
@@ -121,17 +140,20 @@ def _tasks_to_spread_over(parts: Sequence[Entry], fair_share: float) -> int:
     return math.ceil(sum(part.size for part in parts) / min(task_bytes, _MAX_TASK_BYTES))
 
 
-def _scan(spark: SparkSession, entries: Sequence[Entry], required_header: str) -> DataFrame:
+def _scan(reader: DataFrameReader, entries: Sequence[Entry], required_header: str) -> DataFrame:
     """The lines of the entries. The scan fails on a part that does not start with ``required_header``, if given."""
-    schema = StructType().add(required_header or "csv_line", "string")
-    line_id = F.struct(
+    line, line_id = F.col("value"), F.col("line_id")
+    place = F.struct(
         F.col("_metadata.file_name").alias("part"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
     )
+    is_header = (line_id["split"] == 0) & (line_id["position"] % _ROWS_PER_TASK == 0)
+    if required_header:
+        complaint = F.concat(line_id["part"], F.lit(f" does not start with its delivery's header {required_header}"))
+        is_header = F.when(is_header & (line != required_header), F.raise_error(complaint)).otherwise(is_header)
 
     def read_lines(paths: list[str]) -> DataFrame:
-        lines = spark.read.csv(paths, schema, enforceSchema=not required_header, **_WHOLE_LINES)
-        return lines.withColumn("line_id", line_id)
+        return reader.text(paths).withColumn("line_id", place).where(~is_header & (line != ""))
 
     return read_with_file_name(read_lines, entries).toDF("file_name", "csv_line", "line_id")

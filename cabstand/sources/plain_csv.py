@@ -1,21 +1,50 @@
-"""Ordinary CSV files that have no declared schema, such as the zone lookup."""
+"""Ordinary CSV files with RFC 4180 quoting, which have no declared schema."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType, TimestampType
+import uuid
+from collections.abc import Collection
 
-# RFC 4180 quoting. A header that differs from the first file's, or a line that does not fit, is an error.
-_FORMAT = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampNTZType, TimestampType
+
+_QUOTING = {"header": True, "escape": '"'}
 _WIDENED = {IntegerType(): LongType(), TimestampType(): TimestampNTZType()}
 
 
-def read_inferred(spark: SparkSession, path: str, null_text: str = "N/A") -> DataFrame:
+def quoted_csv(spark: SparkSession, null_text: str | None = "N/A", line_breaks: bool = True) -> DataFrameReader:
+    """A reader for which a header that differs from the first file's, or a line that does not fit, is an error.
+
+    An empty field without quotes is null, and so is ``null_text``. Files in which no field holds ``line_breaks``
+    can be split between tasks.
+    """
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "multiLine": line_breaks}
+    # Without a token of its own for null, Spark would take quoted empty text for null as well.
+    return spark.read.format("csv").options(nullValue=null_text or uuid.uuid4().hex, **strict, **_QUOTING)
+
+
+def read_inferred(
+    spark: SparkSession,
+    path: str,
+    null_text: str | None = "N/A",
+    text_columns: Collection[str] = (),
+    line_breaks: bool = True,
+) -> DataFrame:
     """Plain or gzip CSV files under one header, with lower-case names and types inferred from all their rows.
 
-    Integers are 64 bits wide and times are wall-clock times, as in the trip tables. The files are read
-    again under those types, because casting afterwards would shift times in a daylight-saving gap.
+    ``text_columns`` stay text, so that a code such as ``007`` is not taken for a number. Integers are 64 bits
+    wide and times are wall-clock times, as in the trip tables. The files are read again under those types,
+    because casting afterwards would shift times in a daylight-saving gap.
     """
-    inferred = spark.read.csv(path, inferSchema=True, nullValue=null_text, **_FORMAT).schema
-    schema = StructType([StructField(f.name.lower(), _WIDENED.get(f.dataType, f.dataType)) for f in inferred])
-    return spark.read.csv(path, schema, nullValue=null_text, **_FORMAT)
+    schema = StructType()
+    for field in quoted_csv(spark, null_text, line_breaks).load(path, inferSchema=True).schema:
+        name = field.name.lower()
+        schema.add(name, StringType() if name in text_columns else _WIDENED.get(field.dataType, field.dataType))
+    return quoted_csv(spark, null_text, line_breaks).load(path, schema=schema)
+
+
+def export_csv(rows: DataFrame, folder: str) -> None:
+    """Write rows to a new folder as gzip CSV that ``read_inferred`` reads back unchanged with ``null_text=None``."""
+    keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    writer = rows.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **keep_spaces, **_QUOTING)
+    writer.csv(folder, compression="gzip")

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from cabstand.audits.deliveries import first_trips
 from cabstand.audits.inference import infer_types, table_definitions
+from cabstand.frames import listing
 from cabstand.operators.csv_typing import malformed, type_lines, well_formed
+from cabstand.operators.merge import RepeatedKeyError
+from cabstand.plans.zone_lookup import load_zones
+from cabstand.reports.revenue import zone_totals
 from cabstand.services import YELLOW
 from cabstand.session import changed_settings
 from cabstand.sources.landing import find_months, read_landing
-from cabstand.sources.plain_csv import read_inferred
+from cabstand.sources.plain_csv import export_csv, read_inferred
 from tests.comparing import assert_rows
-from tests.samples import at, column, csv_line, trip, tuples, write_csv
+from tests.samples import at, column, csv_line, frame, trip, tuples, write_csv
 
 
 def typed(spark, landing):
@@ -127,3 +131,49 @@ def test_absent_files_and_folders_are_errors(spark, landing):
         read_landing(spark, landing, ["absent.csv"])
     with pytest.raises(FileNotFoundError):
         find_months(spark, YELLOW, None, f"{landing}/mistyped")
+
+
+def test_only_each_files_first_line_and_empty_lines_are_left_out(spark, landing):
+    names = [f"{number}.csv.gz" for number in range(40)] + ["_first.csv.gz", ".second.csv.gz.tmp"]
+    for name in names:
+        write_csv(landing, name, ["7", " ", "", "\t", "n"], ["n"])
+
+    deliveries = read_landing(spark, landing)
+
+    assert_rows(deliveries.lines.drop("line_id"), [(name, line) for name in names for line in ("7", " ", "\t", "n")])
+    assert_rows(deliveries.files, [(name, "n") for name in names])
+
+
+def test_a_lone_space_makes_a_column_text(spark, landing):
+    write_csv(landing, "a.csv", ["7", " "], ["n"])
+    assert column(infer_types(read_landing(spark, landing)), "inferred_type") == ["string"]
+
+
+def test_a_file_and_its_parts_give_the_same_lines(spark, landing):
+    lines = [trip(vendorid=number) for number in range(30)] + [" ", "broken", ",".join(YELLOW.columns)]
+    write_csv(f"{landing}/whole", "a.csv.gz", lines)
+    for part in range(3):
+        write_csv(f"{landing}/parted", f"a.csv.gz/{part}.gz", lines[part::3])
+
+    whole, parted = (typed(spark, f"{landing}/{shape}").drop("line_id") for shape in ("whole", "parted"))
+    assert whole.count() == len(lines)
+    assert_rows(parted, whole)
+
+
+def test_an_export_is_read_back_as_it_was(spark, tmp_path):
+    notes = ["two\nlines", "three\r\nlines\r", "N/A", "", None, ' "a", \\b ']
+    rows = listing(spark, [(n, f"00{n}", note) for n, note in enumerate(notes)], "n long, code string, note string")
+    export_csv(rows.coalesce(1), str(tmp_path / "export"))
+    assert_rows(read_inferred(spark, str(tmp_path / "export"), None, ["code", "note"]), rows)
+
+
+def test_the_zone_file_feeds_the_reports(spark, landing, dataset):
+    header, table = ["Zone", "LocationID", "BOROUGH", "service_zone"], f"{dataset}.zones"
+    zones = load_zones(spark, write_csv(landing, "a.csv", ['"007",1,"N/A",""', '" A\n""B""\\",2,N/A,'], header), table)
+
+    assert_rows(zones, [(1, None, "007", None), (2, None, ' A\n"B"\\', None)])
+    assert_rows(zone_totals(frame(spark, [trip(), trip()]), zones), [("007", 2, 20.0)])
+    with pytest.raises(RepeatedKeyError):
+        load_zones(spark, write_csv(landing, "b.csv", ["a,1,,", "b,1,,"], header), table)
+    with pytest.raises(ValueError, match="no column for"):
+        load_zones(spark, write_csv(landing, "c.csv", [], ["Not Found"]), table)
