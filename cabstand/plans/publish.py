@@ -16,7 +16,7 @@ from cabstand.functions.hashing import checksum
 from cabstand.functions.money import revenue
 from cabstand.services import PARQUET_SUFFIX, Service
 from cabstand.sources.files import Folder, literal_path
-from cabstand.sources.lake import raw_folder
+from cabstand.sources.lake import open_for_writing, put_in_place, raw_folder
 from cabstand.workspace import concurrently
 
 log = logging.getLogger(__name__)
@@ -39,9 +39,9 @@ def _summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def copy_verified(spark: SparkSession, source: str, target: str) -> tuple[Row, Row]:
-    """Copy a Parquet file with its own schema, read the copy back, and return the summaries of both."""
+    """Copy a Parquet file to a new path with its own schema, read the copy back, and return the summaries of both."""
     rows = spark.read.parquet(literal_path(source))
-    rows.write.parquet(target, mode="overwrite")
+    rows.write.parquet(target)
     copy = spark.read.schema(rows.schema).parquet(literal_path(target))
     sent, arrived = _summary(rows, rows.columns).union(_summary(copy, rows.columns)).collect()
     if sent != arrived:
@@ -61,9 +61,10 @@ def publish_months(
     """Copy each month's file from the folder ``source`` to the lake's raw folder, and report on every month.
 
     None takes all months that are there. A missing month is reported and skipped.
-    A copy that still fails after ``attempts`` fails the job.
+    A copy takes the place of an older one only once it is verified, so one that still fails after ``attempts``
+    fails the job and leaves its month as it was.
     """
-    origin, raw = Folder(spark, source), Folder(spark, raw_folder(lake))
+    origin, raw = Folder(spark, source), open_for_writing(spark, raw_folder(lake))
     if origin.path == raw.path:
         raise ValueError(f"{origin.path} is the lake's own raw folder; publishing would overwrite the source")
     if months is None:
@@ -75,14 +76,17 @@ def publish_months(
             log.warning("%s is missing from %s", name, origin.path)
             return month, name, "missing", 0, 0, None
         for attempt in range(1, attempts + 1):
-            try:
-                sent, arrived = copy_verified(spark, origin / name, raw / name)
-                return month, name, "verified", sent.rows, arrived.rows, arrived.revenue
-            except (PublishError, PySparkException, Py4JJavaError) as failure:
-                if attempt == attempts:
-                    raise PublishError(f"could not publish {name} in {attempts} attempts") from failure
-                log.warning("attempt %d to publish %s failed: %s", attempt, name, failure)
-                time.sleep(pause_seconds)
+            with raw.staging() as staging:
+                try:
+                    sent, arrived = copy_verified(spark, origin / name, raw / f"{staging}/{name}")
+                except (PublishError, PySparkException, Py4JJavaError) as failure:
+                    if attempt == attempts:
+                        raise PublishError(f"could not publish {name} in {attempts} attempts") from failure
+                    log.warning("attempt %d to publish %s failed: %s", attempt, name, failure)
+                    time.sleep(pause_seconds)
+                else:
+                    put_in_place(raw, f"{staging}/{name}", name)
+                    return month, name, "verified", sent.rows, arrived.rows, arrived.revenue
         raise ValueError("attempts must be at least 1")
 
     return listing(spark, concurrently(spark, publish, dict.fromkeys(months)), _REPORT)

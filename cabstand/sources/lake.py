@@ -1,17 +1,23 @@
-"""The lake: one Parquet output per delivered file, under that file's name."""
+"""The lake: one Parquet output per delivered file, under that file's name.
+
+An output is never overwritten. Its successor is completed beside it, and then the two change places by renames that
+the next writer can finish. The old one stays in the folder's ``_replaced``, which needs a retention rule.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cabstand.frames import listing, union_all
 from cabstand.operators.conform import conform
-from cabstand.sources.files import Folder, literal_path, read_with_file_name
-from cabstand.workspace import concurrently
+from cabstand.sources.files import REPLACED, Entry, Folder, literal_path, made_readable, read_with_file_name
+from cabstand.workspace import concurrently, unique_name
+
+_PENDING = f"{REPLACED}/pending"
 
 
 def raw_folder(lake: str) -> str:
@@ -26,6 +32,53 @@ def _with_file_name(schema: StructType) -> StructType:
     return StructType([StructField("file_name", StringType()), *schema])
 
 
+def put_in_place(folder: Folder, staged: str, name: str) -> None:
+    """Give the complete output ``staged`` its name, in place of any older one."""
+    if not folder.exists(name):
+        folder.move(staged, name)
+        return
+    swap = unique_name("swap")
+    for side in ("old", "new"):
+        folder.create(f"{REPLACED}/{swap}/{side}")
+    folder.move(staged, f"{REPLACED}/{swap}/new/{name}")
+    folder.write_line(f"{_PENDING}/{swap}", name)
+    _swap(folder, swap, name)
+
+
+def _swap(folder: Folder, swap: str, name: str) -> None:
+    home = f"{REPLACED}/{swap}"
+    if not folder.exists(f"{home}/retired"):
+        folder.resume_move(name, f"{home}/old/{name}")
+        folder.write_line(f"{home}/retired", "")
+    folder.resume_move(f"{home}/new/{name}", name)
+    folder.move(f"{_PENDING}/{swap}", f"{home}/done")
+
+
+def _interrupted(folder: Folder) -> dict[str, str]:
+    """The name of the output in each swap that has begun but not ended."""
+    swaps = (entry.name for entry in folder.entries(_PENDING) if "." not in entry.name)
+    return {swap: folder.first_line(f"{_PENDING}/{swap}") for swap in swaps}
+
+
+def open_for_writing(spark: SparkSession, path: str) -> Folder:
+    """A folder of outputs, after completing any swaps in it that were interrupted."""
+    folder = Folder(spark, path)
+    for swap, name in _interrupted(folder).items():
+        _swap(folder, swap, name)
+    return folder
+
+
+def _whole_outputs(spark: SparkSession, path: str, find: Callable[[Folder], list[Entry]]) -> list[Entry]:
+    """What ``find`` selects in a folder. Of an output that is being swapped, that is the copy which is at rest."""
+    folder = Folder(spark, path)
+    found = find(folder)
+    for swap, name in _interrupted(folder).items():
+        side = "old" if folder.exists(f"{REPLACED}/{swap}/retired") else "new"
+        found = [entry for entry in found if entry.name != name]
+        found += find(Folder(spark, folder / f"{REPLACED}/{swap}/{side}"))
+    return made_readable(spark, found)
+
+
 def write_named(rows: DataFrame, folder: str, outputs: Mapping[str, str], keep_empty: bool = True) -> None:
     """Write the rows of each ``file_name`` as the Parquet output that ``outputs`` names for it.
 
@@ -34,7 +87,7 @@ def write_named(rows: DataFrame, folder: str, outputs: Mapping[str, str], keep_e
     older one to replace.
     """
     spark = rows.sparkSession
-    target = Folder(spark, folder)
+    target = open_for_writing(spark, folder)
     schema = rows.drop("file_name").schema
     with target.staging() as staging:
         rows.write.partitionBy("file_name").parquet(target / f"{staging}/rows")
@@ -43,22 +96,20 @@ def write_named(rows: DataFrame, folder: str, outputs: Mapping[str, str], keep_e
             raise ValueError(f"no output is named for the rows of {unnamed}")
         older = {entry.name for entry in target.entries()}
 
-        def put_in_place(file_name: str) -> None:
-            name, staged = outputs[file_name], f"{staging}/rows/{written.get(file_name)}"
-            if file_name in written and name not in older:
-                target.move(staged, name)
-            elif file_name in written:
-                copy = spark.read.schema(schema).parquet(literal_path(target / staged))
-                copy.write.parquet(target / name, "overwrite")
-            elif keep_empty or name in older:
-                listing(spark, [], schema).write.parquet(target / name, "overwrite")
+        def place(file_name: str) -> None:
+            name, staged = outputs[file_name], f"{staging}/rows/{written.get(file_name) or unique_name('empty')}"
+            if file_name not in written:
+                if not keep_empty and name not in older:
+                    return
+                listing(spark, [], schema).write.parquet(target / staged)
+            put_in_place(target, staged, name)
 
-        concurrently(spark, put_in_place, outputs)
+        concurrently(spark, place, outputs)
 
 
 def read_named(spark: SparkSession, folder: str, names: Collection[str] | None, schema: StructType) -> DataFrame:
     """The outputs ``names``, or all, which share ``schema``, as one table led by ``file_name``."""
-    entries = [entry for entry in Folder(spark, folder).entries() if names is None or entry.name in names]
+    entries = _whole_outputs(spark, folder, lambda at: [e for e in at.entries() if names is None or e.name in names])
     if absent := set(names or ()) - {entry.name for entry in entries}:
         raise FileNotFoundError(f"not in {folder}: {sorted(absent)}")
     if not entries:
@@ -75,7 +126,7 @@ def read_drifted(
     a double in the next. So files are grouped by their own schema, and each group is read and conformed.
     If nothing matches, the table is empty, unless a match is ``required``.
     """
-    entries = Folder(spark, folder).matching(wildcard)
+    entries = _whole_outputs(spark, folder, lambda at: at.matching(wildcard))
     if required and not entries:
         raise FileNotFoundError(f"nothing in {folder} matches {wildcard}")
     stored_schemas = concurrently(spark, lambda entry: spark.read.parquet(literal_path(entry.path)).schema, entries)

@@ -20,6 +20,7 @@ from cabstand.workspace import concurrently, scratch_folder
 
 # Kept with a table so that every later write orders its files in the same way.
 _CLUSTER_OPTION = "clustered_by"
+_INCOMING, _OUTGOING = "___incoming", "___outgoing"
 
 
 @dataclass(frozen=True)
@@ -97,8 +98,36 @@ def replace_external_tables(spark: SparkSession, paths: Mapping[str, str], schem
     concurrently(spark, lambda table: replace_external_table(spark, table, paths[table], schema), paths)
 
 
+def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether there is such a table, after completing a replacement of it that was interrupted."""
+    if spark.catalog.tableExists(table + _OUTGOING):
+        _promote_successor(spark, table)
+    return spark.catalog.tableExists(table)
+
+
+def _rename(spark: SparkSession, table: str, new_name: str) -> None:
+    spark.sql(f"ALTER TABLE {quoted_table(table)} RENAME TO {quoted_table(new_name)}")
+
+
+def _follow_rename(spark: SparkSession, table: str) -> None:
+    """Point the partitions at the renamed folder. Not every catalog does, and a drop deletes where they point."""
+    if layout_of(spark, table).partitioned_by is not None:
+        spark.sql(f"REPAIR TABLE {quoted_table(table)} SYNC PARTITIONS")
+
+
+def _promote_successor(spark: SparkSession, table: str) -> None:
+    """What is left to do once the old table has been renamed. After a stop, this can simply be called again."""
+    if not spark.catalog.tableExists(table):
+        _follow_rename(spark, table + _OUTGOING)
+        _rename(spark, table + _INCOMING, table)
+    _follow_rename(spark, table)
+    spark.sql(f"DROP TABLE {quoted_table(table + _OUTGOING)}")
+
+
 def create_if_absent(spark: SparkSession, table: str, schema: StructType, partitioned_by: str | None = None) -> None:
     """Create an empty table, unless there is one of that name, which keeps its rows."""
+    if table_exists(spark, table):
+        return
     partitioning = f"PARTITIONED BY ({quoted(partitioned_by)})" if partitioned_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted_table(table)} {_column_list(schema)} USING parquet {partitioning}")
 
@@ -121,16 +150,14 @@ def replace_table(
     """Store ``rows`` as the table, each file ordered by ``clustered_by``, and return what was stored.
 
     An older table of that name stays until its successor is complete, so ``rows`` may be read from it.
+    It is dropped only when the successor has its name; the next writer finishes an interrupted exchange.
     """
     spark = rows.sparkSession
-    exists = spark.catalog.tableExists(table)
-    written = f"{table}__incoming" if exists else table
+    exists = table_exists(spark, table)
+    written = table + _INCOMING if exists else table
     writer = arranged(rows, partitioned_by, clustered_by, deal).write.option(_CLUSTER_OPTION, json.dumps(clustered_by))
     writer.saveAsTable(written, format="parquet", mode="overwrite", partitionBy=partitioned_by)
     if exists:
-        spark.sql(f"DROP TABLE {quoted_table(table)}")
-        spark.sql(f"ALTER TABLE {quoted_table(written)} RENAME TO {quoted_table(table)}")
-        if partitioned_by is not None:
-            # Not every catalog points the partitions at the renamed folder.
-            spark.sql(f"REPAIR TABLE {quoted_table(table)} SYNC PARTITIONS")
+        _rename(spark, table, table + _OUTGOING)
+        _promote_successor(spark, table)
     return spark.table(table)

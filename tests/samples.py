@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import gzip
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -97,3 +98,15 @@ class Stop(Exception):
 
 def stop(*_: object, **__: object) -> None:
     raise Stop
+
+
+def stopping_after(calls: int, function: Callable, counts: Callable[..., bool] = lambda *_: True) -> Callable:
+    """``function``, stopping the job at every call that ``counts`` once that many of them have been made."""
+    made = count()
+
+    def wrapper(*arguments: object) -> object:
+        if counts(*arguments) and next(made) >= calls:
+            raise Stop
+        return function(*arguments)
+
+    return wrapper

@@ -10,9 +10,10 @@ from cabstand.plans import publish
 from cabstand.plans.layouts import build_layouts, compare_layouts, count_external, layout_scan_costs
 from cabstand.plans.publish import PublishError, copy_verified, publish_months
 from cabstand.services import FHV, YELLOW, month_range
-from cabstand.sources.lake import read_drifted
+from cabstand.sources.files import REPLACED, Folder
+from cabstand.sources.lake import open_for_writing, read_drifted, read_named, write_named
 from tests.comparing import assert_rows, exact
-from tests.samples import at, column, frame, trip, tuples, write_parquet
+from tests.samples import Stop, at, column, frame, stopping_after, trip, tuples, write_parquet
 
 JANUARY, FEBRUARY, MARCH = (YELLOW.file_name(month, ".parquet") for month in month_range("2024-01", "2024-03"))
 NARROW = schema_of(riders="long", fare="double", start="timestamp_ntz")
@@ -55,7 +56,7 @@ def test_publishing_twice_equals_publishing_once(spark, tmp_path, lake):
     for _ in range(2):
         assert_rows(publish_months(spark, YELLOW, ["2024-01", "2024-02"], str(tmp_path), lake), expected)
 
-    assert [path.name for path in Path(lake, "raw").iterdir()] == [JANUARY]
+    assert {path.name for path in Path(lake, "raw").iterdir()} == {JANUARY, REPLACED}
     assert_rows(spark.read.parquet(f"{lake}/raw/{JANUARY}"), spark.read.parquet(str(tmp_path / JANUARY)))
 
 
@@ -79,6 +80,46 @@ def test_a_copy_is_tried_three_times(spark, tmp_path, lake, monkeypatch, failure
     assert len(attempts) == 3
 
 
+def test_a_corrupt_redelivery_leaves_the_good_copy(spark, tmp_path, lake):
+    source = Path(write_parquet(tmp_path / JANUARY, [trip()] * 3))
+    publish_months(spark, YELLOW, None, str(tmp_path), lake)
+    # The pages are spoilt on purpose, and the footer is left readable.
+    source.write_bytes(source.read_bytes()[:4] + b"\xff" * 400 + source.read_bytes()[404:])
+
+    with pytest.raises(PublishError):
+        publish_months(spark, YELLOW, None, str(tmp_path), lake, attempts=1)
+
+    assert_rows(spark.read.parquet(f"{lake}/raw/{JANUARY}"), tuples([trip()] * 3, YELLOW.schema))
+
+
+@pytest.mark.parametrize("steps_done", range(6))
+def test_a_replacement_stopped_at_any_step_leaves_one_copy_whole(spark, lake, monkeypatch, steps_done):
+    def write(vendor):
+        write_named(frame(spark, [trip(vendorid=vendor)] * 2), lake, {JANUARY: JANUARY})
+
+    def vendors():
+        return column(read_drifted(spark, lake, "*", YELLOW.schema), "vendorid")
+
+    write(1)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Folder, "move", stopping_after(steps_done, Folder.move))
+        write(2)
+    assert vendors() in ([1, 1], [2, 2])
+
+    open_for_writing(spark, lake)
+    assert vendors() == column(spark.read.parquet(f"{lake}/{JANUARY}"), "vendorid") == [1 + (steps_done > 1)] * 2
+
+
+def test_names_that_spark_would_skip_are_read(spark, lake):
+    trips = [trip(file_name=name) for name in ("_late.parquet", ".resent.parquet")]
+    write_named(frame(spark, trips), lake, {row["file_name"]: row["file_name"] for row in trips})
+    write_parquet(f"{lake}/_one file.parquet", [trip()])
+
+    expected = tuples([*trips, trip(file_name="_one file.parquet")])
+    assert_rows(read_named(spark, lake, None, YELLOW.schema), expected)
+    assert_rows(read_drifted(spark, lake, "*", YELLOW.schema), expected)
+
+
 def test_publishing_onto_the_source_is_refused(spark, lake):
     source = write_parquet(f"{lake}/raw/{JANUARY}", [trip()])
     with pytest.raises(ValueError, match="overwrite the source"):

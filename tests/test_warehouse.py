@@ -12,7 +12,7 @@ from cabstand.sources import warehouse
 from cabstand.sources.files import Folder
 from cabstand.sources.table_writes import append, finish_swaps, replace_partitions
 from tests.comparing import assert_rows, stored_files
-from tests.samples import Stop, column, trip, write_parquet
+from tests.samples import Stop, column, stopping_after, trip, write_parquet
 
 SCHEMA = schema_of(n="long", part="string")
 ODD_NAME = "it's 100%/=\\"
@@ -54,6 +54,21 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert_rows(warehouse.replace_table(listing(spark, START[:1], SCHEMA), table), START[:1])
 
 
+@pytest.mark.parametrize("steps_done", range(4))
+def test_a_table_replacement_stopped_at_any_step_is_undone_or_completed(spark, dataset, table, monkeypatch, steps_done):
+    def is_step(statement):
+        return statement.startswith(("ALTER", "REPAIR", "DROP"))
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(spark, "sql", stopping_after(steps_done, spark.sql, is_step))
+        warehouse.replace_table(spark.table(table).where("n > 2"), table, partitioned_by="part")
+
+    warehouse.create_if_absent(spark, table, SCHEMA, partitioned_by="part")
+    assert_rows(spark.table(table), START[2:] if steps_done else START)
+    assert_rows(warehouse.replace_table(listing(spark, START, SCHEMA), table), START)
+    assert warehouse.table_names(spark, dataset) == ["numbers"]
+
+
 def test_only_the_named_partitions_are_replaced(spark, table):
     untouched = stored_files(spark.table(table), "part=a")
 
