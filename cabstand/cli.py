@@ -16,17 +16,19 @@ from cabstand.audits.inference import infer_types, table_definitions
 from cabstand.audits.profile import describe_dataset, profile_columns
 from cabstand.audits.reconcile import reconcile
 from cabstand.frames import listing
+from cabstand.operators.dealing import MAX_FILE_ROWS
 from cabstand.plans.backfill import BATCH_BYTES, backfill
 from cabstand.plans.conversion import convert_folder, ingest_file
 from cabstand.plans.database_loads import load_file, load_monthly_tables, measure_tables
 from cabstand.plans.day_tables import add_file, compact
-from cabstand.plans.layouts import build_layouts
+from cabstand.plans.layouts import add_lake_file, build_layouts
 from cabstand.plans.master import append_months
 from cabstand.plans.publish import publish_months
 from cabstand.plans.revisions import merge_revisions
 from cabstand.plans.rides import load_rides
+from cabstand.plans.zone_lookup import load_zones
 from cabstand.queries import find_queries
-from cabstand.services import SERVICES, Service, month_range, trip_key
+from cabstand.services import PARQUET_SUFFIX, SERVICES, Service, month_range, trip_key
 from cabstand.session import build_session
 from cabstand.sources.api import PAGE_PLACEHOLDER, fetch_pages
 from cabstand.sources.database import Database
@@ -61,6 +63,7 @@ _ARGUMENTS = {
     "service": {"type": _service, "help": "yellow, green or fhv"},
     "file": {"help": "path of the file"},
     "table": {"help": "name of the table"},
+    "month": {"metavar": "YYYY-MM"},
     "dataset": {"help": "name of the dataset"},
     "name": {"help": "one of the names that the command 'queries' lists"},
     "data_dir": {"help": "folder with the tables as <table>.parquet"},
@@ -88,7 +91,7 @@ _ARGUMENTS = {
     "--infer": {"action": "store_true", "help": "infer the fields instead of using the declared ride schema"},
     "--revisions": {"required": True, "help": "Parquet path of whole rows with a revision_id"},
     "--key": {"nargs": "+", "help": "key columns; by default the vendor, both times and both zones"},
-    "--rows-per-file": {"type": int, "help": "by default chosen from the size of the table"},
+    "--rows-per-file": {"type": int, "default": MAX_FILE_ROWS, "help": "the size of file to aim for"},
 }
 _PLACES = ("--landing", "--lake", "--dataset")
 _DATABASE = ("--url", "--user", "--batch-rows", "--connections")
@@ -158,6 +161,12 @@ def _layouts(spark: SparkSession, given: Namespace) -> object:
     return build_layouts(spark, given.service, given.lake, given.wildcard, given.dataset)
 
 
+@_command("add-month", "service", "month", "--lake", "--dataset")
+def _add_month(spark: SparkSession, given: Namespace) -> None:
+    """Add a published month to the native and the day-partitioned table, in place of its earlier rows."""
+    add_lake_file(spark, given.service, given.lake, given.service.file_name(given.month, PARQUET_SUFFIX), given.dataset)
+
+
 @_command("add-days", "service", "file", "--table")
 def _add_days(spark: SparkSession, given: Namespace) -> None:
     """Add a Parquet file to a day-partitioned table with file lineage, in place of its earlier rows."""
@@ -178,6 +187,12 @@ def _merge(spark: SparkSession, given: Namespace) -> None:
     merge_revisions(revisions, given.table, given.key or trip_key(revisions))
 
 
+@_command("load-zones", "file", "--table")
+def _load_zones(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Load the zone lookup from its CSV file into a warehouse table that the zone reports take."""
+    return load_zones(spark, given.file, given.table)
+
+
 @_command("load-db", "file", "--table", *_DATABASE, "--service", "--quarantine", "--strict")
 def _load_db(spark: SparkSession, given: Namespace) -> object:
     """Load one trip CSV file into a freshly created database table."""

@@ -23,7 +23,7 @@ from cabstand.operators.joins import join_null_safe
 Dealer = Callable[[DataFrame, str], DataFrame]
 
 _MIN_FILE_ROWS = 250_000
-_MAX_FILE_ROWS = 5_000_000
+MAX_FILE_ROWS = 5_000_000
 
 
 def partition_sizes(rows: DataFrame, column: str) -> dict[str | None, int]:
@@ -31,9 +31,9 @@ def partition_sizes(rows: DataFrame, column: str) -> dict[str | None, int]:
     return dict(rows.groupBy(column).count().selectExpr(f"string({quoted(column)})", "count").collect())
 
 
-def file_rows(spark: SparkSession, total_rows: int) -> int:
+def _file_rows(spark: SparkSession, total_rows: int) -> int:
     """How many rows to put in a file: a core's share, as far as that makes files of a useful size."""
-    return min(max(total_rows // spark.sparkContext.defaultParallelism, _MIN_FILE_ROWS), _MAX_FILE_ROWS)
+    return min(max(total_rows // spark.sparkContext.defaultParallelism, _MIN_FILE_ROWS), MAX_FILE_ROWS)
 
 
 def into_files(sizes: Mapping[str | None, int], rows_per_file: int | None = None) -> Dealer:
@@ -44,7 +44,7 @@ def into_files(sizes: Mapping[str | None, int], rows_per_file: int | None = None
 
     def deal(rows: DataFrame, column: str) -> DataFrame:
         spark, total = rows.sparkSession, sum(sizes.values())
-        limit = rows_per_file or file_rows(spark, total)
+        limit = rows_per_file or _file_rows(spark, total)
         tasks = max(2 * math.ceil(total / limit), spark.sparkContext.defaultParallelism)
         large = {value: math.ceil(size / limit) for value, size in sizes.items() if size > limit}
         if not large:

@@ -1,4 +1,4 @@
-"""Merging staged rows into other rows by a key in which null matches null."""
+"""Staging rows for a merge by a key in which null matches null."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.quoting import quoted
-from cabstand.operators.skew import SkewedJoin
 
 
 class RepeatedKeyError(ValueError):
@@ -26,19 +25,3 @@ def require_unique(staged: DataFrame, key: Sequence[str]) -> None:
     repeated = staged.groupBy(*key).agg(F.count("*").alias("staged_rows")).where(F.col("staged_rows") > 1)
     if examples := repeated.take(3):
         raise RepeatedKeyError(f"keys repeat in the staged rows, such as {[row.asDict() for row in examples]}")
-
-
-def update_rows(target: DataFrame, staged: DataFrame, join: SkewedJoin, version: str | None = None) -> DataFrame:
-    """``target`` with the values of ``staged``, which has one row per key of the join.
-
-    Every target row with a staged key takes all the staged values, so a repeated key stays repeated.
-    With ``version``, it only does so if that column is higher in the staged row, or null in its own.
-    """
-    others = [name for name in staged.columns if name not in join.key]
-    kept = [name for name in target.columns if name not in others]
-    wins = "_staged IS NOT NULL"
-    if version is not None:
-        wins += f" AND ({quoted(version)} IS NULL OR _staged.{quoted(version)} > {quoted(version)})"
-    return join(target, staged.select(*join.key, F.struct(*others).alias("_staged")), "left").selectExpr(
-        *map(quoted, kept), *(f"IF({wins}, _staged.{name}, {name}) AS {name}" for name in map(quoted, others))
-    )

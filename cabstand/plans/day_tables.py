@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,16 @@ from cabstand.frames import listing, union_all
 from cabstand.functions.clock import day_of, wall_clock
 from cabstand.functions.hashing import with_row_place
 from cabstand.functions.money import cents, dollars, revenue
-from cabstand.operators.dealing import file_rows, into_files, partition_sizes
+from cabstand.operators.dealing import MAX_FILE_ROWS, into_files
 from cabstand.operators.hints import broadcast_if_few
 from cabstand.operators.joins import is_among, join_null_safe
 from cabstand.services import dropoff_time
 from cabstand.sources import warehouse
-from cabstand.sources.table_writes import append, finish_swaps, replace_partitions
+from cabstand.sources.table_writes import finish_swaps, replace_files, replace_partitions
 from cabstand.sources.tables import read_table
 
 DAY = "dropoff_date"
+FILE_ORDER = ("vendorid",)
 
 
 def with_day(trips: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def with_day(trips: DataFrame) -> DataFrame:
 
 def store_by_day(trips: DataFrame, table: str) -> DataFrame:
     """Create or replace a table with one partition per drop-off day and one for null times."""
-    return warehouse.replace_table(with_day(trips), table, partitioned_by=DAY, clustered_by=["vendorid"])
+    return warehouse.replace_table(with_day(trips), table, partitioned_by=DAY, clustered_by=FILE_ORDER)
 
 
 def days_between(trips: DataFrame, first: str, last: str) -> DataFrame:
@@ -49,25 +51,23 @@ def dropped_off_between(trips: DataFrame, first: str, last: str) -> DataFrame:
 def add_file(trips: DataFrame, file_name: str, table: str) -> None:
     """Add one delivery's trips to their days, in place of any rows that it brought before.
 
-    Late rows fall on days that other files have filled, so overwriting days would lose rows. A new file
-    is only appended, and a repeated one rewrites just the days that hold its earlier rows. The first
-    file creates the table.
+    Late rows fall on days that other files have filled, so overwriting days would lose rows. A new delivery
+    only adds files, and a repeated one rewrites just the files that hold its earlier rows. The first one
+    creates the table. A table that is not stored by day takes deliveries in the same way.
     """
     spark = trips.sparkSession
-    arriving = with_day(trips.withColumn("file_name", F.lit(file_name)))
-    if not spark.catalog.tableExists(table):
+    arriving = trips.withColumn("file_name", F.lit(file_name))
+    if not warehouse.table_exists(spark, table):
         warehouse.create_dataset_for(spark, table)
         store_by_day(arriving, table)
         return
     finish_swaps(spark, table)
     stored = spark.table(table)
-    is_its_own = F.col("file_name").eqNullSafe(file_name)
-    if earlier_days := partition_sizes(stored.where(is_its_own), DAY):
-        on_earlier_day = is_among(DAY, earlier_days)
-        refreshed = stored.where(on_earlier_day & ~is_its_own).unionByName(arriving.where(on_earlier_day))
-        replace_partitions(refreshed, table, earlier_days)
-        arriving = arriving.where(~on_earlier_day.eqNullSafe(True))
-    append(arriving, table)
+    arriving, order = (with_day(arriving), FILE_ORDER) if DAY in stored.columns else (arriving, ())
+    is_its_own, path = F.col("file_name").eqNullSafe(file_name), F.col("_metadata.file_path")
+    if earlier := [file for (file,) in stored.where(is_its_own).select(path).distinct().collect()]:
+        arriving = arriving.unionByName(stored.where(path.isin(earlier) & ~is_its_own))
+    replace_files(arriving, table, earlier, ordered_by=order)
 
 
 def day_files(stored: DataFrame) -> DataFrame:
@@ -80,17 +80,18 @@ def day_files(stored: DataFrame) -> DataFrame:
     )
 
 
-def compact(spark: SparkSession, table: str, rows_per_file: int | None = None) -> DataFrame:
+def compact(
+    spark: SparkSession, table: str, rows_per_file: int = MAX_FILE_ROWS, ordered_by: Sequence[str] = FILE_ORDER
+) -> DataFrame:
     """Rewrite the days that have more files than their rows need, and report every day's files before and after.
 
     The plan is made from one row per day, which is no more than the catalog holds.
     """
     finish_swaps(spark, table)
     days = day_files(spark.table(table)).selectExpr(f"string({DAY})", "row_count", "files").collect()
-    rows_per_file = rows_per_file or file_rows(spark, sum(rows for _, rows, _ in days))
     fragmented = {day: rows for day, rows, files in days if files > math.ceil(rows / rows_per_file)}
     trips = with_row_place(spark.table(table)).where(is_among(DAY, fragmented))
-    replace_partitions(trips, table, fragmented, into_files(fragmented, rows_per_file))
+    replace_partitions(trips, table, fragmented, into_files(fragmented, rows_per_file), ordered_by)
 
     before = listing(spark, days, "day string, rows long, files long").selectExpr(f"date(day) AS {DAY}", "files")
     after = day_files(spark.table(table)).withColumnRenamed("files", "files_after")

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from cabstand.frames import listing, stack_labelled
 from cabstand.functions.clock import wall_clock
-from cabstand.plans.day_tables import days_between, dropped_off_between, store_by_day
-from cabstand.services import Service, dropoff_time
+from cabstand.functions.money import money_sum, revenue
+from cabstand.plans.day_tables import DAY, add_file, days_between, dropped_off_between, store_by_day, with_day
+from cabstand.services import YELLOW, Service, dropoff_time
 from cabstand.sources import warehouse
-from cabstand.sources.files import Folder
-from cabstand.sources.lake import raw_folder
+from cabstand.sources.files import Folder, literal_path
+from cabstand.sources.lake import raw_folder, read_drifted
 from cabstand.sources.tables import read_table
 from cabstand.workspace import concurrently
 
@@ -47,17 +48,34 @@ def count_external(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def _store_copies(trips: DataFrame, prefix: str) -> dict[str, str]:
+def _copy_names(service: Service, dataset: str) -> dict[str, str]:
+    return {layout: f"{dataset}.{service.name}_tripdata_{layout}" for layout in ("native", "partitioned")}
+
+
+def _store_copies(trips: DataFrame, copies: dict[str, str]) -> dict[str, str]:
     writers = {"native": warehouse.replace_table, "partitioned": store_by_day}
-    copies = {layout: f"{prefix}_{layout}" for layout in writers}
-    concurrently(trips.sparkSession, lambda layout: writers[layout](trips, copies[layout]), writers)
+    concurrently(trips.sparkSession, lambda layout: writers[layout](trips, copies[layout]), copies)
     return copies
 
 
 def build_layouts(spark: SparkSession, service: Service, lake: str, wildcard: str, dataset: str) -> dict[str, str]:
-    """Create or replace the external, the native and the partitioned table; return their names by layout."""
+    """Create or replace the external, the native and the partitioned table; return their names by layout.
+
+    The two copies have ``file_name`` and the service's columns, however the files' schemas differ. The external
+    table takes one file's schema, so it can only read the columns on whose type all files agree.
+    """
     external = register_lake_files(spark, service, lake, wildcard, dataset)
-    return {"external": external, **_store_copies(spark.table(external), f"{dataset}.{service.name}_tripdata")}
+    trips = read_drifted(spark, raw_folder(lake), wildcard, service.schema)
+    return {"external": external, **_store_copies(trips, _copy_names(service, dataset))}
+
+
+def add_lake_file(spark: SparkSession, service: Service, lake: str, name: str, dataset: str) -> None:
+    """Add one of the lake's raw files to the native and the partitioned table, in place of its earlier rows."""
+    trips = read_drifted(spark, raw_folder(lake), literal_path(name), service.schema, required=True)
+    tables = _copy_names(service, dataset).values()
+    if absent := [table for table in tables if not warehouse.table_exists(spark, table)]:
+        raise ValueError(f"build the layouts first: there is no {absent[0]}")
+    concurrently(spark, lambda table: add_file(trips, name, table), tables)
 
 
 def _ask_each(spark: SparkSession, tables: Mapping[str, str], ask: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -87,6 +105,17 @@ def compare_layouts(spark: SparkSession, tables: Mapping[str, str], first: str,
     return layouts.join(whole, "layout", "left").join(window, "layout", "left").fillna(0)
 
 
+def layout_contents(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
+    """What each table holds of each file and drop-off day, to show that upkeep has kept the copies alike."""
+    trips = _ask_each(spark, tables, with_day)
+    return trips.groupBy("layout", "file_name", DAY).agg(
+        F.count("*").alias("row_count"),
+        F.sum("passenger_count").alias("passengers"),
+        money_sum("congestion_surcharge").alias("congestion"),
+        revenue(),
+    )
+
+
 def scan_costs(spark: SparkSession, tables: Mapping[str, str], first: str, last: str) -> DataFrame:
     """For each table, the files, bytes and rows that a drop-off window leaves to scan, and the trips found."""
 
@@ -109,6 +138,6 @@ def scan_costs(spark: SparkSession, tables: Mapping[str, str], first: str, last:
 
 def layout_scan_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What partitioning by day saves a question about the yellow drop-offs of 1 to 15 March 2024."""
-    prefix = f"{warehouse.scratch_dataset(spark, 'layouts')}.yellow"
-    copies = _store_copies(read_table(spark, data_dir, "yellow_trips"), prefix)
+    names = _copy_names(YELLOW, warehouse.scratch_dataset(spark, "layouts"))
+    copies = _store_copies(read_table(spark, data_dir, "yellow_trips"), names)
     return scan_costs(spark, copies, "2024-03-01", "2024-03-15")

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.money import revenue
 from cabstand.operators.dealing import in_place
-from cabstand.plans.conversion import convert_files
 from cabstand.plans.screening import LineCounts, screen
-from cabstand.services import CSV_SUFFIX, PARQUET_SUFFIX, Service
+from cabstand.services import Service, parquet_name
 from cabstand.sources import warehouse
 from cabstand.sources.files import Folder
-from cabstand.sources.lake import raw_folder, read_named, rejected_folder
+from cabstand.sources.lake import raw_folder, rejected_folder, write_named
 from cabstand.sources.landing import find_months
-from cabstand.sources.table_writes import append, replace_partitions
+from cabstand.sources.table_writes import adopt_partitions, append
 
 
 def create_master(spark: SparkSession, service: Service, dataset: str) -> str:
@@ -50,26 +49,22 @@ def load_months(
 ) -> dict[str, LineCounts]:
     """Replace the rows of some landed months in the master; a month that comes back empty is cleared.
 
-    With a ``lake``, the months are kept there as Parquet and registered as one external table each, and
-    the master is filled from those files. Without one they go straight into the master, and malformed
-    lines into the dataset's own folder.
+    With a ``lake``, the months are first stored there as Parquet and registered as one external table each.
+    Without one, malformed lines go to the dataset's own folder. The typed trips are staged in the master's
+    folder and join it by a rename, so each is written once for the master and once for the lake.
     """
-    names = [service.file_name(month) for month in months]
+    names = {month: service.file_name(month) for month in months}
     master = create_master(spark, service, dataset)
-    if lake is None:
-        with screen(spark, service, landing, names, _quarantine(spark, dataset), strict) as screened:
-            replace_partitions(screened.trips, master, names, in_place)
-            return screened.counts
-
-    counts = convert_files(spark, service, landing, names, lake, strict)
-    raw = Folder(spark, raw_folder(lake))
-    outputs = {month: service.file_name(month, PARQUET_SUFFIX) for month in months}
-    paths = {service.month_table(dataset, month): raw / output for month, output in outputs.items()}
-    warehouse.replace_external_tables(spark, paths, service.schema)
-    csv_name = F.replace("file_name", F.lit(PARQUET_SUFFIX), F.lit(CSV_SUFFIX))
-    trips = read_named(spark, raw.path, outputs.values(), service.schema).withColumn("file_name", csv_name)
-    replace_partitions(trips, master, names, in_place)
-    return counts
+    quarantine = _quarantine(spark, dataset) if lake is None else rejected_folder(lake)
+    home = warehouse.layout_of(spark, master).location
+    with screen(spark, service, landing, names.values(), quarantine, strict, stage_in=home) as screened:
+        if lake is not None:
+            raw = Folder(spark, raw_folder(lake))
+            write_named(screened.trips, raw.path, {name: parquet_name(name) for name in names.values()})
+            paths = {service.month_table(dataset, month): raw / parquet_name(name) for month, name in names.items()}
+            warehouse.replace_external_tables(spark, paths, service.schema)
+        adopt_partitions(spark, master, screened.written, names.values())
+        return screened.counts
 
 
 def append_months(

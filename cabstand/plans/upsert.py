@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.hashing import ROW_PLACE, with_row_place
-from cabstand.operators.dealing import into_files, partition_sizes
+from cabstand.functions.quoting import quoted
+from cabstand.operators.dealing import in_place, into_files, partition_sizes
+from cabstand.operators.hints import broadcast_if_few
 from cabstand.operators.joins import absent_from, is_among, join_null_safe
-from cabstand.operators.merge import require_unique, update_rows
+from cabstand.operators.merge import require_unique
 from cabstand.operators.skew import SkewedJoin
-from cabstand.sources.table_writes import append, finish_swaps, replace_partitions
+from cabstand.sources.table_writes import append, finish_swaps, replace_files
 from cabstand.workspace import checkpoint
 
+# The rows of a file that a merge takes out, as bits in words of 64.
+_WORD, _BIT = f"shiftright({ROW_PLACE}, 6)", f"shiftleft(1L, int({ROW_PLACE} & 63))"
+
 
 def _partition_column(spark: SparkSession, table: str) -> str:
     column = finish_swaps(spark, table).partitioned_by
@@ -33,33 +38,58 @@ def _candidates(stored: DataFrame, key: Sequence[str], column: str, partitions:
     return stored.where(is_among(column, partitions)) if column in key else stored
 
 
+def _files_that_differ(stored: DataFrame, updates: DataFrame, columns: Sequence[str]) -> set[str]:
+    """The files in which some update brings other values than its row has."""
+    old, new = (rows.select("_file", ROW_PLACE, F.struct(*map(quoted, columns))) for rows in (stored, updates))
+    pairs = old.toDF("file", "place", "old").join(new.toDF("file", "place", "new"), ["file", "place"])
+    return {file for (file,) in pairs.where("old != new").select("file").distinct().collect()}
+
+
+def _without(stored: DataFrame, updates: DataFrame, words: int) -> DataFrame:
+    """The stored rows that no update replaces. They are not shuffled while the bitmap of those is small."""
+    bitmap = updates.groupBy("_file", F.expr(f"{_WORD} AS _word")).agg(F.expr(f"bit_or({_BIT}) AS _bits"))
+    marked = stored.withColumn("_word", F.expr(_WORD)).join(broadcast_if_few(bitmap, words), ["_file", "_word"], "left")
+    return marked.where(f"coalesce(_bits, 0) & {_BIT} = 0")
+
+
 def merge_into(staged: DataFrame, table: str, key: Sequence[str], version: str | None = None) -> None:
-    """Update the table's rows whose key is staged and insert the other staged rows; see ``update_rows``.
+    """Update the table's rows whose key is staged, and insert the other staged rows.
 
-    A key that repeats in ``staged`` fails the merge before anything is written. Only partitions that
-    gain or lose a row are rewritten.
+    Every row with a staged key takes all the staged values, so a repeated key stays repeated. With ``version``, it
+    only does so if that column is higher in the staged row, or null in its own. A key that repeats in ``staged``
+    fails the merge before anything is written. Only the files in which a row changes are rewritten.
     """
-    spark = staged.sparkSession
+    spark, columns = staged.sparkSession, staged.columns
     column = _partition_column(spark, table)
     staged = checkpoint(staged)
     require_unique(staged, key)
     arrivals = Counter(partition_sizes(staged, column))
-    target = _candidates(with_row_place(spark.table(table)), key, column, arrivals)
-    join = SkewedJoin.plan(target, key, arrivals.total())
-
-    # A first pass over the key columns alone finds where the staged keys are stored, and where they will be.
-    origins = target.select(*key, ROW_PLACE, F.col(column).alias("_from"))
-    destinations = staged.select(*key, F.col(column).alias("_to"))
-    matches = checkpoint(join(origins, destinations).groupBy(*key, "_from", "_to").count())
-    moves = matches.groupBy(F.col("_from").cast("string"), F.col("_to").cast("string")).sum("count").collect()
-    for _, destination, rows in moves:
-        arrivals[destination] += rows
-    partitions = {*arrivals, *(origin for origin, _, _ in moves)}
-
-    current = target.where(is_among(column, partitions))
-    inserts = join_null_safe(staged, matches.select(*key), key, "left_anti")
-    merged = update_rows(current, staged, join, version).unionByName(inserts.withColumn(ROW_PLACE, F.lit(0)))
-    replace_partitions(merged, table, partitions, into_files(arrivals + Counter(partition_sizes(current, column))))
+    stored = with_row_place(spark.table(table)).withColumn("_file", F.col("_metadata.file_path"))
+    target = _candidates(stored, key, column, arrivals)
+
+    # A pass over the key columns alone finds the rows to update, and gives them their new values.
+    held = F.lit(None) if version is None else F.col(version)
+    origins = target.select(*key, ROW_PLACE, "_file", F.col(column).alias("_from"), held.alias("_held"))
+    matches = checkpoint(SkewedJoin.plan(target, key, arrivals.total())(origins, staged))
+    updates = matches if version is None else matches.where(F.col("_held").isNull() | (held > F.col("_held")))
+    inserts = join_null_safe(staged, matches.select(*key).distinct(), key, "left_anti")
+    routes = updates.groupBy("_file", F.col("_from").cast("string"), F.col(column).cast("string"))
+    routes = routes.agg(F.count("*"), F.expr(f"least(count(*), max({_WORD}) + 1)")).collect()
+
+    def rows_in(files: Collection[str]) -> DataFrame:
+        partitions = {origin for file, origin, *_ in routes if file in files}
+        return stored.where(is_among(column, partitions) & F.col("_file").isin(*files))
+
+    changed = {file for file, origin, destination, *_ in routes if version or origin != destination}
+    if doubtful := {file for file, *_ in routes} - changed:
+        changed |= _files_that_differ(rows_in(doubtful), updates, columns)
+    for file, _, destination, rows, _ in routes:
+        arrivals[destination] += rows * (file in changed)
+
+    staying = _without(rows_in(changed), updates, sum(words for *_, words in routes))
+    arriving = updates.where(F.col("_file").isin(*changed)).select(*map(quoted, columns), ROW_PLACE)
+    dealt = into_files(arrivals)(arriving.unionByName(inserts.withColumn(ROW_PLACE, F.lit(0))), column)
+    replace_files(staying.select(*map(quoted, columns)).unionByName(dealt), table, changed, in_place)
 
 
 def insert_new(rows: DataFrame, table: str, key: Sequence[str]) -> None:

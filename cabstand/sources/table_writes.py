@@ -1,4 +1,4 @@
-"""Changing part of a warehouse table: appending rows and replacing partitions.
+"""Changing part of a warehouse table: appending rows, and replacing partitions or single files.
 
 ``INSERT OVERWRITE`` deletes a partition just before it moves the new one in. If the new rows were computed
 from the old ones, a stop at that moment loses the only copy; and it cannot clear a partition that gets no
@@ -9,14 +9,15 @@ Whoever writes to the table next completes a swap that was interrupted.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.functions.quoting import quoted, quoted_table, sql_text
 from cabstand.operators.dealing import Dealer, gathered
-from cabstand.sources.files import Folder
-from cabstand.sources.warehouse import TableLayout, arranged, layout_of
+from cabstand.sources.files import REPLACED, Folder
+from cabstand.sources.warehouse import TableLayout, arranged, layout_of, table_exists
 from cabstand.workspace import concurrently
 
 _JOURNALS = "_journal"
@@ -24,6 +25,9 @@ _PENDING = "pending.json"
 _DROPPED = "dropped"
 _APPLIED = "applied"
 
+# Puts the new rows into the named subfolder of the table's folder.
+_Filler = Callable[[TableLayout, Folder, str], None]
+
 
 def _by_name(rows: DataFrame, table: str) -> DataFrame:
     """The rows in the table's column order. Spark inserts by position, and would store 1.9 as the integer 1."""
@@ -34,38 +38,79 @@ def _by_name(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr(*map(quoted, stored.columns))
 
 
-def _prepared(rows: DataFrame, table: str, layout: TableLayout, deal: Dealer) -> DataFrame:
-    return _by_name(arranged(rows, layout.partitioned_by, layout.clustered_by, deal), table)
+def _prepared(rows: DataFrame, table: str, layout: TableLayout, deal: Dealer, order: Sequence[str]) -> DataFrame:
+    return _by_name(arranged(rows, layout.partitioned_by, order or layout.clustered_by, deal), table)
+
 
+def append(rows: DataFrame, table: str, deal: Dealer = gathered, ordered_by: Sequence[str] = ()) -> None:
+    """Add rows to a table, matching columns by name. Nothing guards against adding them twice.
 
-def append(rows: DataFrame, table: str, deal: Dealer = gathered) -> None:
-    """Add rows to a table, matching columns by name. Nothing guards against adding them twice."""
+    Here and below, files are ``ordered_by`` the given columns, or else as the table was when it was created.
+    """
     layout = finish_swaps(rows.sparkSession, table)
-    _prepared(rows, table, layout, deal).write.insertInto(table)
+    _prepared(rows, table, layout, deal, ordered_by).write.insertInto(table)
 
 
-def replace_partitions(rows: DataFrame, table: str, values: Collection[str | None], deal: Dealer = gathered) -> None:
+def replace_partitions(
+    rows: DataFrame, table: str, values: Collection[str | None], deal: Dealer = gathered, ordered_by: Sequence[str] = ()
+) -> None:
     """Make ``rows`` the whole content of the partitions ``values``; one that gets no rows is cleared.
 
     The rows may be read from those partitions. Other partitions are not touched.
     """
-    spark = rows.sparkSession
+    _swap(rows.sparkSession, table, _writer(rows, table, deal, ordered_by), partitions=values)
+
+
+def adopt_partitions(spark: SparkSession, table: str, written: str, values: Collection[str | None]) -> None:
+    """Like ``replace_partitions``, for partitions that are already ``written`` in a subfolder of the table."""
+    _swap(spark, table, lambda _, home, name: home.move(written, name), partitions=values)
+
+
+def replace_files(
+    rows: DataFrame, table: str, files: Collection[str], deal: Dealer = gathered, ordered_by: Sequence[str] = ()
+) -> None:
+    """Add ``rows`` to the table in place of some data files, given by their ``_metadata.file_path``.
+
+    The rows may be read from those files, which stay in the table's ``_replaced`` folder. No other file is touched.
+    """
+    _swap(rows.sparkSession, table, _writer(rows, table, deal, ordered_by), files=files)
+
+
+def _writer(rows: DataFrame, table: str, deal: Dealer, order: Sequence[str]) -> _Filler:
+    def write(layout: TableLayout, home: Folder, name: str) -> None:
+        _prepared(rows, table, layout, deal, order).write.parquet(home / name, partitionBy=layout.partitioned_by)
+
+    return write
+
+
+def _swap(
+    spark: SparkSession,
+    table: str,
+    fill: _Filler,
+    partitions: Collection[str | None] | None = None,
+    files: Collection[str] = (),
+) -> None:
     layout = finish_swaps(spark, table)
-    if layout.partitioned_by is None or not layout.is_managed:
-        raise ValueError(f"{table} is not a partitioned table that owns its rows")
-    if not values:
+    if not layout.is_managed:
+        raise ValueError(f"{table} does not own its rows")
+    if partitions is not None and layout.partitioned_by is None:
+        raise ValueError(f"{table} is not partitioned")
+    if partitions is not None and not partitions:
         return
     home = Folder(spark, layout.location)
     journal, remove = home.new_subfolder(f"{_JOURNALS}/swap")
     try:
-        _prepared(rows, table, layout, deal).write.parquet(home / f"{journal}/rows", partitionBy=layout.partitioned_by)
+        fill(layout, home, f"{journal}/rows")
         filled = set(home.partitions(f"{journal}/rows"))
-        if strays := filled - set(values):
+        if partitions is not None and (strays := filled - set(partitions)):
             raise ValueError(f"the rows fall into partitions of {table} that were not named: {strays}")
     except Exception:
         remove()
         raise
-    home.write_line(f"{journal}/{_PENDING}", json.dumps({"filled": [*filled], "cleared": [*set(values) - filled]}))
+    depth = 1 if layout.partitioned_by is None else 2
+    outgoing = [unquote("/".join(path.split("/")[-depth:])) for path in files]
+    plan = {"filled": [*filled], "old_partitions": [*(partitions or ())], "old_files": outgoing}
+    home.write_line(f"{journal}/{_PENDING}", json.dumps(plan))
     _swap_in(spark, table, layout, journal)
     # In this order, so that a half-removed journal is never pending.
     remove(_PENDING)
@@ -73,7 +118,8 @@ def replace_partitions(rows: DataFrame, table: str, values: Collection[str | Non
 
 
 def finish_swaps(spark: SparkSession, table: str) -> TableLayout:
-    """Complete a replacement of partitions that was interrupted, if any, and return the table's layout."""
+    """Complete any replacement of the table or of its parts that was interrupted, and return its layout."""
+    table_exists(spark, table)
     layout = layout_of(spark, table)
     home = Folder(spark, layout.location)
     for entry in home.entries(_JOURNALS):
@@ -92,14 +138,20 @@ def _swap_in(spark: SparkSession, table: str, layout: TableLayout, journal: str)
             specs = (f"PARTITION ({quoted(layout.partitioned_by)} = {sql_text(value)})" for value in values)
             spark.sql(f"ALTER TABLE {quoted_table(table)} {action} {separator.join(specs)}")
 
+    def retire(name: str) -> None:
+        home.create(f"{REPLACED}/{name}".rpartition("/")[0])
+        home.resume_move(name, f"{REPLACED}/{name}")
+
     home = Folder(spark, layout.location)
     plan = json.loads(home.first_line(f"{journal}/{_PENDING}"))
     if not home.exists(f"{journal}/{_DROPPED}"):
-        outgoing = home.partitions().keys() & {*plan["filled"], *plan["cleared"]}
+        outgoing = home.partitions().keys() & plan["old_partitions"] if plan["old_partitions"] else ()
         # The catalog removes the old files. Registering them first covers any that a failed write left unlisted.
         alter("ADD IF NOT EXISTS", outgoing)
         alter("DROP IF EXISTS", outgoing, ", ")
         home.write_line(f"{journal}/{_DROPPED}", "")
-    waiting = home.partitions(f"{journal}/rows").values()
+    concurrently(spark, retire, plan["old_files"])
+    waiting = [entry.name for entry in home.entries(f"{journal}/rows")]
     concurrently(spark, lambda name: home.resume_move(f"{journal}/rows/{name}", name), waiting)
     alter("ADD IF NOT EXISTS", plan["filled"])
+    spark.catalog.refreshTable(table)

@@ -3,8 +3,8 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from cabstand.operators import holding
 from cabstand.plans import backfill as backfill_module
 from cabstand.plans.backfill import backfill, backfill_status
 from cabstand.plans.conversion import convert_folder, ingest_file
@@ -13,7 +13,6 @@ from cabstand.plans.screening import LineCounts, MalformedLinesError
 from cabstand.services import FHV, GREEN, SERVICES, YELLOW, month_range
 from cabstand.sources import warehouse
 from cabstand.sources.table_writes import append
-from cabstand.workspace import scratch_root
 from tests.comparing import assert_rows, stored_files
 from tests.samples import Stop, at, column, frame, stop, trip, tuples, write_csv
 
@@ -96,14 +95,31 @@ def test_a_stopped_reload_does_not_pass_for_complete(spark, landing, dataset, mo
     assert_rows(backfill_status(spark, YELLOW, dataset), [(JANUARY, 3, 2, 20.0)])
 
 
-def test_a_load_too_large_to_cache_goes_through_the_scratch_space(spark, landing, dataset, monkeypatch):
-    monkeypatch.setattr(holding, "estimated_bytes", lambda _: 100 << 40)
-    write_csv(landing, JANUARY, [trip(), "broken"])
+def test_a_load_and_a_reload_each_write_a_trip_twice(spark, landing, lake, dataset, monkeypatch):
+    write_csv(landing, JANUARY, [trip()] * 10)
+    write, written = DataFrameWriter.parquet, []
 
-    assert load_months(spark, YELLOW, ["2019-01"], landing, None, dataset) == {JANUARY: LineCounts(1, 1)}
+    def counting_write(writer, path, **options):
+        written.append(writer._df.count())
+        write(writer, path, **options)
 
-    assert_rows(read_master(spark, YELLOW, dataset), tuples([trip(file_name=JANUARY)]))
-    assert not list(Path(scratch_root(spark)).glob("_staging*"))
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting_write)
+    for loads in (1, 2):
+        assert load_months(spark, YELLOW, ["2019-01"], landing, lake, dataset) == {JANUARY: LineCounts(10, 0)}
+        assert sum(written) == loads * 2 * 10
+
+    assert_rows(read_master(spark, YELLOW, dataset), tuples([trip(file_name=JANUARY)] * 10))
+    assert not list(Path(warehouse.dataset_location(spark, dataset).removeprefix("file:")).rglob("_staging*"))
+
+
+def test_lines_of_white_space_are_rejects(spark, landing, lake, dataset):
+    write_csv(landing, JANUARY, [" ", trip(), "", "\t"])
+
+    with pytest.raises(MalformedLinesError):
+        backfill(spark, YELLOW, None, landing, lake, dataset, strict=True)
+
+    assert backfill(spark, YELLOW, None, landing, lake, dataset).loaded == {JANUARY: LineCounts(1, 2)}
+    assert column(spark.read.parquet(f"{lake}/rejected/{JANUARY}.parquet"), "csv_line") == ["\t", " "]
 
 
 def test_a_strict_load_fails_before_it_writes(spark, landing, lake, dataset):
@@ -130,12 +146,14 @@ def test_appending_a_month_again_doubles_it(spark, landing, dataset):
 def test_converting_a_folder_refuses_other_names_and_keeps_empty_files(spark, landing, lake):
     write_csv(landing, JANUARY, [trip("2019-01-02"), trip(None), trip("2003-01-01"), "broken"])
     write_csv(landing, FHV.file_name("2019-01"), [], FHV.columns)
-    write_csv(landing, "green_tripdata_2019-01.csv", [trip()], GREEN.columns)
+    others = ["green_tripdata_2019-01.csv", ".fhv_tripdata_2019-03.csv.gz.tmp", "_notes.csv"]
+    for name in others:
+        write_csv(landing, name, [trip()], GREEN.columns)
 
     expected = [
         (JANUARY, "converted", "yellow_tripdata_2019-01.parquet", 3, at("2003-01-01"), at("2019-01-02")),
         (FHV.file_name("2019-01"), "converted", "fhv_tripdata_2019-01.parquet", 0, None, None),
-        ("green_tripdata_2019-01.csv", "refused", None, None, None, None),
+        *((name, "refused", None, None, None, None) for name in others),
     ]
     assert_rows(convert_folder(spark, landing, lake), expected)
     assert sorted(path.name for path in Path(lake, "raw").iterdir()) == [row[2] for row in expected[1::-1]]

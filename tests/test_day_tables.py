@@ -1,10 +1,15 @@
 from datetime import date
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cabstand.plans.day_tables import DAY, add_file, compact, day_gains, dropped_off_between, store_by_day, with_day
+from cabstand.plans.layouts import add_lake_file, build_layouts, layout_contents
+from cabstand.plans.publish import publish_months
+from cabstand.services import YELLOW
 from cabstand.sources import table_writes
 from tests.comparing import assert_rows, stored_files
 from tests.samples import Stop, column, frame, stop, trip, tuples
@@ -110,3 +115,45 @@ def test_a_compaction_stopped_after_dropping_the_old_days_loses_no_rows(spark, t
 
     assert column(compact(spark, table), "files_after") == [1, 1, 1]
     assert_rows(spark.table(table).drop(DAY), tuples(trips))
+
+
+def test_compaction_orders_a_table_that_plain_spark_has_written(spark, table):
+    trips = [trip(vendorid=vendor) for vendor in (2, 1, None, 2, 1, 7, None, 1)]
+    with_day(frame(spark, trips)).repartition(3).write.partitionBy(DAY).saveAsTable(table)
+
+    assert column(compact(spark, table), "files_after") == [1]
+    assert_files_ordered_by_vendor(spark.table(table))
+
+
+def test_a_month_to_month_cycle_over_drifted_deliveries(spark, tmp_path, lake, dataset):
+    january, february, march = (f"yellow_tripdata_2024-0{month}.parquet" for month in (1, 2, 3))
+    deliveries = {
+        january: frame(spark, [trip("2024-01-15")]).withColumn("passenger_count", F.lit(2.0)),
+        february: frame(spark, [trip("2024-02-15", vendorid=v) for v in (1, 7)]).drop("congestion_surcharge"),
+        march: frame(spark, [trip("2024-02-15", vendorid=2), trip("2024-03-15", congestion_surcharge=2.5)]),
+    }
+    for name, trips in deliveries.items():
+        trips.drop("file_name").write.parquet(str(tmp_path / name))
+
+    publish_months(spark, YELLOW, ["2024-01", "2024-02"], str(tmp_path), lake)
+    tables = build_layouts(spark, YELLOW, lake, "*.parquet", dataset)
+    untouched = stored_files(spark.table(tables["partitioned"]), "=2024-01-15")
+    publish_months(spark, YELLOW, ["2024-03"], str(tmp_path), lake)
+    for _ in range(2):
+        add_lake_file(spark, YELLOW, lake, march, dataset)
+    assert column(compact(spark, tables["partitioned"]), "files_after") == [1, 1, 1]
+
+    expected = [
+        (january, date(2024, 1, 15), 1, 2, None, 10.0),
+        (february, date(2024, 2, 15), 2, 2, None, 20.0),
+        (march, date(2024, 2, 15), 1, 1, None, 10.0),
+        (march, date(2024, 3, 15), 1, 1, 2.5, 10.0),
+    ]
+    del tables["external"]
+    assert_rows(layout_contents(spark, tables), [(layout, *row) for layout in tables for row in expected])
+    stored = spark.table(tables["partitioned"])
+    assert_files_ordered_by_vendor(stored)
+    assert untouched < stored_files(stored)
+    # A file outside the window is spoilt on purpose: reading it would fail the query.
+    Path(urlparse(*untouched).path).write_bytes(b"not Parquet")
+    assert column(dropped_off_between(stored, "2024-02-01", "2024-03-01"), "vendorid") == [1, 2, 7]

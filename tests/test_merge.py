@@ -3,9 +3,11 @@ from pyspark.sql import functions as F
 
 from cabstand.frames import listing
 from cabstand.operators import skew
+from cabstand.operators.dealing import in_place
 from cabstand.operators.joins import join_null_safe
 from cabstand.operators.merge import RepeatedKeyError
 from cabstand.operators.skew import SkewedJoin
+from cabstand.plans.history import FROM, UNTIL, as_of, read_history, record_delivery, start_history
 from cabstand.plans.master import read_master
 from cabstand.plans.revisions import merge_revisions, preview_merge
 from cabstand.plans.upsert import merge_into
@@ -50,6 +52,22 @@ def test_the_newest_revision_replaces_every_row_of_its_key(spark, dataset, maste
     assert untouched and stored_files(spark.table(master), "=kept") == untouched
 
 
+@pytest.mark.parametrize("version", [None, "fare"])
+def test_only_files_in_which_a_row_changes_are_rewritten(spark, dataset, version):
+    table, schema = f"{dataset}.trips", "trip long, fare long, month string"
+    trips = spark.range(0, 400, 1, 4).selectExpr("id AS trip", "1L AS fare", "'May 100%' AS month")
+    before = stored_files(warehouse.replace_table(trips, table, partitioned_by="month", deal=in_place))
+    staged = listing(spark, [(63, 2, "May 100%"), (300, 1, "May 100%")], schema)
+
+    merge_into(staged, table, ["trip"], version)
+    after = stored_files(spark.table(table))
+    merge_into(staged, table, ["trip"], version)
+
+    assert len(before) == 4 and len(before & after) == 3
+    assert stored_files(spark.table(table)) == after
+    assert_rows(spark.table(table), [(number, 1 + (number == 63), "May 100%") for number in range(400)])
+
+
 def test_a_repeated_staged_key_fails_before_any_write(spark, master):
     files = stored_files(spark.table(master))
     with pytest.raises(RepeatedKeyError):
@@ -104,3 +122,18 @@ def test_a_trip_that_fills_a_third_of_the_master_is_revised_in_every_copy(spark,
     expected = [("old", 1, 599_999), ("new", 2, 300_000), ("new", 3, 1), ("new", 4, 1)]
     assert_rows(merged.groupBy("file", "fare").count(), expected)
     assert len(stored_files(merged, "=new")) > 1
+
+
+def test_the_history_is_the_same_whatever_order_deliveries_come_in(spark, dataset, revisions):
+    table, far_later = f"{dataset}.history", NEWEST | {"revision_id": 10**9, "total_amount": 1.0}
+    start_history(frame(spark, MASTER), table)
+    for delivery in (frame(spark, [far_later], revisions.schema), revisions, revisions):
+        record_delivery(delivery, table)
+
+    history = read_history(spark, table, KEY)
+
+    originals = [(1, None, None), (3, None, None), (None, None, 2), (None, None, 2)]
+    revised = [(None, 2, 9), (None, 9, 10**9), (None, 10**9, None), (4, 5, None)]
+    assert_rows(history.select("vendorid", FROM, UNTIL), originals + revised)
+    assert_rows(as_of(history, 1), tuples(MASTER))
+    assert_rows(as_of(history, 9), tuples([UNREVISED, NEWEST, BYSTANDER, LATE]))
