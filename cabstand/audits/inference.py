@@ -9,6 +9,7 @@ from cabstand.functions.csv_fields import DOUBLE_FORM, INTEGER_FORM, NULL_TOKENS
 from cabstand.operators.csv_typing import first_of_each_file
 from cabstand.operators.hints import broadcast_if_small
 from cabstand.sources.landing import Deliveries, archived_deliveries
+from cabstand.workspace import checkpoint
 
 # One bit for each form that a field is in. What all of a column's fields are in is their bitwise and.
 _PLAIN_INTEGER, _INTEGER, _DOUBLE, _TIMESTAMP = 1, 2, 4, 8
@@ -78,27 +79,29 @@ def infer_types(deliveries: Deliveries) -> DataFrame:
     return _column_types(deliveries.files, _records(deliveries))
 
 
-def table_definitions(deliveries: Deliveries, sample_rows: int = 100) -> DataFrame:
-    """For each file, a CREATE TABLE inferred from its first rows, and how many of all its rows would break it."""
+def _sql_name(name: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
 
-    def sql_name(name: Column) -> Column:
-        return F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
 
-    kind, columns = F.col("inferred_type"), F.col("columns")
+def sampled_columns(deliveries: Deliveries, sample_rows: int = 100) -> DataFrame:
+    """Each file's ``columns`` as its first rows suggest them: their type, definition and the form that fits."""
+    kind = F.col("inferred_type")
     sql_type = F.coalesce(*(F.when(kind == name, name.upper()) for name in _TYPES), F.lit("STRING"))
     needed_form = F.coalesce(*(F.when(kind == name, form) for name, (_, form) in _TYPES.items()))
     column = F.struct(
         "column_position",
         sql_type.alias("type"),
-        F.concat_ws(" ", sql_name(F.col("column_name")), sql_type).alias("definition"),
+        F.concat_ws(" ", _sql_name(F.col("column_name")), sql_type).alias("definition"),
         needed_form.alias("form"),
     )
-    records = _records(deliveries)
-    schemas = (
-        _column_types(deliveries.files, first_of_each_file(records, sample_rows))
-        .groupBy("file_name")
-        .agg(F.sort_array(F.collect_list(column)).alias("columns"))
-    )
+    types = _column_types(deliveries.files, first_of_each_file(_records(deliveries), sample_rows))
+    return types.groupBy("file_name").agg(F.sort_array(F.collect_list(column)).alias("columns"))
+
+
+def table_definitions(deliveries: Deliveries, sample_rows: int = 100) -> DataFrame:
+    """For each file, a CREATE TABLE inferred from its first rows, and how many of all its rows would break it."""
+    records, columns = _records(deliveries), F.col("columns")
+    schemas = checkpoint(sampled_columns(deliveries, sample_rows))
     misfits = F.zip_with(
         split_fields("csv_line"),
         columns["form"],
@@ -109,7 +112,7 @@ def table_definitions(deliveries: Deliveries, sample_rows: int = 100) -> DataFra
         .groupBy("file_name")
         .agg(F.count_if(F.array_contains(misfits, True)).alias("unfit_records"))
     )
-    table = sql_name(F.regexp_replace("file_name", r"\W+", "_"))
+    table = _sql_name(F.regexp_replace("file_name", r"\W+", "_"))
     return schemas.join(unfit, "file_name", "left").select(
         "file_name",
         F.array_join(columns["type"], ",").alias("column_types"),

@@ -15,22 +15,25 @@ from cabstand.sources.tables import read_table
 
 
 def audit_keys(rows: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """For each named set of columns, how often its values repeat and how many rows have a null in them."""
+    """For each named set of columns, how often its values repeat and how many rows have a null in them.
+
+    A key is counted from the counts of the next wider key that contains it, so nested keys share one scan.
+    """
+    size, counts = F.col("_rows"), {}
+    for key in sorted(set(map(frozenset, candidates.values())), key=len, reverse=True):
+        wider = [counted for columns, counted in counts.items() if key < columns]
+        source = wider[-1] if wider else rows.withColumn("_rows", F.lit(1))
+        counts[key] = source.groupBy(*sorted(key)).agg(F.sum(size).alias("_rows"))
 
     def audit(candidate: str, key: Sequence[str]) -> DataFrame:
-        size = F.col("count")
         has_null = F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in key))
-        return (
-            rows.groupBy(*key)
-            .count()
-            .agg(
-                F.lit(candidate).alias("candidate"),
-                F.sum(size).alias("row_count"),
-                F.count("*").alias("distinct_keys"),
-                F.count_if(size > 1).alias("repeated_keys"),
-                F.max(size).alias("largest_group"),
-                F.sum(F.when(has_null, size)).alias("null_rows"),
-            )
+        return counts[frozenset(key)].agg(
+            F.lit(candidate).alias("candidate"),
+            F.sum(size).alias("row_count"),
+            F.count("*").alias("distinct_keys"),
+            F.count_if(size > 1).alias("repeated_keys"),
+            F.max(size).alias("largest_group"),
+            F.sum(F.when(has_null, size)).alias("null_rows"),
         )
 
     audits = union_all(audit(candidate, key) for candidate, key in candidates.items())

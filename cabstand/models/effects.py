@@ -18,8 +18,8 @@ from cabstand.workspace import checkpoint
 _EFFECTS = 1 << 15
 # Each effect is drawn towards zero as if by this many average trips, which tames the rare categories.
 _PRIOR_TRIPS = 3.0
-# Held-out accuracy stops improving at about this many passes of the optimiser.
-_PASSES = 12
+# The optimiser goes on until a pass improves the loss by less than this fraction, however many that takes.
+_CONVERGENCE = {"tol": 1e-6, "maxIter": 2**31 - 1}
 
 
 def fit_and_store(
@@ -36,7 +36,7 @@ def fit_and_store(
     examples = checkpoint(cells.unionByName(defaults.coalesce(1), allowMissingColumns=True))
     [(trips,)] = examples.agg(F.sum("weight")).collect()
     hasher = FeatureHasher(numFeatures=_EFFECTS, inputCols=categories, categoricalCols=categories, outputCol="features")
-    regression.setParams(weightCol="weight", regParam=_PRIOR_TRIPS / trips, standardization=False, maxIter=_PASSES)
+    regression.setParams(weightCol="weight", regParam=_PRIOR_TRIPS / trips, standardization=False, **_CONVERGENCE)
     model = Pipeline(stages=[hasher, regression]).fit(examples)
     model.save(path)
     return model

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.hashing import fingerprint
-from cabstand.operators.hints import broadcast_if_few
+from cabstand.operators.hints import as_lookup, broadcast_if_few
 from cabstand.operators.joins import join_null_safe
 from cabstand.operators.ranking import weight_before
 from cabstand.workspace import checkpoint
 
 _BAND_BITS = 12
+_PRINT = ["_print", "_second_print"]
+_FEW_COPIES = 3
 
 
 def sample_each_group(rows: DataFrame, group: str, one_in: int, seed: int = 0, margin: float = 6) -> DataFrame:
@@ -23,33 +25,38 @@ def sample_each_group(rows: DataFrame, group: str, one_in: int, seed: int = 0, m
     values, so the sample depends on neither the order nor the partitioning of the input.
 
     Coin flips first thin each group to a few candidates more than it needs, ``margin`` standard deviations.
-    Should a group still come out short, they are repeated with a wider margin. Only candidates are sorted.
+    Should a group still come out short, they are repeated with a wider margin. All this works on 128-bit
+    fingerprints; only the few rows that can have been drawn are ever shuffled whole.
     """
     sizes = rows.groupBy(group).agg(F.count("*").alias("group_rows"))
     sizes = checkpoint(sizes.selectExpr("*", f"(group_rows + {one_in - 1:d}) DIV {one_in:d} AS _wanted"))
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    sized = join_null_safe(distinct, broadcast_if_few(sizes, sizes.count()), [group])
-    chance = F.shiftrightunsigned(fingerprint(rows.columns, seed), 11) / 2**53
+    sizes = broadcast_if_few(sizes, sizes.count())
+    printed = rows.withColumns({name: fingerprint(rows.columns, 2 * seed + n) for n, name in enumerate(_PRINT)})
+    sized = join_null_safe(printed.groupBy(group, *_PRINT).agg(F.count("*").alias("_rows")), sizes, [group])
+    chance = F.shiftrightunsigned("_print", 11) / 2**53
     for attempt in count():
         share = F.expr(f"least(1, (_wanted + {margin + 2**attempt - 1} * (sqrt(_wanted) + 3)) / group_rows)")
-        kept = F.floor(F.col("_copies") * share + chance)
+        kept = F.floor(F.col("_rows") * share + chance)
         candidates = checkpoint(sized.withColumn("_copies", kept).where("_copies > 0"))
         served = candidates.groupBy(group, "_wanted").agg(F.sum("_copies").alias("found")).where("found >= _wanted")
         if join_null_safe(sizes, served.select(group), [group], "left_anti").isEmpty():
-            return _draw(candidates, group, rows.columns, seed + 1)
+            break
 
+    # A row with few copies is a candidate only if its own coin says so. The others are looked up by fingerprint.
+    drawn, is_lucky = checkpoint(_draw(candidates, group, seed)), _FEW_COPIES * share + chance >= 1
+    unlucky = as_lookup(drawn.where(~is_lucky).select(*_PRINT, F.lit(True).alias("_is_listed")))
+    likely = join_null_safe(printed, sizes, [group]).join(unlucky, _PRINT, "left").where(is_lucky | F.col("_is_listed"))
+    fetched = likely.dropDuplicates(_PRINT).join(drawn.select(*_PRINT, "_drawn"), _PRINT)
+    return fetched.withColumn("_copy", F.expr("explode(sequence(1L, _drawn))")).select(*rows.columns, "group_rows")
 
-def _draw(candidates: DataFrame, group: str, columns: list[str], seed: int) -> DataFrame:
+
+def _draw(candidates: DataFrame, group: str, seed: int) -> DataFrame:
     """Line each group's candidates up in random order, and take ``_wanted`` evenly spaced ones from a random start."""
-    shuffled = candidates.withColumns({"_order": fingerprint(columns, seed), "_start": fingerprint([group], seed)})
-    placed = weight_before(shuffled, [group], F.shiftright("_order", 64 - _BAND_BITS), ["_order", *columns], "_copies")
+    started = candidates.withColumn("_start", fingerprint([group], seed))
+    placed = weight_before(started, [group], F.shiftright("_second_print", 64 - _BAND_BITS), _PRINT[::-1], "_copies")
 
     def drawn_before(position: str) -> str:
         return f"(CAST({position} AS decimal(19, 0)) * _wanted + pmod(_start, group_weight)) DIV group_weight"
 
-    return (
-        placed.selectExpr("*", f"{drawn_before('weight_before + _copies')} - {drawn_before('weight_before')} AS _drawn")
-        .where("_drawn > 0")
-        .selectExpr("*", "explode(sequence(1L, _drawn)) AS _copy")
-        .select(*columns, "group_rows")
-    )
+    drawn = f"{drawn_before('weight_before + _copies')} - {drawn_before('weight_before')} AS _drawn"
+    return placed.selectExpr("*", drawn).where("_drawn > 0")

@@ -72,6 +72,13 @@ def test_ranks_converge_on_a_slowly_mixing_graph_with_dead_ends(spark):
     assert dict(ranks.select("node", "score").collect()) == pytest.approx(stationary_scores(edges), rel=1e-5)
 
 
+def test_passes_of_page_rank_share_their_jobs(spark):
+    spark.sparkContext.setJobGroup("ranking", "counting the jobs of one ranking")
+    page_rank(listing(spark, random_edges(nodes=260, count=5_000), EDGES)).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("ranking")) < 40
+
+
 def test_travel_times_chain_the_median_legs(spark, data_dir):
     seconds = defaultdict(list)
     for source, target, taken in located_trips(data_dir):

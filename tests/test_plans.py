@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from cabstand.audits.inference import sampled_columns
 from cabstand.operators.csv_typing import type_lines, well_formed
 from cabstand.operators.hints import spread_if_small
 from cabstand.operators.paging import FILLED, parse_pages
@@ -15,7 +16,7 @@ from cabstand.plans.curation import trip_facts
 from cabstand.queries import find_queries
 from cabstand.services import GREEN
 from cabstand.session import changed_settings
-from cabstand.sources.landing import read_landing
+from cabstand.sources.landing import archived_deliveries, read_landing
 from cabstand.sources.tables import read_services, read_table
 from tests.samples import trip, write_csv
 
@@ -52,11 +53,27 @@ def test_filters_and_column_choices_reach_the_scan(spark, tables, name, pushed,
     assert schema.count(":") == columns
 
 
-@pytest.mark.parametrize("name", ["longest_trip_per_day", "scan_csv_sample", "infer_schema_ddl", "top_tip_per_zone"])
+@pytest.mark.parametrize("name", ["longest_trip_per_day", "scan_csv_sample", "top_tip_per_zone"])
 def test_top_rows_are_cut_down_before_the_shuffle(spark, tables, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES[name](spark, tables), "simple"))
 
 
+def test_the_sample_for_a_table_definition_is_cut_down_before_the_shuffle(spark, tables):
+    plan = plan_of(sampled_columns(archived_deliveries(spark, tables)), "simple")
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+def test_nested_keys_are_audited_from_one_scan(spark, tables):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert plan_of(QUERIES["merge_key_audit"](spark, tables), "simple").count("FileScan") == 1
+
+
+def test_a_sample_thins_whole_rows_before_it_shuffles_them(spark, tables):
+    plan = plan_of(QUERIES["sample_trips_by_zone"](spark, tables), "simple")
+    between_shuffle_and_scan = plan[: plan.index("FileScan")].rpartition("Exchange hashpartitioning")[2]
+    assert re.search("Filter .*_is_listed", between_shuffle_and_scan)
+
+
 def test_the_fact_table_takes_no_shuffle(spark, tables):
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(trip_facts(read_services(spark, tables), read_table(spark, tables, "taxi_zones")))
