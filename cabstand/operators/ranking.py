@@ -11,6 +11,11 @@ from cabstand.operators.hints import as_lookup
 from cabstand.operators.joins import join_null_safe
 
 
+def magnitude_band(value: Column) -> Column:
+    """Bands that grow geometrically with a number, so that a few thousand of them cover any range of amounts."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 16)
+
+
 def weight_before(
     rows: DataFrame, group: Sequence[str], band: Column, order: Sequence[Column | str], weight: str
 ) -> DataFrame:
@@ -47,9 +52,7 @@ def rank_descending(rows: DataFrame, column: str, rank_name: str) -> DataFrame:
     Only the distinct values are ranked, so the rows themselves never pass through a window.
     """
     value = F.col(column)
-    # Bands grow geometrically, so a few thousand of them cover any range of amounts.
-    band = -F.floor(F.signum(value) * F.log1p(F.abs(value)) * 16)
     counts = rows.groupBy(column).agg(F.count("*").alias("_rows"))
-    ahead = weight_before(counts, [], band, [value.desc()], "_rows")
+    ahead = weight_before(counts, [], -magnitude_band(value), [value.desc()], "_rows")
     ranks = ahead.select(column, (F.col("weight_before") + 1).alias(rank_name))
     return join_null_safe(rows, as_lookup(ranks), [column])
