@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.json_values import json_type, nested_values
 from cabstand.operators.hints import computed_once
-from cabstand.operators.paging import PAGE_KEY, feed_ends, live_records, live_stretches, on_live_pages, page_states
+from cabstand.operators.paging import (
+    PAGE_KEY,
+    feed_ends,
+    live_records,
+    live_stretches,
+    on_live_pages,
+    once_per_page,
+    page_states,
+)
 from cabstand.sources.tables import read_table
 from cabstand.workspace import checkpoint
 
@@ -35,14 +43,16 @@ def field_census(pages: DataFrame) -> DataFrame:
 
     fields = F.sort_array(F.transform(nested_values(F.col("record")), described))
     marked = F.transform("fields", lambda field, at: F.struct(field, ~field.eqNullSafe(F.get("fields", at - 1))))
-    parts = F.split("field", r"\.", 2)
-    return (
+    tallies = (
         live_records(pages)
         .withColumn("fields", computed_once(fields))
-        .select(*PAGE_KEY, "copy", F.inline(marked).alias("field", "is_first"))
-        .groupBy(*PAGE_KEY, "copy", "field")
+        .select(*PAGE_KEY, F.inline(marked).alias("field", "is_first"))
+        .groupBy(*PAGE_KEY, "field")
         .agg(F.count("*").alias("occurrences"), F.count_if("is_first").alias("rides"))
-        .dropDuplicates([*PAGE_KEY, "field"])
+    )
+    parts = F.split("field", r"\.", 2)
+    return (
+        once_per_page(tallies, pages, "occurrences", "rides")
         .groupBy(parts[1].alias("field_path"), parts[0].alias("json_type"))
         .agg(F.sum("occurrences").alias("occurrences"), F.sum("rides").alias("rides"))
     )
@@ -54,11 +64,10 @@ def page_overlaps(pages: DataFrame) -> DataFrame:
     An API that pages by offset repeats records when new ones arrive during a download. Records are equal
     if their keys and values are, in any order; equal ones on two adjacent pages pair off one to one.
     """
+    ride = F.unhex(F.sha2(F.to_json("record"), 256)).alias("ride")
+    tallies = live_records(pages).groupBy(*PAGE_KEY, ride).agg(F.count("*").alias("n"))
     return (
-        live_records(pages)
-        .groupBy(*PAGE_KEY, "copy", F.unhex(F.sha2(F.to_json("record"), 256)).alias("ride"))
-        .agg(F.count("*").alias("n"))
-        .dropDuplicates([*PAGE_KEY, "ride"])
+        once_per_page(tallies, pages, "n")
         .selectExpr("feed_id", "ride", "stack(2, page_number, n, 0L, page_number + 1, 0L, n) AS (page, here, before)")
         .groupBy("feed_id", "page", "ride")
         .agg(F.sum("here").alias("here"), F.sum("before").alias("before"))

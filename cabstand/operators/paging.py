@@ -6,7 +6,7 @@ absent, empty or broken, and any others are stale leftovers. A page may have bee
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
@@ -107,11 +107,13 @@ def on_live_pages(rows: DataFrame, stretches: DataFrame) -> DataFrame:
 
 
 def live_records(pages: DataFrame) -> DataFrame:
-    """Every ``record`` of the live pages as a variant, with its page's key and a number for the saved ``copy``.
-
-    A page that was saved twice comes twice, so that callers can reduce the copies before they drop all but one.
-    """
+    """Every ``record`` of the live pages as a variant, with its page's key. A page that was saved twice comes twice."""
     pages = spread_if_small(pages)
     live = on_live_pages(pages, as_lookup(live_stretches(feed_ends(parse_pages(pages)))))
-    copies = parse_pages(live, VariantType()).withColumn("copy", F.monotonically_increasing_id())
-    return copies.select(*PAGE_KEY, "copy", F.explode("records").alias("record"))
+    return parse_pages(live, VariantType()).select(*PAGE_KEY, F.explode("records").alias("record"))
+
+
+def once_per_page(tallies: DataFrame, pages: DataFrame, *counts: str) -> DataFrame:
+    """Divide ``counts`` that were taken over all copies of a page by their number. So no body is ever shuffled."""
+    copies = pages.groupBy(*PAGE_KEY).agg(F.count("*").alias("copies"))
+    return tallies.join(copies, PAGE_KEY).withColumns({name: F.expr(f"{name} DIV copies") for name in counts})
