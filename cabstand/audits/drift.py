@@ -24,8 +24,8 @@ def value_drift(trips: DataFrame) -> DataFrame:
         if kind in ("bigint", "double")
     ]
     # ``whole`` tells apart the integers that are too large for a double to do so.
-    values = trips.selectExpr("file_name", f"stack({len(numbers)}, {', '.join(numbers)}) AS (column_name, value, whole)")
-    counts = checkpoint(values.groupBy(*values.columns).count())
+    stacked = f"stack({len(numbers)}, {', '.join(numbers)}) AS (column_name, value, whole)"
+    counts = checkpoint(trips.selectExpr("file_name", stacked).groupBy(*_SERIES, "value", "whole").count())
 
     before = Window.partitionBy("column_name").orderBy("file_name")
     pairs = checkpoint(

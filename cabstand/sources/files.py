@@ -26,7 +26,8 @@ REPLACED = "_replaced"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # This library's own folders, and the markers and side files of Spark and Hadoop.
 _BOOKKEEPING = re.compile(
-    rf"_staging_[0-9a-f]+|_journal|{REPLACED}|_SUCCESS|_temporary|(_spark|_common)?_metadata|\.spark-staging.*|\..*\.crc"
+    rf"_staging_[0-9a-f]+|_journal|{REPLACED}"
+    r"|_SUCCESS|_temporary|(_spark|_common)?_metadata|\.spark-staging.*|\..*\.crc"
 )
 
 

@@ -62,7 +62,8 @@ def test_a_file_is_flagged_only_beyond_twice_or_half_the_usual(spark):
 
 def test_drift_is_the_widest_gap_between_two_distributions(spark):
     big = 2**60
-    rows = [("a", big, 0.0), ("a", None, 1.0), *(("b", big + 1, x) for x in (-0.0, 1.0, 1.0, 2.0)), ("c", big + 1, None)]
+    rows = [("a", big, 0.0), ("a", None, 1.0), ("c", big + 1, None)]
+    rows += [("b", big + 1, x) for x in (-0.0, 1.0, 1.0, 2.0)]
     expected = [
         *[("b", "n", "a", 0.0, 0.5, 1.0), ("b", "x", "a", 0.0, 0.0, 0.25)],
         *[("c", "n", "b", 0.0, 0.0, 0.0), ("c", "x", "b", 1.0, 0.0, None)],

@@ -68,8 +68,9 @@ def test_the_rollup_tells_a_null_borough_from_the_total(spark, zones):
 
 
 def test_a_routes_tip_rate_counts_only_paid_card_trips(spark, zones):
-    trips = [trip(fare_amount=8.0, tip_amount=2.0), trip(minutes=20, payment_type=2), trip(minutes=None, fare_amount=0.0)]
-    routes = summarise_routes(frame(spark, [*trips, trip(dolocationid=3, tip_amount=None)]), zones)
+    trips = [trip(fare_amount=8.0, tip_amount=2.0), trip(minutes=20, payment_type=2)]
+    trips += [trip(minutes=None, fare_amount=0.0), trip(dolocationid=3, tip_amount=None)]
+    routes = summarise_routes(frame(spark, trips), zones)
     assert_rows(routes, [("Twin", "Twin", 3, 30.0, 15.0, 0.25), ("Twin", "Quay", 1, 10.0, 10.0, None)])
 
 
@@ -81,7 +82,8 @@ def test_unrecorded_tips_rank_first_and_equal_ones_alike(spark, zones):
 
 
 def test_every_zone_that_earned_the_top_tip_is_listed(spark, zones):
-    trips = [trip(dolocationid=zone, tip_amount=tip) for zone, tip in [(3, 7.0), (3, 7.0), (4, 7.0), (5, 6.0), (99, 8.0)]]
+    tips = [(3, 7.0), (3, 7.0), (4, 7.0), (5, 6.0), (99, 8.0)]
+    trips = [trip(dolocationid=zone, tip_amount=tip) for zone, tip in tips]
     best = best_tips_each_month(frame(spark, [*trips, trip("2024-02-01", tip_amount=0.0)]), zones)
     assert_rows(best, [("2024-01", "Twin", "Quay", 7.0, 2), ("2024-01", "Twin", None, 7.0, 1)])
 
