@@ -87,8 +87,8 @@ def _repeats(docs: DataFrame, window: int) -> DataFrame:
 
     # Listing the one copy that stays, and not the many that go, needs no join on the repeated content.
     firsts = (
-        picked(docs.select("doc_id", "text"), suspects)
-        .select("key", F.inline(let(_lines("row.text"), spelt_out)).alias("chunk", "content"))
+        picked(docs, suspects)
+        .select("key", F.inline(let(_lines("text"), spelt_out)).alias("chunk", "content"))
         .groupBy("content")
         .agg(F.min(F.struct("key", "chunk")).alias("first"))
         .groupBy(F.col("first.key").alias("key"))

@@ -148,7 +148,7 @@ def _classified_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = summarise_texts(docs, likeness.buckets("text"))
     stars = _bucket_stars(texts)
     wanted = texts.join(stars, "text_id", "left_semi").select("key", "text_id")
-    candidates = stored(picked(docs.select("doc_id", "text"), wanted).select("text_id", "row.text"), "candidates")
+    candidates = stored(picked(docs, stored(wanted, "wanted")).select("text_id", "text"), "candidates")
 
     spokes = stars.where("text_id != partner")
     labels = _labels(_verified(spokes, candidates, likeness))
@@ -187,7 +187,7 @@ def classify_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each class, unchanged: that with the smallest ``doc_id``, once even if it is repeated."""
     firsts = _classified_texts(docs, likeness).groupBy("label").agg(F.min("key").alias("key"))
-    return unpacked(picked(docs, firsts.select("key")))
+    return unpacked(packed(docs, key=document_key()).join(firsts, "key").dropDuplicates(["key"]))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

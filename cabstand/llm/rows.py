@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.expressions import or_empty
+from cabstand.operators.hints import MAX_BROADCAST_BYTES
 from cabstand.workspace import shuffle_partitions, stored
 
 _MIN_ROWS_PER_SALT = 100
+_BITS_PER_KEY = 32
+# The size of the bitmaps that Spark's bitmap functions make.
+_BITMAP_BYTES = 4096
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
@@ -45,9 +49,27 @@ def summarise_texts(docs: DataFrame, summary: Column) -> DataFrame:
     return stored(texts.withColumn("text_id", F.monotonically_increasing_id()), "texts")
 
 
+def sift(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, part rows into those whose ``key`` may be in the stored table ``listed``, and the rest.
+
+    This spares most texts the join with a table that concerns few of them. The test is a broadcast bitmap of hashes,
+    of 16 MB at most. If that would be mostly ones, all rows count as possibly listed.
+    """
+    n_keys, max_bits = listed.count(), 8 * MAX_BROADCAST_BYTES
+    if n_keys > max_bits:
+        return rows, rows.limit(0)
+    slot = F.pmod(F.xxhash64(key), F.lit(min(_BITS_PER_KEY * (n_keys + 1), max_bits)))
+    place = {"bitmap": F.floor(slot / (8 * _BITMAP_BYTES)), "bit": (slot % (8 * _BITMAP_BYTES)).cast("int")}
+    bitmaps = listed.withColumns(place).groupBy("bitmap").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    is_set = F.expr("getbit(int(conv(hex(substr(bits, shiftright(bit, 3) + 1, 1)), 16, 10)), bit & 7) <=> 1")
+    tested = rows.withColumns(place).join(F.broadcast(bitmaps), "bitmap", "left")
+    return tested.where(is_set).select(*rows.columns), tested.where(~is_set).select(*rows.columns)
+
+
 def picked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``wanted``, which has one row per document ``key``, with that document as ``row``."""
-    return packed(docs, key=document_key()).join(wanted, "key").dropDuplicates(["key"])
+    """The stored table ``wanted``, which has one row per document ``key``, with that document's ``text``."""
+    likely, _ = sift(docs.select(document_key().alias("key"), "text"), wanted, "key")
+    return likely.join(wanted, "key").dropDuplicates(["key"])
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:
@@ -67,3 +89,10 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column,
     spread = rows.join(hot, key, "left").withColumn("salt", salt).drop("salts")
     repeated = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [key, "salt"], how).drop("salt")
+
+
+def annotated(rows: DataFrame, notes: DataFrame, key: str, spread_by: Column | None = None) -> DataFrame:
+    """Left-join wide rows to stored ``notes`` on a few of them; with ``spread_by``, as ``join_groups`` does."""
+    likely, others = sift(rows, notes, key)
+    noted = likely.join(notes, key, "left") if spread_by is None else join_groups(likely, notes, key, spread_by, "left")
+    return noted.unionByName(others, allowMissingColumns=True)

@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType
 
 from cabstand.frames import union_all
 from cabstand.llm.expressions import between_ranges, let, or_empty
-from cabstand.llm.rows import join_groups, packed, picked, summarise_texts, text_digest, unpacked
+from cabstand.llm.rows import annotated, join_groups, packed, picked, summarise_texts, text_digest, unpacked
 from cabstand.llm.suffix_buckets import Windows
 from cabstand.llm.tables import read_documents
 from cabstand.workspace import shuffle_partitions, stored
@@ -48,7 +48,7 @@ def _suspect_pieces(docs: DataFrame, texts: DataFrame) -> DataFrame:
     shared = stored(pieces.groupBy("lead").agg(F.count("*").alias("members")).where("members > 1"), "leads")
     suspects = join_groups(pieces, shared, "lead", F.struct("text_id", "start")).groupBy("text_id")
     wanted = suspects.agg(F.collect_list(F.struct("start", "anchor", "size")).alias("suspects"))
-    wanted = picked(docs.select("doc_id", "text"), wanted.join(texts.select("text_id", "key"), "text_id"))
+    wanted = picked(docs, stored(wanted.join(texts.select("text_id", "key"), "text_id"), "wanted"))
 
     def cut(data: Column) -> Column:
         def spell(piece: Column) -> Column:
@@ -58,7 +58,7 @@ def _suspect_pieces(docs: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform("suspects", spell)
 
     spelt = F.inline(let(F.col("text").cast("binary"), cut)).alias("start", "end", "anchor", "bytes")
-    return stored(wanted.select("text_id", "suspects", "row.text"), "suspects").select("text_id", spelt)
+    return stored(wanted.drop("key"), "suspects").select("text_id", spelt)
 
 
 def _compare_in_buckets(pieces: DataFrame, windows: Windows, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
@@ -123,7 +123,7 @@ def remove_repeated_substrings(
     needs some five times as much memory.
     """
     ranges = _removed_ranges(docs, Windows(min_bytes), bucket_bytes)
-    rows = join_groups(packed(docs, digest=text_digest()), ranges, "digest", F.col("row.doc_id"), "left")
+    rows = annotated(packed(docs, digest=text_digest()), ranges, "digest", F.col("row.doc_id"))
     removed = F.coalesce("removed", F.array().cast(_RANGES))
 
     def remainder(data: Column) -> Column:

@@ -68,7 +68,9 @@ def test_equal_words_and_only_those_hash_alike():
     assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
 
 
-@pytest.mark.parametrize(("left", "right"), [((1, 1, 0), (0, 1, 1)), ((3, 100, 7), (5, 77, 0)), ((600, 1, 1), (900, 2, 1))])
+@pytest.mark.parametrize(
+    ("left", "right"), [((1, 1, 0), (0, 1, 1)), ((3, 100, 7), (5, 77, 0)), ((600, 1, 1), (900, 2, 1))]
+)
 def test_slots_agree_as_often_as_the_bags_overlap(left, right):
     def bags(weights):
         texts = ["".join(f"w{trial}-{at} " * weight for at, weight in enumerate(weights)) for trial in range(400)]
