@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.llm.expressions import NON_BLANK, between_ranges, let, or_empty
-from cabstand.llm.rows import document_key, join_groups, packed, picked, unpacked
+from cabstand.llm.rows import annotated, document_key, join_groups, packed, picked, unpacked
 from cabstand.llm.tables import read_documents
 from cabstand.workspace import stored
 
@@ -111,7 +111,7 @@ def _cleaned(docs: DataFrame, window: int) -> DataFrame:
         return F.concat_ws("\n", F.flatten(kept))
 
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(let(_lines("row.text"), remainder))
-    return packed(docs, key=document_key()).join(removals, "key", "left").withColumn("text", text)
+    return annotated(packed(docs, key=document_key()), removals, "key").withColumn("text", text)
 
 
 def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
