@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.llm.expressions import NON_BLANK, between_ranges, let, or_empty
-from cabstand.llm.rows import annotated, document_key, join_groups, packed, picked, unpacked
+from cabstand.llm.rows import annotated, document_key, packed, sift, unpacked
 from cabstand.llm.tables import read_documents
 from cabstand.workspace import stored
 
@@ -73,38 +73,25 @@ def _fingerprint(content: Column) -> Column:
 def _repeats(docs: DataFrame, window: int) -> DataFrame:
     """Per document ``key``, the chunks to be ``removed``."""
 
-    def hashed(lines: Column) -> Column:
-        return F.transform(_chunks(lines, window), lambda chunk: F.struct(chunk, _fingerprint(_content(lines, chunk))))
-
     def spelt_out(lines: Column) -> Column:
-        return F.transform("suspects", lambda chunk: F.struct(chunk, _content(lines, chunk)))
+        return F.transform(_chunks(lines, window), lambda chunk: F.struct(chunk, _content(lines, chunk)))
 
-    chunked = docs.select(document_key().alias("key"), let(_lines("text"), hashed).alias("chunks"))
-    chunks = stored(chunked, "chunks").select("key", F.inline("chunks").alias("chunk", "hash"))
-    shared = stored(chunks.groupBy("hash").agg(F.count("*").alias("members")).where("members > 1"), "shared_chunks")
-    suspects = join_groups(chunks, shared, "hash", F.struct("key", "chunk"))
-    suspects = stored(suspects.groupBy("key").agg(F.collect_set("chunk").alias("suspects")), "suspects")
+    cut = F.inline(let(_lines("text"), spelt_out)).alias("chunk", "content")
+    chunks = docs.select(document_key().alias("key"), "text").select("key", cut)
+    chunks = chunks.withColumn("hash", _fingerprint(F.col("content")))
+    shared = stored(chunks.groupBy("hash").count().where("count > 1"), "shared_chunks")
+    suspects, _ = sift(chunks, shared, "hash")
+    suspects = stored(suspects.select("hash", "content", F.struct("key", "chunk").alias("place")), "suspects")
 
     # Listing the one copy that stays, and not the many that go, needs no join on the repeated content.
-    firsts = (
-        picked(docs, suspects)
-        .select("key", F.inline(let(_lines("text"), spelt_out)).alias("chunk", "content"))
-        .groupBy("content")
-        .agg(F.min(F.struct("key", "chunk")).alias("first"))
-        .groupBy(F.col("first.key").alias("key"))
-        .agg(F.collect_list("first.chunk").alias("staying"))
-    )
-
-    def going(edge: str) -> Column:
-        return F.sort_array(F.array_except(f"suspects.{edge}", F.coalesce(f"staying.{edge}", F.array()))).alias(edge)
-
-    removed = F.arrays_zip(going("start"), going("end"))
-    return suspects.join(firsts, "key", "left").select("key", removed.alias("removed"))
+    firsts = suspects.groupBy("hash", "content").agg(F.min("place").alias("place"))
+    going = suspects.join(firsts, "place", "left_anti").select("place.*")
+    return going.groupBy("key").agg(F.sort_array(F.collect_set("chunk")).alias("removed"))
 
 
 def _cleaned(docs: DataFrame, window: int) -> DataFrame:
     """The packed documents with their ``removed`` chunks, null if there are none, and the remaining ``text``."""
-    removals = stored(_repeats(docs, window).where(F.size("removed") > 0), "removed_chunks")
+    removals = stored(_repeats(docs, window), "removed_chunks")
 
     def remainder(lines: Column) -> Column:
         kept = between_ranges(F.col("removed"), F.size(lines), lambda position, size: F.slice(lines, position, size))

@@ -94,5 +94,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column,
 def annotated(rows: DataFrame, notes: DataFrame, key: str, spread_by: Column | None = None) -> DataFrame:
     """Left-join wide rows to stored ``notes`` on a few of them; with ``spread_by``, as ``join_groups`` does."""
     likely, others = sift(rows, notes, key)
+    # Hashing the notes of each partition saves sorting the wide rows.
+    notes = notes.hint("shuffle_hash")
     noted = likely.join(notes, key, "left") if spread_by is None else join_groups(likely, notes, key, spread_by, "left")
     return noted.unionByName(others, allowMissingColumns=True)
