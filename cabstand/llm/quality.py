@@ -5,7 +5,7 @@ The default thresholds follow Rae et al., "Scaling Language Models" (2021), appe
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,23 +64,33 @@ STOP_WORDS = frozenset(
 _LETTERS_OF_A_WORD = rf"(\p{{L}}++){NON_BLANK}*+"
 
 
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another one shares. Sorting the entries must bring equal keys together."""
+
+    def pick(ordered: Column, keys: Column) -> Column:
+        return F.filter(ordered, lambda _, at: (keys[at] == F.get(keys, at - 1)) | (keys[at] == F.get(keys, at + 1)))
+
+    return let(F.sort_array(entries), lambda ordered: let(F.transform(ordered, key), lambda keys: pick(ordered, keys)))
+
+
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a three-word window that the text holds more than once."""
+    """How many words lie in a three-word window that the text holds more than once.
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, rank: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, rank - 1)["window"], F.get(ordered, rank + 1)["window"])
+    Windows are first sorted as numbers, a hash above a position. Only those with equal hashes are spelt out.
+    """
 
-        spans = F.transform(F.filter(ordered, has_twin), lambda entry: F.sequence(entry["at"], entry["at"] + 2))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
 
-    def repeats(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at")))
-        any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeat, let(F.sort_array(entries), covered)).otherwise(0)
+    def spelt_out(number: Column) -> Column:
+        at = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("window"), at.alias("at"))
 
     openers = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.transform(openers, lambda word, at: F.concat_ws(" ", word, words[at + 1], words[at + 2])), repeats)
+    numbers = F.transform(openers, lambda _, at: F.shiftleft(F.hash(*window(at)).cast("long"), 32).bitwiseOR(at))
+    suspects = F.transform(_with_twins(numbers, lambda number: F.shiftright(number, 32)), spelt_out)
+    starts = _with_twins(suspects, lambda entry: entry["window"])["at"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
 
 def _measures(text: Column, stop_words: Collection[str]) -> Column:
