@@ -7,7 +7,6 @@ import io
 from collections.abc import Iterable, Iterator
 from itertools import count
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cabstand.frames import listing
-from cabstand.sources.files import Folder
+from cabstand.sources.files import Folder, as_uri
 
 CHUNK_BYTES = 64 << 10
 RECORD_END = b"\r\n\r\n"
@@ -30,11 +29,6 @@ _ROW_OVERHEAD_BYTES = 1 << 10
 _MAX_HEAD_BYTES = 16 << 20
 
 
-def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a fully qualified Hadoop path, and the path within it."""
-    return fs.FileSystem.from_uri(quote(path, safe="/:@"))
-
-
 def _read_head(stream: BinaryIO, limit: int) -> bytes:
     """Lines up to and including an empty one, but no more than ``limit`` bytes."""
     head = bytearray()
@@ -75,7 +69,7 @@ def _record_chunks(stream: BinaryIO, headers: dict[str, str], chunk_bytes: int)
 
 
 def _archive_chunks(path: str, chunk_bytes: int) -> Iterator[tuple]:
-    system, inner = file_system(path)
+    system, inner = fs.FileSystem.from_uri(path)
     with io.BufferedReader(system.open_input_stream(inner), CHUNK_BYTES) as stream:
         for number in count():
             try:
@@ -115,5 +109,6 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
         for rows in _in_batches(chunks, arrow_schema.get_field_index("data")):
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
-    found = [(entry.path,) for entry in Folder(spark, folder).entries() if entry.name.endswith((".warc", ".warc.gz"))]
+    entries = Folder(spark, folder).entries()
+    found = [(as_uri(entry.path),) for entry in entries if entry.name.endswith((".warc", ".warc.gz"))]
     return listing(spark, found, "path string").repartitionByRange(max(len(found), 1), "path").mapInArrow(read, schema)

@@ -13,14 +13,15 @@ from datetime import UTC, datetime
 from itertools import chain
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.llm.expressions import let, or_empty
-from cabstand.llm.rows import join_groups
+from cabstand.llm.rows import annotated
 from cabstand.llm.tables import read_pages
-from cabstand.llm.warc_reader import CHUNK_BYTES, RECORD_END, file_system, read_archives
-from cabstand.sources.files import Folder
+from cabstand.llm.warc_reader import CHUNK_BYTES, RECORD_END, read_archives
+from cabstand.sources.files import Folder, as_uri
 from cabstand.workspace import scratch_folder, stored
 
 MIN_REVISIT_BYTES = 100
@@ -56,9 +57,9 @@ def _records(pages: DataFrame, date: str, min_revisit_bytes: int) -> DataFrame:
         F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url").alias("page"),
         or_empty("html").cast("binary").alias("payload"),
     ).withColumn("digest", F.sha2(payload, 256))
-    groups = keyed.where(F.length(payload) >= min_revisit_bytes).groupBy("digest")
+    groups = keyed.groupBy("digest")
     repeated = groups.agg(F.min(page).alias("original"), F.count("*").alias("members")).where("members > 1")
-    linked = join_groups(keyed, stored(repeated, "payloads"), "digest", page, "left")
+    linked = annotated(keyed, stored(repeated, "payloads"), "digest", page)
 
     is_revisit = original.isNotNull()
     http_head = _head(
@@ -78,7 +79,8 @@ def _records(pages: DataFrame, date: str, min_revisit_bytes: int) -> DataFrame:
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.length(http_head) + F.when(is_revisit, 0).otherwise(F.length(payload)),
     }
-    named = linked.withColumns({"original": F.when(original != page, original), "record_id": _record_id(page, date)})
+    revisited = F.when((original != page) & (F.length(payload) >= min_revisit_bytes), original)
+    named = linked.withColumns({"original": revisited, "record_id": _record_id(page, date)})
     return named.select(
         "record_id",
         F.concat(_head("WARC/1.1", fields), http_head).cast("binary").alias("head"),
@@ -104,7 +106,7 @@ def _chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
 
 def _write_archive(path: str, chunks: Iterator[tuple[bytes, bool]], archive_bytes: int) -> None:
     """Take chunks until they run out, or a record ends beyond ``archive_bytes``."""
-    system, inner = file_system(path)
+    system, inner = fs.FileSystem.from_uri(path)
     with system.open_output_stream(inner, compression=None) as archive:
         member = None
         for data, is_last in chunks:
@@ -136,7 +138,7 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     chunks = _chunks(_records(pages, date, min_revisit_bytes), chunk_bytes)
     with target.staging() as staging:
-        prefix = target / staging
+        prefix = as_uri(target / staging)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs = chain.from_iterable(zip(batch["data"], batch["is_last"]) for batch in batches)
