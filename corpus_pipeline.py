@@ -6,6 +6,8 @@ the columns that they were given. Nulls, repeated rows and empty tables are trea
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from cabstand.llm.mixing import cycled_weights, mix_sources
 from cabstand.llm.near_duplicates import drop_near_duplicates
 from cabstand.llm.quality import drop_low_quality
 from cabstand.llm.tables import read_documents
+from cabstand.session import build_session
 from cabstand.workspace import stored
 
 
@@ -62,3 +65,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a data folder's documents into a training mix.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    given = parser.parse_args()
+    with build_session("corpus pipeline") as session:
+        run(session, given.data_dir).write.parquet(given.output)
