@@ -95,8 +95,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return paths.selectExpr("source", "target", f"cost DIV {_HOP_RANGE} AS length", f"cost % {_HOP_RANGE} AS hops")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every linked ``node`` with its ``component``, the smallest node connected to it, and that one's ``size``.
+def component_stars(edges: DataFrame) -> DataFrame:
+    """Every ``node`` that is connected to a smaller one, with the smallest of those as its ``component``.
 
     A node's parent is the smallest of itself and its neighbours. Each pass moves the link to the parent up to the
     grandparent, and every other link to the parents of its ends, until each component is a star. Links never
@@ -113,13 +113,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Checkpointed, because Spark does not split a skewed join that reads straight from an aggregate.
         nodes = checkpoint(ends.groupBy("node").agg(F.min("low").alias("parent"), F.count("*").alias("degree")))
         node_count, unsettled = nodes.selectExpr("count(*)", "count_if(parent != node AND degree > 1)").first()
-        nodes = broadcast_if_few(nodes, node_count)
         if not unsettled:
-            break
+            return links.toDF("node", "component")
+        nodes = broadcast_if_few(nodes, node_count)
         links = ordered(
             links.join(nodes.selectExpr("node AS high", "parent"), "high")
             .join(nodes.selectExpr("node AS low", "parent AS target"), "low")
             .selectExpr("if(low = parent, high, parent) AS source", "target")
         )
-    centres = nodes.where("node = parent").selectExpr("node", "node AS component", "degree + 1 AS size")
-    return centres.unionByName(links.toDF("node", "component").join(centres.drop("node"), "component"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Every linked ``node`` with its ``component``, the smallest node connected to it, and that one's ``size``."""
+    stars = component_stars(edges)
+    sizes = checkpoint(stars.groupBy("component").agg((F.count("*") + 1).alias("size")))
+    return sizes.selectExpr("component AS node", "*").unionByName(stars.join(sizes, "component"))
