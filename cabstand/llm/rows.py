@@ -75,9 +75,9 @@ def picked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:
     """Join rows to their group, spreading the rows of a large group over many tasks by ``spread_by``.
 
-    ``groups`` is a stored table with one row per ``key`` and that group's number of rows in ``members``. Only
-    groups that exceed one partition's share are salted, so the broadcast list of them is shorter than the
-    number of partitions.
+    ``groups`` is a stored table with one row per ``key`` and that group's number of rows in ``members``; for a
+    left join it should list every large group. Only groups that exceed one partition's share are salted, so the
+    broadcast list of them is shorter than the number of partitions.
     """
     total, largest = groups.agg(F.sum("members"), F.max("members")).first()
     share = max((total or 0) / shuffle_partitions(rows.sparkSession), _MIN_ROWS_PER_SALT)

@@ -22,23 +22,30 @@ from cabstand.llm.expressions import between_ranges, let, or_empty
 from cabstand.llm.rows import annotated, join_groups, packed, picked, summarise_texts, text_digest, unpacked
 from cabstand.llm.suffix_buckets import Windows
 from cabstand.llm.tables import read_documents
+from cabstand.session import changed_settings
 from cabstand.workspace import shuffle_partitions, stored
 
 MIN_BYTES = 400
 BUCKET_BYTES = 32 << 20
 
+# Spark picks the splitters from whole suffixes that it collects, so its sample is kept small.
+_SAMPLE_SETTING = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+_SAMPLES = 50_000
+_SAMPLES_PER_BUCKET = (4, 20)
+
+_PIECES = "text_id long, start int, end int, anchor int, bytes binary"
 _RANGES = "array<struct<start: int, end: int>>"
-_SURVEY = f"struct<pieces: array<struct<lead: bigint, start: int, anchor: int, size: int>>, repeats: {_RANGES}>"
+_OUTLINE = f"struct<pieces: array<struct<lead: bigint, start: int, anchor: int, size: int>>, repeats: {_RANGES}>"
 
 
-def _surveyed_texts(docs: DataFrame, windows: Windows) -> DataFrame:
-    arrow_type = to_arrow_type(DataType.fromDDL(_SURVEY))
+def _outlined_texts(docs: DataFrame, windows: Windows) -> DataFrame:
+    arrow_type = to_arrow_type(DataType.fromDDL(_OUTLINE))
 
-    def survey(texts: pa.Array) -> pa.Array:
-        return pa.array([windows.survey(text.as_py()) for text in texts], arrow_type)
+    def outline(texts: pa.Array) -> pa.Array:
+        return pa.array([windows.outline(text.as_py()) for text in texts], arrow_type)
 
     data = or_empty("text").cast("binary")
-    summary = F.struct(F.arrow_udf(survey, _SURVEY)(data).alias("found"), F.length(data).alias("n_bytes"))
+    summary = F.struct(F.arrow_udf(outline, _OUTLINE)(data).alias("found"), F.length(data).alias("n_bytes"))
     return summarise_texts(docs, summary).select("*", "summary.found.*", "summary.n_bytes").drop("summary")
 
 
@@ -73,7 +80,10 @@ def _compare_in_buckets(pieces: DataFrame, windows: Windows, bucket_bytes: int)
     # With the place as a last key, splitters can fall between equal suffixes, so no bucket outgrows its share.
     suffix = F.substr("bytes", F.col("anchor") + 1)
     buckets = pieces.repartitionByRange(n_buckets, suffix, "text_id", "start")
-    found = stored(buckets.mapInArrow(compare, "text_id long, start int, end int, anchor int, bytes binary"), "buckets")
+    fewest, most = _SAMPLES_PER_BUCKET
+    samples = min(max(_SAMPLES // n_buckets, fewest), most)
+    with changed_settings(pieces.sparkSession, {_SAMPLE_SETTING: str(samples)}):
+        found = stored(buckets.mapInArrow(compare, _PIECES), "buckets")
     return found.where("bytes IS NULL").select("text_id", "start", "end"), found.where("bytes IS NOT NULL")
 
 
@@ -95,7 +105,7 @@ def _merged(starts: Column, ends: Column) -> Column:
 
 
 def _removed_ranges(docs: DataFrame, windows: Windows, bucket_bytes: int) -> DataFrame:
-    texts = _surveyed_texts(docs, windows)
+    texts = _outlined_texts(docs, windows)
     forward, left_open = _compare_in_buckets(_suspect_pieces(docs, texts), windows, bucket_bytes)
     backward, left_open = _compare_in_buckets(left_open, windows, bucket_bytes)
     copied = texts.where((F.col("members") > 1) & (F.col("n_bytes") >= windows.length))
@@ -107,7 +117,8 @@ def _removed_ranges(docs: DataFrame, windows: Windows, bucket_bytes: int) -> Dat
         _compare_directly(left_open, windows.length),
     ]
     edges = (F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end"))
-    by_text = union_all(ranges).groupBy("text_id").agg(*edges).join(texts, "text_id")
+    by_text = texts.join(union_all(ranges).groupBy("text_id").agg(*edges), "text_id", "left")
+    by_text = by_text.where("start IS NOT NULL OR members > 1")
     return stored(by_text.select("digest", "members", _merged(F.col("start"), F.col("end")).alias("removed")), "ranges")
 
 

@@ -85,7 +85,7 @@ class Windows:
         starts, ends = np.append(0, changes), np.append(changes, len(least)) + self.length - 1
         return zip(starts.tolist(), (least[starts] & _POSITION).tolist(), ends.tolist())
 
-    def survey(self, text: bytes) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, int]]]:
+    def outline(self, text: bytes) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, int]]]:
         """A text's pieces, each behind the hash of its lead, and the ranges of pieces that it holds twice.
 
         Of equal pieces only the first is listed; a text that keeps repeating one word would otherwise have a piece

@@ -61,7 +61,7 @@ def test_a_text_longer_than_one_block_of_windows(spark):
 
 
 def test_a_run_of_one_word_yields_few_pieces():
-    pieces, repeats = Windows(400).survey(b"go " * 100_000)
+    pieces, repeats = Windows(400).outline(b"go " * 100_000)
     assert len(pieces) <= 3 and len(repeats) == 1
 
 
