@@ -18,7 +18,7 @@ from cabstand.llm.words import GOLDEN, PORTION_ROWS, mix, offsets_of, places_wit
 _TEXT_BITS = np.uint64((PORTION_ROWS - 1).bit_length())
 _SHINGLE_BITS = np.uint64(64) - _TEXT_BITS
 _HALF, _LOW_HALF = np.uint64(32), np.uint64(0xFFFFFFFF)
-_POINTS_PER_ROUND = 1 << 15
+_POINTS_PER_STEP = 1 << 15
 
 
 class Bags(NamedTuple):
@@ -113,7 +113,7 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
         single = covered & (ranges.width == 1)
         owner, time, seed = (np.concatenate([old, new[single]]) for old, new in zip(levels, ranges))
 
-        burst = min(max(_POINTS_PER_ROUND // max(len(owner), 1), 1), size)
+        burst = min(max(_POINTS_PER_STEP // max(len(owner), 1), 1), size)
         seeds = seed + np.arange(1, burst + 1, dtype=np.uint64)[:, None] * GOLDEN
         draws = mix(seeds)
         times = np.cumsum(np.vstack([time, _waiting_time(draws)]), axis=0)

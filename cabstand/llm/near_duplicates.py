@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from cabstand.llm.bag_minhash import Bags, band_keys, level_tokens, shingle_bags, weighted_jaccard
 from cabstand.llm.expressions import or_empty
-from cabstand.llm.rows import document_key, join_groups, packed, picked, summarise_texts, unpacked
+from cabstand.llm.rows import document_key, join_groups, packed, picked, sift, summarise_texts, unpacked
 from cabstand.llm.tables import read_documents
 from cabstand.llm.words import as_lists, portions
-from cabstand.operators.graphs import connected_components
+from cabstand.operators.graphs import component_stars
 from cabstand.workspace import stored
 
 # Keeps rounding from excluding a pair that lies exactly on the threshold.
@@ -80,8 +80,7 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _labels(links: DataFrame) -> DataFrame:
-    components = connected_components(links.toDF("source", "target"))
-    return stored(components.selectExpr("node AS text_id", "component AS label"), "labels")
+    return component_stars(links.toDF("source", "target")).toDF("text_id", "label")
 
 
 def _verified(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
@@ -143,25 +142,41 @@ def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
     return meetings.join(members, ["token", "met"]).where(could_link).selectExpr("text_id", "other.text_id AS partner")
 
 
+def _settled(labels: DataFrame, prefixes: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """The labels after all links among the prefixes. Trying the likeliest first leaves few pairs to be listed."""
+    if prefixes.isEmpty():
+        return labels
+    links = _verified(_likeliest_pairs(prefixes), candidates, likeness)
+    if not links.isEmpty():
+        labels = _labels(labels.union(links))
+        prefixes = stored(_labelled(prefixes, labels), "prefixes")
+    links = _verified(_remaining_pairs(prefixes), candidates, likeness)
+    return labels if links.isEmpty() else _labels(labels.union(links))
+
+
 def _classified_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """The distinct texts, each with the ``label`` of its class."""
+    """The distinct texts that have ``copies`` or share a bucket, each with the ``label`` of its class."""
     texts = summarise_texts(docs, likeness.buckets("text"))
     stars = _bucket_stars(texts)
-    wanted = texts.join(stars, "text_id", "left_semi").select("key", "text_id")
-    candidates = stored(picked(docs, stored(wanted, "wanted")).select("text_id", "text"), "candidates")
+    texts = texts.join(stars.selectExpr("text_id", "true AS has_company").distinct(), "text_id", "left")
+    texts = stored(texts.where("has_company OR members > 1").drop("summary"), "wanted")
+    candidates = stored(picked(docs, texts.where("has_company")).select("text_id", "text"), "candidates")
 
     spokes = stars.where("text_id != partner")
     labels = _labels(_verified(spokes, candidates, likeness))
     unsettled = _across_classes(stored(_labelled(spokes, labels), "spokes"), "bucket").select("text_id", "label")
     prefixes = _prefixes(candidates.join(unsettled.distinct(), "text_id"), likeness)
-    for propose in (_likeliest_pairs, _remaining_pairs):
-        if prefixes.isEmpty():
-            break
-        links = _verified(propose(prefixes), candidates, likeness)
-        if not links.isEmpty():
-            labels = _labels(labels.union(links))
-            prefixes = _labelled(prefixes, labels)
-    return _labelled(texts.drop("summary"), labels)
+    return _labelled(texts, _settled(labels, prefixes, candidates, likeness)).withColumnRenamed("members", "copies")
+
+
+def _with_classes(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
+    """The packed documents that may share their class, with its ``first`` key and size if they do; and the others."""
+    texts = stored(_classified_texts(docs, likeness), "classified")
+    totals = F.min("key").alias("first"), F.sum("copies").alias("class_size")
+    shared = _in_groups(texts, "label", *totals, having="class_size > 1")
+    shared = stored(shared.selectExpr("digest", "copies AS members", "first", "class_size"), "classes")
+    likely, others = sift(packed(docs, key=document_key()).withColumn("digest", F.col("key.digest")), shared, "digest")
+    return join_groups(likely, shared, "digest", F.col("key"), "left"), others
 
 
 def classify_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -171,13 +186,9 @@ def classify_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -
     Texts with fewer words than a shingle are linked only if they have the same words, so all null, empty and blank
     texts form one class. Repeated rows each count in the size, and get the same result.
     """
-    texts = stored(_classified_texts(docs, likeness).withColumnRenamed("members", "copies"), "classified")
-    totals = F.min("key").alias("first"), F.sum("copies").alias("class_size")
-    shared = _in_groups(texts, "label", *totals, having="class_size > 1")
-    shared = stored(shared.selectExpr("digest", "copies AS members", "first", "class_size"), "classes")
-    keyed = packed(docs, key=document_key()).withColumn("digest", F.col("key.digest"))
+    classed, others = _with_classes(docs, likeness)
     return unpacked(
-        join_groups(keyed, shared, "digest", F.col("key"), "left"),
+        classed.unionByName(others, allowMissingColumns=True),
         class_id=F.coalesce("first.doc_id", "key.doc_id"),
         class_size=F.coalesce("class_size", F.lit(1)),
         is_duplicate=F.coalesce(F.col("key") != F.col("first"), F.lit(False)),
@@ -186,8 +197,9 @@ def classify_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each class, unchanged: that with the smallest ``doc_id``, once even if it is repeated."""
-    firsts = _classified_texts(docs, likeness).groupBy("label").agg(F.min("key").alias("key"))
-    return unpacked(packed(docs, key=document_key()).join(firsts, "key").dropDuplicates(["key"]))
+    classed, others = _with_classes(docs, likeness)
+    firsts = classed.where("first IS NULL OR key = first").dropDuplicates(["key"])
+    return unpacked(firsts.select("row").union(others.select("row")))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
