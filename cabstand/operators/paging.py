@@ -24,7 +24,7 @@ _PLAIN_JSON_OF_ANY_SIZE = {
 
 
 def _with_page(pages: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``page``, its value as a variant. That is null only for a body that is no sound page.
+    """Replace ``body`` by ``page``, a variant array that starts with its value; null only if it is no sound page.
 
     The quick parser also refuses sound pages with repeated keys or very long strings. So what it refuses has its
     syntax checked apart, and goes on to parsers that allow for those. A sound page that none of them can hold fails
@@ -37,10 +37,11 @@ def _with_page(pages: DataFrame) -> DataFrame:
     is_one_value = F.try_variant_get("page", "$[1][0]['end of page']", "bigint") == mark
     skimmed = F.from_json(wrapped, "array<array<struct<`end of page`: bigint>>>", _PLAIN_JSON_OF_ANY_SIZE)
     is_sound = F.get(F.get(skimmed, 1), 0)["end of page"] == mark
-    long_strings = F.get(F.from_json(wrapped, "array<variant>", _PLAIN_JSON_OF_ANY_SIZE), 0)
-    page = F.when(is_one_value, F.try_variant_get("page", "$[0]", "variant"))
+    in_a_list = F.concat(F.lit("["), wrapped, F.lit("]"))
+    long_strings = F.get(F.from_json(in_a_list, "array<variant>", _PLAIN_JSON_OF_ANY_SIZE), 0)
+    page = F.when(is_one_value, F.col("page"))
     too_large = F.raise_error(F.format_string("feed %d: page %d is sound, but too large to parse", *PAGE_KEY))
-    page = page.when(is_sound, F.coalesce(long_strings, F.from_json("body", "variant"), too_large))
+    page = page.when(is_sound, F.coalesce(long_strings, F.from_json(wrapped, "variant"), too_large))
     # This last parser keeps the setting that it was planned under. Of a repeated key, the last value counts.
     with changed_settings(pages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
         return pages.withColumn("page", F.try_parse_json(wrapped)).withColumn("page", page).drop("body")
@@ -56,7 +57,9 @@ def parse_pages(pages: DataFrame, record_type: DataType = StructType()) -> DataF
     objects = records if isinstance(record_type, StructType) else records.try_cast(ArrayType(StructType()))
     are_objects = F.forall(objects, lambda record: record.isNotNull())
     state = F.when(are_objects, F.when(F.size(records) > 0, FILLED).otherwise("empty")).otherwise("broken")
-    parsed = _with_page(pages).withColumn("records", computed_once(F.col("page").try_cast(ArrayType(record_type))))
+    element = f"struct<{record_type.toDDL()}>" if isinstance(record_type, StructType) else "variant"
+    typed = F.try_variant_get("page", "$[0]", f"array<{element}>")
+    parsed = _with_page(pages).withColumn("records", computed_once(typed))
     return parsed.withColumn("state", state).drop("page")
 
 

@@ -17,18 +17,22 @@ from cabstand.sources import warehouse
 from cabstand.sources.files import Folder, literal_path
 from cabstand.sources.lake import raw_folder, read_drifted
 from cabstand.sources.tables import read_table
-from cabstand.workspace import concurrently
+from cabstand.workspace import concurrently, meanwhile
 
 log = logging.getLogger(__name__)
 
 
+def _external_name(service: Service, dataset: str) -> str:
+    return f"{dataset}.{service.name}_tripdata_external"
+
+
 def register_lake_files(spark: SparkSession, service: Service, lake: str, wildcard: str, dataset: str) -> str:
     """Create or replace an external table over the lake's raw files that match ``wildcard``; return its name.
 
     The files give the schema. If none matches, the table is empty and has the service's columns.
     """
     raw = Folder(spark, raw_folder(lake))
-    table = f"{dataset}.{service.name}_tripdata_external"
+    table = _external_name(service, dataset)
     warehouse.create_dataset(spark, dataset)
     if raw.matching(wildcard):
         warehouse.replace_external_table(spark, table, raw / wildcard)
@@ -64,9 +68,10 @@ def build_layouts(spark: SparkSession, service: Service, lake: str, wildcard: st
     The two copies have ``file_name`` and the service's columns, however the files' schemas differ. The external
     table takes one file's schema, so it can only read the columns on whose type all files agree.
     """
-    external = register_lake_files(spark, service, lake, wildcard, dataset)
-    trips = read_drifted(spark, raw_folder(lake), wildcard, service.schema)
-    return {"external": external, **_store_copies(trips, _copy_names(service, dataset))}
+    warehouse.create_dataset(spark, dataset)
+    with meanwhile(spark, lambda: register_lake_files(spark, service, lake, wildcard, dataset)):
+        trips = read_drifted(spark, raw_folder(lake), wildcard, service.schema)
+        return {"external": _external_name(service, dataset), **_store_copies(trips, _copy_names(service, dataset))}
 
 
 def add_lake_file(spark: SparkSession, service: Service, lake: str, name: str, dataset: str) -> None:

@@ -20,7 +20,7 @@ from cabstand.operators.joins import absent_from, is_among, join_null_safe
 from cabstand.operators.merge import require_unique
 from cabstand.operators.skew import SkewedJoin
 from cabstand.sources.table_writes import append, finish_swaps, replace_files
-from cabstand.workspace import checkpoint
+from cabstand.workspace import checkpoint, meanwhile
 
 # The rows of a file that a merge takes out, as bits in words of 64.
 _WORD, _BIT = f"shiftright({ROW_PLACE}, 6)", f"shiftleft(1L, int({ROW_PLACE} & 63))"
@@ -62,13 +62,13 @@ def merge_into(staged: DataFrame, table: str, key: Sequence[str], version: str |
     spark, columns = staged.sparkSession, staged.columns
     column = _partition_column(spark, table)
     staged = checkpoint(staged)
-    require_unique(staged, key)
-    arrivals = Counter(partition_sizes(staged, column))
     stored = with_row_place(spark.table(table)).withColumn("_file", F.col("_metadata.file_path"))
+    held = F.lit(None) if version is None else F.col(version)
+    with meanwhile(spark, lambda: require_unique(staged, key)):
+        arrivals = Counter(partition_sizes(staged, column))
     target = _candidates(stored, key, column, arrivals)
 
     # A pass over the key columns alone finds the rows to update, and gives them their new values.
-    held = F.lit(None) if version is None else F.col(version)
     origins = target.select(*key, ROW_PLACE, "_file", F.col(column).alias("_from"), held.alias("_held"))
     matches = checkpoint(SkewedJoin.plan(target, key, arrivals.total())(origins, staged))
     updates = matches if version is None else matches.where(F.col("_held").isNull() | (held > F.col("_held")))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -76,3 +77,12 @@ def concurrently(
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Run an independent Spark action beside the block, which ends only when both have; a failure is raised."""
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        outcome.result()
