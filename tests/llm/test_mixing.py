@@ -55,6 +55,13 @@ def test_targets_are_reshared_and_met_to_the_word(spark):
     assert_follows_targets(rows)
 
 
+def test_weights_cycle_across_the_partitions_of_many_sources(spark):
+    sources = [*sorted(f"site {number}" for number in range(500)), "\uffff", "😀", None]
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        weights = cycled_weights(corpus(spark, [(1, "", source) for source in reversed(sources)]))
+        assert dict(weights.collect()) == dict(zip(sources, cycle([5, 2, 1])))
+
+
 def test_the_seed_decides_and_the_partitioning_does_not(spark):
     def taken(docs, seed):
         return Counter(plan_mix(docs, {"b": 1}, total_words=500, seed=seed).select("doc_id", "taken").collect())
