@@ -60,12 +60,21 @@ def test_from_parquet_deliveries_to_warehouse_tables(spark, command, lake, datas
     assert "verified" in command(f"verify yellow {source} --lake {lake} --wildcard *.parquet")
     command(f"layouts yellow --lake {lake} --wildcard *.parquet --dataset {dataset}")
     assert spark.table(f"{dataset}.yellow_tripdata_partitioned").count() == 1
+    write_parquet(f"{lake}/raw/yellow_tripdata_2024-02.parquet", [trip()])
+    command(f"add-month yellow 2024-02 --lake {lake} --dataset {dataset}")
+    assert spark.table(f"{dataset}.yellow_tripdata_native").count() == 2
     command(f"add-days yellow {path} --table {dataset}_new.days")
     with pytest.raises(FileNotFoundError):
         command(f"add-days yellow {tmp_path}/yellow_tripdata_2024-01.parquet --table {dataset}_new.days")
     assert "2024-01-15" in command(f"compact {dataset}_new.days")
 
 
+def test_loading_the_zone_lookup(spark, command, landing, dataset):
+    path = write_csv(landing, "zones.csv", ['1,North,"A, B",'], ["LocationID", "Borough", "Zone", "service_zone"])
+    command(f"load-zones {path} --table {dataset}.zones")
+    assert column(spark.table(f"{dataset}.zones"), "zone_name") == ["A, B"]
+
+
 def test_database_loads(spark, command, landing, database):
     trips = write_csv(landing, JANUARY, [trip()] * 3)
     zones = write_csv(landing, "zones.csv", ['1,"A, B"'], ["ID", "Zone"])
