@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from cabstand.frames import union_all
 from cabstand.llm.expressions import or_empty
-from cabstand.llm.rows import join_groups, packed, unpacked
+from cabstand.llm.rows import annotated, document_key, join_groups, packed, unpacked
 from cabstand.llm.tables import read_benchmark, read_documents
 from cabstand.llm.wand import BlockMaxIndex
 from cabstand.llm.words import (
@@ -34,6 +35,7 @@ from cabstand.llm.words import (
     window_hashes,
     word_hashes,
 )
+from cabstand.operators.hints import computed_once
 from cabstand.workspace import stored
 
 TERM_WORDS = 3
@@ -130,14 +132,14 @@ def _postings(items: DataFrame) -> DataFrame:
     return stored(weighted.select("item", "section", "term", impact.alias("impact")), "postings")
 
 
-def _shards(items: DataFrame, shard_words: int) -> Iterator[Column]:
+def _shards(items: DataFrame, shard_words: int) -> list[Column]:
     """Conditions that part the items so that no part has more than ``shard_words`` words besides its longest item."""
     size = F.size(F.flatten("words"))
     for n_shards in (1 << power for power in count()):
         shard = F.pmod(F.xxhash64("item"), F.lit(n_shards))
         sizes = items.groupBy(shard).agg((F.sum(size) - F.max(size)).alias("size"))
         if sizes.where(F.col("size") > shard_words).isEmpty():
-            return (shard == number for number in range(n_shards))
+            return [shard == number for number in range(n_shards)]
 
 
 def _retrieve(index: BlockMaxIndex, words: np.ndarray, counts: np.ndarray, min_score: float) -> Iterator[tuple]:
@@ -192,16 +194,29 @@ def _search(items: DataFrame, postings: DataFrame, evidence: Evidence, match_typ
 
 
 def _matched(docs: DataFrame, items: DataFrame, evidence: Evidence, shard_words: int) -> DataFrame:
+    """The packed documents with their ``matches``.
+
+    Each shard has a pass of its own, so that no task holds two indexes. All but the last store what they have found.
+    """
     match = StructType().add("item_id", items.schema["item_id"].dataType).add("score", "double")
     match_type = ArrayType(match.add("question_overlap", "double").add("answer_overlap", "double"))
     items = _hashed_items(items)
     postings = _postings(items)
-    rows = packed(docs, matches=F.array().cast(match_type))
-    for number, in_shard in enumerate(_shards(items, shard_words)):
-        found = _search(items.where(in_shard), postings.where(in_shard), evidence, match_type)
-        # Storing the rows between two shards keeps a task from holding both indexes.
-        rows = (stored(rows, "matched") if number else rows).withColumn("matches", F.concat("matches", found))
-    return rows
+    rows = packed(docs, key=document_key())
+
+    def found(in_shard: Column) -> Column:
+        return _search(items.where(in_shard), postings.where(in_shard), evidence, match_type)
+
+    def hits(in_shard: Column) -> DataFrame:
+        searched = rows.select("key", computed_once(found(in_shard)).alias("matches"))
+        return stored(searched.where(F.size("matches") > 0).distinct(), "hits")
+
+    *earlier, last = _shards(items, shard_words)
+    if not earlier:
+        return rows.withColumn("matches", found(last))
+    known = union_all(map(hits, earlier)).groupBy("key").agg(F.flatten(F.collect_list("matches")).alias("matches"))
+    noted = annotated(rows, stored(known, "matches"), "key")
+    return noted.withColumn("matches", F.concat(F.coalesce("matches", F.array()), found(last)))
 
 
 def find_contamination(
@@ -211,8 +226,9 @@ def find_contamination(
 
     ``items`` has an ``item_id``, a ``question`` and optionally an ``answer``; repeated items count once. A question
     or answer of fewer than three words, or a null one, cannot be retrieved. Null and empty texts match nothing,
-    and every row is searched on its own, repeated rows too. The corpus is never shuffled: it is read once for every
-    ``shard_words`` words of items, with the same result however many shards that makes.
+    and every row is searched on its own, repeated rows too. The corpus is searched once for every ``shard_words``
+    words of items, with the same result however many shards that makes. No text is stored, and with one shard none
+    is shuffled; with more, those that may have matched are.
     """
     return unpacked(_matched(docs, items, evidence, shard_words), matches=F.sort_array("matches"))
 

@@ -1,8 +1,10 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from cabstand import workspace
 from cabstand.frames import listing
 from cabstand.llm.decontamination import benchmark_contamination, drop_contaminated, find_contamination
 from cabstand.llm.wand import BlockMaxIndex
@@ -45,6 +47,22 @@ def test_items_are_found_wherever_they_stand_and_in_any_shard(spark):
     assert matches(spark, texts, items, shard_words=60) == found
 
 
+def test_shards_store_no_text_and_keep_odd_rows_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "scratch_root", lambda spark: str(tmp_path))
+    questions = [prose(f"item {at}", 20) for at in range(8)]
+    items = listing(spark, [(at, question, None) for at, question in enumerate(questions)], ITEMS)
+    held = [(1, range(8)), (1, range(8)), (1, [3]), (1, []), (None, [0, 7]), (None, [])]
+    rows = [(doc_id, amid(" ".join(questions[at] for at in ids))) for doc_id, ids in held]
+    docs = with_clashing_columns(corpus(spark, [*rows, (2, None)]))
+
+    found = find_contamination(docs, items, shard_words=80).select("doc_id", "matches.item_id").collect()
+
+    expected = Counter((doc_id, tuple(ids)) for doc_id, ids in [*held, (2, [])])
+    assert Counter((doc_id, tuple(ids)) for doc_id, ids in found) == expected
+    schemas = [str(pq.read_schema(path).remove_metadata()) for path in tmp_path.rglob("*.parquet")]
+    assert any("matches" in schema for schema in schemas) and not any("text" in schema for schema in schemas)
+
+
 def test_disguised_and_partial_copies_count_but_shared_words_do_not(spark):
     words = words_of(prose("item", 48))
     verdicts = {
