@@ -52,12 +52,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table: Spark knows its size and reads only the columns that it needs.
+    """Like ``checkpoint``, but as a Parquet table: Spark knows its size and reads only the columns that it needs."""
+    return stored_at(rows, scratch_folder(rows.sparkSession, label))
 
-    The shuffle files that led up to it are released at once.
-    """
+
+def stored_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new folder and read them from there. The shuffle files that led up to it are released."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, label)
     with changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
