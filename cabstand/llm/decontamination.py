@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -101,11 +102,17 @@ def _shingles(text: str, size: int) -> Column:
 
 
 def _hashed_items(items: DataFrame) -> DataFrame:
-    """The distinct items, numbered, with the ``words`` and the ``terms`` of their question and of their answer."""
+    """The distinct items, numbered, with the ``words`` and the ``terms`` of their question and of their answer.
+
+    A question that is shorter than a term is a term itself, provided that there is an answer to confirm it.
+    """
     answer = F.col("answer") if "answer" in items.columns else F.lit(None)
     items = items.select("item_id", "question", answer.cast("string").alias("answer")).distinct()
-    words, terms = (F.array(_shingles("question", size), _shingles("answer", size)) for size in (1, TERM_WORDS))
-    hashed = items.select("item_id", words.alias("words"), terms.alias("terms"))
+    asked, answered = _shingles("question", 1), _shingles("answer", 1)
+    short = (F.when(F.size(asked) == size, _shingles("question", size)) for size in range(1, TERM_WORDS))
+    question_terms = F.coalesce(F.when(F.size(answered) > 0, F.coalesce(*short)), _shingles("question", TERM_WORDS))
+    terms = F.array(question_terms, _shingles("answer", TERM_WORDS))
+    hashed = items.select("item_id", F.array(asked, answered).alias("words"), terms.alias("terms"))
     return stored(hashed.withColumn("item", F.monotonically_increasing_id()), "items")
 
 
@@ -142,36 +149,44 @@ def _shards(items: DataFrame, shard_words: int) -> list[Column]:
             return [shard == number for number in range(n_shards)]
 
 
-def _retrieve(index: BlockMaxIndex, words: np.ndarray, counts: np.ndarray, min_score: float) -> Iterator[tuple]:
+class _Shard(NamedTuple):
+    """Some ``items`` and the ``index`` of their sections, whose terms have ``term_sizes`` words."""
+
+    index: BlockMaxIndex
+    term_sizes: np.ndarray
+    item_of_section: np.ndarray
+    items: pa.Table
+
+
+def _retrieve(shard: _Shard, words: np.ndarray, counts: np.ndarray, min_score: float) -> Iterator[tuple]:
     """For every hit of any passage: the text's number, the passage's first word in it, the section and the score."""
     offsets, first_passages = offsets_of(counts), offsets_of(counts // SECTION_TERMS + 1)
-    at, ranks = index.look_up(window_hashes(words, TERM_WORDS).view(np.int64))
+    at, ranks = zip(*(shard.index.look_up(window_hashes(words, size).view(np.int64)) for size in shard.term_sizes))
+    sizes, at, ranks = np.repeat(shard.term_sizes, list(map(len, at))), np.concatenate(at), np.concatenate(ranks)
     owners = np.searchsorted(offsets, at, side="right") - 1
     stride = (at - offsets[owners]) // SECTION_TERMS
-    whole = np.tile(at + TERM_WORDS <= offsets[owners + 1], 2)
+    whole = np.tile(at + sizes <= offsets[owners + 1], 2)
     passages = np.tile(first_passages[owners], 2) + np.concatenate([stride, np.maximum(stride - 1, 0)])
     threshold = max(round(min_score * _FULL_SCORE), 1)
-    for passage, section, score in index.search(passages[whole], np.tile(ranks, 2)[whole], threshold):
+    for passage, section, score in shard.index.search(passages[whole], np.tile(ranks, 2)[whole], threshold):
         owner = np.searchsorted(first_passages, passage, side="right") - 1
         yield owner, (passage - first_passages[owner]) * SECTION_TERMS, section, min(score / _FULL_SCORE, 1.0)
 
 
-def _matches(
-    texts: pa.Array, index: BlockMaxIndex, item_of_section: np.ndarray, items: pa.Table, evidence: Evidence
-) -> list[list[dict]]:
+def _matches(texts: pa.Array, shard: _Shard, evidence: Evidence) -> list[list[dict]]:
     words, counts = _plain_words(texts)
     offsets, retrieved = offsets_of(counts), defaultdict(list)
-    for owner, start, section, score in _retrieve(index, words, counts, evidence.min_score):
-        retrieved[owner, item_of_section[section]].append((score, start))
+    for owner, start, section, score in _retrieve(shard, words, counts, evidence.min_score):
+        retrieved[owner, shard.item_of_section[section]].append((score, start))
 
     found = [[] for _ in counts]
     for (owner, item), hits in retrieved.items():
-        question, answer = (part.values.to_numpy().view(np.uint64) for part in items["words"][item])
+        question, answer = (part.values.to_numpy().view(np.uint64) for part in shard.items["words"][item])
         margin, is_near = len(question) + len(answer), np.zeros(counts[owner], bool)
         for _, start in hits:
             is_near[max(start - margin, 0) : start + 2 * SECTION_TERMS + margin] = True
         if overlaps := evidence.weigh(words[offsets[owner] : offsets[owner + 1]][is_near], question, answer):
-            found[owner].append({"item_id": items["item_id"][item].as_py(), "score": max(hits)[0], **overlaps})
+            found[owner].append({"item_id": shard.items["item_id"][item].as_py(), "score": max(hits)[0], **overlaps})
     return found
 
 
@@ -183,11 +198,15 @@ def _search(items: DataFrame, postings: DataFrame, evidence: Evidence, match_typ
     item, section, term, impact = (lists[name].to_numpy() for name in ("item", "section", "term", "impact"))
     sections, entries = np.unique(np.searchsorted(table["item"].to_numpy(), item) << 32 | section, return_inverse=True)
     index = BlockMaxIndex.build(term, entries, impact)
-    shared = items.sparkSession.sparkContext.broadcast((tuple(index), sections >> 32, table.combine_chunks()))
+    asked = pc.list_value_length(pc.list_element(table["words"], 0)).to_numpy()
+    term_sizes = np.union1d(asked[(asked > 0) & (asked < TERM_WORDS)], [TERM_WORDS])
+    context = items.sparkSession.sparkContext
+    shared = context.broadcast((tuple(index), term_sizes, sections >> 32, table.combine_chunks()))
 
     def search(texts: pa.Array) -> pa.Array:
         arrays, *lookups = shared.value
-        found = (_matches(part, BlockMaxIndex(*arrays), *lookups, evidence) for [part] in portions(texts))
+        shard = _Shard(BlockMaxIndex(*arrays), *lookups)
+        found = (_matches(part, shard, evidence) for [part] in portions(texts))
         return pa.array([matches for part in found for matches in part], to_arrow_type(match_type))
 
     return F.arrow_udf(search, match_type)(_valid("row.text"))
@@ -225,10 +244,11 @@ def find_contamination(
     """Add ``matches``: ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap`` of each item in the text.
 
     ``items`` has an ``item_id``, a ``question`` and optionally an ``answer``; repeated items count once. A question
-    or answer of fewer than three words, or a null one, cannot be retrieved. Null and empty texts match nothing,
-    and every row is searched on its own, repeated rows too. The corpus is searched once for every ``shard_words``
-    words of items, with the same result however many shards that makes. No text is stored, and with one shard none
-    is shuffled; with more, those that may have matched are.
+    of one or two words without an answer cannot be told from ordinary text, and matches nothing. Nor do null and
+    empty items or texts. Every row is searched on its own, repeated rows too.
+
+    The corpus is searched once for every ``shard_words`` words of items, with the same result however many shards
+    that makes. No text is stored, and with one shard none is shuffled; with more, those that may have matched are.
     """
     return unpacked(_matched(docs, items, evidence, shard_words), matches=F.sort_array("matches"))
 

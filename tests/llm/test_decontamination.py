@@ -83,6 +83,19 @@ def test_a_short_question_needs_its_answer_nearby(spark):
     assert found == [[], [(1, 1.0, 1.0, 1.0)], [], [(2, 1.0, 1.0, 0.0)]]
 
 
+def test_a_question_shorter_than_a_term_is_found_with_its_answer(spark):
+    items = [(1, "Zubia, capital?", "Vone"), (2, "Quorble", "to wander"), (3, "Mount Ezzel", None), (4, None, "Vone")]
+    verdicts = {
+        amid("Q: zubia capital A: Vone"): [1],
+        f"{prose(1)} to wander: quorble": [2],
+        f"{prose(2)} Vone Zubia": [],
+        f"capital {prose(3)}": [],
+        amid("Zubia, capital? Quorble. Mount Ezzel"): [],
+    }
+    found = matches(spark, list(verdicts), items)
+    assert [[match.item_id for match in row] for row in found] == list(verdicts.values())
+
+
 def test_odd_rows_are_kept_unless_they_match(spark):
     question = prose("item", 20)
     rows = [(None, None), (1, ""), (2, prose(2)), (2, prose(2)), (None, amid(question, 200_000))]
