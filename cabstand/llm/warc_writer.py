@@ -22,13 +22,14 @@ from cabstand.llm.rows import annotated
 from cabstand.llm.tables import read_pages
 from cabstand.llm.warc_reader import CHUNK_BYTES, RECORD_END, read_archives
 from cabstand.sources.files import Folder, as_uri
-from cabstand.workspace import scratch_folder, stored
+from cabstand.workspace import concurrently, scratch_folder, stored
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 1 << 30
 
 # The name that the WARC standard gives to revisits of an unchanged payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_MOVES_AT_ONCE = 64
 _GZIP_LEVEL = 3
 _GZIP_CONTAINER = 16 + zlib.MAX_WBITS
 
@@ -149,8 +150,8 @@ def write_archives(
                 yield pa.record_batch({"name": [name]})
 
         names = [row.name for row in chunks.mapInArrow(write, "name string").collect()]
-        for name in names:
-            target.move(f"{staging}/{name}", name)
+        # On an object store, each move is a copy.
+        concurrently(pages.sparkSession, lambda name: target.move(f"{staging}/{name}", name), names, _MOVES_AT_ONCE)
     return [target / name for name in names]
 
 
