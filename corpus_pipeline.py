@@ -16,9 +16,9 @@ from cabstand.llm.line_dedup import drop_repeated_lines
 from cabstand.llm.mixing import cycled_weights, mix_sources
 from cabstand.llm.near_duplicates import drop_near_duplicates
 from cabstand.llm.quality import drop_low_quality
-from cabstand.llm.tables import read_documents
+from cabstand.llm.stages import run_stages, stage_yields
 from cabstand.session import build_session
-from cabstand.workspace import stored
+from cabstand.workspace import scratch_folder
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -59,18 +59,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of a data folder's documents. Each stage is written as Parquet and read again by the next."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None, report: str | None = None) -> DataFrame:
+    """The training mix of a data folder's documents. Each stage is written as Parquet and read again by the next.
+
+    A run with the ``work_dir`` of an earlier one goes on after the last stage that finished there. ``report`` is a new
+    folder for a table of the rows and words that each source has after each stage.
+    """
+    tables = run_stages(spark, sf_dir, STAGES, work_dir or scratch_folder(spark, "pipeline"))
+    if report:
+        stage_yields(tables).write.parquet(report)
+    *_, mixed = tables.values()
+    return mixed
 
 
 if __name__ == "__main__":
     parser = ArgumentParser(description="Turn a data folder's documents into a training mix.")
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the mix")
+    parser.add_argument("--work-dir", help="shared folder for the stages; name it again to resume a stopped run")
+    parser.add_argument("--report", help="new folder for the rows and words of each source after each stage")
     given = parser.parse_args()
     with build_session("corpus pipeline") as session:
-        run(session, given.data_dir).write.parquet(given.output)
+        run(session, given.data_dir, given.work_dir, given.report).write.parquet(given.output)
