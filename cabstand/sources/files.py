@@ -168,8 +168,8 @@ def literal_path(path: str) -> str:
 
 
 def as_uri(path: str) -> str:
-    """A fully qualified Hadoop path in the form that Arrow's file systems take."""
-    return quote(path, safe="/:@")
+    """A fully qualified Hadoop path in the form that Arrow's file systems take, which know S3 by one name only."""
+    return quote(re.sub("^s3[an]:", "s3:", path), safe="/:@")
 
 
 def made_readable(spark: SparkSession, entries: Sequence[Entry]) -> list[Entry]:

@@ -10,7 +10,7 @@ from cabstand.plans import publish
 from cabstand.plans.layouts import build_layouts, compare_layouts, count_external, layout_scan_costs
 from cabstand.plans.publish import PublishError, copy_verified, publish_months
 from cabstand.services import FHV, YELLOW, month_range
-from cabstand.sources.files import REPLACED, Folder
+from cabstand.sources.files import REPLACED, Folder, as_uri
 from cabstand.sources.lake import open_for_writing, read_drifted, read_named, write_named
 from tests.comparing import assert_rows, exact
 from tests.samples import Stop, at, column, frame, stopping_after, trip, tuples, write_parquet
@@ -176,3 +176,10 @@ def test_the_partitioned_table_scans_only_the_days_of_the_window(spark, data_dir
 
     costs = layout_scan_costs(spark, data_dir).select("layout", "file_rows", "window_trips")
     assert_rows(costs, [("native", everything, found), ("partitioned", on_those_days, found)])
+
+
+@pytest.mark.parametrize(
+    ("path", "uri"), [("s3a://lake/a b", "s3://lake/a%20b"), ("hdfs://name:8020/s3a:", "hdfs://name:8020/s3a:")]
+)
+def test_hadoop_paths_become_the_uris_that_arrow_knows(path, uri):
+    assert as_uri(path) == uri
