@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.operators.hints import as_lookup
+from cabstand.operators.hints import broadcast_if_few
 from cabstand.operators.joins import join_null_safe
+from cabstand.workspace import checkpoint
+
+# Beyond the ``magnitude_band`` of any finite double, on either side of zero.
+_BAND_LIMIT = 12_000
 
 
 def magnitude_band(value: Column) -> Column:
@@ -49,10 +54,23 @@ def weight_before(
 def rank_descending(rows: DataFrame, column: str, rank_name: str) -> DataFrame:
     """Rank all rows by a number, nulls first and then largest first; equal values share a rank.
 
-    Only the distinct values are ranked, so the rows themselves never pass through a window.
+    Only the distinct values are ranked, band by band, so the rows themselves never pass through a window. The last
+    value of each band tells both how many rows later bands must skip and whether the ranks are few enough to broadcast.
     """
     value = F.col(column)
-    counts = rows.groupBy(column).agg(F.count("*").alias("_rows"))
-    ahead = weight_before(counts, [], -magnitude_band(value), [value.desc()], "_rows")
-    ranks = ahead.select(column, (F.col("weight_before") + 1).alias(rank_name))
-    return join_null_safe(rows, as_lookup(ranks), [column])
+    band = F.coalesce(-magnitude_band(value), F.lit(-_BAND_LIMIT))
+    in_band = Window.partitionBy("_band").orderBy(value.desc())
+    running = {
+        "_rows_so_far": F.sum("_rows").over(in_band),
+        "_values_so_far": F.row_number().over(in_band),
+        "_is_last": F.lead("_rows").over(in_band).isNull(),
+    }
+    counts = rows.groupBy(column).agg(F.count("*").alias("_rows")).withColumn("_band", band)
+    counts = checkpoint(counts.withColumns(running))
+    totals = sorted(counts.where("_is_last").select("_band", "_rows_so_far", "_values_so_far").collect())
+    bands, band_rows, band_values = ([total[at] for total in totals] for at in range(3))
+
+    first_ranks = F.map_from_arrays(F.lit(bands), F.lit([*accumulate(band_rows, initial=1)][:-1]))
+    rank = first_ranks.cast("map<bigint, bigint>")[F.col("_band")] + F.col("_rows_so_far") - F.col("_rows")
+    ranks = counts.select(column, rank.alias(rank_name))
+    return join_null_safe(rows, broadcast_if_few(ranks, sum(band_values)), [column])

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from cabstand.frames import listing
+from cabstand.operators.ranking import rank_descending
 from cabstand.reports.distances import count_by_distance, longest_each_day, summarise_bands
 from cabstand.reports.fares import fare_spread
 from cabstand.reports.revenue import (
@@ -81,6 +82,16 @@ def test_unrecorded_tips_rank_first_and_equal_ones_alike(spark, zones):
     assert_rows(tips.select("tip_amount", "tip_rank"), [(None, 1), (5.0, 2), (5.0, 2), (0.0, 4), (-1.0, 5)])
 
 
+def test_ranks_run_on_across_amounts_of_every_magnitude(spark):
+    amounts = [None, None, 1.7e308, -1.7e308, 0.0, -0.0, 5e-324, *(cents / 100 for cents in range(-300, 900, 7))] * 2
+    ranked = rank_descending(listing(spark, zip(amounts), "amount double"), "amount", "rank")
+
+    def ahead(amount):
+        return 0 if amount is None else sum(other is None or other > amount for other in amounts)
+
+    assert_rows(ranked, [(amount, 1 + ahead(amount)) for amount in amounts])
+
+
 def test_every_zone_that_earned_the_top_tip_is_listed(spark, zones):
     tips = [(3, 7.0), (3, 7.0), (4, 7.0), (5, 6.0), (99, 8.0)]
     trips = [trip(dolocationid=zone, tip_amount=tip) for zone, tip in tips]
