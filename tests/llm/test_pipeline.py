@@ -47,7 +47,9 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     texts = dict(docs.select("doc_id", "text").collect())
     assert footer in texts[20] and texts[21].startswith(prose(21)) and texts[21].count("\n") < 8
 
-    mix = corpus_pipeline.run(spark, folder).collect()
+    mix = corpus_pipeline.run(spark, folder, report=f"{folder}/report").collect()
+    yields = dict(spark.read.parquet(f"{folder}/report").groupBy("stage").sum("rows").collect())
+    assert (yields["documents"], yields["decontamination"], yields["source_mix"]) == (len(rows), len(texts), len(mix))
     assert all(texts[row.doc_id].startswith(row.text) and row.n_chars == len(row.text) for row in mix)
     assert abs(sum(row.n_words for row in mix) - sum(len(words_of(text)) for text in texts.values())) <= 2
     assert sorted(row.epoch for row in mix if row.source is None) == [1, 2, 3]
