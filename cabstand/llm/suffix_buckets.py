@@ -15,12 +15,23 @@ import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-from cabstand.llm.words import GOLDEN, raw_bytes
+from cabstand.llm.words import GOLDEN, offsets_of, portions, raw_bytes, word_hashes
+
+WORD_BYTES = 8
 
 _WINDOWS_AT_ONCE = 1 << 20
 _POSITION = np.uint64(0xFFFFFFFF)
 
 
+def hashed_words(texts: pa.Array) -> pa.Array:
+    """Each text as the hashes of its words, end to end, so that every word takes ``WORD_BYTES``."""
+    hashed = []
+    for (portion,) in portions(texts):
+        words, counts = word_hashes(portion)
+        hashed += (text.tobytes() for text in np.split(words, offsets_of(counts)[1:-1]))
+    return pa.array(hashed, pa.binary())
+
+
 def multikey_quicksort(tokens: np.ndarray) -> np.ndarray:
     """The order of the rows of a matrix (Bentley and Sedgewick, 1997), with all open partitions split in step.
 
@@ -60,30 +71,33 @@ def sort_strings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> t
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows of ``length`` bytes."""
+    """Windows of ``length`` bytes. Their length, starts and anchors are multiples of ``stride``, a power of two."""
 
     length: int
+    stride: int = 1
 
     @property
     def choices(self) -> int:
         """The offsets open to an anchor. More of them give fewer pieces, but shorter leads."""
-        return max(min(self.length * 5 // 8, self.length - 7), 1)
+        return max(min(self.length * 5 // 8, self.length - 7) // self.stride, 1)
 
     @property
     def lead(self) -> int:
-        return self.length - self.choices + 1
+        return self.length - (self.choices - 1) * self.stride
 
     def _pieces(self, data: bytes) -> Iterator[tuple[int, int, int]]:
         """The start, anchor and end of each piece. An anchor is where the hash of the next eight bytes is least."""
-        count = len(data) - self.lead + 1
-        grams = np.ndarray(count, "<u8", data + bytes(8), strides=(1,)) << np.uint64(8 * max(8 - self.lead, 0))
+        stride = self.stride
+        count = (len(data) - self.lead) // stride + 1
+        grams = np.ndarray(count, "<u8", data + bytes(8), strides=(stride,)) << np.uint64(8 * max(8 - self.lead, 0))
         least = grams * GOLDEN & ~_POSITION | np.arange(count, dtype=np.uint64)
         covered = 1
         while step := min(covered, self.choices - covered):
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         changes = np.flatnonzero(least[1:] != least[:-1]) + 1
-        starts, ends = np.append(0, changes), np.append(changes, len(least)) + self.length - 1
-        return zip(starts.tolist(), (least[starts] & _POSITION).tolist(), ends.tolist())
+        firsts, lasts = np.append(0, changes), np.append(changes, len(least)) - 1
+        starts, anchors, ends = firsts * stride, (least[firsts] & _POSITION) * stride, lasts * stride + self.length
+        return zip(starts.tolist(), anchors.tolist(), ends.tolist())
 
     def outline(self, text: bytes) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, int]]]:
         """A text's pieces, each behind the hash of its lead, and the ranges of pieces that it holds twice.
@@ -93,7 +107,7 @@ class Windows:
         """
         pieces, repeats = [], []
         for base in range(0, len(text) - self.length + 1, _WINDOWS_AT_ONCE):
-            data = text[base : base + _WINDOWS_AT_ONCE + self.length - 1]
+            data = text[base : base + _WINDOWS_AT_ONCE + self.length - self.stride]
             first_starts, twice = {}, {}
             for start, anchor, end in self._pieces(data):
                 first = first_starts.setdefault(data[start:end], start)
@@ -125,7 +139,7 @@ class Windows:
 
         # The least and the greatest offset of the anchor among each piece's repeated and among its open windows.
         repeated, still_open = (np.full((2, len(order)), -1) for _ in range(2))
-        for offset in range(self.choices):
+        for offset in range(0, self.choices * self.stride, self.stride):
             runs = np.cumsum(shared_ahead < self.length - offset)
             having = np.flatnonzero((behind >= offset) & (ahead >= self.length - offset))
             windows = runs[having] * (len(order) + 1) + np.cumsum(shared_behind < offset)[back_ranks[having]]

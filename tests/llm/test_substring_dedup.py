@@ -8,7 +8,7 @@ import pytest
 from cabstand.llm import suffix_buckets
 from cabstand.llm.substring_dedup import remove_repeated_substrings, substring_dedup
 from cabstand.llm.suffix_buckets import Windows, multikey_quicksort
-from tests.llm.corpora import corpus, prose, table, with_clashing_columns
+from tests.llm.corpora import corpus, prose, table, with_clashing_columns, words_of
 
 
 def by_brute_force(texts, length):
@@ -24,6 +24,19 @@ def by_brute_force(texts, length):
         yield list(map(tuple, runs.tolist())), np.frombuffer(data, np.uint8)[~gone].tobytes()
 
 
+def passages_by_brute_force(texts, length):
+    """Each text's runs of words that lie in a repeated passage."""
+    worded = [tuple(words_of(text)) for text in texts]
+    seen = Counter(hash(words[at : at + length]) for words in worded for at in range(len(words) - length + 1))
+    for words in worded:
+        repeated = np.zeros(len(words), bool)
+        for at in range(len(words) - length + 1):
+            if seen[hash(words[at : at + length])] > 1:
+                repeated[at : at + length] = True
+        runs = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2)
+        yield list(map(tuple, runs.tolist()))
+
+
 def assert_exact(spark, texts, length, **options):
     rows = remove_repeated_substrings(corpus(spark, texts), length, **options).orderBy("doc_id").collect()
     assert [(row.removed, row.kept_bytes) for row in rows] == list(by_brute_force(texts, length))
@@ -80,10 +93,39 @@ def test_cut_characters_repeated_rows_and_null_ids(spark):
     assert remove_repeated_substrings(corpus(spark, [])).collect() == []
 
 
+def test_a_passage_of_over_fifty_words_is_reported_though_too_short_to_cut(spark, tmp_path):
+    enough, short = ([f"{letter}{at}" for at in range(size)] for letter, size in [("a", 51), ("b", 50)])
+    texts = [" ".join(["one", *enough]), "\n\t".join([*enough, "two"]), *(" ".join([*short, end]) for end in "xy")]
+    corpus(spark, [*texts, None]).write.parquet(str(tmp_path / "documents.parquet"))
+
+    rows = substring_dedup(spark, str(tmp_path)).orderBy("doc_id").collect()
+
+    assert [(row.n_removed, row.n_passages, row.n_passage_words) for row in rows] == [(0, 1, 51)] * 2 + [(0, 0, 0)] * 3
+
+
+@pytest.mark.parametrize(("length", "vocabulary"), [(1, 3_000), (6, 4), (51, 2)])
+def test_passages_over_many_small_buckets(spark, length, vocabulary):
+    random, common = Random(length), prose("passage", 130).split()
+
+    def filler():
+        return [f"é{random.randrange(vocabulary)}" for _ in range(random.randrange(40))]
+
+    parts = (common[random.randrange(60) : -random.randrange(1, 60)] for _ in range(60))
+    texts = [random.choice([" ", "\r\n"]).join([*filler(), *part, *filler()]) for part in parts]
+    texts += [None, "", " ", "go " * 200 + "stop", *[prose("copy", 51)] * 2, *[prose("shorter copy", 50)] * 2]
+
+    cleaned = remove_repeated_substrings(corpus(spark, texts), bucket_bytes=6_000, passage_words=length)
+
+    rows = cleaned.orderBy("doc_id").collect()
+    assert [row.passages for row in rows] == list(passages_by_brute_force(texts, length))
+    assert [(row.removed, row.kept_bytes) for row in rows] == list(by_brute_force(texts, 400))
+
+
 def test_dedup_of_the_corpus(spark, test_data):
     doc_ids, texts = zip(*table(test_data, "documents", "doc_id", "text"))
+    passages = [(len(runs), sum(end - start for start, end in runs)) for runs in passages_by_brute_force(texts, 51)]
     expected = {
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(runs), sha256(kept).hexdigest())
-        for doc_id, text, (runs, kept) in zip(doc_ids, texts, by_brute_force(texts, 400))
+        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(runs), sha256(kept).hexdigest(), *counts)
+        for doc_id, text, (runs, kept), counts in zip(doc_ids, texts, by_brute_force(texts, 400), passages)
     }
     assert set(substring_dedup(spark, str(test_data / "sf0.01")).collect()) == expected
