@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.frames import listing
@@ -28,22 +28,34 @@ class PublishError(RuntimeError):
     """A file could not be copied, or its copy differs from it."""
 
 
-def _summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row with the count, an order-free checksum of all values and, for metered trips, the revenue."""
+def _summary(columns: Sequence[str]) -> list[Column]:
+    """Aggregates for the count, an order-free checksum of all values and, for metered trips, the revenue."""
     is_metered = "total_amount" in (name.lower() for name in columns)
-    return rows.agg(
+    return [
         F.count("*").alias("rows"),
         checksum(columns).alias("checksum"),
         revenue() if is_metered else F.lit(None).cast("double").alias("revenue"),
-    )
+    ]
+
+
+def _read_for_observing(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file, read in a clone of the session that has the same settings.
+
+    In Spark 4.1 an observation leaves its session unserializable, and models trained in it can then fail to score.
+    """
+    return DataFrame(spark._jsparkSession.cloneSession().read().parquet(literal_path(path)), spark)
 
 
 def copy_verified(spark: SparkSession, source: str, target: str) -> tuple[Row, Row]:
-    """Copy a Parquet file to a new path with its own schema, read the copy back, and return the summaries of both."""
-    rows = spark.read.parquet(literal_path(source))
-    rows.write.parquet(target)
+    """Copy a Parquet file to a new path with its own schema, read the copy back, and return the summaries of both.
+
+    The source is read once: its rows are summed up on their way to the writer.
+    """
+    rows = _read_for_observing(spark, source)
+    summary, passing = _summary(rows.columns), Observation()
+    rows.observe(passing, *summary).write.parquet(target)
     copy = spark.read.schema(rows.schema).parquet(literal_path(target))
-    sent, arrived = _summary(rows, rows.columns).union(_summary(copy, rows.columns)).collect()
+    sent, arrived = Row(**passing.get), copy.agg(*summary).first()
     if sent != arrived:
         raise PublishError(f"{target} holds {arrived}, but its source {sent}")
     return sent, arrived

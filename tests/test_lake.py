@@ -2,6 +2,10 @@ from datetime import UTC
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from cabstand.audits.reconcile import reconcile
 from cabstand.frames import listing, schema_of
@@ -10,6 +14,7 @@ from cabstand.plans import publish
 from cabstand.plans.layouts import build_layouts, compare_layouts, count_external, layout_scan_costs
 from cabstand.plans.publish import PublishError, copy_verified, publish_months
 from cabstand.services import FHV, YELLOW, month_range
+from cabstand.session import changed_settings
 from cabstand.sources.files import REPLACED, Folder, as_uri
 from cabstand.sources.lake import open_for_writing, read_drifted, read_named, write_named
 from tests.comparing import assert_rows, exact
@@ -60,6 +65,53 @@ def test_publishing_twice_equals_publishing_once(spark, tmp_path, lake):
     assert_rows(spark.read.parquet(f"{lake}/raw/{JANUARY}"), spark.read.parquet(str(tmp_path / JANUARY)))
 
 
+def after_each_write(monkeypatch, action):
+    write = DataFrameWriter.parquet
+
+    def write_and_act(writer, path):
+        write(writer, path)
+        action()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_act)
+
+
+@pytest.mark.parametrize(
+    ("trips", "billed"), [([trip(), trip(), trip(None, store_and_fwd_flag=None), {}], 30.0), ([{}], None), ([], None)]
+)
+def test_a_copy_is_verified_without_reading_its_source_again(spark, tmp_path, lake, monkeypatch, trips, billed):
+    source = write_parquet(tmp_path / JANUARY, trips)
+    # The source is spoilt on purpose once it is copied: reading it again would fail.
+    after_each_write(monkeypatch, lambda: Path(source).write_bytes(b"not Parquet"))
+
+    sent, arrived = copy_verified(spark, source, lake)
+
+    assert sent.asDict() == arrived.asDict()
+    assert (sent.rows, sent.revenue) == (len(trips), billed)
+    assert_rows(spark.read.parquet(lake), tuples(trips, YELLOW.schema))
+
+
+@pytest.mark.parametrize("arriving", [[trip()], [trip()] * 3, [trip(), trip(vendorid=None)]])
+def test_a_copy_with_a_lost_doubled_or_altered_row_is_refused(spark, tmp_path, lake, monkeypatch, arriving):
+    source = write_parquet(tmp_path / JANUARY, [trip()] * 2)
+    after_each_write(monkeypatch, lambda: frame(spark, arriving, YELLOW.schema).write.save(lake, mode="overwrite"))
+
+    with pytest.raises(PublishError, match="but its source"):
+        copy_verified(spark, source, lake)
+
+
+def test_a_copy_follows_the_settings_of_the_session(spark, tmp_path, lake):
+    with changed_settings(spark, {"spark.sql.parquet.compression.codec": "gzip"}):
+        copy_verified(spark, write_parquet(tmp_path / JANUARY, [trip()]), lake)
+    assert list(Path(lake).glob("*.gz.parquet"))
+
+
+def test_a_model_can_score_in_a_session_that_has_published(spark, tmp_path, lake):
+    copy_verified(spark, write_parquet(tmp_path / JANUARY, [trip()]), lake)
+
+    examples = spark.range(2).select(F.col("id").alias("label"), array_to_vector(F.array("id")).alias("features"))
+    assert column(LogisticRegression(maxIter=2).fit(examples).transform(examples), "prediction") == [0, 1]
+
+
 @pytest.mark.parametrize("failures", [2, 3])
 def test_a_copy_is_tried_three_times(spark, tmp_path, lake, monkeypatch, failures):
     write_parquet(tmp_path / FHV.file_name("2024-01", ".parquet"), [trip()], FHV.schema)
