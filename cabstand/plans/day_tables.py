@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from cabstand.operators.hints import broadcast_if_few
 from cabstand.operators.joins import is_among, join_null_safe
 from cabstand.services import dropoff_time
 from cabstand.sources import warehouse
+from cabstand.sources.files import Folder
 from cabstand.sources.table_writes import finish_swaps, replace_files, replace_partitions
 from cabstand.sources.tables import read_table
 
@@ -80,23 +83,31 @@ def day_files(stored: DataFrame) -> DataFrame:
     )
 
 
+def _days_with_several_files(stored: DataFrame, location: str) -> list[str | None]:
+    """The only days that can be fragmented. They show in the table's listing, so no file is opened."""
+    files = Counter(unquote(path.split("/")[-2]) for path in stored.inputFiles())
+    return [day for day, folder in Folder(stored.sparkSession, location).partitions().items() if files[folder] > 1]
+
+
 def compact(
     spark: SparkSession, table: str, rows_per_file: int = MAX_FILE_ROWS, ordered_by: Sequence[str] = FILE_ORDER
 ) -> DataFrame:
     """Rewrite the days that have more files than their rows need, and report every day's files before and after.
 
-    The plan is made from one row per day, which is no more than the catalog holds.
+    The plan is made from the list of files and from the row counts of the days that have more than one.
     """
-    finish_swaps(spark, table)
-    days = day_files(spark.table(table)).selectExpr(f"string({DAY})", "row_count", "files").collect()
+    layout = finish_swaps(spark, table)
+    stored = spark.table(table)
+    scattered = stored.where(is_among(DAY, _days_with_several_files(stored, layout.location)))
+    days = day_files(scattered).selectExpr(f"string({DAY})", "row_count", "files").collect()
     fragmented = {day: rows for day, rows, files in days if files > math.ceil(rows / rows_per_file)}
-    trips = with_row_place(spark.table(table)).where(is_among(DAY, fragmented))
+    trips = with_row_place(stored).where(is_among(DAY, fragmented))
     replace_partitions(trips, table, fragmented, into_files(fragmented, rows_per_file), ordered_by)
 
     before = listing(spark, days, "day string, rows long, files long").selectExpr(f"date(day) AS {DAY}", "files")
     after = day_files(spark.table(table)).withColumnRenamed("files", "files_after")
-    return join_null_safe(after, broadcast_if_few(before, len(days)), [DAY]).selectExpr(
-        DAY, "row_count", "revenue", "files AS files_before", "files_after"
+    return join_null_safe(after, broadcast_if_few(before, len(days)), [DAY], "left").selectExpr(
+        DAY, "row_count", "revenue", "coalesce(files, files_after) AS files_before", "files_after"
     )
 
 

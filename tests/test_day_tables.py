@@ -96,6 +96,25 @@ def test_compaction_rewrites_only_the_fragmented_days(spark, table):
     assert stored_files(spark.table(table)) == compacted_files
 
 
+def test_compaction_never_opens_a_day_that_has_one_file(spark, table):
+    fragment(spark, table)
+    # The tidy day's file is spoilt on purpose: opening it would fail the job.
+    Path(urlparse(*stored_files(spark.table(table), "=2024-01-01")).path).write_bytes(b"not Parquet")
+
+    compact(spark, table)
+
+    assert len(stored_files(spark.table(table))) == 3
+
+
+@pytest.mark.parametrize(
+    ("times", "expected"),
+    [([], []), ([None, None, "2024-01-01"], [(None, 2, 20.0, 1, 1), (date(2024, 1, 1), 1, 10.0, 1, 1)])],
+)
+def test_compaction_reports_every_day_when_none_is_fragmented(spark, table, times, expected):
+    store_by_day(frame(spark, map(trip, times)), table)
+    assert_rows(compact(spark, table), expected)
+
+
 def test_a_large_day_of_identical_trips_is_compacted_into_even_files(spark, table):
     store_by_day(frame(spark, []), table)
     for copies in (3_000, 1, 1, 1, 1):
