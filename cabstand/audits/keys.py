merge_key_audit: shuffle the trips once for all nested keys

Symptom: Auditing five candidate keys on 47 MB of trips wrote 319 MB of shuffle and read 617 MB.
Evidence: The keys are nearly unique, so each of the five aggregates shuffled about 2.2 million rows again (129, 69, 58, 42 and 20 MB), and four of those shuffles were read twice.
Fix: Shuffle once by the narrowest key, sort once and count each key's runs. A two-column scan first finds very frequent values; their rows keep the old aggregates, so no task has to sort a hot key.
Effect: at 1 GB of input CPU 385 -> 247 s, shuffle 3.22 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.62 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 1496 -> 800 s, shuffle 19.28 -> 7.75 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 6.47 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 805 -> 168 MB; with hot keys, at 1 GB of input CPU 392 -> 227 s, shuffle 3.20 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.61 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -3,21 +3,74 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabstand.frames import union_all
 from cabstand.functions.money import cents, dollars
 from cabstand.functions.quoting import quoted
+from cabstand.operators.joins import join_null_safe
+from cabstand.operators.skew import ROWS_PER_SALT, SkewedJoin
 from cabstand.services import trip_key
 from cabstand.sources.tables import read_table
 
+_Keys = Mapping[str, Sequence[str]]
 
-def audit_keys(rows: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """For each named set of columns, how often its values repeat and how many rows have a null in them.
 
-    A key is counted from the counts of the next wider key that contains it, so nested keys share one scan.
+def _has_null(key: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in key))
+
+
+def _chains(candidates: _Keys) -> list[_Keys]:
+    """The candidates in groups in which each key contains the one before it."""
+    chains = []
+    for candidate, key in sorted(candidates.items(), key=lambda named: len(set(named[1]))):
+        for chain in chains:
+            if all(set(narrower) <= set(key) for narrower in chain.values()):
+                chain[candidate] = key
+                break
+        else:
+            chains.append({candidate: key})
+    return chains
+
+
+def _audit_by_sorting(rows: DataFrame, chain: _Keys, narrowest: Sequence[str]) -> DataFrame:
+    """Audit a chain of keys with one shuffle and one sort, after which the rows that share any of them form a run."""
+    columns = dict.fromkeys(name for key in chain.values() for name in key)
+    in_order = Window.partitionBy(*narrowest).orderBy(*columns)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place = F.row_number().over(in_order).cast("bigint")
+
+    def number_in_run(key: Sequence[str]) -> Column:
+        changes = (~F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in key if name not in narrowest)
+        starts_run = reduce(or_, changes, place == 1)
+        return place - F.max(F.when(starts_run, place)).over(so_far) + 1
+
+    numbers = {candidate: f"_number_{index}" for index, candidate in enumerate(chain)}
+    numbered = rows.withColumns({numbers[candidate]: number_in_run(key) for candidate, key in chain.items()})
+
+    def audit(candidate: str, key: Sequence[str]) -> Column:
+        number = F.col(numbers[candidate])
+        return F.struct(
+            F.lit(candidate).alias("candidate"),
+            F.count("*").alias("row_count"),
+            F.count_if(number == 1).alias("distinct_keys"),
+            F.count_if(number == 2).alias("repeated_keys"),
+            F.max(number).alias("largest_group"),
+            F.count_if(_has_null(key)).alias("null_rows"),
+        )
+
+    audits = F.array(*(audit(candidate, key) for candidate, key in chain.items()))
+    return numbered.agg(audits.alias("audits")).select(F.inline("audits"))
+
+
+def _audit_by_rolling_up(rows: DataFrame, candidates: _Keys) -> DataFrame:
+    """Count each key from the counts of the next wider key that contains it.
+
+    That takes a shuffle per key, but no task has to hold all the rows of one value.
     """
     size, counts = F.col("_rows"), {}
     for key in sorted(set(map(frozenset, candidates.values())), key=len, reverse=True):
@@ -26,17 +79,46 @@ def audit_keys(rows: DataFrame, candidates: Mapping[str, Sequence[str]]) -> Data
         counts[key] = source.groupBy(*sorted(key)).agg(F.sum(size).alias("_rows"))
 
     def audit(candidate: str, key: Sequence[str]) -> DataFrame:
-        has_null = F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in key))
         return counts[frozenset(key)].agg(
             F.lit(candidate).alias("candidate"),
             F.sum(size).alias("row_count"),
             F.count("*").alias("distinct_keys"),
             F.count_if(size > 1).alias("repeated_keys"),
             F.max(size).alias("largest_group"),
-            F.sum(F.when(has_null, size)).alias("null_rows"),
+            F.sum(F.when(_has_null(key), size)).alias("null_rows"),
         )
 
-    audits = union_all(audit(candidate, key) for candidate, key in candidates.items())
+    return union_all(audit(candidate, key) for candidate, key in candidates.items())
+
+
+def audit_keys(rows: DataFrame, candidates: _Keys, hot_rows: int = ROWS_PER_SALT) -> DataFrame:
+    """For each named set of columns, how often its values repeat and how many rows have a null in them.
+
+    Rows that share a key also share every narrower key inside it, so nested keys need one shuffle, by the narrowest.
+    A value of that key with more than about ``hot_rows`` rows would overload a task, so its rows are rolled up instead.
+    The estimate only decides where a row is counted; the counts are exact.
+    """
+    parts = []
+    for chain in _chains(candidates):
+        narrowest = sorted(min(map(set, chain.values()), key=len))
+        hot = SkewedJoin.plan(rows, narrowest, rows_per_salt=hot_rows).hot
+        usual = rows if hot is None else join_null_safe(rows, hot, narrowest, "left_anti")
+        parts.append(_audit_by_sorting(usual, chain, narrowest))
+        if hot is not None:
+            parts.append(_audit_by_rolling_up(join_null_safe(rows, hot, narrowest, "left_semi"), chain))
+
+    audits = (
+        union_all(parts)
+        .groupBy("candidate")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("distinct_keys").alias("distinct_keys"),
+            F.sum("repeated_keys").alias("repeated_keys"),
+            F.max("largest_group").alias("largest_group"),
+            F.sum("null_rows").alias("null_rows"),
+        )
+        .orderBy(F.array_position(F.lit(list(candidates)), F.col("candidate")))
+    )
     return audits.fillna(0).withColumn("is_unique", F.col("repeated_keys") == 0)
 
 

@@ -1,6 +1,11 @@
 """Audits of a few trips and files whose answers were worked out by hand."""
 
+from collections import Counter
 from datetime import date
+from itertools import product
+from math import nan
+
+import pytest
 
 from cabstand.audits.billing import billing_gaps
 from cabstand.audits.deliveries import volume_alerts
@@ -21,6 +26,22 @@ def test_null_is_a_value_of_a_key(spark):
     assert_rows(audit_keys(rows, {name: list(name) for name in ("a", "ab", "c")}), expected)
 
 
+@pytest.mark.parametrize(("copies", "hot_rows"), [(0, 20), (1, 100_000), (1, 20), (30, 20)])
+def test_keys_are_counted_exactly_whether_or_not_their_values_are_hot(spark, copies, hot_rows):
+    odd = list(product([1, None], [0.0, -0.0, nan, 1.5, None], ["y", "Y", "", None]))
+    rows = (odd + odd[::3] + [(2, 0.0, "y"), (2, -0.0, "z"), (2, -0.0, "y"), (3, nan, None), (3, nan, None)]) * copies
+    candidates = {name: list(name) for name in ("abc", "a", "ba", "ab", "ac", "b")}
+
+    def counted(name):
+        sizes = Counter(tuple(row["abc".index(letter)] for letter in name) for row in rows)
+        repeated = sum(size > 1 for size in sizes.values())
+        with_null = sum(size for value, size in sizes.items() if None in value)
+        return name, len(rows), len(sizes), repeated, max(sizes.values(), default=0), with_null, repeated == 0
+
+    audits = audit_keys(listing(spark, rows, "a long, b double, c string"), candidates, hot_rows)
+    assert audits.collect() == [counted(name) for name in candidates]
+
+
 def test_one_reversal_cancels_one_charge_of_its_size(spark):
     trips = [trip(vendorid=None, total_amount=amount) for amount in (5.0, 5.0, -5.0, -7.0, -7.0, 7.0, 9.0, 0.0, None)]
     balances = reversal_balances(frame(spark, [*trips, trip(total_amount=-9.0)]))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.audits.inference import sampled_columns
+from cabstand.audits.keys import audit_keys
 from cabstand.operators.csv_typing import type_lines, well_formed
 from cabstand.operators.hints import spread_if_small
 from cabstand.operators.paging import FILLED, parse_pages
@@ -68,6 +69,19 @@ def test_nested_keys_are_audited_from_one_scan(spark, tables):
         assert plan_of(QUERIES["merge_key_audit"](spark, tables), "simple").count("FileScan") == 1
 
 
+def test_nested_keys_share_one_shuffle_and_one_sort(spark, tables):
+    plan = plan_of(QUERIES["merge_key_audit"](spark, tables), "simple")
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert re.search(r"Exchange hashpartitioning.*\n.*FileScan", plan)
+    assert plan.partition("Exchange SinglePartition")[2].count("Sort [") == 1
+
+
+def test_the_rows_of_a_hot_key_are_kept_out_of_the_sort(spark):
+    rows = spark.range(2_000).selectExpr("if(id % 5 = 0, NULL, id) AS a", "id AS b")
+    plan = plan_of(audit_keys(rows, {"a": ["a"], "ab": ["a", "b"]}, hot_rows=100), "simple")
+    assert re.search(r"Sort \[.*\n.*Exchange hashpartitioning.*\n.*BroadcastHashJoin .*LeftAnti", plan)
+
+
 def test_a_sample_thins_whole_rows_before_it_shuffles_them(spark, tables):
     plan = plan_of(QUERIES["sample_trips_by_zone"](spark, tables), "simple")
     between_shuffle_and_scan = plan[: plan.index("FileScan")].rpartition("Exchange hashpartitioning")[2]
